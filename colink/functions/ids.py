@@ -4,17 +4,18 @@ An id is always exact text: ``7``, ``007`` and ``+7`` are three sites. The numer
 decides the order, so that site 2 is listed before site 10.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer id: an optional sign and ASCII digits.
 INTEGER_ID = r"\A[+-]?[0-9]+\z"
+_VALUE_TYPE = "decimal(38,0)"
 
 
 def integer_value(column: str) -> Column:
     """The value of an integer id; null for other ids and beyond 38 significant digits."""
     text = F.col(column)
-    return F.when(text.rlike(INTEGER_ID), text.try_cast("decimal(38,0)"))
+    return F.when(text.rlike(INTEGER_ID), text.try_cast(_VALUE_TYPE))
 
 
 def is_integer(column: str) -> Column:
@@ -23,8 +24,29 @@ def is_integer(column: str) -> Column:
 
 
 def id_sort_keys(column: str) -> list[Column]:
-    """Sort keys of the id order: integers by value and then spelling, then the rest as text."""
-    return [integer_value(column).asc_nulls_last(), F.col(column).asc()]
+    """Ascending keys of the id order: integers by value and then spelling, then the rest as text.
+
+    Wide decimals sort slowly, so the value is compared as a double wherever that is exact.
+    """
+    rough = F.coalesce(integer_value(column).cast("double"), F.lit(float("inf")))
+    is_huge = F.abs(rough).between(2.0**53, 1e39)
+    return [rough, F.when(is_huge, F.col(column).try_cast(_VALUE_TYPE)), F.col(column)]
+
+
+def with_sort_keys(rows: DataFrame, keys: list[Column | str]) -> tuple[DataFrame, list[str]]:
+    """The rows with the keys as columns, and their names.
+
+    A sort by an expression evaluates it anew in every comparison.
+    """
+    computed = {f"_key{i}": key for i, key in enumerate(keys) if isinstance(key, Column)}
+    names = [f"_key{i}" if isinstance(key, Column) else key for i, key in enumerate(keys)]
+    return rows.withColumns(computed), names
+
+
+def sort_by(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Sort by ascending keys, computing each only once per row."""
+    keyed, names = with_sort_keys(rows, keys)
+    return keyed.orderBy(*names).select(*rows.columns)
 
 
 def precedes(first: str, second: str) -> Column:

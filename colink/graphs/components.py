@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colink.operators import overlap
+from colink import limits
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup, splittable_join
 from colink.operators.link_sets import mirror_groups, representatives
@@ -60,15 +60,15 @@ def _connecting_pairs(graph: LinkGraph, share: Fraction) -> DataFrame:
     """
     early = store(prefixes(graph, share), most_referrers=F.max("referrer_count"))
     smaller = early.rows
-    if (early.stats["most_referrers"] or 0) > overlap.LIST_LIMIT:
-        hub_links = graph.targets.above(overlap.LIST_LIMIT).attach(graph.edges, "left_semi")
+    if (early.stats["most_referrers"] or 0) > limits.HUB_REFERRERS:
+        hub_links = graph.targets.above(limits.HUB_REFERRERS).attach(graph.edges, "left_semi")
         by_hub_set = mirror_groups(LinkGraph.stored(hub_links)).rows.select("src_id", "group_id")
         leaders = store(
             graph.sites.attach(by_hub_set)
             .groupBy("group_id")
             .agg(F.min_by("src_id", F.struct("out_degree", "src_id")).alias("src_id"))
         )
-        is_rare = F.col("referrer_count") <= overlap.LIST_LIMIT
+        is_rare = F.col("referrer_count") <= limits.HUB_REFERRERS
         marked = lookup(smaller, leaders, "src_id", "left")
         smaller = marked.where(is_rare | F.col("group_id").isNotNull())
     return confirm_pairs(candidate_pairs(early.rows, smaller, share), graph, share)

@@ -43,12 +43,12 @@ class Codes:
         degree = F.col(degrees.name).cast("bigint" if self._fits_word(degrees) else "decimal(17)")
         self.table = ids.select(degrees.key, (degree * self._span + position).alias("code"))
 
-    def degree(self, column: str | Column) -> Column:
-        return F.call_function("div", column, F.lit(self._span))
+    def degree(self, code: str | Column) -> Column:
+        return F.call_function("div", code, F.lit(self._span))
 
     def position(self, column: str) -> Column:
         """A sort key for the order of the ids."""
-        return (F.col(column) % self._span).cast("bigint")
+        return F.expr(f"bigint({column} % {self._span})")
 
     def decode(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """Add id columns: ``decode(rows, site_id="site")`` adds the ids of the codes in ``site``."""

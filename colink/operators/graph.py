@@ -7,13 +7,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.operators.edges import LINK, cap_is_off, links_from_lines, links_from_table
 from colink.operators.joins import lookup
 from colink.sources.scratch import Table, store
 
-# Link sets up to this size travel as arrays. Longer ones stay rows.
-SHORT_SET = 128
-
 
 @dataclass(frozen=True)
 class Degrees:
@@ -24,7 +22,7 @@ class Degrees:
     name: str
     count: int
     largest: int
-    sum_of_squares: float
+    listed_pairs: float
     lowest_id: Any
     highest_id: Any
 
@@ -80,8 +78,8 @@ class LinkGraph:
 
     @cached_property
     def link_sets(self) -> Table:
-        """``src_id``, ``out_degree`` and sorted ``targets``, which are null beyond SHORT_SET."""
-        is_short = F.col("out_degree") <= SHORT_SET
+        """``src_id``, ``out_degree`` and sorted ``targets``, which are null for a long set."""
+        is_short = F.col("out_degree") <= limits.SHORT_SET
         targets = F.sort_array(F.collect_list(F.when(is_short, F.col("dst_id"))))
         return store(
             self.sites.attach(self.edges)
@@ -91,7 +89,7 @@ class LinkGraph:
 
     @property
     def has_long_sets(self) -> bool:
-        return self.sites.largest > SHORT_SET
+        return self.sites.largest > limits.SHORT_SET
 
     def capped(self, hub_cap: int | None) -> "LinkGraph":
         """The graph without the targets that have more than ``hub_cap`` referrers.
@@ -118,7 +116,7 @@ class LinkGraph:
             stats |= {
                 f"{end}_count": F.count(end),
                 f"{end}_largest": F.max(degree),
-                f"{end}_squares": F.sum(F.pow(degree, 2)),
+                f"{end}_squares": F.sum(F.when(degree <= limits.HUB_REFERRERS, degree * degree)),
                 f"{end}_lowest": F.min(end),
                 f"{end}_highest": F.max(end),
             }
@@ -134,7 +132,7 @@ class LinkGraph:
             name=name,
             count=stats[f"{key}_count"],
             largest=stats[f"{key}_largest"] or 0,
-            sum_of_squares=stats[f"{key}_squares"] or 0,
+            listed_pairs=stats[f"{key}_squares"] or 0,
             lowest_id=stats[f"{key}_lowest"],
             highest_id=stats[f"{key}_highest"],
         )

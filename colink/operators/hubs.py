@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.operators.codes import Codes
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup, tiled_join
@@ -28,11 +29,6 @@ from colink.operators.overlap import PairSearch
 from colink.operators.ranking import either_way
 from colink.sources.scratch import Table, store
 
-# Up to this many hub sets are simply compared with each other.
-FEW_HUB_SETS = 1000
-# Hub sets up to this size are matched by profiles, of which a set of n has n (n + 1) / 2.
-NARROW_HUB_SET = 32
-
 # Keeps, for each value of the named column, the rows of (pool, partner, shared) that could be
 # among the best partners of a site. The site itself may be one of the rows.
 Shortlist = Callable[[DataFrame, str], DataFrame]
@@ -110,7 +106,7 @@ class HubSplit:
         )
         leaders = store(shortlist(offered, "hub_set"))
 
-        narrow = 0 if self.hub_sets.count <= FEW_HUB_SETS else NARROW_HUB_SET
+        narrow = 0 if self.hub_sets.count <= limits.FEW_HUB_SETS else limits.NARROW_HUB_SET
         offers = []
         if narrow:
             offers.append(self._offers_by_profile(leaders, shortlist))
@@ -142,7 +138,7 @@ class HubSplit:
         the only one. Few sets share two rare hubs, and few different profiles start with popular
         ones, since little can follow those. Either way the groups that meet are small.
         """
-        narrow = self.hub_sets.where(F.col("hub_set_degree") <= NARROW_HUB_SET)
+        narrow = self.hub_sets.where(F.col("hub_set_degree") <= limits.NARROW_HUB_SET)
         profiles = _profiles(narrow.rows).select("hub_set", "profile")
         leading = _profiles(lookup(leaders.rows, narrow, "hub_set"))
         leading = shortlist(leading.select("profile", "pool", "partner", "shared"), "profile")

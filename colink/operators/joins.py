@@ -5,15 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.sources.scratch import Table, store
 
-ROWS_PER_TASK = 4_000_000
-MAX_TASKS = 200_000
-# A key is spread once it has more rows, or yields more matches, than this.
-HOT_KEY_ROWS = 1_000_000
-# A key outside the heaviest MAX_HOT_KEYS holds under 1 / MAX_HOT_KEYS of the rows: no skew.
-MAX_HOT_KEYS = 100_000
-
 
 def task_count(spark: SparkSession, rows: float) -> int:
     """How many tasks should share a step that produces this many rows.
@@ -21,14 +15,14 @@ def task_count(spark: SparkSession, rows: float) -> int:
     Adaptive execution sizes tasks by their input, which is far too few for steps that multiply it.
     """
     return max(
-        spark.sparkContext.defaultParallelism, min(MAX_TASKS, math.ceil(rows / ROWS_PER_TASK))
+        spark.sparkContext.defaultParallelism, min(limits.MAX_TASKS, math.ceil(rows / limits.ROWS_PER_TASK))
     )
 
 
 def slice_count(rows: Column, rows_per_slice: Column | int | None = None) -> Column:
     """Into how many slices a group of this many rows is cut."""
-    slices = F.ceil(rows / (HOT_KEY_ROWS if rows_per_slice is None else rows_per_slice))
-    return F.least(F.greatest(slices, F.lit(1)), F.lit(MAX_TASKS))
+    slices = F.ceil(rows / (limits.HOT_KEY_ROWS if rows_per_slice is None else rows_per_slice))
+    return F.least(F.greatest(slices, F.lit(1)), F.lit(limits.MAX_TASKS))
 
 
 def own_slice(slices: Column, *identity: Column | str) -> Column:
@@ -112,11 +106,11 @@ class _Salts:
     def __init__(self, loads: DataFrame, keys: list[str], load: Column):
         self._keys = keys
         self._heavy = F.broadcast(
-            loads.where(load > HOT_KEY_ROWS)
+            loads.where(load > limits.HOT_KEY_ROWS)
             .groupBy(F.xxhash64(*keys).alias("_key"))
             .agg(slice_count(F.max(load)).alias("_slices"))
             .orderBy(F.desc("_slices"), "_key")
-            .limit(MAX_HOT_KEYS)
+            .limit(limits.MAX_HOT_KEYS)
         )
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -153,13 +147,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     )
     total, largest = sizes.agg(F.sum(matches + left_rows + right_rows), F.max(matches)).first()
 
-    if (largest or 0) > HOT_KEY_ROWS:
-        side = F.lit(math.sqrt(HOT_KEY_ROWS))
+    if (largest or 0) > limits.HOT_KEY_ROWS:
+        side = F.lit(math.sqrt(limits.HOT_KEY_ROWS))
         grids = store(
-            sizes.where(matches > HOT_KEY_ROWS).select(
+            sizes.where(matches > limits.HOT_KEY_ROWS).select(
                 *keys,
-                slice_count(left_rows, F.greatest(side, HOT_KEY_ROWS / right_rows)).alias("_rows"),
-                slice_count(right_rows, F.greatest(side, HOT_KEY_ROWS / left_rows)).alias("_cols"),
+                slice_count(left_rows, F.greatest(side, limits.HOT_KEY_ROWS / right_rows)).alias("_rows"),
+                slice_count(right_rows, F.greatest(side, limits.HOT_KEY_ROWS / left_rows)).alias("_cols"),
             )
         )
         left = _into_tiles(left, grids, keys, own="_rows", other="_cols")

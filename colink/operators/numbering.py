@@ -7,17 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colink.functions.ids import id_sort_keys, is_integer
+from colink.functions.ids import id_sort_keys, is_integer, sort_by
 from colink.sources.scratch import Table, store
 
 
 def number_rows(rows: DataFrame, order: list[Column | str]) -> Table:
-    """Add ``position``, counting from 1 along ``order``, which must leave no ties.
+    """Add ``position``, counting from 1 along ascending keys, which must leave no ties.
 
     Each range of the sort numbers its own rows. Only the size of each range is collected.
     """
     ranges = store(
-        rows.orderBy(*order).withColumns(
+        sort_by(rows, order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

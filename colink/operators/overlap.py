@@ -6,14 +6,15 @@ sorting their concatenation puts the copies of each partner side by side. The le
 is the number of shared targets. All of a site's pairs appear in the task that will rank them, and
 no pair is ever shuffled or hashed.
 
-Both kinds of array are bounded. Targets with more than LIST_LIMIT referrers are *hubs* and never
-become a list (see ``hubs``), and a site that would receive more than MERGE_LIMIT codes is counted
-by an ordinary aggregation that is spread over all tasks.
+Both kinds of array are bounded. A target with too many referrers is a *hub* and never becomes a
+list (see ``hubs``), and a site that would receive too many codes is counted by an ordinary
+aggregation that is spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.functions.ids import id_sort_keys, is_integer
 from colink.functions.scores import jaccard
 from colink.operators.codes import Codes
@@ -21,9 +22,6 @@ from colink.operators.graph import Degrees, LinkGraph
 from colink.operators.joins import lookup, task_count, tiled_join
 from colink.sources.scratch import Table, store
 
-LIST_LIMIT = 1000
-MERGE_LIMIT = 4_000_000
-
 INTEGER_POOL, TEXT_POOL = 0, 1
 
 
@@ -48,7 +46,7 @@ class PairSearch:
         hub_limit: int | None = None,
     ):
         self.graph = graph
-        self._hub_limit = hub_limit or LIST_LIMIT
+        self._hub_limit = hub_limit or limits.HUB_REFERRERS
         self.codes = Codes(graph.sites, id_sort_keys("src_id") if mixed_ids else None)
         self._pools = [INTEGER_POOL, TEXT_POOL] if mixed_ids else [INTEGER_POOL]
         self.roles = self._assign_roles(sites, candidates, mixed_ids)
@@ -98,22 +96,23 @@ class PairSearch:
             "dst_id",
         ).where(F.col("site") != F.col("partner"))
 
-    def partner_lists(self, links: DataFrame) -> DataFrame:
+    def partner_lists(self, links: DataFrame, k: int = 1) -> DataFrame:
         """``site``, ``pool``, sorted ``partners`` and ``repeat`` from links that lead to no hub.
 
         A partner is listed in one row of its site, once per shared target. A site with too many
         targets has one row per partner instead, and ``repeat`` says how often it would be listed.
+        ``bar`` is the row's ``k``-th smallest partner, or null if it has fewer.
         """
-        spark, targets = self.graph.spark, self.graph.targets
+        targets = self.graph.targets
         longest = max(1, min(targets.largest, self._hub_limit))
-        if longest > LIST_LIMIT:
+        if longest > limits.HUB_REFERRERS:
             return _counted(self.colinks(links))
 
-        volume = min(targets.sum_of_squares, self.graph.link_count * longest)
+        tasks = task_count(self.graph.spark, targets.listed_pairs)
         site = F.col("site")
         pools = [F.collect_list(F.when(F.col("pool") == pool, site)) for pool in self._pools]
         received = (
-            links.repartition(task_count(spark, volume), "dst_id")
+            links.repartition(tasks, "dst_id")
             .groupBy("dst_id")
             .agg(
                 F.collect_list(F.when(F.col("seeks"), site)).alias("sites"),
@@ -124,14 +123,19 @@ class PairSearch:
             .select(F.explode("sites").alias("site"), "pool", "partners")
         )
 
-        most_targets = MERGE_LIMIT // longest
+        most_targets = limits.MERGED_CODES // longest
         fits = self.codes.degree("site") <= most_targets
-        others = F.array_remove(F.flatten(F.collect_list("partners")), site)
+        others = F.expr("sort_array(array_remove(flatten(collect_list(partners)), site))")
         merged = (
             received.where(fits)
-            .repartition(task_count(spark, volume), "site")
+            .repartition(tasks, "site")
             .groupBy("site", "pool")
-            .agg(F.sort_array(others).alias("partners"), F.lit(1).cast("bigint").alias("repeat"))
+            .agg(
+                others.alias("partners"),
+                F.expr("1L AS repeat"),
+                # In a later projection, generated code would evaluate this again for each partner.
+                F.get(F.array_distinct(others), k - 1).alias("bar"),
+            )
         )
         if self.graph.sites.largest <= most_targets:
             return merged
@@ -159,21 +163,26 @@ class PairSearch:
 
 def _counted(colinks: DataFrame) -> DataFrame:
     counts = colinks.groupBy("site", "pool", "partner").agg(F.count("*").alias("repeat"))
-    return counts.select("site", "pool", F.array("partner").alias("partners"), "repeat")
+    return counts.selectExpr(
+        "site", "pool", "array(partner) AS partners", "repeat", "IF(false, partner, NULL) AS bar"
+    )
+
 
+def count_runs(lists: DataFrame, codes: Codes, keep_single: Column | None = None) -> DataFrame:
+    """Expand partner lists into one row per ``partner`` with ``shared``. Other columns stay.
 
-def count_runs(lists: DataFrame, codes: Codes) -> DataFrame:
-    """Expand partner lists into one row per ``partner`` with ``shared``. Other columns stay."""
-    partners, partner, index = F.col("partners"), F.col("partner"), F.col("index")
+    Most partners are listed only once; of those, only the ones that meet ``keep_single`` are kept.
+    """
+    repeated = "get(partners, index + 1) <=> partner"
+    wanted = F.expr("NOT get(partners, index - 1) <=> partner")
+    if keep_single is not None:
+        wanted &= F.expr(repeated) | keep_single
     longest_run = F.least(codes.degree("site"), codes.degree("partner")).cast("int")
-    stretch = F.slice(partners, index + 1, longest_run)
-    run = F.when(
-        F.get(partners, index + 1) == partner,
-        F.size(stretch) - F.size(F.array_remove(stretch, partner)),
-    ).otherwise(1)
+    stretch = F.slice("partners", F.expr("index + 1"), longest_run)
+    run = F.size(stretch) - F.size(F.array_remove(stretch, F.col("partner")))
     return (
-        lists.select("*", F.posexplode(partners).alias("index", "partner"))
-        .where(~partner.eqNullSafe(F.get(partners, index - 1)))
-        .withColumn("shared", run * F.col("repeat"))
-        .drop("partners", "index", "repeat")
+        lists.selectExpr("*", "posexplode(partners) AS (index, partner)")
+        .where(wanted)
+        .withColumn("shared", F.when(F.expr(repeated), run).otherwise(F.col("repeat")))
+        .drop("partners", "index", "repeat", "bar")
     )

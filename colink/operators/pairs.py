@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colink.functions import scores
@@ -38,15 +38,14 @@ def pair_overlaps(
         swap = F.when(swap, precedes("second", "first")).otherwise(by_text)
     pairs, swap = pairs.withColumn("swap", swap), F.col("swap")
 
-    def pick(normal: str, swapped: str) -> Column:
-        return F.when(swap, F.col(swapped)).otherwise(F.col(normal))
-
+    ids = F.col("first"), F.col("second")
+    degrees = search.codes.degree("site"), search.codes.degree("partner")
     return pairs.select(
-        pick("first", "second").alias("site_a"),
-        pick("second", "first").alias("site_b"),
+        F.when(swap, ids[1]).otherwise(ids[0]).alias("site_a"),
+        F.when(swap, ids[0]).otherwise(ids[1]).alias("site_b"),
         F.col("shared").alias("intersection_count"),
-        search.codes.degree(pick("site", "partner")).alias("degree_a"),
-        search.codes.degree(pick("partner", "site")).alias("degree_b"),
+        F.when(swap, degrees[1]).otherwise(degrees[0]).alias("degree_a"),
+        F.when(swap, degrees[0]).otherwise(degrees[1]).alias("degree_b"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from colink.functions.ids import integer_value
+from colink.functions.ids import id_sort_keys, is_integer, with_sort_keys
 from colink.operators.joins import own_slice
 
 RECOMMENDATION = ["site_id", "similar_site", "similarity", "rank"]
@@ -62,32 +62,31 @@ def rank_scored_pairs(pairs: DataFrame, k: int) -> DataFrame:
     directed = both_directions(pairs.dropna(subset=["site_a", "site_b", "similarity"]))
     if not isinstance(directed.schema["similar_site"].dataType, StringType):
         return top_per_group(directed, ["site_id"], [F.desc("similarity"), "similar_site"], k)
-    finalists = top_per_group(
-        directed.withColumn("number", integer_value("similar_site")),
-        ["site_id", F.col("number").isNull()],
-        [F.desc("similarity"), "number", "similar_site"],
-        k,
-    )
-    return merge_tied_ids(finalists, k)
+    keyed, id_order = with_sort_keys(directed, id_sort_keys("similar_site"))
+    keyed, integer = keyed.withColumn("integer", is_integer("similar_site")), F.col("integer")
+    finalists = top_per_group(keyed, ["site_id", integer], [F.desc("similarity"), *id_order], k)
+    return merge_tied_ids(finalists, "site_id", integer, id_order, k).select(*RECOMMENDATION)
 
 
-def merge_tied_ids(finalists: DataFrame, k: int) -> DataFrame:
-    """Rank a site's ``k`` best integer ids and ``k`` best other ids together.
+def merge_tied_ids(
+    finalists: DataFrame, site: str, integer: Column, id_order: list[Column | str], k: int
+) -> DataFrame:
+    """Rank a site's ``k`` best integer ids and ``k`` best other ids (``similar_site``) together.
 
     Two integers compare by value and any other two ids as text, which no single sort key can
-    express. Tied ids are therefore merged: integers and others queue up in their own order and
-    the textually smaller head goes next. An integer thus waits for the textually largest integer
-    up to itself, and that running maximum is its sort key.
+    express. Tied ids are therefore merged: integers and others queue up in ``id_order`` and the
+    textually smaller head goes next. An integer thus waits for the textually largest integer up to
+    itself, and that running maximum is its sort key.
     """
-    number, neighbour = F.col("number"), F.col("similar_site")
-    queue = Window.partitionBy("site_id", "similarity").orderBy(number.asc_nulls_last(), neighbour)
-    keyed = (
-        finalists.withColumn("number", integer_value("similar_site"))
-        .repartition("site_id")
-        .withColumn("turn", F.when(number.isNull(), neighbour).otherwise(F.max(neighbour).over(queue)))
+    neighbour = F.col("similar_site")
+    so_far = (
+        Window.partitionBy(site)
+        .orderBy(F.desc("similarity"), *id_order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    order = [F.desc("similarity"), "turn", "number", "similar_site"]
-    return top_per_group(keyed, ["site_id"], order, k).select(*RECOMMENDATION)
+    largest_tied = F.max(F.struct(-F.col("similarity"), neighbour)).over(so_far)["similar_site"]
+    queued = finalists.withColumn("turn", F.when(integer, largest_tied).otherwise(neighbour))
+    return top_per_group(queued, [site], [F.desc("similarity"), "turn", *id_order], k)
 
 
 def nest_recommendations(recommendations: DataFrame) -> DataFrame:

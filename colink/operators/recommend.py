@@ -7,13 +7,15 @@ from colink.functions.scores import in_billionths, rarity
 from colink.operators.edges import cap_is_off
 from colink.operators.graph import LinkGraph
 from colink.operators.hubs import HubSplit
-from colink.operators.joins import lookup
+from colink.operators.joins import lookup, task_count
 from colink.operators.link_sets import mirror_groups, representatives
-from colink.operators.overlap import PairSearch, count_runs
+from colink.operators.overlap import INTEGER_POOL, PairSearch, count_runs
 from colink.operators.ranking import RECOMMENDATION, check_k, merge_tied_ids, top_per_group
 from colink.sources.scratch import Table, store
 
 _PAIR = ["site", "pool", "partner"]
+# The partners up to the bar fill the list, and beat any later one that shares only one target.
+_WITHIN_BAR = "bar IS NULL OR partner <= bar"
 
 
 def recommend(
@@ -32,21 +34,22 @@ def recommend(
 
     :param sites: list only these sites (distinct ``src_id``).
     :param candidates: recommend only these sites (distinct ``src_id``).
-    :param mixed_ids: the ids are text, and those that spell integers compare by value.
+    :param mixed_ids: the ids are text, and those that spell integers compare by value. The rows
+        then come sorted by site in id order and by rank, as result files list them.
     :param exact_from: neighbours with a lower similarity may be missed, which saves most of the
         work that hubs cause. Every returned similarity is exact regardless.
     """
     check_k(k)
     search = PairSearch(graph, sites, candidates, mixed_ids)
-    best = _decoded(search, best_partners(search, k, exact_from))
-    return merge_tied_ids(best, k) if mixed_ids else best
+    best = best_partners(search, k, exact_from)
+    return _in_id_order(search, best, k) if mixed_ids else _decoded(search, best)
 
 
 def best_partners(search: PairSearch, k: int, exact_from: float = 0.0) -> DataFrame:
     """The ``k`` best of each site and pool as codes, with ``shared``, ``similarity``, ``rank``."""
     if not search.has_hubs:
-        pairs = count_runs(_with_bar(search.partner_lists(search.links), k), search.codes)
-        return _rank(search, pairs.where(_clears_bar(search, F.col("shared"))), k)
+        lists = search.partner_lists(search.links, k)
+        return _rank(search, count_runs(lists, search.codes, F.expr(_WITHIN_BAR)), k)
 
     def shortlist(rows: DataFrame, group: str) -> DataFrame:
         return top_per_group(rows, [group, "pool", "shared"], ["partner"], k + 1).drop("rank")
@@ -147,31 +150,14 @@ def _best_by_rare_links(
     search: PairSearch, split: HubSplit, k: int, exact_from: float = 0.0
 ) -> DataFrame:
     """Hub sets are compared only for partners that would rank if they shared all the site's hubs."""
-    shared = F.col("shared")
-    lists = split.with_own_hubs(_with_bar(search.partner_lists(split.rare_links), k))
-    at_best = F.least(shared + F.col("site_degree"), search.codes.degree("partner"))
-    hopeful = count_runs(lists, search.codes).where(
-        _clears_bar(search, shared)
-        | (_clears_bar(search, at_best) & (search.similarity(at_best) >= exact_from))
-    )
+    lists = split.with_own_hubs(search.partner_lists(split.rare_links, k))
+    most_shared = F.least(F.expr("1 + site_degree"), search.codes.degree("partner"))
+    to_beat = F.greatest(search.similarity(F.lit(1), "bar"), F.lit(exact_from))
+    may_rank = (most_shared > 1) & (search.similarity(most_shared) >= to_beat)
+    hopeful = count_runs(lists, search.codes, F.expr(_WITHIN_BAR) | may_rank)
     return _rank(search, split.add_shared_hubs(hopeful), k)
 
 
-def _with_bar(lists: DataFrame, k: int) -> DataFrame:
-    """Add ``bar``: the k-th smallest partner, or null if there are fewer.
-
-    The partners up to it fill the list even if each shares only one target.
-    """
-    return lists.withColumn("bar", F.get(F.array_distinct("partners"), k - 1))
-
-
-def _clears_bar(search: PairSearch, shared: Column) -> Column:
-    """Whether a partner that shares this many targets can be among the k best."""
-    bar = F.col("bar")
-    beats_bar = search.similarity(shared) >= search.similarity(F.lit(1), "bar")
-    return bar.isNull() | (F.col("partner") <= bar) | ((shared > 1) & beats_bar)
-
-
 def _rank(search: PairSearch, pairs: DataFrame, k: int) -> DataFrame:
     scored = pairs.select(*_PAIR, "shared", search.similarity().alias("similarity"))
     order = [F.desc("similarity"), search.codes.position("partner")]
@@ -187,3 +173,18 @@ def _combine(by_rare_links: DataFrame, by_hubs: DataFrame) -> DataFrame:
 def _decoded(search: PairSearch, ranked: DataFrame) -> DataFrame:
     named = search.codes.decode(ranked, similar_site="partner", site_id="site")
     return named.select(*RECOMMENDATION)
+
+
+def _in_id_order(search: PairSearch, finalists: DataFrame, k: int) -> DataFrame:
+    """Merge the two pools and sort. Positions are consecutive, so no sample is needed for that."""
+    named = search.codes.decode(finalists, similar_site="partner", site_id="site")
+    is_integer = F.col("pool") == INTEGER_POOL
+    ranked = merge_tied_ids(named, "site", is_integer, [search.codes.position("partner")], k)
+    sites = search.graph.sites.count
+    ranges = task_count(search.graph.spark, sites * k)
+    return (
+        ranked.select(*RECOMMENDATION, search.codes.position("site").alias("position"))
+        .repartitionById(ranges, F.expr(f"int(position * {ranges} div {sites + 1})"))
+        .sortWithinPartitions("position", "rank")
+        .drop("position")
+    )

@@ -36,6 +36,11 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs of the files that match a glob."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [match.getPath().toUri().toString() for match in matches]
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed again when the application ends."""
         if self.exists(path):

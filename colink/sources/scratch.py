@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colink import limits
 from colink.sources.filesystem import FileSystem
 from colink.sources.paths import child, resolve, unique_name
 
-BROADCAST_BYTES = 48 * 1024 * 1024
 _WORD = 8
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -64,7 +64,7 @@ class Table:
     @property
     def is_small(self) -> bool:
         """Whether the rows are known to fit into a broadcast."""
-        return self.size <= BROADCAST_BYTES
+        return self.size <= limits.BROADCAST_BYTES
 
     def select(self, *columns: Column | str) -> "Table":
         """Rename or narrow the columns. The expressions must not multiply or widen the rows."""
