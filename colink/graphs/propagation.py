@@ -1,4 +1,4 @@
-"""Labels that spread along the recommendations: editors' topics, and communities."""
+"""Editors' topics, spread along the recommendations."""
 
 from functools import reduce
 from itertools import count
@@ -6,10 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colink.functions.scores import in_billionths
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import RepeatedLookup, lookup
-from colink.operators.ranking import either_way
+from colink.operators.joins import lookup
 from colink.sources.scratch import store
 
 # The topics set so far are stored as one table again after this many steps.
@@ -47,52 +45,3 @@ def spread_topics(recommendations: DataFrame, graph: LinkGraph, directory: DataF
             .agg(F.min_by("topic", "standing").alias("topic"))
         )
     return sites.rows.join(reduce(DataFrame.unionByName, steps), "site_id", "left")
-
-
-def find_communities(
-    recommendations: DataFrame, graph: LinkGraph, max_iterations: int = 20, tolerance: float = 0.01
-) -> DataFrame:
-    """``site_id``, ``community_id`` (the smallest member) and ``community_size`` for every site.
-
-    This is label propagation (Raghavan et al., 2007), weighted by similarity in both directions:
-    each site repeatedly joins the community that pulls hardest. It holds on to its own as strongly
-    as to its closest neighbour, so that two sites do not swap for ever. The search ends when at
-    most the share ``tolerance`` of the sites still moves. Weights are whole numbers, which makes
-    the result independent of the order of summation.
-    """
-    weight = in_billionths(F.col("similarity")).alias("weight")
-    ties = store(
-        recommendations.select(either_way("site_id", "similar_site", ("voter", "site_id")), weight)
-        .groupBy("voter", "site_id")
-        .agg(F.sum("weight").alias("weight"))
-    ).rows
-    voters = store(ties.groupBy("voter").agg(F.max("weight").alias("weight"), F.count("*").alias("n")))
-    ties = ties.unionByName(voters.rows.selectExpr("voter", "voter AS site_id", "weight"))
-
-    labels = store(voters.rows.selectExpr("voter", "voter AS label"))
-    with RepeatedLookup(ties, voters.rows.select("voter", "n")) as ballots:
-        for _ in range(max_iterations):
-            choices = (
-                ballots.join(labels.select("voter", "label"))
-                .groupBy("site_id", "label")
-                .agg(F.sum("weight").alias("pull"), F.expr("bool_or(voter = site_id) AS stays"))
-                .groupBy(F.col("site_id").alias("voter"))
-                .agg(F.min(F.struct(-F.col("pull"), "label", "stays")).alias("choice"))
-                .select("voter", "choice.label", "choice.stays")
-            )
-            previous, labels = labels, store(choices, moved=F.count_if(~F.col("stays")))
-            previous.discard()
-            if labels.stats["moved"] <= tolerance * labels.count:
-                break
-
-    members = (
-        graph.sites.table.rows.select(F.col("src_id").alias("voter"))
-        .join(labels.rows, "voter", "left")
-        .select(F.col("voter").alias("site_id"), F.coalesce("label", "voter").alias("label"))
-    )
-    communities = store(
-        members.groupBy("label").agg(
-            F.min("site_id").alias("community_id"), F.count("*").alias("community_size")
-        )
-    )
-    return lookup(members, communities, "label", load=F.col("community_size")).drop("label")

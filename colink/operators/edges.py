@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink.functions.draws import uniform_draw
 from colink.functions.lines import is_link, link_fields
 from colink.operators.joins import lookup
 from colink.sources.scratch import store
@@ -85,8 +86,7 @@ def sample_sources(links: DataFrame, fraction: float, seed: int = 0) -> DataFram
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "src_id"), 11) / float(2**53)
-    return links.where(draw < fraction)
+    return links.where(uniform_draw("src_id", seed) < fraction)
 
 
 def _verbatim(name: str) -> Column:
