@@ -99,5 +99,7 @@ def _store_with_checksum(edges: DataFrame) -> Table:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a root appears anywhere else."""
     mentions = edges.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    counts = mentions.groupBy("id").agg(F.count("*").alias("n"), F.max("has_root").alias("has_root"))
+    counts = mentions.groupBy("id").agg(
+        F.count("*").alias("n"), F.bool_or("has_root").alias("has_root")
+    )
     return counts.where("has_root AND n > 1").isEmpty()

@@ -14,7 +14,7 @@ SLOT = [*LINK, "hour"]
 def addition_slots(changes: DataFrame) -> DataFrame:
     """For each link and clock ``hour``, its ``first`` and ``last`` addition, in microseconds."""
     moment = F.unix_micros("changed_at")
-    additions = changes.where(has_both_ends() & (F.col("change_type") == "add") & moment.isNotNull())
+    additions = changes.where("change_type = 'add'").where(has_both_ends() & moment.isNotNull())
     hour = period_number("changed_at", HOUR_MICROS).alias("hour")
     return merge_slots(additions.select(*LINK, hour, moment.alias("first"), moment.alias("last")))
 
@@ -33,7 +33,8 @@ def coadding_pairs(slots: DataFrame, sites: Table, min_targets: int) -> DataFram
     if min_targets < 2:
         raise ValueError(f"a burst needs at least 2 targets, not {min_targets}")
     own = lookup(slots, sites, "src_id", "left_semi")
-    nearby = store(lookup(slots, store(own.select("dst_id").distinct()), "dst_id", "left_semi")).rows
+    targets = store(own.select("dst_id").distinct())
+    nearby = store(lookup(slots, targets, "dst_id", "left_semi")).rows
     crowds = store(nearby.groupBy("dst_id", "hour").count())
     busiest = store(
         lookup(own, crowds, ["dst_id", "hour"], load=F.col("count"))
@@ -61,7 +62,8 @@ def coadding_pairs(slots: DataFrame, sites: Table, min_targets: int) -> DataFram
     return (
         found.unionByName(confirmed.select(*found.columns))
         .groupBy(
-            F.least("src_id", "other").alias("site_a"), F.greatest("src_id", "other").alias("site_b")
+            F.least("src_id", "other").alias("site_a"),
+            F.greatest("src_id", "other").alias("site_b"),
         )
         .agg(F.count_distinct("dst_id").alias("target_count"))
         .where(F.col("target_count") >= min_targets)

@@ -51,7 +51,7 @@ class Codes:
         return F.expr(f"bigint({column} % {self._span})")
 
     def decode(self, rows: DataFrame, **id_columns: str) -> DataFrame:
-        """Add id columns: ``decode(rows, site_id="site")`` adds the ids of the codes in ``site``."""
+        """Add id columns: ``decode(rows, site_id="site")`` adds the ids behind ``site``."""
         for name, column in id_columns.items():
             if self._lowest_id is None:
                 rows = lookup(rows, self.table.named(name, column), column)

@@ -63,7 +63,7 @@ class HubSplit:
         return store(with_link_set(names, self.hub_graph, "hub_set"))
 
     def with_own_hubs(self, rows: DataFrame) -> DataFrame:
-        """Add ``site_degree``, the number of the site's hubs, and what ``add_shared_hubs`` needs."""
+        """Add the site's hubs, for ``add_shared_hubs``, and their number as ``site_degree``."""
         return with_link_set(rows, self.hub_graph, "site")
 
     def add_shared_hubs(self, pairs: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ class HubSplit:
 
 
 def _profiles(sets: DataFrame) -> DataFrame:
-    """One row per ``profile`` of a hub set: one hub alone, or two and all that follow the second."""
+    """A row per ``profile`` of a hub set: one hub alone, or two and all that follow the second."""
     hubs, first, second = F.col("hub_set_targets"), F.col("first"), F.col("second")
     last = F.size(hubs)
     tail = F.slice(hubs, second, F.when(second > first, last).otherwise(0))

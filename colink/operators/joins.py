@@ -15,7 +15,8 @@ def task_count(spark: SparkSession, rows: float) -> int:
     Adaptive execution sizes tasks by their input, which is far too few for steps that multiply it.
     """
     return max(
-        spark.sparkContext.defaultParallelism, min(limits.MAX_TASKS, math.ceil(rows / limits.ROWS_PER_TASK))
+        spark.sparkContext.defaultParallelism,
+        min(limits.MAX_TASKS, math.ceil(rows / limits.ROWS_PER_TASK)),
     )
 
 
@@ -148,12 +149,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     total, largest = sizes.agg(F.sum(matches + left_rows + right_rows), F.max(matches)).first()
 
     if (largest or 0) > limits.HOT_KEY_ROWS:
-        side = F.lit(math.sqrt(limits.HOT_KEY_ROWS))
         grids = store(
             sizes.where(matches > limits.HOT_KEY_ROWS).select(
                 *keys,
-                slice_count(left_rows, F.greatest(side, limits.HOT_KEY_ROWS / right_rows)).alias("_rows"),
-                slice_count(right_rows, F.greatest(side, limits.HOT_KEY_ROWS / left_rows)).alias("_cols"),
+                _tiles_along(left_rows, right_rows).alias("_rows"),
+                _tiles_along(right_rows, left_rows).alias("_cols"),
             )
         )
         left = _into_tiles(left, grids, keys, own="_rows", other="_cols")
@@ -165,6 +165,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     return left.join(right.hint("merge"), keys).drop("_rows", "_cols")
 
 
+def _tiles_along(own_rows: Column, other_rows: Column) -> Column:
+    """Tiles are square, or longer on this side if the other side is too short for that."""
+    square = F.lit(math.sqrt(limits.HOT_KEY_ROWS))
+    return slice_count(own_rows, F.greatest(square, limits.HOT_KEY_ROWS / other_rows))
+
+
 def _into_tiles(side: DataFrame, grids: Table, keys: list[str], own: str, other: str) -> DataFrame:
     """Replace the grid's two dimensions by the coordinates of the tiles that a row belongs to."""
     return lookup(side, grids, keys, "left").select(

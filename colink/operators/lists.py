@@ -13,7 +13,7 @@ from colink.sources.scratch import store
 
 def exposure(recommendations: DataFrame, graph: LinkGraph) -> DataFrame:
     """For every site of the graph, how often and how strongly it is recommended to others."""
-    appearances = recommendations.select(F.col("similar_site").alias("site_id"), "similarity", "rank")
+    appearances = recommendations.selectExpr("similar_site AS site_id", "similarity", "rank")
     every_site = graph.sites.table.rows.select(F.col("src_id").alias("site_id"))
     return (
         appearances.unionByName(every_site, allowMissingColumns=True)

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
+from colink.functions.vectors import elementwise
+from colink.operators.edges import LINK
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import lookup, tiled_join
+from colink.operators.joins import lookup, own_slice, slice_count, task_count, tiled_join
 from colink.operators.link_sets import mirror_groups, representatives
 from colink.operators.overlap import PairSearch
 from colink.operators.pairs import partner_counts
+from colink.operators.sketches import estimate_partners
 from colink.operators.threshold import (
     as_fraction,
     candidate_pairs,
@@ -20,11 +24,13 @@ from colink.operators.threshold import (
     reaches,
     similar_pairs,
 )
-from colink.sources.scratch import store
+from colink.sources.scratch import Table, store
 
 SIGNATURE_LENGTH = 128
 # Buckets above this size are not paired up; their sites go to the exact search.
 CROWDED_BUCKET = 64
+# The banding report counts candidates exactly if no bucket is larger than this.
+COUNTABLE_BUCKET = 1000
 # Spark generates fused code only for narrow aggregates, so hashes are computed in blocks.
 _BLOCK = 32
 
@@ -34,24 +40,37 @@ def signatures(graph: LinkGraph) -> DataFrame:
 
     The share of equal positions in two signatures estimates the Jaccard index of the two sets.
     """
-    blocks = SIGNATURE_LENGTH // _BLOCK
-    minima = ", ".join(f"min(xxhash64(seed, {slot}))" for slot in range(_BLOCK))
-    return (
-        graph.edges.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
+    blocks = F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH // _BLOCK))
+    piece = ["site_id", "out_degree", "slice"]
+    pieces = (
+        graph.sites.attach(graph.edges)
+        .withColumnRenamed("src_id", "site_id")
+        .withColumn("slice", own_slice(slice_count(F.col("out_degree")), "dst_id"))
+        .repartition(task_count(graph.spark, graph.link_count), *piece)
+        .withColumn("block", F.explode(blocks))
         .withColumn("seed", F.xxhash64("dst_id", "block"))
-        .groupBy("src_id", "block")
-        .agg(F.expr(f"array({minima})").alias("minima"), F.count("*").alias("out_degree"))
-        .groupBy(F.col("src_id").alias("site_id"), "out_degree")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "minima"))).alias("blocks"))
-        .select("site_id", "out_degree", F.flatten("blocks.minima").alias("signature"))
+        .groupBy(*piece, "block")
+        .agg(elementwise("min(xxhash64(seed, {i}))", _BLOCK).alias("minima"))
+        .groupBy(*piece)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(block, minima))).minima) AS signature"))
     )
+    if graph.sites.largest <= limits.HOT_KEY_ROWS:
+        return pieces.drop("slice")
+    merged = elementwise("min(signature[{i}])", SIGNATURE_LENGTH)
+    return pieces.groupBy("site_id", "out_degree").agg(merged.alias("signature"))
 
 
-def band_buckets(band_size: int) -> Column:
-    """One hash for each whole band of ``signature``. Equal hashes mean that the band agrees."""
-    starts = range(1, SIGNATURE_LENGTH - band_size + 2, band_size)
-    hashes = (f"xxhash64({start}, slice(signature, {start}, {band_size}))" for start in starts)
-    return F.expr(f"array({', '.join(hashes)})")
+def shared_buckets(signed: DataFrame, band_size: int) -> Table:
+    """The bands of stored signatures on which two or more sites agree, one row for each site.
+
+    Columns: ``bucket`` (a hash of the band), ``site_id``, ``out_degree``, ``members``.
+    """
+    starts = F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH - band_size + 1), F.lit(band_size))
+    bucket = F.xxhash64("start", F.slice("signature", F.col("start"), band_size)).alias("bucket")
+    entries = signed.withColumn("start", F.explode(starts)).select(bucket, "site_id", "out_degree")
+    members = F.col("members")
+    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(members > 1))
+    return store(lookup(entries, sizes, "bucket", load=members), largest=F.max(members))
 
 
 def banded_pairs(
@@ -65,17 +84,8 @@ def banded_pairs(
     """
     share = as_fraction(threshold)
     eligible = signatures(graph).where(F.col("out_degree") >= min_degree)
-    entries = store(eligible).rows.select(
-        "site_id", "out_degree", F.explode(band_buckets(band_size)).alias("bucket")
-    )
-    members = F.col("members")
-    shared_buckets = store(
-        entries.groupBy("bucket").agg(F.count("*").alias("members")).where(members > 1),
-        largest=F.max(members),
-    )
-    entries = store(lookup(entries, shared_buckets, "bucket", load=members)).rows
-
-    calm = entries.where(members <= CROWDED_BUCKET).select("bucket", "site_id", "out_degree")
+    entries, members = shared_buckets(store(eligible).rows, band_size), F.col("members")
+    calm = entries.rows.where(members <= CROWDED_BUCKET).select("bucket", "site_id", "out_degree")
     sides = (calm.toDF("bucket", f"site_{side}", f"degree_{side}") for side in "ab")
     candidates = (
         tiled_join(*sides, "bucket")
@@ -83,8 +93,8 @@ def banded_pairs(
         .where(reaches(F.least("degree_a", "degree_b"), F.greatest("degree_a", "degree_b"), share))
         .select("site_a", "site_b")
     )
-    if (shared_buckets.stats["largest"] or 0) > CROWDED_BUCKET:
-        crowd = entries.where(members > CROWDED_BUCKET).select(F.col("site_id").alias("src_id"))
+    if (entries.stats["largest"] or 0) > CROWDED_BUCKET:
+        crowd = entries.rows.where(members > CROWDED_BUCKET).selectExpr("site_id AS src_id")
         early = store(prefixes(graph.of_sites(store(crowd.distinct())), share)).rows
         candidates = candidates.unionByName(candidate_pairs(early, early, share))
     return confirm_pairs(candidates.distinct(), graph, share)
@@ -97,6 +107,9 @@ def banding_report(
 
     ``candidate_pairs`` agree on a band, ``true_pairs`` reach the threshold and ``found_pairs`` do
     both. ``expected_recall`` is what theory predicts for the true pairs, null if there are none.
+
+    A layout with a huge bucket is what the report should warn of, not stall on. Its candidates are
+    therefore estimated, to within a few percent; all other figures are exact.
     """
     signed = store(signatures(graph))
     truth = _true_pairs(graph, threshold)
@@ -108,8 +121,7 @@ def banding_report(
 
     def layout(bands: int) -> DataFrame:
         size = SIGNATURE_LENGTH // bands
-        buckets = signed.rows.select("site_id", F.explode(band_buckets(size)))
-        partners = partner_counts(PairSearch(LinkGraph(buckets.toDF("src_id", "dst_id"))))
+        partners = _candidates_per_site(shared_buckets(signed.rows, size))
         found = F.exists(
             F.sequence(F.lit(0), F.lit(bands - 1)),
             lambda band: F.array_min(F.slice("agreement", band * size + 1, size)),
@@ -128,6 +140,13 @@ def banding_report(
     return reduce(DataFrame.unionByName, map(layout, band_counts))
 
 
+def _candidates_per_site(buckets: Table) -> DataFrame:
+    graph = LinkGraph(buckets.rows.select("site_id", "bucket").toDF(*LINK))
+    if (buckets.stats["largest"] or 0) > COUNTABLE_BUCKET:
+        return estimate_partners(graph).toDF("site_id", "partner_count")
+    return partner_counts(PairSearch(graph))
+
+
 def _true_pairs(graph: LinkGraph, threshold: float | Fraction) -> DataFrame:
     """The similar pairs, where one row between groups of mirrors stands for ``pairs`` of them."""
     standing = representatives(mirror_groups(graph))

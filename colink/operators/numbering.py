@@ -16,26 +16,14 @@ def number_rows(rows: DataFrame, order: list[Column | str]) -> Table:
 
     Each range of the sort numbers its own rows. Only the size of each range is collected.
     """
-    ranges = store(
-        sort_by(rows, order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    extents = sorted(
-        ranges.rows.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
-    )
-    starts = accumulate((length for _, length, _ in extents), initial=1)
-    shifts = pa.table(
-        {
-            "_range": pa.array([number for number, _, _ in extents], pa.int32()),
-            "_shift": pa.array(
-                [start - first for (_, _, first), start in zip(extents, starts)], pa.int64()
-            ),
-        }
-    )
-    numbered = ranges.rows.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return replace(ranges, rows=numbered.select(*rows.columns, position))
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = store(sort_by(rows, order).withColumns(marks), last_range=F.max("_range"))
+    if ranges.stats["last_range"]:
+        shifted = ranges.rows.join(F.broadcast(_shifts(ranges.rows)), "_range")
+    else:
+        shifted = ranges.rows.withColumn("_shift", F.lit(1))
+    position = F.expr("_serial + _shift AS position")
+    return replace(ranges, rows=shifted.select(*rows.columns, position))
 
 
 def id_dictionary(edges: DataFrame) -> DataFrame:
@@ -46,3 +34,12 @@ def id_dictionary(edges: DataFrame) -> DataFrame:
     ids = edges.select(F.explode(F.array("src_id", "dst_id")).alias("site_id")).distinct()
     numbered = number_rows(ids, id_sort_keys("site_id")).rows
     return numbered.select("site_id", is_integer("site_id").alias("is_integer"), "position")
+
+
+def _shifts(ranges: DataFrame) -> DataFrame:
+    """For each range, what turns its serial numbers into positions."""
+    extents = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
+    numbers, lengths, first_serials = zip(*sorted(extents))
+    starts = accumulate(lengths, initial=1)
+    shifts = [start - serial for serial, start in zip(first_serials, starts)]
+    return ranges.sparkSession.createDataFrame(pa.table({"_range": numbers, "_shift": shifts}))

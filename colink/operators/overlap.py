@@ -139,10 +139,12 @@ class PairSearch:
         )
         if self.graph.sites.largest <= most_targets:
             return merged
-        excess = received.where(~fits).select("site", "pool", F.explode("partners").alias("partner"))
+        excess = received.where(~fits).selectExpr("site", "pool", "explode(partners) AS partner")
         return merged.unionByName(_counted(excess.where(F.col("partner") != site)))
 
-    def _assign_roles(self, sites: Table | None, candidates: Table | None, mixed_ids: bool) -> Table:
+    def _assign_roles(
+        self, sites: Table | None, candidates: Table | None, mixed_ids: bool
+    ) -> Table:
         pool = F.lit(INTEGER_POOL)
         if mixed_ids:
             pool = F.when(is_integer("src_id"), INTEGER_POOL).otherwise(TEXT_POOL)

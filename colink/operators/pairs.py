@@ -21,7 +21,7 @@ def pair_overlaps(
     """``site_a``, ``site_b``, ``intersection_count``, ``degree_a`` and ``degree_b`` of each pair.
 
     ``site_a`` is the smaller id. With ``mixed_ids``, two ids that spell integers compare by value
-    and any other two as text. With ``touching``, only pairs with one of those ``src_id`` are formed.
+    and any other two as text. ``touching`` limits the pairs to those with one of its ``src_id``.
     """
     search = PairSearch(graph, sites=touching, mixed_ids=mixed_ids)
     if touching is None:
@@ -126,7 +126,7 @@ def score_frequencies(search: PairSearch) -> DataFrame:
 
 
 def _partners_through_hubs(split: HubSplit) -> DataFrame:
-    sizes = representatives(split.members).select(F.col("group_id").alias("other_set"), "group_size")
+    sizes = representatives(split.members).select(F.expr("group_id AS other_set"), "group_size")
     reach = (
         lookup(split.set_overlaps(), sizes, "other_set")
         .groupBy(F.col("hub_set").alias("group_id"))
@@ -139,7 +139,9 @@ def _partners_through_hubs(split: HubSplit) -> DataFrame:
 def _bulk_frequencies(search: PairSearch, split: HubSplit) -> DataFrame:
     """Ordered pairs by shared hubs and summed degree, from cohorts of equal hub set and degree."""
     cohorts = store(
-        split.members.rows.groupBy("group_id", search.codes.degree("src_id").alias("degree")).count()
+        split.members.rows.withColumn("degree", search.codes.degree("src_id"))
+        .groupBy("group_id", "degree")
+        .count()
     ).rows
     halves = tiled_join(
         store(split.set_overlaps()).rows, cohorts.toDF("hub_set", "degree", "sites"), "hub_set"

@@ -1,6 +1,6 @@
 """Each site's most similar sites. The lists equal those from scoring every pair, hubs or not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colink.functions.scores import in_billionths, rarity
@@ -10,7 +10,14 @@ from colink.operators.hubs import HubSplit
 from colink.operators.joins import lookup, task_count
 from colink.operators.link_sets import mirror_groups, representatives
 from colink.operators.overlap import INTEGER_POOL, PairSearch, count_runs
-from colink.operators.ranking import RECOMMENDATION, check_k, merge_tied_ids, top_per_group
+from colink.operators.pairs import partner_counts
+from colink.operators.ranking import (
+    RECOMMENDATION,
+    check_k,
+    merge_tied_ids,
+    nest_recommendations,
+    top_per_group,
+)
 from colink.sources.scratch import Table, store
 
 _PAIR = ["site", "pool", "partner"]
@@ -60,6 +67,15 @@ def best_partners(search: PairSearch, k: int, exact_from: float = 0.0) -> DataFr
     return _rank(search, _combine(by_rare_links, by_hubs), k)
 
 
+def serving_lists(graph: LinkGraph, k: int) -> DataFrame:
+    """One row per ``site_id``: its ``candidate_count`` before the cut, and its ``candidates``."""
+    check_k(k)
+    search = PairSearch(graph)
+    nested = nest_recommendations(_decoded(search, best_partners(search, k)))
+    counts = partner_counts(search).toDF("site_id", "candidate_count")
+    return counts.join(nested.hint("merge"), "site_id")
+
+
 def recommend_rescored(graph: LinkGraph, k: int, hub_cap: int) -> DataFrame:
     """Like ``recommend``, but among the sites that share a target of at most ``hub_cap`` referrers.
 
@@ -149,7 +165,7 @@ def recommend_without_mirrors(graph: LinkGraph, k: int) -> DataFrame:
 def _best_by_rare_links(
     search: PairSearch, split: HubSplit, k: int, exact_from: float = 0.0
 ) -> DataFrame:
-    """Hub sets are compared only for partners that would rank if they shared all the site's hubs."""
+    """Hub sets are compared only for partners that could rank by sharing all the site's hubs."""
     lists = split.with_own_hubs(search.partner_lists(split.rare_links, k))
     most_shared = F.least(F.expr("1 + site_degree"), search.codes.degree("partner"))
     to_beat = F.greatest(search.similarity(F.lit(1), "bar"), F.lit(exact_from))

@@ -54,7 +54,7 @@ def sweep_caps(graph: LinkGraph, hub_caps: Sequence[int], ks: Sequence[int]) ->
     def outcome(hub_cap: int) -> DataFrame:
         kept = graph.capped(hub_cap)
         per_k = [
-            F.struct(F.lit(k).alias("k"), _total(F.least("partner_count", F.lit(k))).alias("listed"))
+            F.expr(f"struct({k} AS k, coalesce(sum(least(partner_count, {k})), 0) AS listed)")
             for k in ks
         ]
         totals = partner_counts(PairSearch(kept)).agg(
@@ -156,13 +156,13 @@ def score_distribution(graph: LinkGraph, buckets: int) -> DataFrame:
         score_frequencies(search).select(
             bucket(F.col("intersection_count"), F.col("union_count")), "pair_count"
         ),
-        best_partners(search, 1).select(bucket(shared, union), F.lit(1).alias("best_of_site")),
+        best_partners(search, 1).select(bucket(shared, union), F.lit(1).alias("best")),
     ]
     from_here = Window.orderBy(F.desc("bucket"))
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
         .groupBy(F.col("bucket").cast("int").alias("bucket"))
-        .agg(_total(F.col("pair_count")).alias("pair_count"), F.count("best_of_site").alias("sites"))
+        .agg(_total(F.col("pair_count")).alias("pair_count"), F.count("best").alias("sites"))
         .select(
             "bucket",
             "pair_count",

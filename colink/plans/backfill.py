@@ -41,4 +41,5 @@ def backfill(
         partition = child(table_path, f"as_of={day.isoformat()}")
         written = write_table(recommend(graph.capped(hub_cap), k), partition)
     schema = written.withColumn("as_of", F.lit(day)).schema
-    return sightings.sparkSession.read.schema(schema).parquet(table_path).select("as_of", *RECOMMENDATION)
+    table = sightings.sparkSession.read.schema(schema).parquet(table_path)
+    return table.select("as_of", *RECOMMENDATION)

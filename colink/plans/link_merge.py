@@ -64,7 +64,7 @@ class LinkTable:
 
     def links(self) -> DataFrame:
         """The links that exist, with ``last_change_id``, which is null if they never changed."""
-        return self.states().where("present").select(*LINK, F.col("change_id").alias("last_change_id"))
+        return self.states().where("present").selectExpr(*LINK, "change_id AS last_change_id")
 
     def merge(self, changes: DataFrame, quarantine_path: str) -> None:
         """Apply a feed in any order and grouping. Merging changes again has no effect.

@@ -19,10 +19,12 @@ from colink.sources.scratch import Table, store
 
 _PAIR = ["site_a", "site_b"]
 _PLACE = ["site_id", "rank"]
+# If more than this share of the lists is outdated, a full run is the cheaper way.
+REBUILD_SHARE = 0.6
 
 
 class PairScoreTable:
-    """``similarity`` of each pair, with the ``intersection_count`` and ``union_count`` behind it."""
+    """Each pair's ``similarity``, with the ``intersection_count`` and ``union_count`` of it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._table = KeyedTable(spark, location, _PAIR)
@@ -40,7 +42,7 @@ class PairScoreTable:
         """
         stored = self.read()
         for side in _PAIR:
-            marks = changed.select(F.col("src_id").alias(side), F.lit(True).alias(f"{side}_changed"))
+            marks = changed.select("src_id", F.lit(True)).named(side, f"{side}_changed")
             stored = lookup(stored, marks, side, "left")
         score = F.struct("intersection_count", "union_count", "similarity")
         old = stored.where("site_a_changed OR site_b_changed").select(*_PAIR, score.alias("old"))
@@ -90,6 +92,9 @@ class RecommendationTable:
         stored = self.read()
         listing = lookup(stored, changed.named("similar_site"), "similar_site", "left_semi")
         outdated = store(listing.select("site_id").union(changed.rows).distinct())
+        if outdated.count > REBUILD_SHARE * graph.sites.count:
+            self.rebuild(graph)
+            return
 
         anew = recommend(graph, self._k, sites=outdated.named("src_id"))
         offers = recommend(graph, self._k, candidates=changed)
@@ -97,7 +102,8 @@ class RecommendationTable:
         offered = store(offers.rows.select("site_id").distinct())
         challenged = lookup(stored, offered, "site_id", "left_semi")
         contest = challenged.unionByName(offers.rows).drop("rank")
-        merged = top_per_group(contest, ["site_id"], [F.desc("similarity"), "similar_site"], self._k)
+        by_score = [F.desc("similarity"), "similar_site"]
+        merged = top_per_group(contest, ["site_id"], by_score, self._k)
 
         entry = F.struct("similar_site", "similarity")
         old = lookup(stored, outdated, "site_id", "left_semi").unionByName(challenged)

@@ -51,7 +51,8 @@ def pair_overlap_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAIR_OVERLAP_MEASURES_SQL = f"""
-    SELECT site_a, site_b, shared AS intersection_count, degree_a + degree_b - shared AS union_count,
+    SELECT site_a, site_b, shared AS intersection_count,
+        degree_a + degree_b - shared AS union_count,
         similarity AS jaccard, shared / sqrt(degree_a * degree_b) AS cosine,
         2 * shared / (degree_a + degree_b) AS dice, shared / least(degree_a, degree_b) AS overlap
     FROM {sql.unordered(sql.SITE_LINKS)}"""

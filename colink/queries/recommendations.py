@@ -8,15 +8,13 @@ from colink.operators import domains, lists
 from colink.operators.edges import select_links
 from colink.operators.graph import LinkGraph
 from colink.operators.matching import match_requests
-from colink.operators.overlap import PairSearch
-from colink.operators.pairs import partner_counts
-from colink.operators.ranking import nest_recommendations
 from colink.operators.recommend import (
     recommend,
     recommend_by_rarity,
     recommend_other_owners,
     recommend_rescored,
     recommend_without_mirrors,
+    serving_lists,
 )
 from colink.queries import sql_parts as sql
 from colink.queries.inputs import HUB_CAP, TOP_K, crawl_graph, site_directory, site_graph
@@ -24,15 +22,13 @@ from colink.sources.tables import read_table
 
 _SITE_TOP = sql.top(sql.SITE_LINKS)
 _OWNERS = f"""(SELECT site_id, host,
-    translate(domain_name, '{ascii_uppercase}', '{ascii_lowercase}') AS owner FROM site_directory)"""
+    translate(domain_name, '{ascii_uppercase}', '{ascii_lowercase}') AS owner
+    FROM site_directory)"""
 
 
 def neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per site, ready for serving: its ordered top ten and how many partners it had."""
-    graph = site_graph(spark, data_dir)
-    nested = nest_recommendations(recommend(graph, TOP_K))
-    counts = partner_counts(PairSearch(graph)).toDF("site_id", "candidate_count")
-    return counts.join(nested.hint("merge"), "site_id")
+    return serving_lists(site_graph(spark, data_dir), TOP_K)
 
 
 NEIGHBOUR_LISTS_SQL = f"""
@@ -133,7 +129,8 @@ def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINK_SUGGESTIONS_SQL = f"""
-    SELECT * FROM {sql.ranked(sql.votes(sql.SITE_LINKS), 10, "votes DESC, best_similarity DESC, dst_id")}"""
+    WITH votes AS {sql.votes(sql.SITE_LINKS)}
+    SELECT * FROM {sql.ranked("votes", 10, "votes DESC, best_similarity DESC, dst_id")}"""
 
 
 def lookup_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +152,8 @@ def similar_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DOMAIN_LINKS = f"""(SELECT DISTINCT a.owner AS src_id, b.owner AS dst_id
-    FROM site_links l JOIN {_OWNERS} a ON a.site_id = l.src_id JOIN {_OWNERS} b ON b.site_id = l.dst_id
+    FROM site_links l JOIN {_OWNERS} a ON a.site_id = l.src_id
+        JOIN {_OWNERS} b ON b.site_id = l.dst_id
     WHERE a.owner <> b.owner)"""
 SIMILAR_DOMAINS_SQL = f"""
     SELECT site_id AS domain_name, similar_site AS similar_domain, similarity, rank

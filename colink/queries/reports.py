@@ -88,7 +88,8 @@ BUDGETED_SIMILAR_SITES_SQL = f"""
     WITH chosen AS (
         SELECT max(referrer_count) FROM ({HUB_COST_PROFILE_SQL})
         WHERE pair_cost <= 5 * (SELECT count(*) FROM {sql.CRAWL_LINKS}))
-    SELECT *, (FROM chosen) AS hub_cap FROM {sql.top(sql.capped(sql.CRAWL_LINKS, "(FROM chosen)"))}"""
+    SELECT *, (FROM chosen) AS hub_cap
+    FROM {sql.top(sql.capped(sql.CRAWL_LINKS, "(FROM chosen)"))}"""
 
 
 def cap_ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESULT_COUNTS_SQL = f"""
-    SELECT dataset_name, run_id, result, count(*) FILTER (folder = result AND {_IS_LINE}) AS row_count
+    SELECT dataset_name, run_id, result,
+        count(*) FILTER (folder = result AND {_IS_LINE}) AS row_count
     FROM (SELECT *, unnest({_RESULTS}) AS result FROM run_files) GROUP BY ALL"""
 
 
@@ -98,10 +99,12 @@ COMPARE_RUNS_SQL = f"""
         FROM {_WELL_FORMED} GROUP BY ALL),
     earlier AS (
         SELECT s.dataset_name, s.run_id, site_id, similar_site, rank AS old_rank
-        FROM steps s JOIN entries e ON e.dataset_name = s.dataset_name AND e.run_id = previous_run_id),
+        FROM steps s JOIN entries e
+            ON e.dataset_name = s.dataset_name AND e.run_id = previous_run_id),
     compared AS (
         SELECT * FROM entries FULL JOIN earlier USING (dataset_name, run_id, site_id, similar_site))
     SELECT dataset_name, run_id, previous_run_id,
-        count(rank) FILTER (old_rank IS NULL) AS added, count(old_rank) FILTER (rank IS NULL) AS dropped,
+        count(rank) FILTER (old_rank IS NULL) AS added,
+        count(old_rank) FILTER (rank IS NULL) AS dropped,
         count(*) FILTER (rank <> old_rank) AS moved, count(*) FILTER (rank = old_rank) AS unmoved
     FROM steps LEFT JOIN compared USING (dataset_name, run_id) GROUP BY ALL"""

@@ -59,7 +59,8 @@ def top(edges: str, k: int = 10) -> str:
 def votes(edges: str) -> str:
     """The unlinked targets of each site's ten nearest neighbours that score at least 0.05."""
     return f"""(
-        SELECT site_id, theirs.dst_id, count(*)::INTEGER AS votes, max(similarity) AS best_similarity
+        SELECT site_id, theirs.dst_id, count(*)::INTEGER AS votes,
+            max(similarity) AS best_similarity
         FROM {top(edges)} JOIN {edges} theirs ON theirs.src_id = similar_site
             ANTI JOIN {edges} own ON own.src_id = site_id AND own.dst_id = theirs.dst_id
         WHERE similarity >= 0.05 AND theirs.dst_id <> site_id GROUP BY ALL)"""

@@ -67,7 +67,7 @@ class Table:
         return self.size <= limits.BROADCAST_BYTES
 
     def select(self, *columns: Column | str) -> "Table":
-        """Rename or narrow the columns. The expressions must not multiply or widen the rows."""
+        """Rename, narrow or flag the rows. The expressions must not add rows or bulky values."""
         return replace(self, rows=self.rows.select(*columns))
 
     def named(self, *names: str) -> "Table":
@@ -112,7 +112,8 @@ def store(rows: DataFrame, **stats: Column) -> Table:
 def scratch_scope() -> Iterator[None]:
     """Free all that is stored inside the block, or the decorated function, when it ends.
 
-    For work whose results are written elsewhere, such as a job or a micro-batch.
+    For work whose results are written elsewhere, such as a job or a micro-batch. A graph stores its
+    derived tables on first use, so it should be created in the scope that uses it.
     """
     tables: list[Table] = []
     token = _stored_in_scope.set(tables)

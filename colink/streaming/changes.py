@@ -50,7 +50,8 @@ def detect_bursts(
         arrived = store(addition_slots(batch))
         slots = arrived.rows
         if additions.exists():
-            slots = merge_slots(slots.unionByName(lookup(additions.read(), arrived, SLOT, "left_semi")))
+            earlier = lookup(additions.read(), arrived, SLOT, "left_semi")
+            slots = merge_slots(slots.unionByName(earlier))
         additions.apply(slots)
         active = store(arrived.rows.select("src_id").distinct())
         bursts.apply(coadding_pairs(additions.read(), active, min_targets))

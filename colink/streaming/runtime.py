@@ -1,5 +1,6 @@
 """Starting streams, and replaying stored rows through them."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from colink.sources.scratch import scratch_path, scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def start(
@@ -19,13 +21,15 @@ def start(
     """Start a query. Its state grows with the graph, so it goes to disk unless configured."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", resolve(checkpoint)).trigger(**trigger)
-    if spark.conf.get(STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE)
+    with _starting:
+        if spark.conf.get(STATE_STORE, None):
+            return writer.start()
+        # A query copies the session's settings when it starts, so the session is left as it was.
+        spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE)
 
 
 def start_batches(
@@ -45,7 +49,9 @@ def start_batches(
     return start(stream.sparkSession, writer, checkpoint, every)
 
 
-def replay(rows: DataFrame, arrival_order: list[str], batches: int, form: str = "parquet") -> DataFrame:
+def replay(
+    rows: DataFrame, arrival_order: list[str], batches: int, form: str = "parquet"
+) -> DataFrame:
     """Land stored rows as files and stream them back in about ``batches`` micro-batches.
 
     For the ``form`` "text", the lines are in the column ``value``.

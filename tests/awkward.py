@@ -49,12 +49,16 @@ SCHEMAS = {
 }
 
 TEXT_IDS = [
-    *"2 10 1a 7 007 +7 -7 0 -0 9 100 1.5 1e3 12a a A b.example # #x é é １ \U0001f600".split(),
-    *('"q"', "a,b", "a\\b", "a b", "x y", "7\u0085"),
+    *"2 10 1a 7 007 +7 -7 0 -0 9 100 1.5 1e3 12a a A b.example # #x".split(),
+    *("\u00e9", "e\u0301", "\uff11", "\U0001f600"),
+    *('"q"', "a,b", "a\\b", "a\u00a0b", "x\u2028y", "7\u0085"),
     *(str(2**53 + step) for step in (-1, 0, 1)),
     *("0" + str(2**53 + 2), "9" * 38, "9" * 37 + "8", "9" * 39, "-" + "9" * 38, "0" * 44 + "3"),
 ]
-DAMAGED_LINES = [None, "", "   ", "\t", "7", "8 14 extra", "\t1 2", "1 2\t", "1 2", "1,2", "\f1 2"]
+DAMAGED_LINES = [
+    *(None, "", "   ", "\t", "7", "8 14 extra"),
+    *("\t1 2", "1 2\t", "1\xa02", "1,2", "\f1 2"),
+]
 DAMAGED_RECOMMENDATIONS = [
     *(None, "", "a b 0.5 1", "a b 1.0000000001 1", "a b 0.5000000000 01", "a  b 0.5000000000 1"),
     *("a b 0.5000000000 1 ", "a b 0.5000000000 1234567890", "a b NaN 1"),
@@ -147,7 +151,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (
                 site,
                 pick([f"{site}.example", None]),
-                pick(["big.example", "BIG.example", "É.test", "é.test", "", None, f"{site % 17}"]),
+                pick(["big.example", "BIG.example", "\u00c9.test", "\u00e9.test", "", None, f"{site % 17}"]),
                 pick(["news", "News", "food", "", None, None, None, None, None, None]),
                 moment(),
             )
@@ -159,12 +163,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "run_files": [
             row
-            for dataset in ("web", "007", "../up", "_a b+%41*:é", "")
+            for dataset in ("web", "007", "../up", "_a b+%41*:\u00e9", "")
             for run in ("20250101-000000", "20250102-000000", "20250103-000000")
             for row in run_files(dataset, run)
         ],
         "pages": [
-            (page, pick([*TEXT_IDS, None]), pick([" ".join(chance.sample(anchors, 4))] * 9 + [None]))
+            (page, pick([*TEXT_IDS, None]), " ".join(chance.sample(anchors, 4)) if page else None)
             for page in range(50)
         ],
         "orders": [(order, pick([*range(15), None])) for order in range(40)],

@@ -104,5 +104,5 @@ def spread_topics(recommendations: list[tuple], topics: dict) -> dict:
 def area_under_curve(positives, negatives) -> float:
     """The chance that a random positive scores above a random negative, ties counting half."""
     ordered = np.sort(negatives)
-    below = np.searchsorted(ordered, positives, "left") + np.searchsorted(ordered, positives, "right")
+    below = sum(np.searchsorted(ordered, positives, side) for side in ("left", "right"))
     return below.mean() / 2 / len(ordered)

@@ -43,7 +43,8 @@ def test_comments_are_links_unless_a_prefix_is_given(spark):
 @given(st.lists(st.text("a1 \t\v\u00a0\u2028", max_size=6), min_size=60, max_size=80))
 def test_cleaning_equals_splitting_on_ascii_white_space(spark, lines):
     fields = (tuple(re.split("[ \t\v\f]+", line.strip(" "))) for line in lines)
-    assert cleaned(spark, lines) == sorted({link for link in fields if len(link) == 2 and all(link)})
+    links = {link for link in fields if len(link) == 2 and all(link)}
+    assert cleaned(spark, lines) == sorted(links)
 
 
 def test_files_may_be_gzip_and_have_crlf_ends(spark, tmp_path):

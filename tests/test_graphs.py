@@ -44,7 +44,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     nodes = random.Random(1).sample(range(-500, 500), 300)
     edges = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], leaf) for leaf in nodes[200:])]
     expected = [pair for pair in brute_force.components(edges).items() if pair[0] != pair[1]]
-    assert rows(connected_components(frame(spark, edges * 2, "a int, b int")).rows) == sorted(expected)
+    found = connected_components(frame(spark, edges * 2, "a int, b int"))
+    assert rows(found.rows) == sorted(expected)
 
 
 def test_simrank_stays_within_its_tolerance(results, links):
@@ -70,7 +71,8 @@ def test_topics_spread_step_by_step(results, links, awkward_dir):
 
 
 def test_communities_are_dense_and_share_a_topic(results, sample_dir):
-    found, links = results[graphs.similarity_communities].result(), table_links(sample_dir, "site_links")
+    found = results[graphs.similarity_communities].result()
+    links = table_links(sample_dir, "site_links")
     members = brute_force.referrers((site, community) for site, community, _ in found)
     assert [site for site, _, _ in found] == sorted(brute_force.link_sets(links))
     assert all((name, size) == (min(members[name]), len(members[name])) for _, name, size in found)

@@ -134,7 +134,8 @@ def sites_contained_in_a_catalogue(spark, graph):
     def contained(a, b) -> bool:
         return len(SETS[a]) >= 3 and 4 * len(SETS[a] & SETS[b]) >= 3 * len(SETS[a])
 
-    assert {row[:2] for row in rows(contained_sites(graph, 0.75, 3))} == set(scores_where(contained))
+    found = [row[:2] for row in rows(contained_sites(graph, 0.75, 3))]
+    assert found == sorted(scores_where(contained))
 
 
 @check

@@ -172,7 +172,8 @@ def test_an_export_keeps_the_order_and_replaces_earlier_files(spark, tmp_path, f
     assert export(*lines[::-1], *others) == {f"{TOP}.txt": in_order, "cleaned_edges.txt": ""}
     assert export((TOP, "part-0", 1, ""), (TOP, "part-0", 2, "new"))[f"{TOP}.txt"] == "\nnew\n"
     assert [path.name for path in tmp_path.iterdir()] == ["web"]
-    assert rows(read_numbered_lines(spark, str(tmp_path), False).drop("file")) == [(1, ""), (2, "new")]
+    read_back = read_numbered_lines(spark, str(tmp_path), across_files=False)
+    assert rows(read_back.drop("file")) == [(1, ""), (2, "new")]
 
 
 def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):

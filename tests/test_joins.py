@@ -17,7 +17,8 @@ def settings(spark):
     changed = {}
 
     def change(**values):
-        changed.update({f"spark.sql.adaptive.{key.replace('_', '.')}": v for key, v in values.items()})
+        for name, value in values.items():
+            changed["spark.sql.adaptive." + name.replace("_", ".")] = value
         for key, value in changed.items():
             spark.conf.set(key, value)
 

@@ -38,7 +38,11 @@ def other_future_dir(tmp_path_factory) -> str:
 def result(spark, awkward_dir, sample_dir, other_future_dir, background):
     runs = [(query, folder) for query in QUERIES for folder in (awkward_dir, sample_dir)]
     runs.append((models.topic_classifier, other_future_dir))
-    started = {run: background(lambda query, folder: rows(query(spark, folder)), *run) for run in runs}
+
+    def run(query, folder):
+        return rows(query(spark, folder))
+
+    started = {case: background(run, *case) for case in runs}
     return lambda query, folder: started[query, folder].result()
 
 
@@ -98,7 +102,8 @@ def test_the_probability_beats_plain_overlap_on_later_labels(result, sample_dir)
     pairs = result(models.learned_pair_ranker, sample_dir)
     cases = [(topic[a] == topic[b], s, p) for a, b, s, p in pairs if a in topic and b in topic]
     same, similarity, probability = map(np.array, zip(*cases))
-    learned, plain = (brute_force.area_under_curve(x[same], x[~same]) for x in (probability, similarity))
+    learned = brute_force.area_under_curve(probability[same], probability[~same])
+    plain = brute_force.area_under_curve(similarity[same], similarity[~same])
     assert learned > plain + 0.1
     assert np.mean((probability - same) ** 2) < 0.8 * same.var()
 

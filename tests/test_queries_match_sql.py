@@ -30,7 +30,8 @@ def results(request, spark, background):
     def run(query, data_dir):
         return query(spark, data_dir).toArrow()
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in items)
     return {
         (case["name"], case["data"]): background(
             run, QUERIES[case["name"]][0], request.getfixturevalue(case["data"])
@@ -55,7 +56,7 @@ def test_query_matches_sql(request, results, name, data):
     actual = database.from_arrow(results[name, data].result())
 
     assert (actual.columns, actual.types) == (expected.columns, expected.types)
-    exact_first = sorted(zip(expected.types, expected.columns), key=lambda pair: pair[0] == "DOUBLE")
+    exact_first = sorted(zip(expected.types, expected.columns), key=lambda c: c[0] == "DOUBLE")
     order = ", ".join(f'"{column}"' for _, column in exact_first)
     actual, expected = actual.order(order).fetchall(), expected.order(order).fetchall()
     assert len(actual) == len(expected)

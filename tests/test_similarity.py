@@ -36,7 +36,8 @@ def test_the_cut_goes_through_ties_and_ids_keep_their_type(graph):
 def test_pairs_are_neither_shuffled_nor_sent_through_python(graph):
     plan = executed_plan(recommend(graph, 2))
     assert plan.count("Exchange hashpartitioning") == 2 and "WindowGroupLimit" in plan
-    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert step not in plan
 
 
 def test_spellings_of_one_number_are_different_sites(spark):
@@ -54,7 +55,8 @@ def test_a_pair_exactly_on_the_threshold_counts(graph):
 def test_codes_too_large_for_a_word_become_decimals(spark, monkeypatch):
     monkeypatch.setattr(codes, "LARGEST_WORD", 100)
     links = tangled_links()
-    assert rows(recommend(graph_of(spark, links), 3)) == brute_force.top(brute_force.scores(links), 3)
+    expected = brute_force.top(brute_force.scores(links), 3)
+    assert rows(recommend(graph_of(spark, links), 3)) == expected
 
 
 def test_long_sets_with_equal_digests_are_not_taken_for_mirrors(spark, monkeypatch):

@@ -88,7 +88,8 @@ def test_an_old_change_cannot_bring_a_link_back(spark, interrupted, table):
     )
     states = LinkTable(spark, table).states().drop("changed_at")
     assert rows(states) == [(1, 7, False, 1), (1, 8, False, 5)]
-    assert rows(spark.read.parquet(quarantine).select("change_id", "reason")) == [(3, "missing_time")]
+    set_aside = spark.read.parquet(quarantine).select("change_id", "reason")
+    assert rows(set_aside) == [(3, "missing_time")]
 
 
 def test_bursts_are_completed_by_late_additions(spark, interrupted, table):
@@ -107,7 +108,7 @@ def test_bursts_are_completed_by_late_additions(spark, interrupted, table):
 def test_streamed_lists_equal_a_batch_run(spark, interrupted, table):
     links, seen = sorted(tangled_links()), table + "-links"
     interrupted(
-        lambda stream, checkpoint: similarity.keep_recommendations(stream, table, seen, checkpoint, 3),
+        lambda stream, folder: similarity.keep_recommendations(stream, table, seen, folder, k=3),
         "src_id bigint, dst_id bigint",
         links[8:],
         links[:20],
