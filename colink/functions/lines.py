@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A link is two tokens split by ASCII white space, with nothing but spaces around them.
-LINK_LINE = r"\A *+(\S++)\s++(\S++) *+\z"
+LINK_LINE = r"\A *+\S++\s++\S++ *+\z"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 # A recommendation is "site neighbour score rank", with a score from 0 to 1 and a rank from 1.
 RECOMMENDATION_LINE = r"\A[^ ]++ [^ ]++ (?:0\.[0-9]{10}|1\.0{10}) [1-9][0-9]{0,8}\z"
 # Scores are printed with ten decimals, half up.
@@ -19,10 +20,13 @@ def is_link(line: Column) -> Column:
 
 
 def link_fields(line: Column) -> list[Column]:
-    """``src_id`` and ``dst_id`` of a line that states a link."""
+    """``src_id`` and ``dst_id`` of a line that states a link, without matching it again."""
+    spaced = F.trim(line)
+    for separator in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
     return [
-        F.regexp_extract(line, LINK_LINE, 1).alias("src_id"),
-        F.regexp_extract(line, LINK_LINE, 2).alias("dst_id"),
+        F.substring_index(spaced, " ", 1).alias("src_id"),
+        F.substring_index(spaced, " ", -1).alias("dst_id"),
     ]
 
 

@@ -49,7 +49,7 @@ def lookup(
     the table that says how many rows carry each key, and the heavy keys are salted. Without it,
     they are left to Spark's adaptive skew join.
     """
-    if table.is_small:
+    if _may_broadcast(table):
         return rows.join(F.broadcast(table.rows), on, how)
     if load is None:
         return splittable_join(rows, table.rows.hint("merge"), on, how)
@@ -92,7 +92,7 @@ class RepeatedLookup:
             self._arranged.unpersist()
 
     def join(self, table: Table) -> DataFrame:
-        if table.is_small:
+        if _may_broadcast(table):
             return lookup(self._rows, table, self._key)
         if self._arranged is None:
             tasks = task_count(self._rows.sparkSession, self._rows.count())
@@ -180,5 +180,11 @@ def _into_tiles(side: DataFrame, grids: Table, keys: list[str], own: str, other:
     )
 
 
+def _may_broadcast(table: Table) -> bool:
+    """Whether the table is small and the session has not turned broadcast joins off."""
+    setting = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return table.is_small and not setting.startswith("-")
+
+
 def _as_list(on: str | list[str]) -> list[str]:
     return [on] if isinstance(on, str) else on

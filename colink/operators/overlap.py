@@ -3,8 +3,8 @@
 A self-join of the links would shuffle one row for every two referrers of a target. Instead, each
 target's referrers become one array of codes, each site receives the arrays of its targets, and
 sorting their concatenation puts the copies of each partner side by side. The length of such a run
-is the number of shared targets. All of a site's pairs appear in the task that will rank them, and
-no pair is ever shuffled or hashed.
+is the number of shared targets. A pair thus travels as one word in an array, needs no hash table,
+and appears in the task that will rank it.
 
 Both kinds of array are bounded. A target with too many referrers is a *hub* and never becomes a
 list (see ``hubs``), and a site that would receive too many codes is counted by an ordinary
@@ -126,6 +126,8 @@ class PairSearch:
         most_targets = limits.MERGED_CODES // longest
         fits = self.codes.degree("site") <= most_targets
         others = F.expr("sort_array(array_remove(flatten(collect_list(partners)), site))")
+        # The k-th partner is nearly always near the front, which saves searching the whole list.
+        parts = F.slice(others, 1, min(4 * k, limits.MERGED_CODES)), others
         merged = (
             received.where(fits)
             .repartition(tasks, "site")
@@ -134,7 +136,7 @@ class PairSearch:
                 others.alias("partners"),
                 F.expr("1L AS repeat"),
                 # In a later projection, generated code would evaluate this again for each partner.
-                F.get(F.array_distinct(others), k - 1).alias("bar"),
+                F.coalesce(*(F.get(F.array_distinct(part), k - 1) for part in parts)).alias("bar"),
             )
         )
         if self.graph.sites.largest <= most_targets:

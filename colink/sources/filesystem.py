@@ -36,6 +36,12 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def check_replaceable(self, folder: str) -> None:
+        """Refuse to treat anything as an earlier result that a Spark write would not have left."""
+        foreign = [name for name in self.names(folder) if not name.startswith(("part-", "_", "."))]
+        if foreign:
+            raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not an earlier result")
+
     def matching(self, pattern: str) -> list[str]:
         """The URIs of the files that match a glob."""
         matches = self._fs.globStatus(self._path(pattern)) or []

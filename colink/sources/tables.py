@@ -13,9 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the table and return it as stored."""
-    rows.write.mode("overwrite").parquet(resolve(location))
-    return _read_like(rows, location)
+    """Replace an earlier edition of the table, but no other data, and return it as stored."""
+    spark, path = rows.sparkSession, resolve(location)
+    files = FileSystem(spark, path)
+    files.check_replaceable(path)
+    if files.is_complete(path) and spark.read.parquet(path).columns != rows.columns:
+        raise FileExistsError(f"{path} holds a table with other columns")
+    rows.write.mode("overwrite").parquet(path)
+    return _read_like(rows, path)
 
 
 def append_unseen(rows: DataFrame, location: str, keys: list[str]) -> DataFrame:

@@ -140,6 +140,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     requests = [request(number) for number in range(40)]
     requests += [(50, cutoff, None), (51, cutoff, []), (52, cutoff, [None]), (53, cutoff, [-1, -2])]
     scores = [0.0, 0.5, 0.5, 0.5, 0.5, 1.0, -1.0, 1.5, None, float("nan"), float("inf")]
+    domains = ["big.example", "BIG.example", "\u00c9.test", "\u00e9.test", "", None]
     anchors = ['href="/a"', 'href="/b"', 'href=""', 'HREF="/a"', 'href=" /a\n"', 'href="', "text"]
     return {
         "edge_lines": lines(),
@@ -151,7 +152,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (
                 site,
                 pick([f"{site}.example", None]),
-                pick(["big.example", "BIG.example", "\u00c9.test", "\u00e9.test", "", None, f"{site % 17}"]),
+                pick([*domains, f"{site % 17}"]),
                 pick(["news", "News", "food", "", None, None, None, None, None, None]),
                 moment(),
             )

@@ -10,6 +10,7 @@ from colink.plans.backfill import backfill
 from colink.plans.export import export_runs
 from colink.plans.intake import audit_lines, import_scored_pairs, load_runs
 from colink.plans.staged import run_staged_job
+from colink.sources.tables import write_table
 from colink.sources.text import read_numbered_lines, write_recommendations
 from tests import brute_force
 from tests.helpers import frame, rows, written_text
@@ -104,6 +105,14 @@ def test_the_table_job_takes_any_columns_and_its_result_can_become_text(spark, t
     assert written_text(tmp_path / TOP) == TOP_TWO
 
 
+def test_a_mistyped_output_path_destroys_nothing(spark, edge_list, tmp_path):
+    links = write_table(frame(spark, LINKS, "src_id int, dst_id int"), str(tmp_path / "links"))
+    for path in (str(tmp_path), edge_list, str(tmp_path / "links")):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), path)
+    assert rows(links) == LINKS and (tmp_path / "edges.txt").read_text() == EDGE_LIST
+
+
 def test_stages_are_reused_only_if_finished_and_made_from_the_same_input(spark, tmp_path):
     def run(links, k=2, **settings):
         table = frame(spark, links, "src_id bigint, dst_id bigint")

@@ -8,10 +8,11 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from colink.learning.embeddings import segment_sites
 from colink.queries import models
 from tests import brute_force
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import rows, table_links, table_rows
+from tests.helpers import graph_of, rows, table_links, table_rows
 
 CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 QUERIES = [
@@ -160,3 +161,8 @@ def test_segments_recover_the_topics(result, sample_dir):
         if site in topic:
             tallies[segment][topic[site]] += 1
     assert sum(max(tally.values()) for tally in tallies.values()) > 0.7 * len(topic)
+
+
+def test_sites_that_are_all_alike_form_one_segment(spark):
+    segments = segment_sites(graph_of(spark, [(1, 9), (2, 9)]))
+    assert rows(segments) == [(1, 0, 2, [9]), (2, 0, 2, [9])]
