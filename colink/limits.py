@@ -5,6 +5,8 @@ None of them changes a result. They bound what one array, one task or one broadc
 
 # A stored table up to this size is broadcast.
 BROADCAST_BYTES = 48 * 1024 * 1024
+# A larger one is joined by hashing if each task gets no more than this of it.
+HASHED_BYTES = 48 * 1024 * 1024
 
 # Steps that multiply rows get one task for this many output rows.
 ROWS_PER_TASK = 4_000_000

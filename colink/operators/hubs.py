@@ -69,8 +69,7 @@ class HubSplit:
     def add_shared_hubs(self, pairs: DataFrame) -> DataFrame:
         """Complete ``shared`` for pairs found on rare links. ``common`` is the hubs' part of it."""
         counted = count_common(pairs, self.hub_graph, "site", "partner", self._weight)
-        shared = (F.col("shared") + F.col("common")).alias("shared")
-        return counted.select("site", "pool", "partner", shared, "common")
+        return counted.withColumn("shared", F.expr("shared + common"))
 
     def set_overlaps(self, wider_than: int = 0) -> DataFrame:
         """``hub_set``, ``other_set`` and ``shared`` of every two hub sets that meet, or are equal.

@@ -52,9 +52,9 @@ def lookup(
     if _may_broadcast(table):
         return rows.join(F.broadcast(table.rows), on, how)
     if load is None:
-        return splittable_join(rows, table.rows.hint("merge"), on, how)
+        return splittable_join(rows, table.rows.hint(_strategy(table)), on, how)
     salts = _Salts(table.rows, _as_list(on), load)
-    return salts.join(salts.spread(rows), table.rows, how)
+    return salts.join(salts.spread(rows), table.rows, how, _strategy(table))
 
 
 def splittable_join(
@@ -98,7 +98,7 @@ class RepeatedLookup:
             tasks = task_count(self._rows.sparkSession, self._rows.count())
             spread = self._salts.spread(self._rows).repartition(tasks, self._key, "_salt")
             self._arranged = spread.sortWithinPartitions(self._key, "_salt").persist()
-        return self._salts.join(self._arranged, table.rows, "inner")
+        return self._salts.join(self._arranged, table.rows, "inner", "merge")
 
 
 class _Salts:
@@ -117,9 +117,9 @@ class _Salts:
     def spread(self, rows: DataFrame) -> DataFrame:
         return self._salted(rows, own_slice(F.col("_slices"), *rows.columns))
 
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str, strategy: str) -> DataFrame:
         copies = self._salted(table, every_slice(F.col("_slices")))
-        return spread_rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return spread_rows.join(copies.hint(strategy), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(self._heavy, "_key", "left")
@@ -186,5 +186,11 @@ def _may_broadcast(table: Table) -> bool:
     return table.is_small and not setting.startswith("-")
 
 
+def _strategy(table: Table) -> str:
+    """A hash join spares sorting the rows, if a task's share of the table fits in memory."""
+    tasks = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if table.size <= tasks * limits.HASHED_BYTES else "merge"
+
+
 def _as_list(on: str | list[str]) -> list[str]:
     return [on] if isinstance(on, str) else on

@@ -46,7 +46,8 @@ def count_common(
     arrays = [f"{left}_targets", f"{right}_targets"]
     either_empty = F.least(f"{left}_degree", f"{right}_degree") == 0
     common = F.when(either_empty, 0).otherwise(total_weight(F.array_intersect(*arrays), weight))
-    compared = pairs.withColumn("common", common).drop(*arrays)
+    # Behind a generator, the intersection is not copied into each later filter that uses it.
+    compared = pairs.withColumn("common", F.explode(F.array(common))).drop(*arrays)
     if not graph.has_long_sets:
         return compared
 

@@ -167,11 +167,13 @@ def _best_by_rare_links(
 ) -> DataFrame:
     """Hub sets are compared only for partners that could rank by sharing all the site's hubs."""
     lists = split.with_own_hubs(search.partner_lists(split.rare_links, k))
+    lists = lists.withColumn("floor", F.coalesce(search.similarity(F.lit(1), "bar"), F.lit(0.0)))
     most_shared = F.least(F.expr("1 + site_degree"), search.codes.degree("partner"))
-    to_beat = F.greatest(search.similarity(F.lit(1), "bar"), F.lit(exact_from))
+    to_beat = F.greatest("floor", F.lit(exact_from))
     may_rank = (most_shared > 1) & (search.similarity(most_shared) >= to_beat)
     hopeful = count_runs(lists, search.codes, F.expr(_WITHIN_BAR) | may_rank)
-    return _rank(search, split.add_shared_hubs(hopeful), k)
+    scored = split.add_shared_hubs(hopeful)
+    return _rank(search, scored.where(search.similarity() >= F.col("floor")), k)
 
 
 def _rank(search: PairSearch, pairs: DataFrame, k: int) -> DataFrame:
