@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from colink.functions.scores import in_billionths
 from colink.functions.times import utc_midnight
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import lookup
+from colink.operators.joins import lookup, never_broadcast
 from colink.operators.ranking import top_per_group
 from colink.sources.scratch import Table, store
 
@@ -47,7 +47,7 @@ def predict_topics(graph: LinkGraph, labels: Table) -> DataFrame:
     """``site_id`` and ``predicted_topic`` for every site; the commonest topic for want of clues."""
     commonest = labels.rows.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
     fallback = F.lit(commonest.topic if commonest else None)
-    predicted = _most_likely(topic_beliefs(graph, labels)).hint("merge")
+    predicted = never_broadcast(_most_likely(topic_beliefs(graph, labels)))
     return graph.sites.table.rows.join(predicted, "src_id", "left").select(
         F.col("src_id").alias("site_id"), F.coalesce("topic", fallback).alias("predicted_topic")
     )

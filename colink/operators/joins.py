@@ -66,10 +66,17 @@ def splittable_join(
     an aggregation by the same key. No step can share a key that exists only for the join.
     """
     keys = _as_list(on)
-    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    common_types = rows.select(*keys).union(table.select(*keys)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common_types))
+    left, right = rows.withColumn("_key", key), table.withColumn("_key", key)
     return left.join(right, [*keys, "_key"], how).drop("_key")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that Spark may take for small, as it does after exploding arrays."""
+    return rows.hint("merge")
+
+
 class RepeatedLookup:
     """``lookup`` of the same rows in table after table, as in an iteration. A context manager.
 
@@ -136,7 +143,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     """
     keys = _as_list(on)
     left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-    matches = left_rows.cast("double") * right_rows
+    work = left_rows.cast("double") * right_rows + left_rows + right_rows
     sizes = (
         left.select(*keys, F.lit(True).alias("is_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("is_left")))
@@ -146,11 +153,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
             F.count_if(~F.col("is_left")).alias("right_rows"),
         )
     )
-    total, largest = sizes.agg(F.sum(matches + left_rows + right_rows), F.max(matches)).first()
+    total, largest = sizes.agg(F.sum(work), F.max(work)).first()
 
     if (largest or 0) > limits.HOT_KEY_ROWS:
         grids = store(
-            sizes.where(matches > limits.HOT_KEY_ROWS).select(
+            sizes.where(work > limits.HOT_KEY_ROWS).select(
                 *keys,
                 _tiles_along(left_rows, right_rows).alias("_rows"),
                 _tiles_along(right_rows, left_rows).alias("_cols"),
@@ -162,13 +169,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
 
     tasks = task_count(left.sparkSession, total or 0)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    return left.join(right.hint("merge"), keys).drop("_rows", "_cols")
+    return left.join(never_broadcast(right), keys).drop("_rows", "_cols")
 
 
 def _tiles_along(own_rows: Column, other_rows: Column) -> Column:
     """Tiles are square, or longer on this side if the other side is too short for that."""
     square = F.lit(math.sqrt(limits.HOT_KEY_ROWS))
-    return slice_count(own_rows, F.greatest(square, limits.HOT_KEY_ROWS / other_rows))
+    return slice_count(own_rows, F.greatest(square, limits.HOT_KEY_ROWS / (other_rows + 1)))
 
 
 def _into_tiles(side: DataFrame, grids: Table, keys: list[str], own: str, other: str) -> DataFrame:

@@ -7,7 +7,7 @@ from colink.functions.scores import in_billionths, rarity
 from colink.operators.edges import cap_is_off
 from colink.operators.graph import LinkGraph
 from colink.operators.hubs import HubSplit
-from colink.operators.joins import lookup, task_count
+from colink.operators.joins import lookup, never_broadcast, task_count
 from colink.operators.link_sets import mirror_groups, representatives
 from colink.operators.overlap import INTEGER_POOL, PairSearch, count_runs
 from colink.operators.pairs import partner_counts
@@ -73,7 +73,7 @@ def serving_lists(graph: LinkGraph, k: int) -> DataFrame:
     search = PairSearch(graph)
     nested = nest_recommendations(_decoded(search, best_partners(search, k)))
     counts = partner_counts(search).toDF("site_id", "candidate_count")
-    return counts.join(nested.hint("merge"), "site_id")
+    return counts.join(never_broadcast(nested), "site_id")
 
 
 def recommend_rescored(graph: LinkGraph, k: int, hub_cap: int) -> DataFrame:

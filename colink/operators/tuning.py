@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from colink.functions.lines import is_link, link_fields
 from colink.operators.edges import LINK, has_both_ends
 from colink.operators.graph import LinkGraph
+from colink.operators.joins import never_broadcast
 from colink.operators.overlap import PairSearch
 from colink.operators.pairs import partner_counts, score_frequencies
 from colink.operators.recommend import best_partners, recommend
@@ -133,7 +134,7 @@ def explain_coverage(graph: LinkGraph, k: int, hub_cap: int) -> DataFrame:
     return (
         graph.sites.table.rows.toDF("site_id", "out_degree")
         .join(kept.sites.table.rows.toDF("site_id", "kept_degree"), "site_id", "left")
-        .join(partner_counts(PairSearch(kept)).hint("merge"), "site_id", "left")
+        .join(never_broadcast(partner_counts(PairSearch(kept))), "site_id", "left")
         .fillna(0, ["kept_degree", "partner_count"])
         .withColumn("status", status)
     )

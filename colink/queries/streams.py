@@ -15,9 +15,9 @@ MICRO_BATCHES = 2
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, table: str, *arrival_order: str, form: str = "parquet"
+    spark: SparkSession, data_dir: str, table: str, arrival: str, form: str = "parquet"
 ) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), list(arrival_order), MICRO_BATCHES, form)
+    return replay(read_table(spark, data_dir, table), arrival, MICRO_BATCHES, form)
 
 
 def _folders(spark: SparkSession, *labels: str) -> list[str]:
@@ -27,7 +27,7 @@ def _folders(spark: SparkSession, *labels: str) -> list[str]:
 def stream_clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table that results from cleaning the web graph's files as they land."""
     table, checkpoint = _folders(spark, "edges")
-    lines = _replayed(spark, data_dir, "edge_lines", "file_name", "value", form="text")
+    lines = _replayed(spark, data_dir, "edge_lines", "file_name", form="text")
     crawl.collect_edges(lines, table, checkpoint).awaitTermination()
     return spark.read.schema("src_id STRING, dst_id STRING").parquet(table)
 

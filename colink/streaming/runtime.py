@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from colink.operators.joins import task_count
@@ -49,19 +50,20 @@ def start_batches(
     return start(stream.sparkSession, writer, checkpoint, every)
 
 
-def replay(
-    rows: DataFrame, arrival_order: list[str], batches: int, form: str = "parquet"
-) -> DataFrame:
+def replay(rows: DataFrame, arrival: str, batches: int, form: str = "parquet") -> DataFrame:
     """Land stored rows as files and stream them back in about ``batches`` micro-batches.
 
-    For the ``form`` "text", the lines are in the column ``value``.
+    Each file holds a range of the column ``arrival``. For the ``form`` "text", the lines are in
+    the column ``value``.
     """
     spark = rows.sparkSession
     landing = scratch_path(spark, "landing")
     files_per_batch = task_count(spark, rows.count() / batches)
-    files = rows.repartitionByRange(batches * files_per_batch, *arrival_order)
-    if form == "text":
-        files = files.select("value")
+    files = (
+        rows.withColumn("_tie_break", F.monotonically_increasing_id())
+        .repartitionByRange(batches * files_per_batch, arrival, "_tie_break")
+        .select(["value"] if form == "text" else rows.columns)
+    )
     files.write.format(form).save(landing)
     reader = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.format(form).load(landing)

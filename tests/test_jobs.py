@@ -152,7 +152,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "part-0").write_text("\n".join(lines[:200]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    numbered = read_numbered_lines(session, str(tmp_path), across_files=True).drop("file")
+    numbered = read_numbered_lines(session, str(tmp_path), across_files=True)
     assert rows(numbered) == list(enumerate(lines, 1))
 
 
@@ -182,7 +182,7 @@ def test_an_export_keeps_the_order_and_replaces_earlier_files(spark, tmp_path, f
     assert export((TOP, "part-0", 1, ""), (TOP, "part-0", 2, "new"))[f"{TOP}.txt"] == "\nnew\n"
     assert [path.name for path in tmp_path.iterdir()] == ["web"]
     read_back = read_numbered_lines(spark, str(tmp_path), across_files=False)
-    assert rows(read_back.drop("file")) == [(1, ""), (2, "new")]
+    assert rows(read_back) == [(1, ""), (2, "new")]
 
 
 def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):

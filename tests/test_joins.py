@@ -83,6 +83,20 @@ def test_tiles_make_every_match_once_and_share_the_work(spark, monkeypatch):
     assert largest_share(joined) < 0.2
 
 
+def test_a_hot_key_without_matches_is_spread_too(spark, facts, monkeypatch):
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 100)
+    joined = tiled_join(facts, spark.range(10, 11).toDF("key"), "key")
+    assert "_rows" in executed_plan(joined) and rows(joined) == [(10, 10)]
+
+
+@pytest.mark.parametrize("hashed_bytes, strategy", [(10**6, "ShuffledHash"), (0, "SortMerge")])
+def test_large_lookups_match_keys_of_different_widths(spark, monkeypatch, hashed_bytes, strategy):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(limits, "HASHED_BYTES", hashed_bytes)
+    joined = lookup(spark.range(2), store(spark.range(9).selectExpr("int(id) AS id")), "id")
+    assert strategy in executed_plan(joined) and rows(joined) == [(0,), (1,)]
+
+
 def test_a_scope_frees_only_what_was_stored_inside(spark):
     def on_disk(table) -> bool:
         return Path(table.path.removeprefix("file:")).exists()
