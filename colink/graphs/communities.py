@@ -67,11 +67,14 @@ def _move_nodes(ties: DataFrame, seeds: range) -> Table:
             options = lookup(pulls, nodes.named("node", "volume", "own_label"), "node").where(
                 F.expr("label = own_label") | (uniform_draw("node", seed) < MOVING_SHARE)
             )
-            nodes = store(
+            moved = store(
                 splittable_join(options, volumes, "label")
                 .groupBy("node", "volume")
                 .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
             )
+            if nodes.path != start.path:
+                nodes.discard()
+            nodes = moved
     return nodes.select("node", "label")
 
 

@@ -22,11 +22,14 @@ def dense_core(graph: LinkGraph, min_targets: int, min_referrers: int) -> DataFr
     of each: how many links it can still lose. Each iteration removes the nodes that ran out and
     charges their neighbours.
     """
+    degree = F.col("degree")
     sites = graph.sites.table.rows.toDF("src_id", "degree")
-    sites = sites.withColumn("minimum", F.lit(min_targets))
     targets = graph.targets.table.rows.toDF("dst_id", "degree")
-    both = sites.unionByName(targets.withColumn("minimum", F.lit(min_referrers)), True)
-    nodes = _store_nodes(both.selectExpr(*LINK, "degree", "degree - minimum AS slack"))
+    nodes = _store_nodes(
+        sites.withColumn("slack", degree - min_targets).unionByName(
+            targets.withColumn("slack", degree - min_referrers), allowMissingColumns=True
+        )
+    )
 
     for iteration in count(1):
         if not nodes.stats["weak"]:

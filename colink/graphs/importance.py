@@ -12,7 +12,8 @@ def pagerank(graph: LinkGraph, iterations: int = 20, damping: float = 0.85) -> D
     """``site_id`` and ``pagerank``, summing to 1. Nodes without targets give to all alike."""
     degree, value = F.col("out_degree"), F.col("pagerank")
     sites = graph.sites.table.rows
-    ends = sites.unionByName(graph.targets.table.rows.select("dst_id").toDF("src_id"), True)
+    targets = graph.targets.table.rows.selectExpr("dst_id AS src_id")
+    ends = sites.unionByName(targets, allowMissingColumns=True)
     nodes = store(ends.groupBy("src_id").agg(F.max(degree).alias("out_degree")))
     share = 1 / max(nodes.count, 1)
 

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,12 @@ def slice_count(rows: Column, rows_per_slice: Column | int | None = None) -> Col
 
 def own_slice(slices: Column, *identity: Column | str) -> Column:
     """The slice of a row, as a function of its content so that a retried task agrees."""
-    return F.pmod(F.xxhash64(*identity), F.coalesce(slices, F.lit(1)))
+    return F.pmod(F.xxhash64(F.lit(0), *identity), F.coalesce(slices, F.lit(1)))
+
+
+def exact_columns(rows: DataFrame) -> list[str]:
+    """The columns to slice by. A retried task may sum doubles to other last bits."""
+    return [name for name, kind in rows.dtypes if not re.search(r"\b(double|float)\b", kind)]
 
 
 def every_slice(slices: Column) -> Column:
@@ -122,7 +128,7 @@ class _Salts:
         )
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        return self._salted(rows, own_slice(F.col("_slices"), *rows.columns))
+        return self._salted(rows, own_slice(F.col("_slices"), *exact_columns(rows)))
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str, strategy: str) -> DataFrame:
         copies = self._salted(table, every_slice(F.col("_slices")))
@@ -182,7 +188,7 @@ def _into_tiles(side: DataFrame, grids: Table, keys: list[str], own: str, other:
     """Replace the grid's two dimensions by the coordinates of the tiles that a row belongs to."""
     return lookup(side, grids, keys, "left").select(
         *side.columns,
-        own_slice(F.col(own), *side.columns).alias(own),
+        own_slice(F.col(own), *exact_columns(side)).alias(own),
         every_slice(F.col(other)).alias(other),
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from colink.functions.ids import id_sort_keys, is_integer, with_sort_keys
-from colink.operators.joins import own_slice
+from colink.operators.joins import exact_columns, own_slice
 
 RECOMMENDATION = ["site_id", "similar_site", "similarity", "rank"]
 _SLICES_FOR_LARGE_K = 256
@@ -31,7 +31,7 @@ def top_per_group(
         return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first(rows, [*group, own_slice(F.lit(_SLICES_FOR_LARGE_K), *rows.columns)])
+        rows = first(rows, [*group, own_slice(F.lit(_SLICES_FOR_LARGE_K), *exact_columns(rows))])
     return first(rows, group)
 
 

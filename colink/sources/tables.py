@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from colink.sources.filesystem import FileSystem
 from colink.sources.paths import child, percent_decoded, resolve
+from colink.sources.scratch import store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,11 +25,16 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
 
 
 def append_unseen(rows: DataFrame, location: str, keys: list[str]) -> DataFrame:
-    """Append the rows whose key the table lacks, so that a repeated call adds nothing."""
+    """Append the rows whose key the table lacks, so that a repeated call adds nothing.
+
+    The new rows are stored first. If they are few, Spark then only scans the table for their keys.
+    """
     path = resolve(location)
     unseen = rows.dropDuplicates(keys)
     if FileSystem(rows.sparkSession, path).exists(path):
-        unseen = unseen.join(_read_like(rows, path).select(*keys), keys, "left_anti")
+        offered = store(unseen).rows
+        present = _read_like(rows, path).join(offered, keys, "left_semi")
+        unseen = offered.join(present, keys, "left_anti")
     unseen.select(*rows.columns).write.mode("append").parquet(path)
     return _read_like(rows, path)
 

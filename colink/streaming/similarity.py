@@ -10,7 +10,6 @@ from colink.operators.graph import LinkGraph
 from colink.operators.matching import CopyIndex
 from colink.plans.refresh import RecommendationTable
 from colink.plans.settings import DEFAULT_K
-from colink.sources.keyed_table import KeyedTable
 from colink.sources.scratch import store
 from colink.sources.tables import append_unseen
 from colink.streaming.runtime import start_batches
@@ -26,15 +25,14 @@ def keep_recommendations(
 ) -> StreamingQuery:
     """Keep a ``RecommendationTable`` equal to a batch run on all links that have arrived.
 
-    The links so far are kept at ``links_path``. Only links not seen before cause any work.
+    The links so far are kept at ``links_path``. Each batch scans them, but recomputes only the
+    lists that links not seen before can affect.
     """
-    spark = sightings.sparkSession
-    links, table = KeyedTable(spark, links_path, LINK), RecommendationTable(spark, table_path, k)
+    table = RecommendationTable(sightings.sparkSession, table_path, k)
 
     def handle(batch: DataFrame) -> None:
         unseen = store(batch).rows
-        links.apply(unseen)
-        graph = LinkGraph.stored(links.read())
+        graph = LinkGraph(append_unseen(unseen, links_path, LINK))
         if table.exists():
             table.refresh(graph, store(unseen.select("src_id").distinct()))
         else:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colink import limits
-from colink.operators.joins import RepeatedLookup, lookup, tiled_join
+from colink.operators.joins import RepeatedLookup, exact_columns, lookup, tiled_join
 from colink.sources.scratch import scratch_path, scratch_scope, store
 from tests.helpers import executed_plan, rows
 
@@ -97,6 +97,11 @@ def test_large_lookups_match_keys_of_different_widths(spark, monkeypatch, hashed
     assert strategy in executed_plan(joined) and rows(joined) == [(0,), (1,)]
 
 
+def test_slices_do_not_depend_on_floating_point_columns(spark):
+    scored = spark.range(1).selectExpr("id", "0.5D AS score", "array(1F) AS vector", "'a' AS name")
+    assert exact_columns(scored) == ["id", "name"]
+
+
 def test_a_scope_frees_only_what_was_stored_inside(spark):
     def on_disk(table) -> bool:
         return Path(table.path.removeprefix("file:")).exists()
