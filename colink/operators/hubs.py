@@ -66,9 +66,9 @@ class HubSplit:
         """Add the site's hubs, for ``add_shared_hubs``, and their number as ``site_degree``."""
         return with_link_set(rows, self.hub_graph, "site")
 
-    def add_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+    def add_shared_hubs(self, pairs: DataFrame, keep: Column | None = None) -> DataFrame:
         """Complete ``shared`` for pairs found on rare links. ``common`` is the hubs' part of it."""
-        counted = count_common(pairs, self.hub_graph, "site", "partner", self._weight)
+        counted = count_common(pairs, self.hub_graph, "site", "partner", self._weight, keep)
         return counted.withColumn("shared", F.expr("shared + common"))
 
     def set_overlaps(self, wider_than: int = 0) -> DataFrame:

@@ -33,13 +33,19 @@ def with_link_set(rows: DataFrame, graph: LinkGraph, site: str) -> DataFrame:
 
 
 def count_common(
-    pairs: DataFrame, graph: LinkGraph, left: str, right: str, weight: Weight | None = None
+    pairs: DataFrame,
+    graph: LinkGraph,
+    left: str,
+    right: str,
+    weight: Weight | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``common``, the overlap of two sites' link sets, and the two degrees, to distinct pairs.
 
     Short sets are intersected as arrays. A long set is never loaded: the other site's targets are
-    looked up in it.
+    looked up in it. Pairs that fail the condition ``keep`` are dropped as soon as that is known.
     """
+    keep = F.lit(True) if keep is None else keep
     for site in (left, right):
         if f"{site}_targets" not in pairs.columns:
             pairs = with_link_set(pairs, graph, site)
@@ -49,10 +55,10 @@ def count_common(
     # Behind a generator, the intersection is not copied into each later filter that uses it.
     compared = pairs.withColumn("common", F.explode(F.array(common))).drop(*arrays)
     if not graph.has_long_sets:
-        return compared
+        return compared.where(keep)
 
     is_open = F.col("common").isNull()
-    compared = store(compared, open_pairs=F.count_if(is_open))
+    compared = store(compared.where(is_open | keep), open_pairs=F.count_if(is_open))
     if not compared.stats["open_pairs"]:
         return compared.rows
     open_pairs = compared.rows.where(is_open).drop("common")
@@ -62,7 +68,7 @@ def count_common(
         .agg(summed_weight(weight).alias("common"))
     )
     settled = open_pairs.join(counts, [left, right], "left").fillna(0, ["common"])
-    return compared.rows.where(~is_open).unionByName(settled)
+    return compared.rows.where(~is_open).unionByName(settled.where(keep))
 
 
 def common_targets(pairs: DataFrame, graph: LinkGraph, left: str, right: str) -> DataFrame:

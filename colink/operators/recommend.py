@@ -172,8 +172,8 @@ def _best_by_rare_links(
     to_beat = F.greatest("floor", F.lit(exact_from))
     may_rank = (most_shared > 1) & (search.similarity(most_shared) >= to_beat)
     hopeful = count_runs(lists, search.codes, F.expr(_WITHIN_BAR) | may_rank)
-    scored = split.add_shared_hubs(hopeful)
-    return _rank(search, scored.where(search.similarity() >= F.col("floor")), k)
+    reaches_floor = search.similarity(F.expr("shared + common")) >= F.col("floor")
+    return _rank(search, split.add_shared_hubs(hopeful, keep=reaches_floor), k)
 
 
 def _rank(search: PairSearch, pairs: DataFrame, k: int) -> DataFrame:

@@ -84,15 +84,12 @@ def candidate_pairs(larger: DataFrame, smaller: DataFrame, share: Fraction) -> D
 def confirm_pairs(candidates: DataFrame, graph: LinkGraph, share: Fraction) -> DataFrame:
     """Score distinct candidate pairs exactly and keep those that reach the threshold."""
     sizes = F.col("common"), F.col("site_a_degree"), F.col("site_b_degree")
-    return (
-        count_common(candidates, graph, "site_a", "site_b")
-        .where(reaches(F.col("common"), union_size(*sizes), share))
-        .select(
-            "site_a",
-            "site_b",
-            F.col("common").alias("intersection_count"),
-            jaccard(*sizes).alias("similarity"),
-        )
+    is_similar = reaches(F.col("common"), union_size(*sizes), share)
+    return count_common(candidates, graph, "site_a", "site_b", keep=is_similar).select(
+        "site_a",
+        "site_b",
+        F.col("common").alias("intersection_count"),
+        jaccard(*sizes).alias("similarity"),
     )
 
 
@@ -117,15 +114,12 @@ def contained_sites(
         .distinct()
     )
     common, own_degree = F.col("common"), F.col("site_a_degree")
-    return (
-        count_common(candidates, graph, "site_a", "site_b")
-        .where(reaches(common, own_degree, share))
-        .select(
-            F.col("site_a").alias("site_id"),
-            F.col("site_b").alias("container_id"),
-            (common / own_degree).alias("containment"),
-            F.col("site_b_degree").alias("container_degree"),
-        )
+    is_contained = reaches(common, own_degree, share)
+    return count_common(candidates, graph, "site_a", "site_b", keep=is_contained).select(
+        F.col("site_a").alias("site_id"),
+        F.col("site_b").alias("container_id"),
+        (common / own_degree).alias("containment"),
+        F.col("site_b_degree").alias("container_degree"),
     )
 
 

@@ -57,8 +57,9 @@ def test_the_text_job_writes_ordered_folders_and_replaces_only_its_own(spark, ed
 
     (root / "notes.txt").write_text("kept")
     (root / TOP / "part-99999.txt").write_text("left by a stopped run\n")
+    (root / TOP / "stray.txt").write_text("left by hand\n")
     run_text_job(spark, edge_list, str(root), k=1, hub_cap=1)
-    assert written_text(root / TOP) == ""
+    assert written_text(root / TOP) == "" and not (root / TOP / "stray.txt").exists()
     assert written_text(root / "pair_similarity") == PAIRS
     assert (root / "notes.txt").read_text() == "kept"
 

@@ -22,23 +22,25 @@ QUERIES = [
     models.site_embeddings,
     models.site_segments,
 ]
+TRAINED_ON_THE_PAST = [models.topic_classifier, models.factorized_link_suggestions]
 
 
 @pytest.fixture(scope="module")
 def other_future_dir(tmp_path_factory) -> str:
-    """The awkward tables with other labels from the cutoff on."""
+    """The awkward tables with other labels and more links from the cutoff on."""
     tables = awkward_tables()
     tables["site_directory"] = [
         (*site, "other" if labelled and labelled >= CUTOFF else topic, labelled)
         for *site, topic, labelled in tables["site_directory"]
     ]
+    tables["site_links"] += [(site, 5000 + site % 3, CUTOFF) for site in range(8000, 8020)]
     return write_tables(tmp_path_factory.mktemp("future"), tables)
 
 
 @pytest.fixture(scope="module")
 def result(spark, awkward_dir, sample_dir, other_future_dir, background):
     runs = [(query, folder) for query in QUERIES for folder in (awkward_dir, sample_dir)]
-    runs.append((models.topic_classifier, other_future_dir))
+    runs += [(query, other_future_dir) for query in TRAINED_ON_THE_PAST]
 
     def run(query, folder):
         return rows(query(spark, folder))
@@ -88,6 +90,11 @@ def test_topics_are_right_for_later_labels(result, sample_dir):
 
 def test_later_labels_change_no_prediction(result, awkward_dir, other_future_dir):
     query = models.topic_classifier
+    assert set(result(query, awkward_dir)) < set(result(query, other_future_dir))
+
+
+def test_later_links_change_no_suggestion(result, awkward_dir, other_future_dir):
+    query = models.factorized_link_suggestions
     assert result(query, awkward_dir) == result(query, other_future_dir)
 
 
