@@ -108,6 +108,12 @@ def store(rows: DataFrame, **stats: Column) -> Table:
     return table
 
 
+def read_together(tables: list[Table]) -> DataFrame:
+    """The rows of tables with equal columns, as they were stored, in one scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free all that is stored inside the block, or the decorated function, when it ends.

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from colink import limits
 from colink.graphs import core
 from colink.graphs.components import connected_components
+from colink.graphs.simrank import simrank_pairs
 from colink.queries import graphs
 from tests import brute_force
 from tests.helpers import frame, graph_of, rows, table_links, table_rows
@@ -59,6 +61,15 @@ def test_simrank_stays_within_its_tolerance(results, links):
         assert omitted <= 0.01 - (max(lists[site])[0] if len(lists[site]) == 10 else 0)
 
 
+def test_simrank_is_pushed_through_hubs_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(limits, "HUB_REFERRERS", 2)
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 4)
+    links = [(1, 0), (2, 0), *((site, 1 + site % 2) for site in range(3, 12))]
+    found = {(a, b): s for a, b, s in rows(simrank_pairs(graph_of(spark, links), 0.6, 0.01))}
+    truth = {(a, b): s for (a, b), s in brute_force.simrank(links, 0.6).items() if a < b and s}
+    assert found == pytest.approx(truth)
+
+
 def test_topics_spread_step_by_step(results, links, awkward_dir):
     sites = brute_force.link_sets(links)
     directory = table_rows(awkward_dir, "site_directory", "site_id", "topic")
