@@ -54,8 +54,12 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
-    def make_empty_file(self, path: str) -> None:
-        self._fs.create(self._path(path), False).close()
+    def make_file(self, path: str, content: bytes = b"") -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
 
     def remove(self, path: str) -> None:
         """Remove a folder. Only for folders that this application created under a unique name."""
@@ -66,7 +70,7 @@ class FileSystem:
 
     def concatenate(self, pieces: list[str], target: str) -> None:
         """Join files into a new file of the same folder. On HDFS this moves no data."""
-        self.make_empty_file(target)
+        self.make_file(target)
         self._fs.concat(self._path(target), self._array(self._path, map(self._path, pieces)))
 
     def publish(self, source: str, target: str) -> None:

@@ -4,7 +4,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _URI = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
@@ -20,6 +20,20 @@ def resolve(location: str | os.PathLike) -> str:
     return location if _URI.match(location) else "file://" + os.path.abspath(location)
 
 
+def resolve_shared(spark: SparkSession, location: str | os.PathLike) -> str:
+    """``resolve`` for state that executors write and read again, which a bare path would scatter.
+
+    A folder that is mounted on every machine can be named with ``file://``.
+    """
+    if not _URI.match(os.fspath(location)) and not runs_on_one_machine(spark):
+        raise ValueError(f"{location} is local to each machine; give the URI of a shared folder")
+    return resolve(location)
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def child(parent: str, *names: str) -> str:
     return "/".join([parent.removesuffix("/"), *names])
 

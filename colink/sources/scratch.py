@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from colink import limits
 from colink.sources.filesystem import FileSystem
-from colink.sources.paths import child, resolve, unique_name
+from colink.sources.paths import child, resolve, runs_on_one_machine, unique_name
 
 _WORD = 8
 
 _application_folders: dict[tuple[str, str], str] = {}
-_stored_in_scope: ContextVar[list["Table"] | None] = ContextVar("stored_in_scope", default=None)
+_current_scope: ContextVar["Scope | None"] = ContextVar("current_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -38,14 +38,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. A session on one machine may do without, and is left as it is."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(resolve(tempfile.mkdtemp(prefix="colink-")))
-    return context.getCheckpointDir()
+    return resolve(tempfile.gettempdir())
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,8 @@ def store(rows: DataFrame, **stats: Column) -> Table:
         stats={name: measured[name] for name in stats},
         path=path,
     )
-    if (in_scope := _stored_in_scope.get()) is not None:
-        in_scope.append(table)
+    if scope := _current_scope.get():
+        scope.tables[path] = table
     return table
 
 
@@ -114,20 +114,35 @@ def read_together(tables: list[Table]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
 
+class Scope:
+    """The tables that are freed together, by their paths."""
+
+    def __init__(self, outer: "Scope | None"):
+        self.tables: dict[str, Table] = {}
+        self._outer = outer
+
+    def keep(self, table: Table) -> Table:
+        """Let the table outlive this scope."""
+        del self.tables[table.path]
+        if self._outer:
+            self._outer.tables[table.path] = table
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Free all that is stored inside the block, or the decorated function, when it ends.
 
     For work whose results are written elsewhere, such as a job or a micro-batch. A graph stores its
     derived tables on first use, so it should be created in the scope that uses it.
     """
-    tables: list[Table] = []
-    token = _stored_in_scope.set(tables)
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _stored_in_scope.reset(token)
-        for table in tables:
+        _current_scope.reset(token)
+        for table in scope.tables.values():
             table.discard()
 
 
