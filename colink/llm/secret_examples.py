@@ -13,14 +13,15 @@ _ALPHABETS = {
     "hex": "0123456789abcdef",
     "digits": string.digits,
     "letters": string.ascii_lowercase,
+    "upper": string.ascii_uppercase,
     "capitals": string.ascii_uppercase + string.digits,
     "mixed": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "urlsafe": string.ascii_letters + string.digits + "-_",
 }
-_RANDOM_PART = re.compile(r"\{(\w+):(\d+)\}")
+_RANDOM_PART = re.compile(r"\{(\w+)(?::(\d+))?\}")
 
-# In these formats, {alphabet:n} stands for n random characters.
+# In these formats, {alphabet:n} stands for n random characters, and {alphabet} for two to eight.
 _SELF_EVIDENT_SECRETS = (
     "ghp_{mixed:36}",
     "gho_{mixed:36}",
@@ -74,12 +75,24 @@ _HARMLESS_VALUES = (
     "{digits:3}.{digits:2}.{digits:3}.{digits:1}",
     "+1 ({digits:3}) {digits:3}-{digits:4}",
     "{letters:7}.{digits:2}@{letters:4}{digits:1}.example.com",
-    "https://www.example.org/{letters:6}/{letters:9}-{digits:4}.html",
-    "get{letters:4}From{letters:5}By{letters:3}()",
-    "{letters:5}_{letters:7}_{letters:4}{digits:1}",
+    "https://www.{letters}.org/{letters}/{letters}-{digits}.html",
+    "/{letters}/{letters}/{letters}_{letters}.{letters:3}",
     "{letters:26}",
-    "ISO{digits:4}",
+    "{upper}{digits:4}",
+    "{upper}-{digits:1}.{digits:1}",
+    "{digits:1}e-{digits:1}",
 )
+# Names in source code, and what surrounds them there.
+_NAMES = (
+    *("{letters}" + "{upper:1}{letters}" * more for more in range(1, 5)),
+    *("{upper:1}{letters}" * words for words in range(2, 5)),
+    *("_".join([word] * words) for word in ("{letters}", "{upper}") for words in (2, 3, 4)),
+    "{upper:3}{upper:1}{letters}{upper:1}{letters}",
+    "{letters}{digits:1}{letters:3}",
+    "{upper:1}{letters}{digits:1}{upper:1}{letters}",
+    "{letters}{digits:2}",
+)
+_CODE_CONTEXTS = ("%", "%(x)", "self.%", "x = %()", '"%": 1,', "%=0.5,", "List[%]", "f(%, y)", "%.run")
 _HARMLESS_CONTEXTS = ("%", "%", "%", "id=%", "request id: %", 'name = "%"', '"version": "%",')
 _HARMLESS_TALK = ("{letters:3} {letters:6}", "{letters:8} {letters:2}", "{letters:5}.")
 
@@ -103,11 +116,12 @@ def planted_passages(hosts: list[Passage], count: int, seed: int) -> list[Passag
                 (("%",) * 15 + _SECRET_CONTEXTS, _SELF_EVIDENT_SECRETS, True),
                 (_SECRET_CONTEXTS, _ANNOUNCED_SECRETS, True),
                 (_HARMLESS_CONTEXTS, _HARMLESS_VALUES, False),
+                (_CODE_CONTEXTS, _NAMES, False),
                 ([each for each in _SECRET_CONTEXTS if each[-2:] == " %"], _HARMLESS_TALK, False),
             ]
         )
         value = _RANDOM_PART.sub(
-            lambda part: "".join(draw.choices(_ALPHABETS[part[1]], k=int(part[2]))),
+            lambda part: "".join(draw.choices(_ALPHABETS[part[1]], k=int(part[2] or draw.randint(2, 8)))),
             draw.choice(formats),
         )
         host = draw.choice(hosts)

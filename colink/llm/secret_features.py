@@ -16,8 +16,10 @@ _CUES = """
     = =" =' : ": " ' ", '; _ - . , / + @ :// == ( ) ;
 """.split()
 _CUE_WORDS = pa.array(list(dict.fromkeys(_CUES)), pa.large_string())
+# Marks that join the parts of one value.
+_JOINTS = pa.array(list("_-./+"), pa.large_string())
 
-_LOWER, _UPPER, _DIGIT, _FOREIGN, _NOT_HEX = 1, 2, 4, 8, 16
+_LOWER, _UPPER, _DIGIT, _FOREIGN, _NOT_HEX, _DOUBLE_CAPITAL = 1, 2, 4, 8, 16, 32
 _FLAGS = np.array(
     [
         _LOWER * byte.islower()
@@ -31,13 +33,15 @@ _FLAGS = np.array(
 )
 
 _LENGTH_STEPS = (3, 6, 8, 12, 16, 24, 32)
-_CHANGE_STEPS = (2, 4, 7)
+# Random strings change often between digits and letters, and between cases; names seldom do.
+_DIGIT_CHANGE_STEPS = (1, 3, 5)
+_CASE_CHANGE_SHARES = (0.05, 0.3, 0.45)
 _FILE_SIZE_STEPS = (30, 300, 3000)
 _FILE_MARK_STEPS = (0.1, 0.2, 0.35)
 
 _NEIGHBOURS = (-4, -3, -2, -1, 1, 2)
 _VALUES_PER_TEMPLATE = 1024
-_TEMPLATES = 12 + len(_NEIGHBOURS)
+_TEMPLATES = 13 + len(_NEIGHBOURS)
 FEATURE_COUNT = _TEMPLATES * _VALUES_PER_TEMPLATE
 
 
@@ -52,9 +56,12 @@ def file_classes(tokens: Tokens) -> np.ndarray:
 def token_features(tokens: Tokens, files: np.ndarray) -> np.ndarray:
     """One row per template and one column per token. ``files`` has the class of each text."""
     places, distinct = tokens.encode()
-    alphabet, length, changes, cue = (of.astype(np.int16).take(places) for of in _shapes(distinct))
+    alphabet, shape, cue, is_part = (of.astype(np.int16).take(places) for of in _describe(distinct))
     is_joined = np.zeros(len(tokens), bool)
     is_joined[1:] = tokens.starts[1:] == tokens.ends[:-1]
+    # A value is a run of words and joints. Each of its tokens sees the shape of its longest word.
+    continues = is_joined & (is_part & np.roll(is_part, 1) == 1)
+    value_shape = np.maximum.reduceat(shape, np.flatnonzero(~continues))[np.cumsum(~continues) - 1]
 
     def beside(values: np.ndarray, step: int) -> np.ndarray:
         """The neighbour's value plus 1, or 0 beyond the ends of the text."""
@@ -62,19 +69,20 @@ def token_features(tokens: Tokens, files: np.ndarray) -> np.ndarray:
         return (np.roll(values, -step) + np.int16(1)) * same_text
 
     joined_after = np.roll(is_joined, -1)
-    variety = 4 * length + changes
+    place_in_value = np.int16(2) * continues + np.roll(continues, -1)
     templates = [
         alphabet,
-        variety,
-        32 * alphabet + variety,
+        shape,
+        shape % 16 + 16 * alphabet,
+        shape // 16 + 8 * alphabet,
         4 * cue + np.int16(2) * is_joined + joined_after,
-        2 * beside(variety, -1) + is_joined,
-        2 * beside(variety, 1) + joined_after,
+        2 * beside(shape, -1) + is_joined,
+        2 * beside(shape, 1) + joined_after,
         2 * beside(alphabet, -1) + is_joined,
         2 * beside(alphabet, 1) + joined_after,
-        beside(variety, -2) * (is_joined & np.roll(is_joined, 1)),
-        beside(variety, 2) * (joined_after & np.roll(joined_after, -1)),
-        np.int16(2) * is_joined + joined_after,
+        value_shape // 16,
+        value_shape % 16,
+        2 * place_in_value + is_part,
         np.repeat(files, tokens.counts),
         *(beside(cue, step) for step in _NEIGHBOURS),
     ]
@@ -84,15 +92,21 @@ def token_features(tokens: Tokens, files: np.ndarray) -> np.ndarray:
     return features
 
 
-def _shapes(words: pa.Array) -> tuple[np.ndarray, ...]:
-    """The kinds of characters in each word, its length, how often the kind changes, and its cue."""
+def _describe(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each token's kinds of characters, its shape, its cue, and whether it can be part of a value."""
     data, offsets = from_binary(words, "u1")
-    flags, starts = _FLAGS.take(data), offsets[:-1]
-    is_change = (flags ^ np.roll(flags, 1)) & (_UPPER | _DIGIT) != 0
-    is_change[starts] = False
-    return (
-        np.bitwise_or.reduceat(flags, starts),
-        np.digitize(np.diff(offsets), _LENGTH_STEPS),
-        np.digitize(np.add.reduceat(is_change, starts), _CHANGE_STEPS),
-        pc.index_in(pc.ascii_lower(words), _CUE_WORDS).fill_null(-1).to_numpy() + 1,
+    flags, starts, lengths = _FLAGS.take(data), offsets[:-1], np.diff(offsets)
+    changed = flags ^ np.roll(flags, 1)
+    changed[starts] = 0
+    of_digits, of_case = (np.add.reduceat(changed & kind != 0, starts) for kind in (_DIGIT, _UPPER))
+    follows_capital = flags & np.roll(flags, 1) & _UPPER != 0
+    follows_capital[starts] = False
+    alphabet = np.bitwise_or.reduceat(flags | follows_capital * np.uint8(_DOUBLE_CAPITAL), starts)
+    shape = (
+        16 * np.digitize(lengths, _LENGTH_STEPS)
+        + 4 * np.digitize(of_digits, _DIGIT_CHANGE_STEPS)
+        + np.digitize(of_case / lengths, _CASE_CHANGE_SHARES)
     )
+    cue = pc.index_in(pc.ascii_lower(words), _CUE_WORDS).fill_null(-1).to_numpy() + 1
+    is_joint = pc.is_in(words, _JOINTS).to_numpy(zero_copy_only=False)
+    return alphabet, shape, cue, is_joint | (alphabet != _NOT_HEX)
