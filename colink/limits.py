@@ -10,7 +10,8 @@ HASHED_BYTES = 48 * 1024 * 1024
 
 # Steps that multiply rows get one task for this many output rows.
 ROWS_PER_TASK = 4_000_000
-MAX_TASKS = 200_000
+# Part files are numbered with five digits, so no more than this many sort by name in their order.
+MAX_TASKS = 100_000
 
 # A key is spread over slices once it has more rows, or yields more matches, than this.
 HOT_KEY_ROWS = 1_000_000
@@ -27,4 +28,4 @@ SHORT_SET = 128
 # Up to this many different hub sets are simply compared with each other.
 FEW_HUB_SETS = 1000
 # Hub sets up to this size, at most SHORT_SET, are matched by their n (n + 1) / 2 profiles.
-NARROW_HUB_SET = 32
+NARROW_HUB_SET = 10

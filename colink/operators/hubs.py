@@ -26,7 +26,8 @@ from colink.operators.link_sets import (
     with_link_set,
 )
 from colink.operators.overlap import PairSearch
-from colink.operators.ranking import either_way
+from colink.operators.ranking import either_way, top_per_group
+from colink.operators.wide_sets import WideSetSearch
 from colink.sources.scratch import Table, store
 
 # Keeps, for each value of the named column, the rows of (pool, partner, shared) that could be
@@ -34,6 +35,15 @@ from colink.sources.scratch import Table, store
 Shortlist = Callable[[DataFrame, str], DataFrame]
 
 
+def smallest_codes(k: int) -> Shortlist:
+    """The shortlist for any score that, for equal overlap, prefers the smaller degree and id."""
+
+    def shortlist(rows: DataFrame, group: str) -> DataFrame:
+        return top_per_group(rows, [group, "pool", "shared"], ["partner"], k + 1).drop("rank")
+
+    return shortlist
+
+
 class HubSplit:
     """A search divided into ``rare_links`` and ``hub_graph``, which links site codes to hub codes.
 
@@ -88,15 +98,52 @@ class HubSplit:
             .agg(summed_weight(self._weight).alias("shared"))
         )
 
-    def hub_partners(self, shortlist: Shortlist) -> DataFrame:
+    def sites_reached(self) -> DataFrame:
+        """Each ``hub_set`` with the number of ``sites`` that have any of its hubs.
+
+        A site is counted at the most popular hub that it shares with the set. At a hub, only the
+        more popular hubs of each set matter, its *tail*, and sets with equal tails are counted
+        together. The most popular hubs, where most sets meet, have the fewest different tails.
+        """
+        sizes = representatives(self.members).select("group_id", "group_size")
+        hubs, tail = F.col("hub_set_targets"), F.col("tail")
+        tails = (
+            lookup(self.hub_sets.rows, sizes.named("hub_set", "sites"), "hub_set")
+            .select("*", F.posexplode(hubs).alias("place", "hub"))
+            .select("hub_set", "sites", "hub", F.slice(hubs, F.col("place") + 2, F.size(hubs)))
+            .toDF("hub_set", "sites", "hub", "tail")
+        )
+        tallies = store(tails.groupBy("hub", "tail").agg(F.sum("sites").alias("sites"))).rows
+        counted_here = store(
+            tiled_join(tallies.drop("sites"), tallies.withColumnRenamed("tail", "other"), "hub")
+            .where(~F.arrays_overlap(tail, "other"))
+            .groupBy("hub", "tail")
+            .agg(F.sum("sites").alias("sites"))
+        )
+        parts = lookup(tails.drop("sites"), counted_here, ["hub", "tail"]).select("hub_set", "sites")
+        if self.hub_graph.has_long_sets:
+            meeting = self.set_overlaps(limits.SHORT_SET).select(either_way("hub_set", "other_set"))
+            with_long = lookup(meeting.distinct(), sizes.named("other_set", "sites"), "other_set")
+            parts = parts.unionByName(with_long.drop("other_set"))
+        return parts.groupBy("hub_set").agg(F.sum("sites").alias("sites"))
+
+    def hub_partners(
+        self, shortlist: Shortlist, jaccard_top: int | None = None, min_similarity: float = 0.0
+    ) -> DataFrame:
         """``site``, ``pool``, ``partner`` and ``shared`` of the best pairs that share only hubs.
 
         Those carry their exact overlap. Other pairs may come along with too low a figure, which
         does no harm: one that deserves a place is also found with its true figure, here or on the
         rare links, and the larger figure counts.
+
+        A caller that wants only the ``jaccard_top`` best by the Jaccard index, or only those from
+        ``min_similarity`` on, lets most pairs be ruled out before they are formed.
         """
+        # No pair scores more through hubs than their share of either site's links.
+        hub_share = F.col("out_degree") / self._search.codes.degree("src_id")
+        able = self.members.rows.where(hub_share >= min_similarity)
         members = lookup(
-            self.members.rows.select("src_id", "group_id").toDF("site", "hub_set"),
+            able.select("src_id", "group_id").toDF("site", "hub_set"),
             self._search.roles.select("site", "seeks", "pool"),
             "site",
         )
@@ -106,11 +153,12 @@ class HubSplit:
         leaders = store(shortlist(offered, "hub_set"))
 
         narrow = 0 if self.hub_sets.count <= limits.FEW_HUB_SETS else limits.NARROW_HUB_SET
-        offers = []
-        if narrow:
-            offers.append(self._offers_by_profile(leaders, shortlist))
+        offers = [self._offers_by_profile(members, leaders, shortlist)] if narrow else []
         if not narrow or self.hub_graph.sites.largest > narrow:
-            offers.append(self._offers_by_comparison(leaders, wider_than=narrow))
+            if narrow and jaccard_top:
+                offers.append(self._wide_search(members, leaders).offers(jaccard_top, min_similarity))
+            else:
+                offers.append(self._offers_by_comparison(leaders, wider_than=narrow))
         distinct_offers = (
             reduce(DataFrame.unionByName, offers)
             .groupBy("hub_set", "pool", "partner")
@@ -130,7 +178,15 @@ class HubSplit:
         others = leaders.select(F.col("hub_set").alias("other_set"), "pool", "partner")
         return lookup(overlaps, others, "other_set").drop("other_set")
 
-    def _offers_by_profile(self, leaders: Table, shortlist: Shortlist) -> DataFrame:
+    def _wide_search(self, members: DataFrame, leaders: Table) -> WideSetSearch:
+        sets = self.hub_graph.of_sites(store(members.selectExpr("hub_set AS src_id").distinct()))
+        degree = self._search.codes.degree("site").alias("degree")
+        cohorts = store(members.where("seeks").select("hub_set", degree).distinct())
+        return WideSetSearch(self._search, sets, cohorts, leaders, limits.NARROW_HUB_SET)
+
+    def _offers_by_profile(
+        self, members: DataFrame, leaders: Table, shortlist: Shortlist
+    ) -> DataFrame:
         """Match narrow hub sets without comparing all those that hold the same popular hub.
 
         Two sets meet in the profiles that start with the two rarest hubs they share, or consist of
@@ -138,7 +194,8 @@ class HubSplit:
         ones, since little can follow those. Either way the groups that meet are small.
         """
         narrow = self.hub_sets.where(F.col("hub_set_degree") <= limits.NARROW_HUB_SET)
-        profiles = _profiles(narrow.rows).select("hub_set", "profile")
+        seeking_sets = store(members.where("seeks").select("hub_set").distinct())
+        profiles = _profiles(lookup(narrow.rows, seeking_sets, "hub_set")).select("hub_set", "profile")
         leading = _profiles(lookup(leaders.rows, narrow, "hub_set"))
         leading = shortlist(leading.select("profile", "pool", "partner", "shared"), "profile")
 

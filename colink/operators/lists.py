@@ -79,8 +79,7 @@ def neighbour_votes(graph: LinkGraph, neighbours: int, min_similarity: float) ->
     Columns: ``site_id``, ``dst_id``, ``votes``, ``best_similarity``. A neighbour has at most
     1 / ``min_similarity`` times as many targets as the site, which bounds the work.
     """
-    near = recommend(graph, neighbours, exact_from=min_similarity)
-    near = store(near.where(F.col("similarity") >= min_similarity).drop("rank")).rows
+    near = store(recommend(graph, neighbours, min_similarity=min_similarity).drop("rank")).rows
     ballots = tiled_join(near, graph.edges.toDF("similar_site", "dst_id"), "similar_site")
     return (
         ballots.where(F.col("dst_id") != F.col("site_id"))

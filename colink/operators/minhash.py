@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colink import limits
@@ -15,7 +15,6 @@ from colink.operators.joins import lookup, own_slice, slice_count, task_count, t
 from colink.operators.link_sets import mirror_groups, representatives
 from colink.operators.overlap import PairSearch
 from colink.operators.pairs import partner_counts
-from colink.operators.sketches import estimate_partners
 from colink.operators.threshold import (
     as_fraction,
     candidate_pairs,
@@ -27,10 +26,8 @@ from colink.operators.threshold import (
 from colink.sources.scratch import Table, store
 
 SIGNATURE_LENGTH = 128
-# Buckets above this size are not paired up; their sites go to the exact search.
+# The similar pairs in a larger bucket are found by their prefixes. They are the same either way.
 CROWDED_BUCKET = 64
-# The banding report counts candidates exactly if no bucket is larger than this.
-COUNTABLE_BUCKET = 1000
 # Spark generates fused code only for narrow aggregates, so hashes are computed in blocks.
 _BLOCK = 32
 
@@ -65,7 +62,7 @@ def shared_buckets(signed: DataFrame, band_size: int) -> Table:
 
     Columns: ``bucket`` (a hash of the band), ``site_id``, ``out_degree``, ``members``.
     """
-    starts = F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH - band_size + 1), F.lit(band_size))
+    starts = _band_starts(band_size)
     bucket = F.xxhash64("start", F.slice("signature", F.col("start"), band_size)).alias("bucket")
     entries = signed.withColumn("start", F.explode(starts)).select(bucket, "site_id", "out_degree")
     members = F.col("members")
@@ -76,15 +73,15 @@ def shared_buckets(signed: DataFrame, band_size: int) -> Table:
 def banded_pairs(
     graph: LinkGraph, threshold: float | Fraction, min_degree: int = 1, band_size: int = 3
 ) -> DataFrame:
-    """Nearly all the ``similar_pairs``, from candidates that agree on a band, scored exactly.
+    """Exactly those of the ``similar_pairs`` that agree on a band, which are nearly all.
 
     With bands of 3, a pair at 0.5 is found with probability 0.996, and equal sets always are.
-    Hubs and copies crowd some buckets. Pairing those up would be quadratic and skipping them would
-    lose pairs, so their sites are searched by the exact prefix filter instead.
+    Hubs crowd some buckets with sites that are not similar. Pairing those up would be quadratic, so
+    there the two tests swap places: the prefix filter proposes pairs and the bands confirm them.
     """
     share = as_fraction(threshold)
-    eligible = signatures(graph).where(F.col("out_degree") >= min_degree)
-    entries, members = shared_buckets(store(eligible).rows, band_size), F.col("members")
+    signed = store(signatures(graph).where(F.col("out_degree") >= min_degree))
+    entries, members = shared_buckets(signed.rows, band_size), F.col("members")
     calm = entries.rows.where(members <= CROWDED_BUCKET).select("bucket", "site_id", "out_degree")
     sides = (calm.toDF("bucket", f"site_{side}", f"degree_{side}") for side in "ab")
     candidates = (
@@ -96,7 +93,9 @@ def banded_pairs(
     if (entries.stats["largest"] or 0) > CROWDED_BUCKET:
         crowd = entries.rows.where(members > CROWDED_BUCKET).selectExpr("site_id AS src_id")
         early = store(prefixes(graph.of_sites(store(crowd.distinct())), share)).rows
-        candidates = candidates.unionByName(candidate_pairs(early, early, share))
+        proposed = _with_agreement(candidate_pairs(early, early, share), signed)
+        banded = proposed.where(_agrees_on_band(band_size)).select("site_a", "site_b")
+        candidates = candidates.unionByName(banded)
     return confirm_pairs(candidates.distinct(), graph, share)
 
 
@@ -108,24 +107,17 @@ def banding_report(
     ``candidate_pairs`` agree on a band, ``true_pairs`` reach the threshold and ``found_pairs`` do
     both. ``expected_recall`` is what theory predicts for the true pairs, null if there are none.
 
-    A layout with a huge bucket is what the report should warn of, not stall on. Its candidates are
-    therefore estimated, to within a few percent; all other figures are exact.
+    All counts are exact. The sites of a huge bucket are counted in groups and not paired up.
     """
     signed = store(signatures(graph))
-    truth = _true_pairs(graph, threshold)
-    for side in ("site_a", "site_b"):
-        signature = signed.select("site_id", "signature").named(side, f"{side}_signature")
-        truth = lookup(truth, signature, side)
-    agreement = F.zip_with("site_a_signature", "site_b_signature", lambda a, b: a == b)
-    truth = store(truth.select("similarity", "pairs", agreement.alias("agreement"))).rows
+    truth = _with_agreement(_true_pairs(graph, threshold), signed)
+    truth = store(truth.select("similarity", "pairs", "agreement")).rows
 
     def layout(bands: int) -> DataFrame:
         size = SIGNATURE_LENGTH // bands
-        partners = _candidates_per_site(shared_buckets(signed.rows, size))
-        found = F.exists(
-            F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda band: F.array_min(F.slice("agreement", band * size + 1, size)),
-        )
+        entries = shared_buckets(signed.rows, size).rows.select("site_id", "bucket")
+        partners = partner_counts(PairSearch(LinkGraph(entries.toDF(*LINK))))
+        found = _agrees_on_band(size)
         chance = 1 - F.pow(1 - F.pow("similarity", size), bands)
         outcomes = truth.select("pairs", found.alias("found"), chance.alias("chance"))
         return partners.unionByName(outcomes, allowMissingColumns=True).agg(
@@ -140,11 +132,22 @@ def banding_report(
     return reduce(DataFrame.unionByName, map(layout, band_counts))
 
 
-def _candidates_per_site(buckets: Table) -> DataFrame:
-    graph = LinkGraph(buckets.rows.select("site_id", "bucket").toDF(*LINK))
-    if (buckets.stats["largest"] or 0) > COUNTABLE_BUCKET:
-        return estimate_partners(graph).toDF("site_id", "partner_count")
-    return partner_counts(PairSearch(graph))
+def _band_starts(band_size: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH - band_size + 1), F.lit(band_size))
+
+
+def _with_agreement(pairs: DataFrame, signed: Table) -> DataFrame:
+    """Add ``agreement``: for each position, whether the signatures of the two sites are equal."""
+    for side in ("site_a", "site_b"):
+        signature = signed.select("site_id", "signature").named(side, f"{side}_signature")
+        pairs = lookup(pairs, signature, side)
+    agreement = F.zip_with("site_a_signature", "site_b_signature", lambda a, b: a == b)
+    return pairs.withColumn("agreement", F.explode(F.array(agreement)))
+
+
+def _agrees_on_band(band_size: int) -> Column:
+    starts = _band_starts(band_size)
+    return F.exists(starts, lambda start: F.array_min(F.slice("agreement", start, band_size)))
 
 
 def _true_pairs(graph: LinkGraph, threshold: float | Fraction) -> DataFrame:

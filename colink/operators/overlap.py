@@ -48,7 +48,7 @@ class PairSearch:
         self.graph = graph
         self._hub_limit = hub_limit or limits.HUB_REFERRERS
         self.codes = Codes(graph.sites, id_sort_keys("src_id") if mixed_ids else None)
-        self._pools = [INTEGER_POOL, TEXT_POOL] if mixed_ids else [INTEGER_POOL]
+        self.pools = [INTEGER_POOL, TEXT_POOL] if mixed_ids else [INTEGER_POOL]
         self.roles = self._assign_roles(sites, candidates, mixed_ids)
 
         edges = graph.edges
@@ -110,7 +110,7 @@ class PairSearch:
 
         tasks = task_count(self.graph.spark, targets.listed_pairs)
         site = F.col("site")
-        pools = [F.collect_list(F.when(F.col("pool") == pool, site)) for pool in self._pools]
+        pools = [F.collect_list(F.when(F.col("pool") == pool, site)) for pool in self.pools]
         received = (
             links.repartition(tasks, "dst_id")
             .groupBy("dst_id")

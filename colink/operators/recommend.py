@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from colink.functions.scores import in_billionths, rarity
 from colink.operators.edges import cap_is_off
 from colink.operators.graph import LinkGraph
-from colink.operators.hubs import HubSplit
+from colink.operators.hubs import HubSplit, smallest_codes
 from colink.operators.joins import lookup, never_broadcast, task_count
 from colink.operators.link_sets import mirror_groups, representatives
 from colink.operators.overlap import INTEGER_POOL, PairSearch, count_runs
@@ -32,7 +32,7 @@ def recommend(
     sites: Table | None = None,
     candidates: Table | None = None,
     mixed_ids: bool = False,
-    exact_from: float = 0.0,
+    min_similarity: float = 0.0,
 ) -> DataFrame:
     """For each site, the ``k`` other sites with the highest positive Jaccard index of link sets.
 
@@ -43,28 +43,27 @@ def recommend(
     :param candidates: recommend only these sites (distinct ``src_id``).
     :param mixed_ids: the ids are text, and those that spell integers compare by value. The rows
         then come sorted by site in id order and by rank, as result files list them.
-    :param exact_from: neighbours with a lower similarity may be missed, which saves most of the
-        work that hubs cause. Every returned similarity is exact regardless.
+    :param min_similarity: lists end before the first neighbour with a lower similarity. Sites
+        with a smaller share of hubs among their links then stay out of the search through hubs.
     """
     check_k(k)
     search = PairSearch(graph, sites, candidates, mixed_ids)
-    best = best_partners(search, k, exact_from)
+    best = best_partners(search, k, min_similarity)
     return _in_id_order(search, best, k) if mixed_ids else _decoded(search, best)
 
 
-def best_partners(search: PairSearch, k: int, exact_from: float = 0.0) -> DataFrame:
+def best_partners(search: PairSearch, k: int, min_similarity: float = 0.0) -> DataFrame:
     """The ``k`` best of each site and pool as codes, with ``shared``, ``similarity``, ``rank``."""
-    if not search.has_hubs:
+    if search.has_hubs:
+        split = HubSplit(search)
+        by_rare_links = _best_by_rare_links(search, split, k, min_similarity)
+        pairs = _combine(by_rare_links, split.hub_partners(smallest_codes(k), k, min_similarity))
+    else:
         lists = search.partner_lists(search.links, k)
-        return _rank(search, count_runs(lists, search.codes, F.expr(_WITHIN_BAR)), k)
-
-    def shortlist(rows: DataFrame, group: str) -> DataFrame:
-        return top_per_group(rows, [group, "pool", "shared"], ["partner"], k + 1).drop("rank")
-
-    split = HubSplit(search)
-    by_rare_links = _best_by_rare_links(search, split, k, exact_from)
-    by_hubs = split.hub_partners(shortlist).where(search.similarity() >= exact_from)
-    return _rank(search, _combine(by_rare_links, by_hubs), k)
+        pairs = count_runs(lists, search.codes, F.expr(_WITHIN_BAR))
+    if min_similarity:
+        pairs = pairs.where(search.similarity() >= min_similarity)
+    return _rank(search, pairs, k)
 
 
 def serving_lists(graph: LinkGraph, k: int) -> DataFrame:
@@ -163,16 +162,16 @@ def recommend_without_mirrors(graph: LinkGraph, k: int) -> DataFrame:
 
 
 def _best_by_rare_links(
-    search: PairSearch, split: HubSplit, k: int, exact_from: float = 0.0
+    search: PairSearch, split: HubSplit, k: int, min_similarity: float = 0.0
 ) -> DataFrame:
     """Hub sets are compared only for partners that could rank by sharing all the site's hubs."""
     lists = split.with_own_hubs(search.partner_lists(split.rare_links, k))
     lists = lists.withColumn("floor", F.coalesce(search.similarity(F.lit(1), "bar"), F.lit(0.0)))
     most_shared = F.least(F.expr("1 + site_degree"), search.codes.degree("partner"))
-    to_beat = F.greatest("floor", F.lit(exact_from))
+    to_beat = F.greatest("floor", F.lit(min_similarity))
     may_rank = (most_shared > 1) & (search.similarity(most_shared) >= to_beat)
     hopeful = count_runs(lists, search.codes, F.expr(_WITHIN_BAR) | may_rank)
-    reaches_floor = search.similarity(F.expr("shared + common")) >= F.col("floor")
+    reaches_floor = search.similarity(F.expr("shared + common")) >= to_beat
     return _rank(search, split.add_shared_hubs(hopeful, keep=reaches_floor), k)
 
 

@@ -24,8 +24,8 @@ def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncapped crawl's top ten, complete from a similarity of 0.3 and best effort below it."""
-    return recommend(crawl_graph(spark, data_dir), TOP_K, exact_from=0.3)
+    """The uncapped crawl's top ten, without the weak neighbours under a similarity of 0.3."""
+    return recommend(crawl_graph(spark, data_dir), TOP_K, min_similarity=0.3)
 
 
 def banding_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,11 +72,9 @@ def test_banding_finds_nearly_all_similar_pairs(result, sets, scores):
     assert len(missed) <= 0.05 * len(wanted) and all(score < 1 for _, _, score in missed)
 
 
-def test_approximate_lists_miss_no_strong_neighbour(result, scores):
-    found = result(estimates.approx_topk)
-    assert found == brute_force.top({row[:2]: scores[row[:2]] for row in found}, 10)
+def test_approximate_lists_are_the_strong_part_of_the_exact_ones(result, scores):
     strong = brute_force.top({pair: score for pair, score in scores.items() if score >= 0.3}, 10)
-    assert [row for row in found if row[2] >= 0.3] == strong
+    assert result(estimates.approx_topk) == strong
 
 
 def test_the_banding_report_agrees_with_theory(result, data_dir):
