@@ -1,5 +1,6 @@
 """Moving small sets of rows into and out of Spark."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from colink.operators.graph import LinkGraph
 from colink.sources.scratch import Table, store
+from tests import brute_force
 
 
 def frame(spark: SparkSession, values, schema: str) -> DataFrame:
@@ -51,3 +53,15 @@ def written_text(folder: Path) -> str:
 def executed_plan(result: DataFrame) -> str:
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def check_simrank_lists(found: list[tuple], links, k: int) -> None:
+    """Each score is at most 0.01 too low, and no omitted site is more than that above the last."""
+    truth, lists = brute_force.simrank(links, 0.6), defaultdict(list)
+    for site, other, score, rank in found:
+        assert score > 0 and -1e-9 <= truth.pop((site, other)) - score <= 0.01
+        lists[site].append((-score, other, rank))
+    for entries in lists.values():
+        assert [rank for _, _, rank in sorted(entries)] == list(range(1, len(entries) + 1))
+    last = {site: -max(entries)[0] for site, entries in lists.items() if len(entries) == k}
+    assert all(omitted <= 0.01 + last.get(site, 0) for (site, _), omitted in truth.items())
