@@ -4,6 +4,10 @@ Nodes repeatedly join the neighbouring community that raises the modularity most
 community becomes one node and the search goes on with that much smaller graph.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +15,35 @@ from colink.functions.draws import uniform_draw
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import RepeatedLookup, lookup, splittable_join
 from colink.operators.ranking import either_way
-from colink.sources.scratch import Table, store
+from colink.sources.scratch import Table, scratch_scope, store
 
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
+# One sweep may gain nothing by bad luck, so a level ends after this many such sweeps in a row.
+IDLE_SWEEPS = 2
 
 
 def find_communities(
-    recommendations: DataFrame, graph: LinkGraph, levels: int = 3, sweeps: int = 4
+    recommendations: DataFrame, graph: LinkGraph, tolerance: float = 0.002
 ) -> DataFrame:
     """``site_id``, ``community_id`` (the smallest member) and ``community_size`` for every site.
 
-    A tie weighs the similarities of both directions. More ``levels`` give larger communities.
-    Weights are whole millionths, which makes the result independent of the order of summation.
+    A tie weighs the similarities of both directions. Sweeps, and then levels, go on until they
+    raise the modularity by less than ``tolerance``. Weights are whole millionths, which makes the
+    result independent of the order of summation.
     """
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be above 0, not {tolerance}")
     weight = F.ceil(F.col("similarity") * 1e6).alias("weight")
     ties = recommendations.select(either_way("site_id", "similar_site", ("node", "other")), weight)
     members = graph.sites.table.rows.selectExpr("src_id AS site_id", "src_id AS node")
-    for level in range(levels):
+    seeds, gain = count(), tolerance
+    while gain >= tolerance:
         ties = store(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))).rows
-        labels = _move_nodes(ties, seeds=range(level * sweeps, (level + 1) * sweeps))
-        members = _relabelled(members, labels, "node")
+        labels, gain = _move_nodes(ties, seeds, tolerance)
+        members = store(_relabelled(members, labels, "node")).rows
         ties = _relabelled(_relabelled(ties, labels, "node"), labels, "other")
 
-    members = store(members).rows
     communities = store(
         members.groupBy("node").agg(
             F.min("site_id").alias("community_id"), F.count("*").alias("community_size")
@@ -43,39 +52,59 @@ def find_communities(
     return lookup(members, communities, "node", load=F.col("community_size")).drop("node")
 
 
-def _move_nodes(ties: DataFrame, seeds: range) -> Table:
-    """``node`` and its ``label`` after one sweep for each seed, starting from single nodes."""
+def _move_nodes(ties: DataFrame, seeds: Iterator[int], tolerance: float) -> tuple[Table, float]:
+    """The best ``label`` of each ``node`` that sweeps reach from single nodes, and its gain."""
     start = store(
         ties.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("ties")),
         total=F.sum("volume"),
     )
-    rest = F.expr("label_volume - IF(label = own_label, volume, 0)")
-    gain = F.col("weight") - F.col("volume") / (start.stats["total"] or 1) * rest
+    nodes = best = start.select("node", "volume", F.col("node").alias("label"))
+    if not start.count:
+        return best.select("node", "label"), 0.0
 
-    nodes = start.select("node", "volume", F.col("node").alias("label"))
     loads = start.rows.selectExpr("node AS other", "ties")
-    with RepeatedLookup(ties.where("node != other"), loads) as neighbours:
-        for seed in seeds:
-            pulls = (
-                neighbours.join(nodes.select("node", "label").named("other", "label"))
-                .select("node", "label", "weight")
-                .unionByName(nodes.rows.selectExpr("node", "label", "0 AS weight"))
-                .groupBy("node", "label")
-                .agg(F.sum("weight").alias("weight"))
-            )
-            volumes = nodes.rows.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-            options = lookup(pulls, nodes.named("node", "volume", "own_label"), "node").where(
-                F.expr("label = own_label") | (uniform_draw("node", seed) < MOVING_SHARE)
-            )
-            moved = store(
-                splittable_join(options, volumes, "label")
-                .groupBy("node", "volume")
-                .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
-            )
-            if nodes.path != start.path:
-                nodes.discard()
-            nodes = moved
-    return nodes.select("node", "label")
+    modularities, idle = [], 0
+    with (
+        RepeatedLookup(ties.where("node != other"), loads) as neighbours,
+        scratch_scope() as scope,
+    ):
+        while idle < IDLE_SWEEPS:
+            swept = _sweep(nodes, neighbours, start.stats["total"], next(seeds))
+            modularities.append(round(swept.stats["modularity"], 9))
+            gain = modularities[-1] - max(modularities[:-1], default=-math.inf)
+            idle = idle + 1 if gain < tolerance else 0
+            if gain > 0:
+                best = swept.select("node", F.col("own_label").alias("label"))
+            nodes = swept.select("node", "volume", "label")
+        return scope.keep(best), max(modularities) - modularities[0]
+
+
+def _sweep(nodes: Table, neighbours: RepeatedLookup, total: int, seed: int) -> Table:
+    """Each node with its new ``label`` and its earlier ``own_label``.
+
+    The same pass measures the ``modularity`` of the earlier labels, but for the ties within nodes,
+    which no move changes.
+    """
+    pulls = (
+        neighbours.join(nodes.select("node", "label").named("other", "label"))
+        .select("node", "label", "weight")
+        .unionByName(nodes.rows.selectExpr("node", "label", "0 AS weight"))
+        .groupBy("node", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    stays, share = F.expr("label = own_label"), F.col("volume") / total
+    options = lookup(pulls, nodes.named("node", "volume", "own_label"), "node").where(
+        stays | (uniform_draw("node", seed) < MOVING_SHARE)
+    )
+    volumes = nodes.rows.groupBy("label").agg(F.sum("volume").alias("label_volume"))
+    gain = F.col("weight") - share * F.expr("label_volume - IF(label = own_label, volume, 0)")
+    own_part = F.when(stays, (F.col("weight") - share * F.col("label_volume")) / total)
+    return store(
+        splittable_join(options, volumes, "label")
+        .groupBy("node", "volume", "own_label")
+        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"), F.sum(own_part).alias("part")),
+        modularity=F.sum("part"),
+    )
 
 
 def _relabelled(rows: DataFrame, labels: Table, column: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The iterative algorithms against brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -11,27 +11,29 @@ from colink.graphs.components import connected_components
 from colink.graphs.simrank import simrank_pairs
 from colink.queries import graphs
 from tests import brute_force
-from tests.helpers import frame, graph_of, rows, table_links, table_rows
+from tests.helpers import check_simrank_lists, frame, graph_of, rows, table_links, table_rows
 
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, sample_dir, background):
-    runs = {
-        graphs.simrank_similar_sites: awkward_dir,
-        graphs.link_core: awkward_dir,
-        graphs.topic_propagation: awkward_dir,
-        graphs.similarity_communities: sample_dir,
-    }
-    return {query: background(lambda q: rows(q(spark, runs[q])), query) for query in runs}
+    exact = graphs.simrank_similar_sites, graphs.link_core, graphs.topic_propagation
+    runs = [(query, folder) for folder in (awkward_dir, sample_dir) for query in exact]
+    runs.insert(0, (graphs.similarity_communities, sample_dir))
+    return {run: background(lambda query, folder: rows(query(spark, folder)), *run) for run in runs}
 
 
-@pytest.fixture(scope="module")
-def links(awkward_dir):
-    return table_links(awkward_dir, "site_links")
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def links(data_dir):
+    return table_links(data_dir, "site_links")
 
 
-def test_the_core_is_what_repeated_pruning_leaves(results, links):
-    assert results[graphs.link_core].result() == sorted(brute_force.core(links, 3, 3))
+def test_the_core_is_what_repeated_pruning_leaves(results, data_dir, links):
+    assert results[graphs.link_core, data_dir].result() == sorted(brute_force.core(links, 3, 3))
 
 
 def test_a_long_chain_unravels_at_once(spark, monkeypatch):
@@ -50,15 +52,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert rows(found.rows) == sorted(expected)
 
 
-def test_simrank_stays_within_its_tolerance(results, links):
-    truth, lists = brute_force.simrank(links, 0.6), defaultdict(list)
-    for site, other, score, rank in results[graphs.simrank_similar_sites].result():
-        assert score > 0 and -1e-9 <= truth.pop((site, other)) - score <= 0.01
-        lists[site].append((-score, other, rank))
-    for entries in lists.values():
-        assert [rank for _, _, rank in sorted(entries)] == list(range(1, len(entries) + 1))
-    for (site, _), omitted in truth.items():
-        assert omitted <= 0.01 - (max(lists[site])[0] if len(lists[site]) == 10 else 0)
+def test_simrank_stays_within_its_tolerance(results, data_dir, links):
+    check_simrank_lists(results[graphs.simrank_similar_sites, data_dir].result(), links, 10)
 
 
 def test_simrank_is_pushed_through_hubs_in_tiles(spark, monkeypatch):
@@ -70,31 +65,35 @@ def test_simrank_is_pushed_through_hubs_in_tiles(spark, monkeypatch):
     assert found == pytest.approx(truth)
 
 
-def test_topics_spread_step_by_step(results, links, awkward_dir):
+def test_topics_spread_step_by_step(results, links, data_dir):
     sites = brute_force.link_sets(links)
-    directory = table_rows(awkward_dir, "site_directory", "site_id", "topic")
+    directory = table_rows(data_dir, "site_directory", "site_id", "topic")
     topics = {site: topic for site, topic in directory if topic is not None and site in sites}
     reached = brute_force.spread_topics(brute_force.top(brute_force.scores(links), 10), topics)
     assert max(step for _, step in reached.values()) > 1 and len(reached) < len(sites)
-    assert results[graphs.topic_propagation].result() == [
+    assert results[graphs.topic_propagation, data_dir].result() == [
         (site, *reached.get(site, (None, None))) for site in sorted(sites)
     ]
 
 
 def test_communities_are_dense_and_share_a_topic(results, sample_dir):
-    found = results[graphs.similarity_communities].result()
+    found = results[graphs.similarity_communities, sample_dir].result()
     links = table_links(sample_dir, "site_links")
     members = brute_force.referrers((site, community) for site, community, _ in found)
     assert [site for site, _, _ in found] == sorted(brute_force.link_sets(links))
     assert all((name, size) == (min(members[name]), len(members[name])) for _, name, size in found)
 
     community, inside, volume = {site: name for site, name, _ in found}, 0, Counter()
+    between = Counter()
     for site, other, weight, _ in brute_force.top(brute_force.scores(links), 10):
+        between[frozenset([community[site], community[other]])] += 2 * weight
         inside += 2 * weight * (community[site] == community[other])
         volume[community[site]] += weight
         volume[community[other]] += weight
     total = volume.total()
-    assert inside / total - sum((share / total) ** 2 for share in volume.values()) > 0.6
+    assert inside / total - sum((share / total) ** 2 for share in volume.values()) > 0.82
+    for (one, other), weight in ((pair, tie) for pair, tie in between.items() if len(pair) == 2):
+        assert weight / total - 2 * volume[one] * volume[other] / total**2 < 0.002
 
     topic = dict(table_rows(sample_dir, "site_directory", "site_id", "topic"))
     tallies = [Counter(filter(None, map(topic.get, sites))) for sites in members.values()]
