@@ -10,12 +10,9 @@ from colink.learning.topics import topic_beliefs
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup
 from colink.operators.pairs import pair_overlaps
-from colink.operators.ranking import top_per_group
 from colink.sources.scratch import Table, store
 
 FEATURES = ["similarity", "log_shared", "log_smaller", "log_larger", "agreement", "agreement_odds"]
-# A site's likeliest topics; they hold nearly all of its belief.
-_TOPICS_PER_SITE = 3
 
 
 def rank_pairs(graph: LinkGraph, labels: Table) -> DataFrame:
@@ -38,23 +35,23 @@ def rank_pairs(graph: LinkGraph, labels: Table) -> DataFrame:
     )
 
 
-def _with_features(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
-    likeliest = store(
-        top_per_group(beliefs, ["src_id"], [F.desc("belief"), "topic"], _TOPICS_PER_SITE)
-        .groupBy("src_id")
-        .agg(F.collect_list(F.struct("topic", "belief")).alias("beliefs"))
-    )
+def with_topic_agreement(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
+    """Add ``agreement``: the chance of one topic if each site's is drawn from all its beliefs."""
+    entries = F.sort_array(F.collect_list(F.struct("topic", "belief")))
+    by_site = store(beliefs.groupBy("src_id").agg(entries.alias("beliefs")))
+    by_site = by_site.select("src_id", F.map_from_entries("beliefs"))
     for side in "ab":
-        pairs = lookup(pairs, likeliest.named(f"site_{side}", side), f"site_{side}", "left")
+        pairs = lookup(pairs, by_site.named(f"site_{side}", side), f"site_{side}", "left")
+    products = F.transform_values("a", lambda topic, own: own * F.try_element_at("b", topic))
+    total = F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda x, y: x + y)
+    # Behind a generator, the sum is not copied into each feature that uses it.
+    agreement = F.explode(F.array(F.coalesce(total, F.lit(0.0))))
+    return pairs.withColumn("agreement", agreement).drop("a", "b")
 
-    places = range(_TOPICS_PER_SITE)
-    same_topic = " + ".join(
-        f"IF(get(a, {i}).topic = get(b, {j}).topic, get(a, {i}).belief * get(b, {j}).belief, 0D)"
-        for i in places
-        for j in places
-    )
+
+def _with_features(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
     shared, agreement = F.col("intersection_count"), F.col("agreement")
-    return pairs.withColumn("agreement", F.expr(same_topic)).withColumns(
+    return with_topic_agreement(pairs, beliefs).withColumns(
         {
             "similarity": jaccard(shared, F.col("degree_a"), F.col("degree_b")),
             "log_shared": F.log(shared),

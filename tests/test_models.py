@@ -8,11 +8,13 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
+from colink.learning import best_products, factors
 from colink.learning.embeddings import segment_sites
+from colink.learning.pair_ranker import with_topic_agreement
 from colink.queries import models
 from tests import brute_force
-from tests.awkward import awkward_tables, write_tables
-from tests.helpers import graph_of, rows, table_links, table_rows
+from tests.awkward import awkward_tables, tangled_links, write_tables
+from tests.helpers import frame, graph_of, rows, table_links, table_rows
 
 CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 QUERIES = [
@@ -139,6 +141,63 @@ def test_suggestions_find_far_more_later_links_than_popularity(result, sample_di
     assert len(suggested & later) >= 4 * len(by_popularity & later)
 
 
+def vectors_of(table) -> dict:
+    return {key: np.frombuffer(vector, "<f4").astype(float) for key, vector in table.rows.collect()}
+
+
+def test_suggestions_are_the_best_of_all_targets_although_blocks_are_skipped(
+    spark, sample_dir, monkeypatch
+):
+    links = table_links(sample_dir, "site_links")
+    graph, sets = graph_of(spark, links), brute_force.link_sets(links)
+    tables = factors.factorize(graph, factors=8, iterations=2, seed=0)
+    sites, targets = map(vectors_of, tables)
+
+    visits, scores = [], best_products._Scorer.scores
+
+    def counted(scorer, wanted, blocks):
+        visits.append(wanted.count)
+        return scores(scorer, wanted, blocks)
+
+    monkeypatch.setattr(best_products, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(best_products._Scorer, "scores", counted)
+    found = defaultdict(list)
+    for site, target, score, _ in rows(best_products.best_products(*tables, graph.edges, 10)):
+        assert target not in sets[site] and abs(score - sites[site] @ targets[target]) < 1e-8
+        found[site].append(score)
+    ids, matrix = np.array(list(targets)), np.stack(list(targets.values()))
+    for site, vector in sites.items():
+        eligible = (matrix @ vector)[~np.isin(ids, list(sets[site]))]
+        assert np.allclose(sorted(found[site]), np.sort(eligible)[-10:], rtol=0, atol=1e-8)
+    assert sum(visits) < 0.6 * len(sites) / 64 * len(targets) / 64
+
+
+def test_each_id_gets_its_own_exact_solution_also_from_slices(spark, monkeypatch):
+    hashed = spark.range(10**6).selectExpr("id * 7919 * 1000003 AS id").selectExpr("id", "hash(id) AS hash")
+    twins = hashed.groupBy("hash").agg({"id": "collect_list"}).toDF("hash", "ids")
+    first, second = twins.where("size(ids) = 2").first().ids
+    links = tangled_links() | {(first, 0), (second, 2000)}
+    monkeypatch.setattr(factors, "SLICE_LINKS", 7)
+    sites, targets = map(vectors_of, factors.factorize(graph_of(spark, links), 4, 1, seed=0))
+
+    matrix = np.stack(list(targets.values()))
+    for site, own in brute_force.link_sets(links).items():
+        is_linked = np.isin(list(targets), list(own))
+        weighted = matrix.T * (1 + factors.CONFIDENCE * is_linked)
+        left = weighted @ matrix + factors.PENALTY * len(own) * np.eye(4)
+        assert sites[site] == pytest.approx(np.linalg.solve(left, weighted @ is_linked), abs=1e-4)
+    assert not np.allclose(sites[first], sites[second])
+
+
+def test_every_topic_counts_towards_the_agreement(spark):
+    beliefs = [(site, f"topic {n}", 1 / size) for site, size in ((1, 10), (2, 5)) for n in range(size)]
+    agreement = with_topic_agreement(
+        frame(spark, [(1, 2), (1, 3)], "site_a int, site_b int"),
+        frame(spark, beliefs, "src_id int, topic string, belief double"),
+    )
+    assert rows(agreement.select("site_b", "agreement")) == [(2, pytest.approx(0.1)), (3, 0)]
+
+
 def test_embeddings_have_length_one_and_put_similar_sites_close(result, data_dir):
     sets, chance = site_sets(data_dir), random.Random(1)
     found = result(models.site_embeddings, data_dir)
