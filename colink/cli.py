@@ -4,12 +4,12 @@ import argparse
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from colink.operators.runs import RUN, count_results, validate_runs
 from colink.plans.batch import run_named_job, run_table_job, run_text_job
-from colink.plans.export import export_runs
-from colink.plans.settings import DEFAULT_K, NO_CAP, check_settings
+from colink.plans.export import export_folder, export_runs
+from colink.plans.settings import DEFAULT_K, NAMED_RUN_K, NO_CAP, check_settings
 from colink.sources.paths import resolve
 from colink.sources.text import read_run_files
 
@@ -21,11 +21,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if "k" in options:
+        if options.k is None:
+            options.k = NAMED_RUN_K if getattr(options, "dataset", None) else DEFAULT_K
         try:
             check_settings(options.k, options.hub_cap)
         except ValueError as problem:
             parser.error(str(problem))
-    if getattr(options, "run_id", None) and not options.dataset:
+    if getattr(options, "run_id", None) and not options.dataset and options.run != _export_folder:
         parser.error("--run-id needs --dataset")
     builder = SparkSession.builder.appName("colink")
     spark = (builder.master(options.master) if options.master else builder).getOrCreate()
@@ -58,16 +60,27 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _export_folder(spark: SparkSession, options: argparse.Namespace) -> int:
+    delivery = export_folder(spark, options.input, options.output, options.dataset, options.run_id)
+    print(delivery.folder)
+    for result, lines in delivery.line_counts.items():
+        print(delivery.dataset_name, delivery.run_id, result, lines)
+    return _report(delivery.validation) if delivery.validation else 0
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     report = validate_runs(read_run_files(spark, options.input, *_chosen_run(options)))
     status = 0
     for row in report.orderBy(*RUN).toLocalIterator():
-        print(*(f"{name}={value}" for name, value in row.asDict().items()))
-        if not row.finished or any(row[defect] for defect in _DEFECTS):
-            status = 1
+        status |= _report(row)
     return status
 
 
+def _report(validation: Row) -> int:
+    print(*(f"{name}={value}" for name, value in validation.asDict().items()))
+    return int(not validation.finished or any(validation[defect] for defect in _DEFECTS))
+
+
 def _chosen_run(options: argparse.Namespace) -> list[str]:
     return [name for name in (options.dataset, options.run_id) if name]
 
@@ -77,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--input", required=True, help="a URI, or a bare local path")
     reading.add_argument("--master", help="overrides the master that Spark is configured with")
     writing.add_argument("--output", required=True, help="a URI, or a bare local path")
-    ranking.add_argument("--topk", dest="k", type=int, default=DEFAULT_K, help="list length")
+    ranking.add_argument("--topk", dest="k", type=int, help="list length; 10, or 20 for a named run")
     ranking.add_argument(
         "--hub-cap",
         "--max-referrers-per-dst",
@@ -103,5 +116,6 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--source", default="src_id", help="the column of the things to compare")
     table.add_argument("--target", default="dst_id", help="the column of what they link to")
     command("export", _export, "one text file for each result of the stored runs", writing, naming)
+    command("export-folder", _export_folder, "check and export one job's output", writing, naming)
     command("validate", _validate, "check stored runs; exits with 1 on any defect", naming)
     return parser

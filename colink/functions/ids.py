@@ -7,6 +7,8 @@ decides the order, so that site 2 is listed before site 10.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
+
 # An integer id: an optional sign and ASCII digits.
 INTEGER_ID = r"\A[+-]?[0-9]+\z"
 _VALUE_TYPE = "decimal(38,0)"
@@ -44,8 +46,11 @@ def with_sort_keys(rows: DataFrame, keys: list[Column | str]) -> tuple[DataFrame
 
 
 def sort_by(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Sort by ascending keys, computing each only once per row."""
+    """Sort by ascending keys, computing each only once per row, in at most ``MAX_TASKS`` ranges."""
     keyed, names = with_sort_keys(rows, keys)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > limits.MAX_TASKS:
+        ranges = keyed.repartitionByRange(limits.MAX_TASKS, *names)
+        return ranges.sortWithinPartitions(*names).select(*rows.columns)
     return keyed.orderBy(*names).select(*rows.columns)
 
 

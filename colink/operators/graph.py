@@ -60,6 +60,16 @@ class LinkGraph:
     def from_lines(cls, lines: DataFrame, comment_prefix: str | None = None) -> "LinkGraph":
         return cls.stored(links_from_lines(lines, comment_prefix))
 
+    @classmethod
+    def excerpt(cls, edges: DataFrame, out_degrees: DataFrame) -> "LinkGraph":
+        """All links to some targets of a larger graph, with their sites' ``out_degree`` in that.
+
+        ``recommend`` scores a pair exactly if one of its sites has all its targets here.
+        """
+        graph, degrees = cls(edges), store(out_degrees, largest=F.max("out_degree"))
+        graph.sites = replace(graph.sites, table=degrees, largest=degrees.stats["largest"] or 0)
+        return graph
+
     @property
     def spark(self) -> SparkSession:
         return self.edges.sparkSession

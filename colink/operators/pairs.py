@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colink.functions import scores
-from colink.functions.ids import precedes
+from colink.functions.ids import precedes, sort_by
+from colink.operators.edges import links_from_table
 from colink.operators.graph import LinkGraph
 from colink.operators.hubs import HubSplit
-from colink.operators.joins import lookup, tiled_join
-from colink.operators.link_sets import representatives
+from colink.operators.joins import lookup, never_broadcast, task_count, tiled_join
+from colink.operators.link_sets import count_common
 from colink.operators.overlap import TEXT_POOL, PairSearch, count_runs
 from colink.sources.scratch import Table, store
 
@@ -30,22 +31,45 @@ def pair_overlaps(
         seekers = search.roles.select(F.col("site").alias("partner"), "seeks").where("seeks")
         marked = lookup(search.pairs(F.lit(True)), seekers, "partner", "left")
         pairs = marked.where(search.is_ascending() | F.col("seeks").isNull())
-    pairs = search.codes.decode(pairs, first="site", second="partner")
-    swap = ~search.is_ascending()
-    if mixed_ids:
-        # Integers come first in id order, so below an integer partner the order is already right.
-        by_text = (F.col("pool") == TEXT_POOL) & (F.col("second") < F.col("first"))
-        swap = F.when(swap, precedes("second", "first")).otherwise(by_text)
-    pairs, swap = pairs.withColumn("swap", swap), F.col("swap")
-
-    ids = F.col("first"), F.col("second")
-    degrees = search.codes.degree("site"), search.codes.degree("partner")
-    return pairs.select(
-        F.when(swap, ids[1]).otherwise(ids[0]).alias("site_a"),
-        F.when(swap, ids[0]).otherwise(ids[1]).alias("site_b"),
-        F.col("shared").alias("intersection_count"),
-        F.when(swap, degrees[1]).otherwise(degrees[0]).alias("degree_a"),
-        F.when(swap, degrees[0]).otherwise(degrees[1]).alias("degree_b"),
+    return _oriented(search, pairs, mixed_ids).drop("code_a", "code_b")
+
+
+def score_pairs_in_id_order(graph: LinkGraph) -> DataFrame:
+    """``score_pairs`` on mixed ids, sorted by ``site_a`` and ``site_b`` as result files list them.
+
+    Without hubs the ranges follow from the positions of the ids. Sampling them would form every
+    pair twice.
+    """
+    search = PairSearch(graph, mixed_ids=True)
+    pairs = _oriented(search, search.pairs(search.is_ascending()), mixed_ids=True)
+    score = scores.jaccard(F.col("intersection_count"), F.col("degree_a"), F.col("degree_b"))
+    positions = (search.codes.position(f"code_{side}").alias(side) for side in "ab")
+    pairs = pairs.select("site_a", "site_b", score.alias("similarity"), *positions)
+    if search.has_hubs:
+        return sort_by(pairs, ["a", "b"]).drop("a", "b")
+
+    # An early id comes first in more of its pairs than a late one, so early ranges are narrower.
+    ranges, span = task_count(graph.spark, graph.targets.listed_pairs / 2), graph.sites.count + 1
+    share_before = 1 - F.pow(1 - (F.col("a") + F.col("b") / span) / span, 2)
+    own_range = F.least(F.floor(share_before * ranges), F.lit(ranges - 1)).cast("int")
+    return pairs.repartitionById(ranges, own_range).sortWithinPartitions("a", "b").drop("a", "b")
+
+
+def score_given_pairs(pairs: DataFrame, graph: LinkGraph, first: str, second: str) -> DataFrame:
+    """The distinct pairs of two id columns with ``intersection_count``, ``union_count`` and
+    ``similarity``, also where that is 0.
+
+    An id that is no site has no targets, and two such ids score 0. Pairs with a null are dropped.
+    """
+    distinct = links_from_table(pairs, first, second).toDF("a", "b")
+    common = F.col("common").cast("bigint")
+    union = scores.union_size(common, F.col("a_degree"), F.col("b_degree"))
+    return count_common(distinct, graph, "a", "b").select(
+        F.col("a").alias(first),
+        F.col("b").alias(second),
+        common.alias("intersection_count"),
+        union.alias("union_count"),
+        F.coalesce(F.try_divide(common, union), F.lit(0.0)).alias("similarity"),
     )
 
 
@@ -89,6 +113,13 @@ def partner_counts(search: PairSearch) -> DataFrame:
     return search.codes.decode(counts, site_id="site").select("site_id", "partner_count")
 
 
+def count_partners(graph: LinkGraph) -> DataFrame:
+    """``site_id`` and the exact ``partner_count`` of every site; 0 if it shares no target."""
+    sites = graph.sites.table.rows.select(F.col("src_id").alias("site_id"))
+    counts = never_broadcast(partner_counts(PairSearch(graph)))
+    return sites.join(counts, "site_id", "left").fillna(0, ["partner_count"])
+
+
 def score_frequencies(search: PairSearch) -> DataFrame:
     """How many pairs (``pair_count``) have each ``intersection_count`` and ``union_count``.
 
@@ -125,15 +156,28 @@ def score_frequencies(search: PairSearch) -> DataFrame:
     )
 
 
-def _partners_through_hubs(split: HubSplit) -> DataFrame:
-    sizes = representatives(split.members).select(F.expr("group_id AS other_set"), "group_size")
-    reach = (
-        lookup(split.set_overlaps(), sizes, "other_set")
-        .groupBy(F.col("hub_set").alias("group_id"))
-        .agg((F.sum("group_size") - 1).alias("found"))
+def _oriented(search: PairSearch, pairs: DataFrame, mixed_ids: bool) -> DataFrame:
+    """The columns of ``pair_overlaps``, and ``code_a`` and ``code_b``, from coded pairs."""
+    pairs = search.codes.decode(pairs, first="site", second="partner")
+    swap = ~search.is_ascending()
+    if mixed_ids:
+        # Integers come first in id order, so below an integer partner the order is already right.
+        by_text = (F.col("pool") == TEXT_POOL) & (F.col("second") < F.col("first"))
+        swap = F.when(swap, precedes("second", "first")).otherwise(by_text)
+    oriented = pairs.withColumn("swap", swap).selectExpr(
+        "IF(swap, second, first) AS site_a",
+        "IF(swap, first, second) AS site_b",
+        "shared AS intersection_count",
+        "IF(swap, partner, site) AS code_a",
+        "IF(swap, site, partner) AS code_b",
     )
-    members = split.members.rows.select(F.col("src_id").alias("site"), "group_id")
-    return lookup(members, store(reach), "group_id").select("site", "found")
+    return oriented.withColumns({f"degree_{x}": search.codes.degree(f"code_{x}") for x in "ab"})
+
+
+def _partners_through_hubs(split: HubSplit) -> DataFrame:
+    members = split.members.rows.selectExpr("src_id AS site", "group_id AS hub_set")
+    reached = lookup(members, store(split.sites_reached()), "hub_set")
+    return reached.selectExpr("site", "sites - 1 AS found")
 
 
 def _bulk_frequencies(search: PairSearch, split: HubSplit) -> DataFrame:

@@ -13,8 +13,10 @@ from colink.operators.joins import lookup
 from colink.operators.pairs import pair_overlaps
 from colink.operators.ranking import RECOMMENDATION, check_k, top_per_group
 from colink.operators.recommend import recommend
-from colink.plans.settings import DEFAULT_K
+from colink.plans.link_index import LinkIndex
+from colink.plans.settings import DEFAULT_K, check_settings
 from colink.sources.keyed_table import DELETED, KeyedTable
+from colink.sources.paths import child
 from colink.sources.scratch import Table, store
 
 _PAIR = ["site_a", "site_b"]
@@ -80,21 +82,24 @@ class RecommendationTable:
     def rebuild(self, graph: LinkGraph) -> None:
         self._table.replace(recommend(graph, self._k))
 
-    def refresh(self, graph: LinkGraph, changed: Table) -> None:
+    def refresh(self, graph: LinkGraph | LinkIndex, changed: Table) -> None:
         """Make the table equal to a full run on the new graph.
 
         A list is computed anew if its site changed or lists a changed site, whose place may fall
         vacant. Every other list still holds its best unchanged sites, and only has to be offered
-        the changed ones.
+        the changed ones. Of an index, only the surroundings of those sites are read.
         """
         if not changed.count:
             return
         stored = self.read()
         listing = lookup(stored, changed.named("similar_site"), "similar_site", "left_semi")
         outdated = store(listing.select("site_id").union(changed.rows).distinct())
-        if outdated.count > REBUILD_SHARE * graph.sites.count:
-            self.rebuild(graph)
+        is_index = isinstance(graph, LinkIndex)
+        if outdated.count > REBUILD_SHARE * (graph.site_count() if is_index else graph.sites.count):
+            self.rebuild(graph.whole() if is_index else graph)
             return
+        if is_index:
+            graph = graph.around(outdated.named("src_id"))
 
         anew = recommend(graph, self._k, sites=outdated.named("src_id"))
         offers = recommend(graph, self._k, candidates=changed)
@@ -118,6 +123,44 @@ class RecommendationTable:
             self._table.apply(differences.rows.select(*RECOMMENDATION, DELETED))
 
 
+class CappedRecommendationTable:
+    """Each site's top ``k`` without the targets over a hub cap, which changes may move them across.
+
+    The hubs that the lists were made without are stored too, and only after the lists. A refresh
+    that was stopped is thus completed by running it again, before any further changes.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, k: int, hub_cap: int):
+        check_settings(k, hub_cap)
+        self._lists = RecommendationTable(spark, child(location, "lists"), k)
+        self._hubs = KeyedTable(spark, child(location, "hubs"), ["dst_id"])
+        self._hub_cap = hub_cap
+
+    def read(self) -> DataFrame:
+        return self._lists.read()
+
+    def rebuild(self, graph: LinkGraph) -> None:
+        self._lists.rebuild(graph.capped(self._hub_cap))
+        self._hubs.replace(self._hubs_of(graph))
+
+    def refresh(self, graph: LinkGraph, changed: Table) -> None:
+        """Make the table equal to a full run on the new graph, which includes the links to hubs.
+
+        A target that crosses the cap, in either direction, changes the set of each of its referrers.
+        """
+        hubs = self._hubs_of(graph)
+        mentions = hubs.union(self._hubs.read()).groupBy("dst_id").count()
+        crossing = store(mentions.where(F.col("count") == 1))
+        referrers = lookup(graph.edges, crossing, "dst_id", "left_semi").select("src_id")
+        affected = store(referrers.union(changed.rows).distinct())
+        self._lists.refresh(graph.capped(self._hub_cap), affected)
+        if crossing.count:
+            self._hubs.replace(hubs)
+
+    def _hubs_of(self, graph: LinkGraph) -> DataFrame:
+        return graph.targets.above(self._hub_cap or graph.targets.largest).table.rows.select("dst_id")
+
+
 def _fractions(overlaps: DataFrame) -> DataFrame:
     return overlaps.selectExpr(
         *_PAIR, "intersection_count", "degree_a + degree_b - intersection_count AS union_count"

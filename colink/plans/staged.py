@@ -12,7 +12,7 @@ from colink.operators.pairs import score_pairs
 from colink.operators.ranking import both_directions, top_per_group
 from colink.plans.settings import DEFAULT_K, NO_CAP, check_settings
 from colink.sources.filesystem import FileSystem
-from colink.sources.paths import child, resolve
+from colink.sources.paths import child, resolve_shared
 from colink.sources.scratch import scratch_scope
 
 STAGES = ("cleaned_edges", "pair_scores", "recommendations")
@@ -37,7 +37,7 @@ def run_staged_job(
     check_settings(k, hub_cap)
     if until not in STAGES:
         raise ValueError(f"the stages are {', '.join(STAGES)}, not {until}")
-    spark, work_dir = table.sparkSession, resolve(work_dir)
+    spark, work_dir = table.sparkSession, resolve_shared(table.sparkSession, work_dir)
     files = FileSystem(spark, work_dir)
     by_score = [F.desc("similarity"), "similar_site"]
     rows = select_links(table, source, target)

@@ -9,9 +9,10 @@ from colink.operators.edges import links_from_table
 from colink.operators.graph import LinkGraph
 from colink.plans.backfill import backfill
 from colink.plans.link_merge import LinkTable, changed_sites
-from colink.plans.refresh import PairScoreTable, RecommendationTable
+from colink.plans.mirror_merge import merge_mirrors
+from colink.plans.refresh import CappedRecommendationTable, PairScoreTable, RecommendationTable
 from colink.queries import sql_parts as sql
-from colink.queries.inputs import TOP_K
+from colink.queries.inputs import CRAWL_TOP_K, HUB_CAP, TOP_K
 from colink.sources.scratch import Table, scratch_path
 from colink.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def _after_feed(spark: SparkSession, data_dir: str, links: LinkTable) -> tuple[L
     return LinkGraph.stored(links.links()), changed_sites(changes)
 
 
+def _with_previous_ranks(lists: DataFrame, before: DataFrame) -> DataFrame:
+    ranks = before.select("site_id", "similar_site", F.col("rank").alias("previous_rank"))
+    return lists.join(ranks, ["site_id", "similar_site"], "left")
+
+
 def merge_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the links, merge the feed of additions and removals, and return what then exists."""
     links = _stored_links(spark, data_dir)
@@ -68,9 +74,9 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     links = _stored_links(spark, data_dir)
     table = RecommendationTable(spark, scratch_path(spark, "recommendations"), TOP_K)
     table.rebuild(LinkGraph(links.links()))
-    before = table.read().select("site_id", "similar_site", F.col("rank").alias("previous_rank"))
+    before = table.read()
     table.refresh(*_after_feed(spark, data_dir, links))
-    return table.read().join(before, ["site_id", "similar_site"], "left")
+    return _with_previous_ranks(table.read(), before)
 
 
 REFRESH_RECOMMENDATIONS_SQL = f"""
@@ -79,6 +85,52 @@ REFRESH_RECOMMENDATIONS_SQL = f"""
         LEFT JOIN {sql.top(sql.SITE_LINKS)} was USING (site_id, similar_site)"""
 
 
+def capped_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hoster's hub-capped top twenty, update them for its feed, and return them with the
+    earlier ranks.
+    """
+    links = LinkTable(spark, scratch_path(spark, "links"))
+    links.load(links_from_table(read_table(spark, data_dir, "hosted_links")))
+    table = CappedRecommendationTable(spark, scratch_path(spark, "lists"), CRAWL_TOP_K, HUB_CAP)
+    table.rebuild(LinkGraph(links.links()))
+    before, changes = table.read(), read_table(spark, data_dir, "hosted_changes")
+    links.merge(changes, scratch_path(spark, "quarantine"))
+    table.refresh(LinkGraph.stored(links.links()), changed_sites(changes))
+    return _with_previous_ranks(table.read(), before)
+
+
+_HOSTED = sql.links("hosted_links")
+_HOSTED_NOW = f"""(SELECT src_id, dst_id
+    FROM {_HOSTED} l FULL JOIN {sql.deciding_changes("hosted_changes")} c USING (src_id, dst_id)
+    WHERE present IS NOT FALSE)"""
+CAPPED_REFRESH_RECOMMENDATIONS_SQL = f"""
+    SELECT now.*, was.rank AS previous_rank
+    FROM {sql.top(sql.capped(_HOSTED_NOW, 1000), 20)} now
+        LEFT JOIN {sql.top(sql.capped(_HOSTED, 1000), 20)} was USING (site_id, similar_site)"""
+
+
+def merge_mirror_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl's links after each family of mirror sites is folded into its smallest member."""
+    crawl = read_table(spark, data_dir, "crawl_links")
+    return merge_mirrors(crawl, scratch_path(spark, "families"), scratch_path(spark, "edges"))
+
+
+_COMPARABLE = f"(FROM {sql.CRAWL_LINKS} QUALIFY count(*) OVER (PARTITION BY src_id) >= 5)"
+MERGE_MIRROR_SITES_SQL = f"""
+    WITH RECURSIVE mirrors AS (
+        SELECT * FROM {sql.scored(_COMPARABLE)}
+        WHERE 9 * shared >= 4 * (degree_a + degree_b)),
+    reached(site_id, origin) AS (
+        SELECT site_id, site_id FROM mirrors
+        UNION SELECT similar_site, origin FROM reached JOIN mirrors USING (site_id)),
+    families AS (SELECT site_id, min(origin) AS canonical_id FROM reached GROUP BY 1)
+    SELECT coalesce(a.canonical_id, l.src_id) AS src_id, coalesce(b.canonical_id, l.dst_id) AS dst_id,
+        count(*) AS link_count
+    FROM {sql.CRAWL_LINKS} l LEFT JOIN families a ON a.site_id = l.src_id
+        LEFT JOIN families b ON b.site_id = l.dst_id
+    GROUP BY 1, 2"""
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten lists as they stood on four past dates, as one dated table."""
     sightings = read_table(spark, data_dir, "site_links")

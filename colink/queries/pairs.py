@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from colink.operators.graph import LinkGraph
 from colink.operators.link_sets import mirror_groups
-from colink.operators.pairs import overlap_measures, pair_overlaps, score_pairs
+from colink.operators.pairs import overlap_measures, pair_overlaps, score_given_pairs, score_pairs
 from colink.operators.ranking import both_directions, rank_scored_pairs
 from colink.operators.threshold import contained_sites, similar_pairs
 from colink.plans.intake import import_scored_pairs
@@ -120,3 +120,17 @@ CANONICAL_SCORED_PAIRS_SQL = f"""
         count(*) AS row_count
     FROM {_COMPLETE_PAIRS}
     WHERE similarity BETWEEN 0 AND 1 AND {sql.precedes("site_id", "similar_site")} GROUP BY ALL"""
+
+
+def linked_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How similar the two ends of each crawled link are, to tell related links from stray ones."""
+    graph = crawl_graph(spark, data_dir)
+    return score_given_pairs(graph.edges, graph, "src_id", "dst_id")
+
+
+LINKED_PAIR_SIMILARITY_SQL = f"""
+    WITH sets AS (SELECT src_id AS id, list(dst_id) AS targets FROM {sql.CRAWL_LINKS} GROUP BY 1)
+    SELECT src_id, dst_id, coalesce(len(list_intersect(a.targets, b.targets)), 0) AS intersection_count,
+        len(a.targets) + coalesce(len(b.targets), 0) - intersection_count AS union_count,
+        intersection_count / union_count AS similarity
+    FROM {sql.CRAWL_LINKS} JOIN sets a ON a.id = src_id LEFT JOIN sets b ON b.id = dst_id"""

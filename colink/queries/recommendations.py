@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colink.operators import domains, lists
 from colink.operators.edges import select_links
+from colink.operators.filling import fill_lists
 from colink.operators.graph import LinkGraph
 from colink.operators.matching import match_requests
 from colink.operators.recommend import (
@@ -17,8 +18,16 @@ from colink.operators.recommend import (
     serving_lists,
 )
 from colink.queries import sql_parts as sql
-from colink.queries.inputs import HUB_CAP, TOP_K, crawl_graph, site_directory, site_graph
-from colink.sources.tables import read_table
+from colink.queries.inputs import (
+    CRAWL_TOP_K,
+    HUB_CAP,
+    TOP_K,
+    crawl_graph,
+    site_directory,
+    site_graph,
+)
+from colink.sources.scratch import scratch_path
+from colink.sources.tables import read_table, write_table
 
 _SITE_TOP = sql.top(sql.SITE_LINKS)
 _OWNERS = f"""(SELECT site_id, host,
@@ -185,3 +194,27 @@ MIRROR_FREE_RECOMMENDATIONS_SQL = f"""
     FROM {sql.top(sql.links("site_links", "src_id IN (SELECT group_id FROM mirrors)"))} t
         JOIN mirrors member ON member.group_id = t.site_id
         JOIN mirrors other ON other.site_id = similar_site"""
+
+
+def filled_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A serving table with twenty entries for every known site, filled up with popular sites."""
+    graph = crawl_graph(spark, data_dir)
+    similar = recommend(graph.capped(HUB_CAP), CRAWL_TOP_K)
+    filled = fill_lists(similar, graph, site_directory(spark, data_dir), CRAWL_TOP_K)
+    return write_table(filled, scratch_path(spark, "serving"))
+
+
+_FILLERS = f"""(
+    WITH sources AS (
+        SELECT site_id AS similar_site, topic, coalesce(referrer_count, 0) AS popularity
+        FROM {sql.out_degrees(sql.CRAWL_LINKS)} s LEFT JOIN site_directory USING (site_id)
+            LEFT JOIN {sql.in_degrees(sql.CRAWL_LINKS)} ON dst_id = site_id),
+    sites AS (
+        SELECT site_id, topic FROM site_directory UNION SELECT similar_site, topic FROM sources)
+    SELECT site_id, similar_site, similarity, coalesce(similarity, popularity) AS merit,
+        CASE WHEN similarity > 0 THEN 1 WHEN sites.topic = sources.topic THEN 2 ELSE 3 END AS tier
+    FROM sites JOIN sources ON site_id <> similar_site
+        LEFT JOIN {sql.scored(sql.capped(sql.CRAWL_LINKS, 1000))} s USING (site_id, similar_site))"""
+FILLED_RECOMMENDATION_LISTS_SQL = f"""
+    SELECT {sql.LISTED}, ['similar', 'topic', 'popular'][tier] AS origin
+    FROM {sql.ranked(_FILLERS, 20, "tier, merit DESC, similar_site")}"""

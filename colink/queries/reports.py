@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colink.operators import evaluation, tuning
 from colink.operators.edges import in_degrees, links_from_table
 from colink.operators.lists import neighbour_votes
+from colink.operators.pairs import count_partners
 from colink.operators.ranking import top_per_group
 from colink.operators.recommend import recommend
 from colink.queries import sql_parts as sql
@@ -175,3 +176,14 @@ TOPIC_PRECISION_BY_RANK_SQL = f"""
         LEFT JOIN site_directory a ON a.site_id = t.site_id
         LEFT JOIN site_directory b ON b.site_id = similar_site
     GROUP BY rank"""
+
+
+def exact_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many partners each crawled site has with no cap: the truth for the estimate."""
+    return count_partners(crawl_graph(spark, data_dir))
+
+
+EXACT_PARTNER_COUNTS_SQL = f"""
+    SELECT site_id, coalesce(partners, 0) AS partner_count
+    FROM {sql.out_degrees(sql.CRAWL_LINKS)} s LEFT JOIN {_partners_sql(sql.CRAWL_LINKS)} p
+        USING (site_id)"""

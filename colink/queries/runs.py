@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colink.operators import runs
 from colink.plans.export import export_runs, read_export
+from colink.plans.history import RecommendationHistory
 from colink.plans.intake import load_runs
 from colink.sources.scratch import scratch_path
 from colink.sources.tables import read_table
@@ -108,3 +109,26 @@ COMPARE_RUNS_SQL = f"""
         count(old_rank) FILTER (rank IS NULL) AS dropped,
         count(*) FILTER (rank <> old_rank) AS moved, count(*) FILTER (rank = old_rank) AS unmoved
     FROM steps LEFT JOIN compared USING (dataset_name, run_id) GROUP BY ALL"""
+
+
+def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table that tells from which run to which each recommendation held its rank."""
+    history = RecommendationHistory(spark, scratch_path(spark, "history"))
+    history.add_runs(read_table(spark, data_dir, "run_files"))
+    return history.read()
+
+
+RECOMMENDATION_HISTORY_SQL = f"""
+    WITH entries AS (
+        SELECT dataset_name, run_id, site_id, similar_site, min(rank) AS rank
+        FROM {_WELL_FORMED} GROUP BY ALL),
+    turns AS (
+        SELECT * FROM (SELECT DISTINCT dataset_name, site_id, similar_site FROM entries) ever
+            JOIN {_FINISHED} f USING (dataset_name)
+            LEFT JOIN entries USING (dataset_name, run_id, site_id, similar_site)
+        QUALIFY rank IS DISTINCT FROM
+            lag(rank) OVER (PARTITION BY dataset_name, site_id, similar_site ORDER BY run_id))
+    SELECT dataset_name, site_id, similar_site, rank, run_id AS valid_from,
+        lead(run_id) OVER (PARTITION BY dataset_name, site_id, similar_site ORDER BY run_id)
+            AS valid_to
+    FROM turns QUALIFY rank IS NOT NULL"""

@@ -98,17 +98,20 @@ def ranked_mixed(rows: str, k: int) -> str:
     return ranked(queued, k, "similarity DESC, turn, number, similar_site")
 
 
+def deciding_changes(table: str) -> str:
+    return f"""(
+        SELECT src_id, dst_id, change_type = 'add' AS present, change_id, changed_at FROM {table}
+        WHERE src_id IS NOT NULL AND dst_id IS NOT NULL AND changed_at IS NOT NULL
+            AND change_type IN ('add', 'remove')
+        QUALIFY row_number() OVER (
+            PARTITION BY src_id, dst_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+
 SITE_LINKS = links("site_links")
 CRAWL_LINKS = links("crawl_links")
 EDGE_LINKS = parsed_links("edge_lines")
 HOST_LINKS = parsed_links("host_lines")
-
-DECIDING_CHANGES = """(
-    SELECT src_id, dst_id, change_type = 'add' AS present, change_id, changed_at FROM link_changes
-    WHERE src_id IS NOT NULL AND dst_id IS NOT NULL AND changed_at IS NOT NULL
-        AND change_type IN ('add', 'remove')
-    QUALIFY row_number() OVER (
-        PARTITION BY src_id, dst_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+DECIDING_CHANGES = deciding_changes("link_changes")
 
 REQUEST_SCORES = f"""(
     WITH asked AS (

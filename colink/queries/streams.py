@@ -1,6 +1,7 @@
 """The streaming jobs, run to the end over a replay of the standard tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colink.plans.link_merge import LinkTable
 from colink.plans.refresh import RecommendationTable
@@ -76,10 +77,15 @@ STREAM_LINK_CHANGES_SQL = f"SELECT * FROM {sql.DECIDING_CHANGES}"
 
 
 def stream_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every site's top ten, kept current while the links arrived."""
-    table, links, checkpoint = _folders(spark, "recommendations", "links")
-    sightings = _replayed(spark, data_dir, "site_links", "seen_at")
-    similarity.keep_recommendations(sightings, table, links, checkpoint, TOP_K).awaitTermination()
+    """Every site's top ten: made from the backlog, then updated with the links of the last hour."""
+    table, links, landing, checkpoint = _folders(spark, "recommendations", "links", "landing")
+    rows = read_table(spark, data_dir, "site_links")
+    seen = F.unix_seconds("seen_at")
+    is_recent = F.coalesce(seen > F.lit(rows.agg(F.max(seen)).first()[0]) - 3600, F.lit(False))
+    for arrival in (rows.where(~is_recent), rows.where(is_recent)):
+        arrival.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(rows.schema).parquet(landing)
+        similarity.keep_recommendations(stream, table, links, checkpoint, TOP_K).awaitTermination()
     return RecommendationTable(spark, table, TOP_K).read()
 
 

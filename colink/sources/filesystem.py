@@ -3,12 +3,26 @@
 They go through Hadoop, so they work on every file system that Spark can read.
 """
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import batched
+
 from pyspark.sql import SparkSession
 
 from colink.sources.paths import child
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_THREADS = 32
+_BUFFER_BYTES = 1024 * 1024
+
+
+def in_parallel(work: Callable, items: Iterable) -> list:
+    """Do file operations side by side. Each of them mostly waits for the file system."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return [done for some in batched(items, 32 * _THREADS) for done in pool.map(work, some)]
+
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -25,6 +39,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def starts_with(self, path: str, content: bytes) -> bool:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(len(content))) == content
+
     def is_complete(self, folder: str) -> bool:
         """Whether a Spark write into the folder has run to its end."""
         return self.exists(child(folder, SUCCESS_MARKER))
@@ -36,6 +57,9 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, folder: str) -> list[str]:
+        return [child(folder, name) for name in self.names(folder) if name.startswith("part-")]
+
     def check_replaceable(self, folder: str) -> None:
         """Refuse to treat anything as an earlier result that a Spark write would not have left."""
         foreign = [name for name in self.names(folder) if not name.startswith(("part-", "_", "."))]
@@ -55,23 +79,53 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
 
     def make_file(self, path: str, content: bytes = b"") -> None:
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(bytearray(content))
-        finally:
-            stream.close()
 
     def remove(self, path: str) -> None:
         """Remove a folder. Only for folders that this application created under a unique name."""
         self._fs.delete(self._path(path), True)
 
-    def can_concatenate(self, path: str) -> bool:
-        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
-
-    def concatenate(self, pieces: list[str], target: str) -> None:
-        """Join files into a new file of the same folder. On HDFS this moves no data."""
-        self.make_file(target)
-        self._fs.concat(self._path(target), self._array(self._path, map(self._path, pieces)))
+    def copy_from(self, source: "FileSystem", folder: str, target: str) -> None:
+        """Copy a folder of any file system to a new one, file by file."""
+        self._fs.mkdirs(self._path(target))
+
+        def copy(name: str) -> None:
+            original, copied = child(folder, name), child(target, name)
+            if source.is_folder(original):
+                self.copy_from(source, original, copied)
+            else:
+                ends = source._fs, self._path(original), self._fs, self._path(copied)
+                self._hadoop.FileUtil.copy(*ends, False, self._fs.getConf())
+
+        in_parallel(copy, source.names(folder))
+
+    def join_lines(self, pieces: list[str], target: str) -> None:
+        """Copy text files into one new file, ending each with a line feed if it lacks one."""
+        copy_bytes = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._fs.create(self._path(target), False)) as whole:
+            for piece in map(self._path, pieces):
+                if not (size := self._fs.getFileStatus(piece).getLen()):
+                    continue
+                with closing(self._fs.open(piece)) as stream:
+                    copy_bytes(stream, whole, _BUFFER_BYTES)
+                    stream.seek(size - 1)
+                    if stream.read() != ord("\n"):
+                        whole.write(ord("\n"))
+
+    def merge_own(self, pieces: list[str], target: str) -> str:
+        """The path of one file with the lines of all pieces, which may be used up.
+
+        Only for files that this application wrote. On HDFS this moves no data.
+        """
+        if len(pieces) == 1:
+            return pieces[0]
+        if pieces and self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            self.make_file(target)
+            self._fs.concat(self._path(target), self._array(self._path, map(self._path, pieces)))
+        else:
+            self.join_lines(pieces, target)
+        return target
 
     def publish(self, source: str, target: str) -> None:
         """Give a finished file its final name, in one step that replaces an earlier edition."""

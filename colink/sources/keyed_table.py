@@ -2,43 +2,52 @@
 
 Every write is a new numbered folder that counts only once Spark has marked it complete, so a
 stopped write leaves the previous state readable. An update stores just the changed rows. After
-MAX_UPDATES of them the table is written whole again, which keeps reading cheap; folders before the
-newest whole one are no longer read and can be expired. There must be one writer at a time.
+MAX_UPDATES of them the table is compacted, which keeps reading cheap. A table that is divided into
+parts, such as days, rewrites only the parts that were updated. There must be one writer at a time.
 """
 
 import re
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colink.sources.filesystem import FileSystem
-from colink.sources.paths import child, resolve
+from colink.sources.paths import child, resolve_shared
+from colink.sources.scratch import scratch_scope, store
 
 MAX_UPDATES = 16
 DELETED = "deleted"
-_VERSION = re.compile(r"(\d{10})-(whole|update)")
+_VERSION = re.compile(r"(\d{10})-(whole|parts|update)")
 
 
 class KeyedTable:
-    """The table at ``location``, with one row for each value of ``keys``, which are never null."""
+    """The table at ``location``, with one row for each value of ``keys``, which are never null.
 
-    def __init__(self, spark: SparkSession, location: str, keys: list[str]):
+    ``divided_by`` is a key with a modest number of values, each of which makes a part.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, keys: list[str], divided_by: str | None = None
+    ):
         self._spark = spark
-        self._path = resolve(location)
+        self._path = resolve_shared(spark, location)
         self._keys = keys
+        self._divided_by = divided_by
         self._files = FileSystem(spark, self._path)
 
     def exists(self) -> bool:
-        return bool(self._current_folders())
+        return bool(self._current_versions())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        folders = self._current_folders()
-        if not folders:
+        versions = self._current_versions()
+        if not versions:
             raise FileNotFoundError(f"no table has been written to {self._path}")
-        whole, *updates = folders
-        rows = self._spark.read.parquet(whole)
-        if not updates:
+        rows = self._spark.read.parquet(*self._compacted(versions), recursiveFileLookup=True)
+        if self._divided_by:
+            rows = rows.where(~F.col(DELETED)).drop(DELETED)
+        if not (updates := _pending(versions)):
             return rows
         schema = rows.withColumn(DELETED, F.lit(False)).schema
         values = F.struct(*(name for name in schema.names if name not in self._keys))
@@ -51,7 +60,11 @@ class KeyedTable:
         return self._merged(rows, latest.select(*self._keys, "values.*"))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "whole")
+        if self._divided_by:
+            # A part without a value keeps the columns known while there are no rows.
+            self._write_parts(rows, self._spark.range(1).select(F.lit(None)), "whole")
+        else:
+            rows.write.parquet(self._next_folder("whole"))
 
     def apply(self, changes: DataFrame) -> None:
         """Insert or update one row per key, or delete it if the optional ``deleted`` is true.
@@ -60,13 +73,39 @@ class KeyedTable:
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        folders = self._current_folders()
-        if not folders:
+        versions = self._current_versions()
+        if not versions:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED))
-        elif len(folders) > MAX_UPDATES:
-            self.replace(self._merged(self.read(), changes))
+        elif len(_pending(versions)) < MAX_UPDATES:
+            changes.write.parquet(self._next_folder("update"))
+        elif self._divided_by:
+            with scratch_scope():
+                self._compact_updated_parts(store(changes).rows, _pending(versions))
         else:
-            self._write(changes, "update")
+            self.replace(self._merged(self.read(), changes))
+
+    def expired_folders(self) -> list[str]:
+        """The folders that no later read needs. Delete them once earlier reads have ended."""
+        versions = self._current_versions()
+        needed = {*versions[:1], *_pending(versions)}
+        needed |= {version for version in versions if version.endswith("parts")}
+        stored = [child(self._path, version[0]) for version in self._versions()]
+        replaced_parts = set(self._parts(versions)) - set(self._compacted(versions))
+        return sorted(set(stored) - needed | replaced_parts)
+
+    def _compact_updated_parts(self, changes: DataFrame, updates: list[str]) -> None:
+        updated = self._spark.read.parquet(*updates).unionByName(changes).select(self._divided_by)
+        values = [value for (value,) in updated.distinct().collect()]
+        rows = self.read().where(F.col(self._divided_by).isin(values))
+        self._write_parts(self._merged(rows, changes), updated.distinct(), "parts")
+
+    def _write_parts(self, rows: DataFrame, values: DataFrame, kind: str) -> None:
+        """Each of the ``values`` gets a deleted row, so its part is written even if it is empty."""
+        value = values.toDF("value").select(F.col("value").cast(rows.schema[self._divided_by].dataType))
+        marks = value.toDF(self._divided_by).withColumn(DELETED, F.lit(True))
+        marked = rows.withColumn(DELETED, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        parts = marked.withColumn("part", F.col(self._divided_by)).hint("rebalance", "part")
+        parts.write.partitionBy("part").parquet(self._next_folder(kind))
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
@@ -76,8 +115,8 @@ class KeyedTable:
     def _versions(self) -> list[re.Match]:
         return list(filter(None, map(_VERSION.fullmatch, self._files.names(self._path))))
 
-    def _current_folders(self) -> list[str]:
-        """The newest whole edition and the updates after it, skipping stopped writes."""
+    def _current_versions(self) -> list[str]:
+        """The newest whole edition and what was written after it, skipping stopped writes."""
         folders = []
         for version in reversed(self._versions()):
             folder = child(self._path, version[0])
@@ -87,6 +126,22 @@ class KeyedTable:
                     break
         return folders
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _parts(self, versions: list[str]) -> list[str]:
+        """The folders of all editions of all parts, the oldest first."""
+        editions = [v for v in versions if self._divided_by and not v.endswith("update")]
+        names = ((edition, name) for edition in editions for name in self._files.names(edition))
+        return [child(edition, name) for edition, name in names if name.startswith("part=")]
+
+    def _compacted(self, versions: list[str]) -> list[str]:
+        """The folders that hold the table as it was before the pending updates."""
+        newest = {folder.rpartition("/")[2]: folder for folder in self._parts(versions)}
+        return list(newest.values()) if self._divided_by else versions[:1]
+
+    def _next_folder(self, kind: str) -> str:
         number = max((int(version[1]) for version in self._versions()), default=0) + 1
-        rows.write.parquet(child(self._path, f"{number:010d}-{kind}"))
+        return child(self._path, f"{number:010d}-{kind}")
+
+
+def _pending(versions: list[str]) -> list[str]:
+    """The updates since the last compaction."""
+    return list(takewhile(lambda version: version.endswith("update"), reversed(versions)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colink.sources.filesystem import FileSystem
-from colink.sources.paths import child, percent_decoded, resolve
+from colink.sources.filesystem import FileSystem, in_parallel
+from colink.sources.paths import child, percent_decoded, resolve, resolve_shared
 from colink.sources.scratch import store
 
 
@@ -29,7 +29,7 @@ def append_unseen(rows: DataFrame, location: str, keys: list[str]) -> DataFrame:
 
     The new rows are stored first. If they are few, Spark then only scans the table for their keys.
     """
-    path = resolve(location)
+    path = resolve_shared(rows.sparkSession, location)
     unseen = rows.dropDuplicates(keys)
     if FileSystem(rows.sparkSession, path).exists(path):
         offered = store(unseen).rows
@@ -50,8 +50,9 @@ def replace_partitions(rows: DataFrame, location: str, partitions: DataFrame) ->
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         vacated = partitions.join(rows.select(*keys).distinct(), keys, "left_anti")
         stale = _read_partitioned(rows, path, keys, _folder=percent_decoded(folder))
-        for row in stale.join(vacated, keys, "left_semi").select("_folder").distinct().collect():
-            write_table(rows.drop(*keys).where(F.lit(False)), row[0])
+        folders = stale.join(vacated, keys, "left_semi").select("_folder").distinct().collect()
+        nothing = rows.drop(*keys).where(F.lit(False))
+        in_parallel(lambda row: write_table(nothing, row[0]), folders)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*keys).parquet(path)
     return _read_partitioned(rows, path, keys)

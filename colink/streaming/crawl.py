@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from colink.functions.times import DAY_MICROS, utc_date
 from colink.operators.edges import LINK, has_both_ends, links_from_lines, links_from_table
 from colink.sources.keyed_table import KeyedTable
-from colink.sources.paths import resolve
+from colink.sources.paths import resolve_shared
 from colink.streaming.runtime import start, start_batches
 
 
@@ -16,7 +16,8 @@ def collect_edges(
 ) -> StreamingQuery:
     """Clean edge-list lines as they land and append each link to a Parquet table exactly once."""
     writer = links_from_lines(lines).writeStream.format("parquet")
-    return start(lines.sparkSession, writer.option("path", resolve(table_path)), checkpoint, every)
+    writer = writer.option("path", resolve_shared(lines.sparkSession, table_path))
+    return start(lines.sparkSession, writer, checkpoint, every)
 
 
 def watched_targets(spark: SparkSession, location: str) -> KeyedTable:
@@ -47,7 +48,7 @@ def watch_hubs(
 
 def daily_referrers(spark: SparkSession, location: str) -> KeyedTable:
     """The counts per ``seen_date`` and ``dst_id`` that ``count_daily_referrers`` keeps."""
-    return KeyedTable(spark, location, ["seen_date", "dst_id"])
+    return KeyedTable(spark, location, ["seen_date", "dst_id"], divided_by="seen_date")
 
 
 def count_daily_referrers(

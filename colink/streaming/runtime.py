@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from colink.operators.joins import task_count
-from colink.sources.paths import resolve
+from colink.sources.paths import resolve_shared
 from colink.sources.scratch import scratch_path, scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -21,7 +21,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query. Its state grows with the graph, so it goes to disk unless configured."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", resolve(checkpoint)).trigger(**trigger)
+    writer = writer.option("checkpointLocation", resolve_shared(spark, checkpoint)).trigger(**trigger)
     with _starting:
         if spark.conf.get(STATE_STORE, None):
             return writer.start()

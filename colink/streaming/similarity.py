@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from colink.operators.edges import LINK, links_from_table
+from colink.operators.edges import links_from_table
 from colink.operators.graph import LinkGraph
 from colink.operators.matching import CopyIndex
+from colink.plans.link_index import LinkIndex
 from colink.plans.refresh import RecommendationTable
 from colink.plans.settings import DEFAULT_K
-from colink.sources.scratch import store
 from colink.sources.tables import append_unseen
 from colink.streaming.runtime import start_batches
 
@@ -22,23 +22,25 @@ def keep_recommendations(
     checkpoint: str,
     k: int = DEFAULT_K,
     every: str | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep a ``RecommendationTable`` equal to a batch run on all links that have arrived.
 
-    The links so far are kept at ``links_path``. Each batch scans them, but recomputes only the
-    lists that links not seen before can affect.
+    The links so far are kept at ``links_path``, as a ``LinkIndex`` of this many ``buckets``. A batch
+    recounts the degrees of its own sites only, and recomputes only the lists that it can affect.
     """
-    table = RecommendationTable(sightings.sparkSession, table_path, k)
+    spark, links = sightings.sparkSession, links_from_table(sightings)
+    table = RecommendationTable(spark, table_path, k)
+    index = LinkIndex(spark, links_path, links.schema, buckets)
 
     def handle(batch: DataFrame) -> None:
-        unseen = store(batch).rows
-        graph = LinkGraph(append_unseen(unseen, links_path, LINK))
+        changed = index.add(batch)
         if table.exists():
-            table.refresh(graph, store(unseen.select("src_id").distinct()))
+            table.refresh(index, changed)
         else:
-            table.rebuild(graph)
+            table.rebuild(index.whole())
 
-    return start_batches(links_from_table(sightings), handle, checkpoint, every)
+    return start_batches(links, handle, checkpoint, every)
 
 
 def alert_on_copies(

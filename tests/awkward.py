@@ -46,7 +46,9 @@ SCHEMAS = {
     "pages": {"page_id": ID, "url": TEXT, "html": TEXT},
     "orders": {"o_orderkey": ID, "o_custkey": ID},
     "lineitem": {"l_orderkey": ID, "l_partkey": ID},
+    "hosted_links": {"src_id": ID, "dst_id": ID},
 }
+SCHEMAS["hosted_changes"] = SCHEMAS["link_changes"]
 
 TEXT_IDS = [
     *"2 10 1a 7 007 +7 -7 0 -0 9 100 1.5 1e3 12a a A b.example # #x".split(),
@@ -148,6 +150,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "site_links": sightings,
         "crawl_links": [(*row, (row[2] or cutoff) + pick(delays)) for row in sightings * 2],
         "link_changes": changes + changes[::9],
+        "hosted_links": dirty,
+        "hosted_changes": changes[-12:] * 2,
         "site_directory": [
             (
                 site,

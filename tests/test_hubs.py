@@ -8,10 +8,17 @@ import pytest
 
 from colink import limits
 from colink.graphs.components import similarity_families
+from colink.graphs.simrank import recommend_by_simrank
 from colink.operators import minhash
 from colink.operators.lists import explain_recommendations
 from colink.operators.overlap import PairSearch
-from colink.operators.pairs import partner_counts, score_frequencies, score_pairs
+from colink.operators.pairs import (
+    partner_counts,
+    score_frequencies,
+    score_given_pairs,
+    score_pairs,
+    score_pairs_in_id_order,
+)
 from colink.operators.recommend import (
     recommend,
     recommend_by_rarity,
@@ -21,7 +28,7 @@ from colink.operators.recommend import (
 from colink.operators.threshold import contained_sites, similar_pairs
 from tests import brute_force
 from tests.awkward import tangled_links
-from tests.helpers import frame, graph_of, rows, site_list
+from tests.helpers import check_simrank_lists, frame, graph_of, rows, site_list
 
 TINY_LIMITS = {
     "HOT_KEY_ROWS": 100,
@@ -69,11 +76,33 @@ def chosen_sites_and_candidates(spark, graph):
 
 
 @check
-def strong_neighbours_are_complete_and_weak_ones_true(spark, graph):
-    found = rows(recommend(graph, K, exact_from=0.45))
-    assert all(SCORES[site, other] == score for site, other, score, _ in found)
-    strong = [row for row in brute_force.top(SCORES, K) if row[2] >= 0.45]
-    assert [row for row in found if row[2] >= 0.45] == strong
+def lists_end_at_the_least_similarity(spark, graph):
+    strong = [row for row in brute_force.top(SCORES, K) if row[2] >= 0.4]
+    assert rows(recommend(graph, K, min_similarity=0.4)) == strong
+
+
+@check
+def simrank_lists_stay_within_the_tolerance(spark, graph):
+    check_simrank_lists(rows(recommend_by_simrank(graph, K)), LINKS, K)
+
+
+@check
+def pair_files_are_in_id_order(spark, graph):
+    links = [(("{}", "{}.test")[a % 2].format(a), str(b)) for a, b in LINKS]
+    pairs = score_pairs_in_id_order(graph_of(spark, links, "string")).collect()
+    keys = [(brute_force.id_key(a), brute_force.id_key(b)) for a, b, _ in pairs]
+    assert keys == sorted(keys) and 2 * len(keys) == len(SCORES)
+
+
+@check
+def given_pairs_score_zero_too(spark, graph):
+    pairs = [(5, 5), (5, 90), (5, 90), (5, 402), (5, -1), (-1, -2), (None, 5)]
+    found = rows(score_given_pairs(frame(spark, pairs, "x bigint, y bigint"), graph, "x", "y"))
+    sizes = {(x, y): (SETS.get(x, set()), SETS.get(y, set())) for x, y in pairs[:-1]}
+    assert found == sorted(
+        (*pair, len(a & b), len(a | b), len(a & b) / max(len(a | b), 1))
+        for pair, (a, b) in sizes.items()
+    )
 
 
 @check

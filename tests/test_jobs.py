@@ -3,19 +3,22 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from colink import run_named_job, run_table_job, run_text_job
 from colink.cli import main
 from colink.plans.backfill import backfill
-from colink.plans.export import export_runs
+from colink.plans.export import export_folder, export_runs
 from colink.plans.intake import audit_lines, import_scored_pairs, load_runs
+from colink.plans.mirror_merge import merge_mirrors
 from colink.plans.staged import run_staged_job
+from colink.queries import jobs
 from colink.sources.tables import write_table
 from colink.sources.text import read_numbered_lines, write_recommendations
 from tests import brute_force
 from tests.helpers import frame, rows, written_text
 
-# Made up for the test, with a repeat, padding and three bad lines.
+# The compatibility sample and its expected output. It has a repeat, padding and three bad lines.
 EDGE_LIST = (
     "1 10\n1 11\n1 11\n\n2 10\n2 11\n2 12\n3 11\n3 12\n4 12\n4 13\n5 13\n"
     "  6 99  \n7\n8 14 extra\n3     11\n"
@@ -157,7 +160,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert rows(numbered) == list(enumerate(lines, 1))
 
 
-@pytest.fixture(params=["one writer per file", "concatenation"])
+@pytest.fixture(params=["copying", "concatenation"])
 def file_system(request, spark):
     """Hadoop's local file system without checksums can concatenate files, as HDFS can."""
     hadoop = spark._jsc.hadoopConfiguration()
@@ -186,6 +189,60 @@ def test_an_export_keeps_the_order_and_replaces_earlier_files(spark, tmp_path, f
     assert rows(read_back) == [(1, ""), (2, "new")]
 
 
+def test_a_leading_byte_order_mark_is_part_of_its_line(spark, tmp_path):
+    contents = {"a b%": "\ufeffone\n\ufefftwo\n", "b": "x\r\ny\r\nz\r\n", "c": "\ufeffcut"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    lines = ["\ufeffone", "\ufefftwo", "x", "y", "z", "\ufeffcut"]
+    numbered = read_numbered_lines(spark, str(tmp_path), across_files=True)
+    assert rows(numbered) == list(enumerate(lines, 1))
+
+
+def test_a_plain_folder_is_checked_and_exported_by_its_path(spark, edge_list, tmp_path):
+    output, final = tmp_path / "out put" / "local_run", tmp_path / "final"
+    run_text_job(spark, edge_list, str(output), k=2)
+    assert main(["export-folder", "--input", f"{output}/", "--output", str(final)]) == 0
+
+    (output / TOP / "part-99999.txt").write_text("cut sho")
+    delivery = export_folder(spark, output.as_posix(), str(final))
+    assert (delivery.dataset_name, delivery.run_id) == ("out put", "local_run")
+    assert delivery.validation.finished and delivery.validation.malformed_lines == 1
+
+    exported = final / "out%20put" / "local_run"
+    assert (exported / f"{TOP}.txt").read_text() == TOP_TWO + "cut sho\n"
+    assert written_text(exported / "raw" / "local_run" / TOP) == written_text(output / TOP)
+    assert {path.name for path in exported.glob("[!.]*")} == {f"{TOP}.txt", "export_summary.txt", "raw"}
+    summary = dict(line.split("=", 1) for line in (exported / "export_summary.txt").open())
+    assert (summary["topk_line_count"], summary["pair_similarity_line_count"]) == ("10\n", "0\n")
+
+    with pytest.raises(FileNotFoundError):
+        export_folder(spark, str(tmp_path / "absent"), str(final))
+    with pytest.raises(ValueError, match="within the exported folder"):
+        export_folder(spark, str(output), str(output / "final"))
+
+
+def test_the_summary_of_a_run_fails_if_nothing_was_exported(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "export_folder", lambda *_: None)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.exported_run_summary(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("naming, k", [([], 10), (["--dataset", "web", "--run-id", "1"], 20)])
+def test_a_named_run_has_longer_lists_by_default(spark, tmp_path, naming, k):
+    (tmp_path / "star").write_text("".join(f"{site} hub\n" for site in range(30)))
+    main(["recommend", "--input", str(tmp_path / "star"), "--output", str(tmp_path), *naming])
+    assert written_text(next(tmp_path.rglob(TOP))).count("\n") == 30 * k
+
+
+def test_mirrors_are_merged_at_both_ends_of_their_links(spark, tmp_path):
+    links = [(site, target) for site in (7, 8) for target in (8, 20, 21, 22, 23)] + [(8, 24), (9, 8)]
+    families = str(tmp_path / "families")
+    table = frame(spark, links, "src_id bigint, dst_id bigint")
+    merged = merge_mirrors(table, families, str(tmp_path / "edges"))
+    assert rows(merged) == [*((7, n, 2) for n in (7, 20, 21, 22, 23)), (7, 24, 1), (9, 7, 1)]
+    assert rows(spark.read.parquet(families)) == [(7, 7), (8, 7)]
+
+
 def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
 

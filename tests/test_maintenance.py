@@ -6,13 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from colink.plans.history import RecommendationHistory
+from colink.plans.link_index import LinkIndex
 from colink.plans.link_merge import LinkTable
-from colink.plans.refresh import PairScoreTable, RecommendationTable
+from colink.plans.refresh import CappedRecommendationTable, PairScoreTable, RecommendationTable
 from colink.sources import keyed_table
 from colink.sources.keyed_table import KeyedTable
+from colink.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import tangled_links
-from tests.helpers import frame, graph_of, rows, site_list
+from tests.helpers import executed_plan, frame, graph_of, rows, site_list
 
 CHANGES = "change_id bigint, src_id bigint, dst_id bigint, change_type string, changed_at timestamp"
 BEFORE = tangled_links()
@@ -81,3 +84,70 @@ def test_refreshed_lists_equal_a_full_run(spark, tmp_path):
         table.refresh(graph, changed)
         assert rows(table.read()) == brute_force.top(brute_force.scores(AFTER), 3)
     assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_capped_lists_follow_targets_across_the_cap_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def expected(links):
+        referrers = brute_force.referrers(links)
+        kept = [link for link in links if len(referrers[link[1]]) <= 4]
+        return brute_force.top(brute_force.scores(kept), 3)
+
+    before = BEFORE | {(site, 7001) for site in range(600, 605)} | {(n, 7002) for n in range(20, 24)}
+    after = before - {(600, 7001)} | {(24, 7002)}
+    table = CappedRecommendationTable(spark, str(tmp_path), k=3, hub_cap=4)
+    table.rebuild(graph_of(spark, before))
+    assert rows(table.read()) == expected(before)
+
+    graph, changed = graph_of(spark, after), site_list(spark, [600, 24])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "replace", lambda *_: 1 / 0)
+        table.refresh(graph, changed)
+    table.refresh(graph, changed)
+    assert rows(table.read()) == expected(after)
+    assert [folder.name[11:] for folder in sorted(tmp_path.glob("lists/*"))] == ["whole", "update"]
+
+
+def test_a_divided_table_rewrites_only_the_parts_that_changed(spark, tmp_path, monkeypatch):
+    def changes(*entries):
+        return frame(spark, entries, "day int, key int, value string, deleted boolean")
+
+    monkeypatch.setattr(keyed_table, "MAX_UPDATES", 1)
+    table = KeyedTable(spark, str(tmp_path), ["day", "key"], divided_by="day")
+    table.apply(changes())
+    assert rows(table.read()) == []
+    table.replace(changes(*((day, 1, "old", False) for day in (1, 2, 3))).drop("deleted"))
+    table.apply(changes((1, 2, "late", False)))
+    table.apply(changes((3, 1, None, True)))
+    table.apply(changes((1, 1, "new", False)))
+    assert rows(table.read()) == [(1, 1, "new"), (1, 2, "late"), (2, 1, "old")]
+    assert {part.name for part in tmp_path.glob("*-parts/part=*")} == {"part=1", "part=3"}
+    expired = [folder.rpartition("/000000000")[2] for folder in table.expired_folders()]
+    assert expired == ["1-whole", "2-whole/part=1", "2-whole/part=3", "3-update"]
+
+
+def test_an_index_reads_only_the_surroundings_of_a_site(spark, tmp_path):
+    links = frame(spark, BEFORE, "src_id bigint, dst_id bigint")
+    index = LinkIndex(spark, str(tmp_path), links.schema, buckets=8)
+    for arrival in (links.where("dst_id % 2 = 0"), links):
+        index.add(arrival)
+    assert rows(index.whole().edges) == sorted(BEFORE)
+
+    site = site_list(spark, [400])
+    around = index.around(site)
+    assert rows(around.edges) == [(400, 400), (401, 400)]
+    assert rows(around.sites.table.rows) == [(400, 1), (401, 2)]
+    assert "PartitionFilters: [isnotnull(bucket" in executed_plan(index._links_at("src_id", site))
+    with pytest.raises(ValueError, match="9 buckets"):
+        LinkIndex(spark, str(tmp_path), links.schema, buckets=9)
+
+
+def test_a_history_built_run_by_run_equals_one_built_at_once(spark, tmp_path, awkward_dir):
+    run_files = read_table(spark, awkward_dir, "run_files")
+    at_once, stepwise = (RecommendationHistory(spark, str(tmp_path / name)) for name in "ab")
+    at_once.add_runs(run_files)
+    for day in (1, 2, 2, 3, 1):
+        stepwise.add_runs(run_files.where(F.col("run_id") == f"2025010{day}-000000"))
+    assert rows(stepwise.read()) == rows(at_once.read()) != []
+    assert len(list((tmp_path / "b").iterdir())) == 3
+    with pytest.raises(ValueError, match="older than a run"):
+        stepwise.add_runs(run_files.withColumn("run_id", F.lit("20240101-000000")))

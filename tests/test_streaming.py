@@ -6,6 +6,7 @@ import pytest
 
 from colink.plans.link_merge import LinkTable
 from colink.plans.refresh import RecommendationTable
+from colink.queries import streams
 from colink.streaming import changes, crawl, similarity
 from tests import brute_force
 from tests.awkward import tangled_links
@@ -117,6 +118,11 @@ def test_streamed_lists_equal_a_batch_run(spark, interrupted, table):
     assert rows(RecommendationTable(spark, table, 3).read()) == expected
 
 
+def test_the_last_hour_of_the_sample_is_an_update_and_no_new_run(spark, sample_dir):
+    files = streams.stream_similar_sites(spark, sample_dir).inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"0000000001-whole", "0000000002-update"}
+
+
 def test_a_retried_request_is_alerted_once(spark, interrupted, table):
     graph = graph_of(spark, [(site, target) for site in (1, 2) for target in range(4)] + [(3, 0)])
     interrupted(
