@@ -38,10 +38,10 @@ _CLOSED_BY = {
 _FURNITURE_TAGS = _names("nav aside footer form menu dialog button select template svg object")
 _FURNITURE_WORDS = _names(
     "navigation banner contentinfo complementary search dialog alertdialog alert"
-    " nav navbar menu breadcrumb breadcrumbs pagination pager toolbar masthead footer sidebar widget"
-    " related recommended share sharing social ad ads advert adverts advertisement advertising"
-    " sponsor sponsored promo cookie cookies consent notice popup modal newsletter subscribe signup"
-    " login comment comments reply replies"
+    " nav navbar menu breadcrumb breadcrumbs pagination pager toolbar masthead footer sidebar"
+    " widget related recommended share sharing social ad ads advert adverts advertisement"
+    " advertising sponsor sponsored promo cookie cookies consent notice popup modal newsletter"
+    " subscribe signup login comment comments reply replies"
 )
 _CONTENT_WORDS = _names("article main content post entry story articlebody")
 # Classes such as has-sidebar or tag-cookies describe a page and not the element.

@@ -55,7 +55,7 @@ class HuffmanCode:
         self._left_aligned[self._ids] = first_entries << np.uint64(64 - self._width)
 
     def encode(self, ids: np.ndarray, interval: int) -> tuple[bytes, np.ndarray]:
-        """The bits, highest first and padded to 32, and the bit offset of each ``interval``-th id."""
+        """The bits, highest first and padded to 32, and the offset of each ``interval``-th id."""
         starts = offsets_of(self._lengths.take(ids))
         size, starts = -(-starts[-1] // 32), starts[:-1]
         # A code word lies within the 32-bit word that it starts in and the next one. No code word

@@ -45,7 +45,8 @@ def candidate_ranges(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
         if match is None:
             return
         value, done = match[0], match.end()
-        if len(value) >= 6 and ("@" in value or len(_digits(value)) >= 4) and is_free(*match.span()):
+        is_telling = len(value) >= 6 and ("@" in value or len(_digits(value)) >= 4)
+        if is_telling and is_free(*match.span()):
             yield match.span()
 
 

@@ -1,7 +1,7 @@
 """The main text of web pages, by two passes of rules over their blocks (Pomikálek, 2011).
 
-The first pass judges each block alone, by its link density, length and stop-word density. The second
-lets the blocks that are still in doubt follow their nearest decided neighbours.
+The first pass judges each block alone, by its link density, length and stop-word density. The
+second lets the blocks that are still in doubt follow their nearest decided neighbours.
 
 Markup shifts the rules. Furniture such as a footer or a reader's comment is often good prose, so it
 is bad whatever it says. Within an element that is marked as content, a block without stop words may
@@ -104,7 +104,8 @@ def judge_in_context(
     nothing_better = Verdict.GOOD not in decided
     for place, sides in enumerate(_neighbours(decided, Verdict.BAD)):
         if decided[place] is Verdict.NEARLY_GOOD:
-            decided[place] = Verdict.GOOD if nothing_better or Verdict.GOOD in sides else Verdict.BAD
+            is_good = nothing_better or Verdict.GOOD in sides
+            decided[place] = Verdict.GOOD if is_good else Verdict.BAD
     for place, (before, after) in enumerate(_neighbours(decided, Verdict.BAD)):
         if decided[place] is Verdict.DOUBTFUL:
             # A heading belongs to what follows it. Any other block needs both neighbours.

@@ -64,7 +64,8 @@ class Network:
         scaled, units, logits = self._forward(inputs)
         errors = (sigmoid(logits) - labels) / len(labels)
         of_units = np.outer(errors, self.weights[2]) * (units > 0)
-        return [scaled.T @ of_units, of_units.sum(axis=0), errors @ units, errors.sum(keepdims=True)]
+        of_first_layer = [scaled.T @ of_units, of_units.sum(axis=0)]
+        return [*of_first_layer, errors @ units, errors.sum(keepdims=True)]
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first_layer, first_bias, second_layer, second_bias = self.weights

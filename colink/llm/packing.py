@@ -89,14 +89,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and its ``doc_ids`` and their ``offsets``."""
+    """One row per sequence: ``sequence_id``, ``ids``, and the ``doc_ids`` at their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -2,8 +2,8 @@
 
 What the rules find are the seeds. Every mention of a seed or of another identifier joins its value,
 the instance, to the lexical patterns around it. Confidence then flows over this graph: a pattern
-earns it from its instances of one kind, and passes it on to its other instances. Those may vouch for
-further patterns in turn. An instance that is discovered is marked wherever it is mentioned.
+earns it from its instances of one kind, and passes it on to its other instances. Those may vouch
+for further patterns in turn. An instance that is discovered is marked wherever it is mentioned.
 
 The texts are read once. Only hashes of instances and patterns are shuffled.
 """
@@ -85,7 +85,8 @@ def _scan(documents: DataFrame) -> DataFrame:
 
     def scan(texts: pa.Array) -> Columns:
         worthwhile = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-        return [[_mentions(text.as_py()) if worth else [] for text, worth in zip(texts, worthwhile)]]
+        marked = zip(texts, worthwhile)
+        return [[_mentions(text.as_py()) if worth else [] for text, worth in marked]]
 
     return store(map_texts(documents, scan, f"mentions {_MENTIONS}", keep=[document_key()])).rows
 
@@ -93,10 +94,11 @@ def _scan(documents: DataFrame) -> DataFrame:
 def _mentions(text: str) -> list[tuple]:
     seeds = rule_spans(text)
     others = [(None, start, end) for start, end in candidate_ranges(text, seeds)]
-    return [
-        (kind, start, end, _hash(text[start:end]), [*map(_hash, context_patterns(text, start, end))])
-        for kind, start, end in seeds + others
-    ]
+    mentions = []
+    for kind, start, end in seeds + others:
+        patterns = [_hash(pattern) for pattern in context_patterns(text, start, end)]
+        mentions.append((kind, start, end, _hash(text[start:end]), patterns))
+    return mentions
 
 
 def _hash(value: str) -> int:

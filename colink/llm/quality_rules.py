@@ -215,10 +215,11 @@ def _class_counts(text: Column, patterns: list[str] | None = None) -> Column:
     first, *others = patterns or [pattern for pattern, _ in CHARACTER_CLASSES.values()]
     if not others:
         return F.array(F.length(text))
-    return _let(
-        _without(text, first),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, others)),
-    )
+
+    def counts(rest: Column) -> Column:
+        return F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, others))
+
+    return _let(_without(text, first), counts)
 
 
 def _character_divergence(text: Column, references: list[Reference]) -> Column:
@@ -273,7 +274,7 @@ def _divergence(counts: Column, shares: Sequence[float]) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body and its lambdas use it."""
+    """``body(value)`` with the value computed once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

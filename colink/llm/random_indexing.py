@@ -60,7 +60,8 @@ class WordVectors:
             sums[2] += np.einsum("ij,ij->j", ahead[:-1], ahead[1:])
         mean, square, product = sums / len(rows)
         deviation = np.sqrt(np.maximum(square - mean**2, 0))
-        return np.concatenate([mean, deviation, product, [np.sqrt(mean @ mean), np.log1p(len(rows))]])
+        overall = np.sqrt(mean @ mean), np.log1p(len(rows))
+        return np.concatenate([mean, deviation, product, overall])
 
 
 def learn_word_vectors(

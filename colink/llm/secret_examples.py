@@ -92,7 +92,17 @@ _NAMES = (
     "{upper:1}{letters}{digits:1}{upper:1}{letters}",
     "{letters}{digits:2}",
 )
-_CODE_CONTEXTS = ("%", "%(x)", "self.%", "x = %()", '"%": 1,', "%=0.5,", "List[%]", "f(%, y)", "%.run")
+_CODE_CONTEXTS = (
+    "%",
+    "%(x)",
+    "self.%",
+    "x = %()",
+    '"%": 1,',
+    "%=0.5,",
+    "List[%]",
+    "f(%, y)",
+    "%.run",
+)
 _HARMLESS_CONTEXTS = ("%", "%", "%", "id=%", "request id: %", 'name = "%"', '"version": "%",')
 _HARMLESS_TALK = ("{letters:3} {letters:6}", "{letters:8} {letters:2}", "{letters:5}.")
 
@@ -109,6 +119,10 @@ def planted_passages(hosts: list[Passage], count: int, seed: int) -> list[Passag
     """Passages without secrets, each with a secret or a harmless value set in at a space."""
     draw = random.Random(seed)
     hosts = hosts or [Passage("", 0, [])]
+
+    def random_part(part: re.Match) -> str:
+        return "".join(draw.choices(_ALPHABETS[part[1]], k=int(part[2] or draw.randint(2, 8))))
+
     passages = []
     for _ in range(count):
         contexts, formats, is_secret = draw.choice(
@@ -120,10 +134,7 @@ def planted_passages(hosts: list[Passage], count: int, seed: int) -> list[Passag
                 ([each for each in _SECRET_CONTEXTS if each[-2:] == " %"], _HARMLESS_TALK, False),
             ]
         )
-        value = _RANDOM_PART.sub(
-            lambda part: "".join(draw.choices(_ALPHABETS[part[1]], k=int(part[2] or draw.randint(2, 8)))),
-            draw.choice(formats),
-        )
+        value = _RANDOM_PART.sub(random_part, draw.choice(formats))
         host = draw.choice(hosts)
         words = host.text.split(" ")
         cut = draw.randint(0, len(words))

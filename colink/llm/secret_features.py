@@ -93,7 +93,7 @@ def token_features(tokens: Tokens, files: np.ndarray) -> np.ndarray:
 
 
 def _describe(words: pa.Array) -> tuple[np.ndarray, ...]:
-    """Each token's kinds of characters, its shape, its cue, and whether it can be part of a value."""
+    """Each token's kinds of characters, shape and cue, and whether it can be part of a value."""
     data, offsets = from_binary(words, "u1")
     flags, starts, lengths = _FLAGS.take(data), offsets[:-1], np.diff(offsets)
     changed = flags ^ np.roll(flags, 1)

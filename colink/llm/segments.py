@@ -27,7 +27,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
     rising = np.flatnonzero(scores > 0)
-    # Each entry has its range, the sums at its ends, and the nearest earlier entry that starts lower.
+    # An entry has its range, the sums at its ends, and the nearest earlier one that starts lower.
     stack: list[tuple[int, int, float, float, int]] = []
     for place, low, high in zip(rising.tolist(), sums[rising].tolist(), sums[rising + 1].tolist()):
         start, lower = place, len(stack) - 1

@@ -67,7 +67,8 @@ def write_token_files(
         blocks = _encode(ordered, lengths, dtype, interval)
         writer = blocks.write.option("parquet.enable.dictionary", "false")
         writer.parquet(child(folder, "blocks"), compression="none")
-    _shard_starts(spark.read.parquet(child(folder, "blocks"))).write.parquet(child(folder, "shards"))
+    written = spark.read.parquet(child(folder, "blocks"))
+    _shard_starts(written).write.parquet(child(folder, "shards"))
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:

@@ -97,8 +97,8 @@ class _Encoder:
         tokens = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(1 + max(tokens.values()), bool)
         self._ends_word[[n for token, n in tokens.items() if suffix and token.endswith(suffix)]] = 1
-        probe = pa.array([_PROBE])
-        self._is_wordwise = suffix and np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
+        both_ways = (way(pa.array([_PROBE]))[0] for way in (self._by_word, self._whole))
+        self._is_wordwise = bool(suffix) and np.array_equal(*both_ways)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts in them."""

@@ -58,7 +58,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> Columns:
         tokens = Tokens(texts, words_only)
-        evidence, found = zip(*(_search(scores, self.law) for scores in self.lexicon.scores(tokens)))
+        evidence, found = zip(*(_search(each, self.law) for each in self.lexicon.scores(tokens)))
         owners = np.repeat(np.arange(len(texts)), [len(segments) for segments in found])
         first, end, sums = np.reshape([each for some in found for each in some], (-1, 3)).T
         first, end = tokens.offsets[owners] + np.stack([first, end]).astype(np.int64)
@@ -118,7 +118,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def marker_log_odds(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """How far a word moves the log-odds of toxic, given the documents of each label that have it."""
+    """How far a word moves the log-odds of toxic, given its documents of each label."""
     if not 0 < toxic_share < 1:
         return np.zeros(len(toxic))
     for_toxic, for_clean = MARKER_PRIOR

@@ -81,7 +81,8 @@ class Tokens:
     def code_points(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of tokens, each from ``first`` to ``last``, start and end in their texts."""
         trailing = np.flatnonzero((self.data & 0xC0) == 0x80)
-        places = np.stack([self.text_starts[self.owners[first]], self.starts[first], self.ends[last]])
+        origins = self.text_starts[self.owners[first]]
+        places = np.stack([origins, self.starts[first], self.ends[last]])
         origin, start, end = places - np.searchsorted(trailing, places)
         return start - origin, end - origin
 

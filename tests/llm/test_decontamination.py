@@ -30,7 +30,7 @@ def brute_force(texts, items, window):
         words, hit, named = words_of(text), set(), set()
         for item, item_words in ((item, words_of(text)) for item, text in items):
             size = min(window, len(item_words))
-            phrases = {tuple(item_words[at : at + size]) for at in range(len(item_words) - size + 1)}
+            phrases = set(zip(*(item_words[skipped:] for skipped in range(size))))
             for at in range(len(words) if size else 0):
                 if tuple(words[at : at + size]) in phrases:
                     hit.update(range(at, at + size))
@@ -74,7 +74,8 @@ def test_hits_equal_brute_force_however_both_sides_are_cut(spark, monkeypatch, l
     draw = random.Random(1)
 
     def text(longest):
-        return "".join(draw.choices(["a ", "B, ", "c\n", "é ", "É-", "7 "], k=draw.randint(0, longest)))
+        words = ["a ", "B, ", "c\n", "é ", "É-", "7 "]
+        return "".join(draw.choices(words, k=draw.randint(0, longest)))
 
     texts = [(doc, text(120)) for doc in range(40)]
     items = [(item, text(8) + "a c b") for item in [*range(5, 25), 9, None]] + [(1, None), (2, "?")]

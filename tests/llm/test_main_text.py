@@ -45,7 +45,8 @@ def test_blocks(page, expected):
 
 
 def test_without_any_markup_hints_the_densities_and_neighbours_decide():
-    blocks = [KEYWORDS, "Log in", "<h1>Mill vote</h1>", FIRST, "So it went.", SECOND, MIDDLING, "Print"]
+    blocks = [KEYWORDS, "Log in", "<h1>Mill vote</h1>", FIRST, "So it went."]
+    blocks += [SECOND, MIDDLING, "Print"]
     page = LINKS + "".join(f"<div>{block}</div>" for block in blocks)
     page += f"{LINKS}<div>{MIDDLING}</div>{LINKS}<div>&copy; {FIRST}</div>"
     assert main_text(page).split("\n") == ["Mill vote", FIRST, "So it went.", SECOND, MIDDLING]
@@ -75,7 +76,8 @@ def test_any_soup_gives_trimmed_lines(pieces):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<", "<a ", '<a b="', "<!--", "<div>x", "<b>", "</b>", "<p><b>x", "<script>", "&", "<li>"]
+    "unit",
+    ["<", "<a ", '<a b="', "<!--", "<div>x", "<b>", "</b>", "<p><b>x", "<script>", "&", "<li>"],
 )
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
@@ -88,7 +90,8 @@ def test_odd_rows_each_give_a_row(spark):
     pages = [(1, None, None, "x"), (2, "u", "", "x"), (None, "u", LINKS, None)]
     pages += [(3, "u", long_page, "x")] * 2
     schema = "page_id bigint, url string, html string, text string"
-    expected = [(1, None, ""), (2, "u", ""), (None, "u", "")] + [(3, "u", "\n".join([FIRST] * 5000))] * 2
+    expected = [(1, None, ""), (2, "u", ""), (None, "u", "")]
+    expected += [(3, "u", "\n".join([FIRST] * 5000))] * 2
     assert rows(extract_main_text(frame(spark, pages, schema))) == in_order(expected)
     assert extract_main_text(frame(spark, [], schema)).count() == 0
 

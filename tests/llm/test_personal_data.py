@@ -14,7 +14,8 @@ from colink.llm.personal_data import find_personal_data, redact_personal_data
 from tests.helpers import frame, in_order, rows, table_rows
 from tests.llm.corpus import documents, kept_rows, odd_rows
 
-PIECES = [*"a_@@..-+ ()é", "0", "25", "256", "007", "b.c", "1.2.3", "4111 1111", "11111111", "+1 555"]
+PIECES = [*"a_@@..-+ ()é", "0", "25", "256", "007", "b.c", "1.2.3"]
+PIECES += ["4111 1111", "11111111", "+1 555"]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -75,7 +76,8 @@ def test_candidates_and_their_patterns():
 def test_seeds_teach_a_pattern_whose_finds_teach_another(spark):
     local = [f"030 5550{number:03}" for number in range(16)]
     texts = ["😀 Mobile 0171 4440123", "Written down: 0171 4440123", "Order 88776655 has shipped"]
-    texts += [f"Ring {number} tonight" for number in local] + [f"Mobile {number}" for number in local]
+    texts += [f"Ring {number} tonight" for number in local]
+    texts += [f"Mobile {number}" for number in local]
     texts += [f"Ring +49 30 7770{number:03} tonight" for number in range(150)]
     found = discovered(spark, texts)
     assert found.pop(0) == found.pop(1) == ["0171 4440123"]

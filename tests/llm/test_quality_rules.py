@@ -22,9 +22,10 @@ BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_fail
 # Written for the test.
 ENGLISH = (
     "The harbour was quiet when the ferry came in, and most of the passengers went straight to the"
-    " station. Anna stayed behind to look for her uncle, who had promised to meet her at six. It was"
-    " 1998, the year of the long winter, and a thin sheet of ice still lay on the steps. Would he"
-    " come? She waited by the clock for an hour before she set out on foot, carrying both bags."
+    " station. Anna stayed behind to look for her uncle, who had promised to meet her at six."
+    " It was 1998, the year of the long winter, and a thin sheet of ice still lay on the steps."
+    " Would he come? She waited by the clock for an hour before she set out on foot, carrying both"
+    " bags."
 )
 
 
@@ -64,7 +65,8 @@ def test_base_measures_equal_brute_force(spark):
 def test_distances_are_those_to_the_nearest_reference(spark):
     near = Reference([0.5, 0.2, 0.1, 0.1, 0.1, 0, 0], {"ab": 0.3, "zz": 0.2})
     far = Reference([0, 0, 0, 0, 0, 0.5, 0.5], {"zz": 1.0})
-    rules = Rules(min_histogram_characters=1, min_histogram_words=1, references={"x": far, "y": near})
+    references = {"x": far, "y": near}
+    rules = Rules(min_histogram_characters=1, min_histogram_words=1, references=references)
     row = assess_quality(documents(spark, [(1, "Ab ab, é7! #")]), rules).first()
     characters = [count / 12 for count in (4, 3, 1, 1, 1, 1, 1)]
     assert row.character_distance == pytest.approx(distance(characters, near.characters))
@@ -72,7 +74,7 @@ def test_distances_are_those_to_the_nearest_reference(spark):
 
 
 def test_prose_stays_and_junk_goes(spark):
-    clean = [ENGLISH, *(prose(words, 1, lang) for words in (55, 900) for lang in ("en", "de", "es"))]
+    clean = [ENGLISH, *(prose(size, 1, lang) for size in (55, 900) for lang in ("en", "de", "es"))]
     words = prose(400, 2).split()
     # Deliberately corrupted text.
     junk = [
@@ -97,7 +99,8 @@ def test_thin_histograms_and_unknown_languages_are_not_compared(spark):
     shouted, thin = prose(200, 1).upper(), " ".join(f"{number:02}" for number in range(60))
     texts = [(1, shouted, "en"), (2, shouted, None), (3, shouted, "fi"), (4, thin, "en")]
     result = assess_quality(frame(spark, texts, "doc_id bigint, text string, lang string"))
-    verdicts = result.select("doc_id", "kept", F.isnull("character_distance"), F.isnull("word_distance"))
+    unmeasured = F.isnull("character_distance"), F.isnull("word_distance")
+    verdicts = result.select("doc_id", "kept", *unmeasured)
     assert rows(verdicts) == [(doc, *[doc > 2] * 3) for doc in (1, 2, 3, 4)]
 
 

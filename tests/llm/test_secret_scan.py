@@ -123,7 +123,9 @@ def test_rule_spans_stay_on_odd_rows(spark, tagger):
     pieces += [*" =:'\"\n😀", " = "]
     texts = [(doc, "".join(draw.choices(pieces, k=40))) for doc in range(300)] + odd_rows()
     result = find_secrets(documents(spark, texts), tagger).collect()
-    found = [(doc, [tuple(span) for span in spans if span.kind != "tagged"]) for doc, spans in result]
+    found = [
+        (doc, [tuple(span) for span in spans if span.kind != "tagged"]) for doc, spans in result
+    ]
     assert in_order(found) == in_order((doc, plain_spans(text)) for doc, text in texts)
     assert {span.kind for row in result for span in row.spans} == {*RULE_KINDS, "tagged"}
 
@@ -143,4 +145,5 @@ def test_the_report_on_the_sample_table(spark, sample_dir):
         spans = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in RULE_KINDS]
-        assert list(report[doc][1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        assert list(report[doc][1:]) == [*counts, digest, listed]

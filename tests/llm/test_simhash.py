@@ -50,7 +50,8 @@ def crowd(size: int, seed: int) -> list[int]:
     draw = random.Random(seed)
     centre, unsteady = draw.getrandbits(64), [1 << bit for bit in draw.sample(range(64), 30)]
     values = {reduce(xor, draw.sample(unsteady, draw.randint(2, 6)), centre) for _ in range(size)}
-    values |= {2 ** (3 * step) - 1 for step in range(22)} | {draw.getrandbits(64) for _ in range(50)}
+    values |= {2 ** (3 * step) - 1 for step in range(22)}
+    values |= {draw.getrandbits(64) for _ in range(50)}
     return sorted(value - 2**63 for value in values)
 
 

@@ -21,8 +21,8 @@ def recursive_segments(scores, start=0):
     if max(scores, default=0) <= 0:
         return []
     a, b = max(ranges, key=lambda part: (sum(scores[slice(*part)]), part[0] - part[1]))
-    best = (start + a, start + b, sum(scores[a:b]))
-    return [*recursive_segments(scores[:a], start), best, *recursive_segments(scores[b:], start + b)]
+    left, right = recursive_segments(scores[:a], start), recursive_segments(scores[b:], start + b)
+    return [*left, (start + a, start + b, sum(scores[a:b])), *right]
 
 
 def example(doc: int) -> str:
@@ -34,7 +34,8 @@ def example(doc: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [(doc, example(doc)) for doc in range(400)] + [(doc, example(6)) for doc in range(400, 600)]
+    texts = [(doc, example(doc)) for doc in range(400)]
+    texts += [(doc, example(6)) for doc in range(400, 600)]
     known = [(doc, int(doc % 6 == 0 or doc >= 400)) for doc in range(600)]
     odd_labels = [(None, 1), (1, None), (2, 7), (6, 0), (9999, 1)]
     return train_toxicity_model(documents(spark, texts), labels(spark, known + odd_labels))
