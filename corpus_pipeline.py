@@ -20,7 +20,7 @@ from colink.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeats are judged alike."""
+    """Drop what the quality rules reject, null and empty texts too. Repeats are judged alike."""
     return drop_low_quality(docs)
 
 
