@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--input", required=True, help="a URI, or a bare local path")
     reading.add_argument("--master", help="overrides the master that Spark is configured with")
     writing.add_argument("--output", required=True, help="a URI, or a bare local path")
-    ranking.add_argument("--topk", dest="k", type=int, help="list length; 10, or 20 for a named run")
+    ranking.add_argument("--topk", dest="k", type=int, help="list length: 10, or 20 if named")
     ranking.add_argument(
         "--hub-cap",
         "--max-referrers-per-dst",

@@ -99,10 +99,11 @@ def _sweep(nodes: Table, neighbours: RepeatedLookup, total: int, seed: int) -> T
     volumes = nodes.rows.groupBy("label").agg(F.sum("volume").alias("label_volume"))
     gain = F.col("weight") - share * F.expr("label_volume - IF(label = own_label, volume, 0)")
     own_part = F.when(stays, (F.col("weight") - share * F.col("label_volume")) / total)
+    best_label = F.max_by("label", F.struct(gain, "label"))
     return store(
         splittable_join(options, volumes, "label")
         .groupBy("node", "volume", "own_label")
-        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"), F.sum(own_part).alias("part")),
+        .agg(best_label.alias("label"), F.sum(own_part).alias("part")),
         modularity=F.sum("part"),
     )
 

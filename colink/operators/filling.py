@@ -10,7 +10,9 @@ from colink.operators.ranking import nest_recommendations, top_per_group
 from colink.sources.scratch import store
 
 
-def fill_lists(recommendations: DataFrame, graph: LinkGraph, topics: DataFrame, k: int) -> DataFrame:
+def fill_lists(
+    recommendations: DataFrame, graph: LinkGraph, topics: DataFrame, k: int
+) -> DataFrame:
     """Fill lists of at most ``k`` with the most linked sites, those of the site's topic first.
 
     Every site of the graph gets a list, and so does every ``site_id`` of ``topics``, which has one
@@ -20,8 +22,9 @@ def fill_lists(recommendations: DataFrame, graph: LinkGraph, topics: DataFrame,
     A list skips at most the site and what it already holds, so k + 1 stand-ins are always enough.
     """
     topics = topics.select("site_id", "topic")
-    sources = lookup(graph.sites.table.rows, graph.targets.table.named("src_id", "fans"), "src_id", "left")
-    sources = sources.selectExpr("src_id AS site_id", "coalesce(fans, 0) AS popularity")
+    in_degrees = graph.targets.table.named("src_id", "referrers")
+    sources = lookup(graph.sites.table.rows, in_degrees, "src_id", "left")
+    sources = sources.selectExpr("src_id AS site_id", "coalesce(referrers, 0) AS popularity")
     sites = store(sources.join(topics, "site_id", "full")).rows
 
     stand_ins, by_popularity = sites.dropna(subset="popularity"), [F.desc("popularity"), "site_id"]

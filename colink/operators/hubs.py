@@ -120,7 +120,7 @@ class HubSplit:
             .groupBy("hub", "tail")
             .agg(F.sum("sites").alias("sites"))
         )
-        parts = lookup(tails.drop("sites"), counted_here, ["hub", "tail"]).select("hub_set", "sites")
+        parts = lookup(tails.drop("sites"), counted_here, ["hub", "tail"]).drop("hub", "tail")
         if self.hub_graph.has_long_sets:
             meeting = self.set_overlaps(limits.SHORT_SET).select(either_way("hub_set", "other_set"))
             with_long = lookup(meeting.distinct(), sizes.named("other_set", "sites"), "other_set")
@@ -156,7 +156,8 @@ class HubSplit:
         offers = [self._offers_by_profile(members, leaders, shortlist)] if narrow else []
         if not narrow or self.hub_graph.sites.largest > narrow:
             if narrow and jaccard_top:
-                offers.append(self._wide_search(members, leaders).offers(jaccard_top, min_similarity))
+                wide = self._wide_search(members, leaders)
+                offers.append(wide.offers(jaccard_top, min_similarity))
             else:
                 offers.append(self._offers_by_comparison(leaders, wider_than=narrow))
         distinct_offers = (
@@ -195,7 +196,8 @@ class HubSplit:
         """
         narrow = self.hub_sets.where(F.col("hub_set_degree") <= limits.NARROW_HUB_SET)
         seeking_sets = store(members.where("seeks").select("hub_set").distinct())
-        profiles = _profiles(lookup(narrow.rows, seeking_sets, "hub_set")).select("hub_set", "profile")
+        profiles = _profiles(lookup(narrow.rows, seeking_sets, "hub_set"))
+        profiles = profiles.select("hub_set", "profile")
         leading = _profiles(lookup(leaders.rows, narrow, "hub_set"))
         leading = shortlist(leading.select("profile", "pool", "partner", "shared"), "profile")
 

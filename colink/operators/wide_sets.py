@@ -1,8 +1,8 @@
 """The best partners among very many different hub sets, without comparing all that meet.
 
-A first pass compares each set with its neighbours in sorted order, which share its rarest hubs. That
-gives its sites a floor: a similarity that their k-th partner is sure to reach. A partner above the
-floor must have one of the set's rarest few hubs and a degree near the site's own, so only those
+A first pass compares each set with its neighbours in sorted order, which share its rarest hubs.
+That gives its sites a floor: a similarity that their k-th partner is sure to reach. A partner above
+the floor must have one of the set's rarest few hubs and a degree near the site's own, so only those
 meet in the join. A bit signature rules out most of them there (Sandes et al., 2020), and the rest
 are compared as arrays.
 
@@ -46,12 +46,13 @@ class WideSetSearch:
         self._cohorts, self._leaders = cohorts.rows, leaders
         links = store(rarest_first(sets).withColumnRenamed("src_id", "hub_set")).rows
         self._summaries = store(_summaries(links))
-        self._links = lookup(links, self._summaries.select("hub_set", *_SIGNATURE), "hub_set").select(
+        signed = lookup(links, self._summaries.select("hub_set", *_SIGNATURE), "hub_set")
+        self._links = signed.select(
             "dst_id", "hub_set", F.col("out_degree").alias("hubs"), "remaining", *_SIGNATURE
         )
 
     def offers(self, k: int, min_similarity: float) -> DataFrame:
-        """``hub_set``, ``pool``, ``partner`` and ``shared`` of all that may be among the ``k`` best."""
+        """``hub_set``, ``pool``, ``partner`` and ``shared`` of all that may reach the top ``k``."""
         differing = sum(F.expr(f"bit_count({bits} ^ other_{bits})") for bits in _SIGNATURE)
         by_signature = F.floor((F.col("hubs") + F.col("other_hubs") - differing) / 2)
         at_most = F.least("remaining", "other_remaining", by_signature)

@@ -41,7 +41,7 @@ class RecommendationHistory:
         runs = _new_runs(run_files, stored)
         if not runs.count:
             return
-        # Step 0 stands for all earlier runs of a dataset, and holds the entries that are still open.
+        # Step 0 stands for all earlier runs of a dataset, and holds its open entries.
         starts = runs.where("step = 1").select("dataset_name", F.col("run_id").alias("next_run_id"))
         open_rows = stored.where("rank IS NOT NULL AND valid_to IS NULL")
         still_open = lookup(open_rows, starts, "dataset_name").selectExpr(

@@ -53,7 +53,8 @@ class LinkIndex:
         targets = store(self._links_at("src_id", sites).select("dst_id").distinct())
         edges = store(self._links_at("dst_id", targets)).rows
         referrers = store(edges.select("src_id").distinct())
-        return LinkGraph.excerpt(edges, lookup(self._degrees.read(), referrers, "src_id", "left_semi"))
+        degrees = lookup(self._degrees.read(), referrers, "src_id", "left_semi")
+        return LinkGraph.excerpt(edges, degrees)
 
     def _links_at(self, end: str, ids: Table) -> DataFrame:
         buckets = [bucket for (bucket,) in ids.rows.select(self._bucket(end)).distinct().collect()]

@@ -24,9 +24,9 @@ def merge_mirrors(
     """Replace both ends of each link by the smallest id of its family, and return the stored edges.
 
     Sites with ``min_targets`` targets each are mirrors from a Jaccard index of ``threshold``, and
-    chains of mirrors form a family. ``families_path`` gets ``site_id`` and ``canonical_id`` of every
-    member. ``edges_path`` gets ``src_id``, ``dst_id`` and the ``link_count`` of distinct original
-    links; those within a family stay as self-links.
+    chains of mirrors form a family. ``families_path`` gets ``site_id`` and ``canonical_id`` of
+    every member. ``edges_path`` gets ``src_id``, ``dst_id`` and the ``link_count`` of distinct
+    original links; those within a family stay as self-links.
     """
     graph = LinkGraph.from_table(links)
     comparable = graph.of_sites(graph.sites.above(min_targets - 1).table)

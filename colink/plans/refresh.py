@@ -146,7 +146,7 @@ class CappedRecommendationTable:
     def refresh(self, graph: LinkGraph, changed: Table) -> None:
         """Make the table equal to a full run on the new graph, which includes the links to hubs.
 
-        A target that crosses the cap, in either direction, changes the set of each of its referrers.
+        A target that crosses the cap, in either direction, changes the sets of all its referrers.
         """
         hubs = self._hubs_of(graph)
         mentions = hubs.union(self._hubs.read()).groupBy("dst_id").count()
@@ -158,7 +158,8 @@ class CappedRecommendationTable:
             self._hubs.replace(hubs)
 
     def _hubs_of(self, graph: LinkGraph) -> DataFrame:
-        return graph.targets.above(self._hub_cap or graph.targets.largest).table.rows.select("dst_id")
+        hubs = graph.targets.above(self._hub_cap or graph.targets.largest)
+        return hubs.table.rows.select("dst_id")
 
 
 def _fractions(overlaps: DataFrame) -> DataFrame:

@@ -124,8 +124,8 @@ MERGE_MIRROR_SITES_SQL = f"""
         SELECT site_id, site_id FROM mirrors
         UNION SELECT similar_site, origin FROM reached JOIN mirrors USING (site_id)),
     families AS (SELECT site_id, min(origin) AS canonical_id FROM reached GROUP BY 1)
-    SELECT coalesce(a.canonical_id, l.src_id) AS src_id, coalesce(b.canonical_id, l.dst_id) AS dst_id,
-        count(*) AS link_count
+    SELECT coalesce(a.canonical_id, l.src_id) AS src_id,
+        coalesce(b.canonical_id, l.dst_id) AS dst_id, count(*) AS link_count
     FROM {sql.CRAWL_LINKS} l LEFT JOIN families a ON a.site_id = l.src_id
         LEFT JOIN families b ON b.site_id = l.dst_id
     GROUP BY 1, 2"""

@@ -130,7 +130,8 @@ def linked_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_PAIR_SIMILARITY_SQL = f"""
     WITH sets AS (SELECT src_id AS id, list(dst_id) AS targets FROM {sql.CRAWL_LINKS} GROUP BY 1)
-    SELECT src_id, dst_id, coalesce(len(list_intersect(a.targets, b.targets)), 0) AS intersection_count,
+    SELECT src_id, dst_id,
+        coalesce(len(list_intersect(a.targets, b.targets)), 0) AS intersection_count,
         len(a.targets) + coalesce(len(b.targets), 0) - intersection_count AS union_count,
         intersection_count / union_count AS similarity
     FROM {sql.CRAWL_LINKS} JOIN sets a ON a.id = src_id LEFT JOIN sets b ON b.id = dst_id"""

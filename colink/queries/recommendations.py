@@ -214,7 +214,8 @@ _FILLERS = f"""(
     SELECT site_id, similar_site, similarity, coalesce(similarity, popularity) AS merit,
         CASE WHEN similarity > 0 THEN 1 WHEN sites.topic = sources.topic THEN 2 ELSE 3 END AS tier
     FROM sites JOIN sources ON site_id <> similar_site
-        LEFT JOIN {sql.scored(sql.capped(sql.CRAWL_LINKS, 1000))} s USING (site_id, similar_site))"""
+        LEFT JOIN {sql.scored(sql.capped(sql.CRAWL_LINKS, 1000))} s
+            USING (site_id, similar_site))"""
 FILLED_RECOMMENDATION_LISTS_SQL = f"""
     SELECT {sql.LISTED}, ['similar', 'topic', 'popular'][tier] AS origin
     FROM {sql.ranked(_FILLERS, 20, "tier, merit DESC, similar_site")}"""

@@ -101,8 +101,7 @@ class KeyedTable:
 
     def _write_parts(self, rows: DataFrame, values: DataFrame, kind: str) -> None:
         """Each of the ``values`` gets a deleted row, so its part is written even if it is empty."""
-        value = values.toDF("value").select(F.col("value").cast(rows.schema[self._divided_by].dataType))
-        marks = value.toDF(self._divided_by).withColumn(DELETED, F.lit(True))
+        marks = values.toDF(self._divided_by).withColumn(DELETED, F.lit(True))
         marked = rows.withColumn(DELETED, F.lit(False)).unionByName(marks, allowMissingColumns=True)
         parts = marked.withColumn("part", F.col(self._divided_by)).hint("rebalance", "part")
         parts.write.partitionBy("part").parquet(self._next_folder(kind))

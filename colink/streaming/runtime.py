@@ -21,7 +21,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query. Its state grows with the graph, so it goes to disk unless configured."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", resolve_shared(spark, checkpoint)).trigger(**trigger)
+    checkpoint = resolve_shared(spark, checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     with _starting:
         if spark.conf.get(STATE_STORE, None):
             return writer.start()

@@ -26,8 +26,8 @@ def keep_recommendations(
 ) -> StreamingQuery:
     """Keep a ``RecommendationTable`` equal to a batch run on all links that have arrived.
 
-    The links so far are kept at ``links_path``, as a ``LinkIndex`` of this many ``buckets``. A batch
-    recounts the degrees of its own sites only, and recomputes only the lists that it can affect.
+    The links so far are kept at ``links_path``, as a ``LinkIndex`` of this many ``buckets``.
+    A batch recounts only the degrees of its own sites, and recomputes only the lists it can affect.
     """
     spark, links = sightings.sparkSession, links_from_table(sightings)
     table = RecommendationTable(spark, table_path, k)

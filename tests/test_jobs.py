@@ -211,7 +211,8 @@ def test_a_plain_folder_is_checked_and_exported_by_its_path(spark, edge_list, tm
     exported = final / "out%20put" / "local_run"
     assert (exported / f"{TOP}.txt").read_text() == TOP_TWO + "cut sho\n"
     assert written_text(exported / "raw" / "local_run" / TOP) == written_text(output / TOP)
-    assert {path.name for path in exported.glob("[!.]*")} == {f"{TOP}.txt", "export_summary.txt", "raw"}
+    names = {path.name for path in exported.glob("[!.]*")}
+    assert names == {f"{TOP}.txt", "export_summary.txt", "raw"}
     summary = dict(line.split("=", 1) for line in (exported / "export_summary.txt").open())
     assert (summary["topk_line_count"], summary["pair_similarity_line_count"]) == ("10\n", "0\n")
 
@@ -235,7 +236,8 @@ def test_a_named_run_has_longer_lists_by_default(spark, tmp_path, naming, k):
 
 
 def test_mirrors_are_merged_at_both_ends_of_their_links(spark, tmp_path):
-    links = [(site, target) for site in (7, 8) for target in (8, 20, 21, 22, 23)] + [(8, 24), (9, 8)]
+    links = [(site, target) for site in (7, 8) for target in (8, 20, 21, 22, 23)]
+    links += [(8, 24), (9, 8)]
     families = str(tmp_path / "families")
     table = frame(spark, links, "src_id bigint, dst_id bigint")
     merged = merge_mirrors(table, families, str(tmp_path / "edges"))

@@ -92,7 +92,7 @@ def test_capped_lists_follow_targets_across_the_cap_even_after_a_stop(spark, tmp
         kept = [link for link in links if len(referrers[link[1]]) <= 4]
         return brute_force.top(brute_force.scores(kept), 3)
 
-    before = BEFORE | {(site, 7001) for site in range(600, 605)} | {(n, 7002) for n in range(20, 24)}
+    before = BEFORE | {(n, 7001) for n in range(600, 605)} | {(n, 7002) for n in range(20, 24)}
     after = before - {(600, 7001)} | {(24, 7002)}
     table = CappedRecommendationTable(spark, str(tmp_path), k=3, hub_cap=4)
     table.rebuild(graph_of(spark, before))

@@ -173,7 +173,7 @@ def test_suggestions_are_the_best_of_all_targets_although_blocks_are_skipped(
 
 
 def test_each_id_gets_its_own_exact_solution_also_from_slices(spark, monkeypatch):
-    hashed = spark.range(10**6).selectExpr("id * 7919 * 1000003 AS id").selectExpr("id", "hash(id) AS hash")
+    hashed = spark.range(0, 10**16, 10**10 + 19).selectExpr("id", "hash(id) AS hash")
     twins = hashed.groupBy("hash").agg({"id": "collect_list"}).toDF("hash", "ids")
     first, second = twins.where("size(ids) = 2").first().ids
     links = tangled_links() | {(first, 0), (second, 2000)}
@@ -190,7 +190,7 @@ def test_each_id_gets_its_own_exact_solution_also_from_slices(spark, monkeypatch
 
 
 def test_every_topic_counts_towards_the_agreement(spark):
-    beliefs = [(site, f"topic {n}", 1 / size) for site, size in ((1, 10), (2, 5)) for n in range(size)]
+    beliefs = [(site, str(n), 1 / size) for site, size in ((1, 10), (2, 5)) for n in range(size)]
     agreement = with_topic_agreement(
         frame(spark, [(1, 2), (1, 3)], "site_a int, site_b int"),
         frame(spark, beliefs, "src_id int, topic string, belief double"),
