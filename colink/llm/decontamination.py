@@ -22,7 +22,7 @@ from colink.llm.arrays import offsets_of, owners_of, ranges, true_runs
 from colink.llm.batches import Columns, map_texts, nest, records, whole_text
 from colink.llm.documents import Envelope
 from colink.llm.fm_index import FMIndex
-from colink.llm.spans import replace_spans
+from colink.llm.spans import replaced, rewrite_spans
 from colink.llm.words import Tokens, byte_classes, places_in
 from colink.sources.scratch import store
 
@@ -90,9 +90,13 @@ def cut_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
     """All documents, with every run of hit words cut out of the text."""
+
+    def cut(text: str, spans: list[dict]) -> str:
+        return replaced(text, (("", span["start"], span["end"]) for span in spans))
+
     envelope = Envelope(documents)
     found = find_contamination(envelope.rows, benchmark, window, keep=envelope.columns)
-    return envelope.restore(replace_spans(found, lambda span: "", envelope.columns))
+    return envelope.restore(rewrite_spans(found, cut, envelope.columns))
 
 
 class _Windows:

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from colink.llm.batches import Columns, map_texts
 from colink.llm.documents import Envelope, document_key
 from colink.llm.identifiers import candidate_ranges, context_patterns, rule_spans
-from colink.llm.spans import SPANS, replace_spans
+from colink.llm.spans import SPANS, replaced, rewrite_spans
 from colink.operators.joins import lookup
 from colink.sources.scratch import Table, store
 
@@ -64,15 +64,14 @@ def find_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap())
 def redact_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """All documents, with each span replaced by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap become one. Where the text changes, a column ``n_chars`` follows it.
+    Spans that overlap become one, and no rule matches the result. Where the text changes, a column
+    ``n_chars`` follows it.
     """
     envelope = Envelope(documents, visible=("doc_id", "text", "n_chars"))
     spans = _spans_by_key(_scan(envelope.rows), settings)
     marked = lookup(envelope.rows.select("*", document_key()), spans, "key", "left")
     marked = marked.withColumn("changed", F.col("spans").isNotNull())
-    redacted = replace_spans(
-        marked, lambda span: f"[{span['kind'].upper()}]", [*envelope.columns, "changed"]
-    )
+    redacted = rewrite_spans(marked, _redacted, [*envelope.columns, "changed"])
     if "n_chars" in envelope.columns:
         length = F.length("text").cast(redacted.schema["n_chars"].dataType)
         n_chars = F.when(F.col("changed"), length).otherwise(F.col("n_chars"))
@@ -80,6 +79,15 @@ def redact_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()
     return envelope.restore(redacted)
 
 
+def _redacted(text: str, found: list[dict]) -> str:
+    """A placeholder can set free a number that ran into the digits beside it, so look again."""
+    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    while spans:
+        text = replaced(text, ((f"[{kind.upper()}]", start, end) for kind, start, end in spans))
+        spans = rule_spans(text)
+    return text
+
+
 def _scan(documents: DataFrame) -> DataFrame:
     """``key`` and ``mentions`` for every row. A mention has a kind if a rule found it."""
 

@@ -1,6 +1,6 @@
 """Spans of a text: structs with ``start`` and an exclusive ``end``, both in code points."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,39 +13,35 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 Span = tuple[str, int, int]
 
 
-def replace_spans(
-    rows: DataFrame, replacement: Callable[[dict], str], keep: Sequence[str]
+def rewrite_spans(
+    rows: DataFrame, edit: Callable[[str, list[dict]], str], keep: Sequence[str]
 ) -> DataFrame:
-    """The ``keep`` columns, with each of the ``spans`` in ``text`` replaced.
+    """The ``keep`` columns, with ``edit(text, spans)`` in place of each ``text`` with ``spans``.
 
-    Spans that overlap are replaced as one, by the replacement of the first and longest. A text
-    without spans stays as it is, even if it is null.
+    Any other text stays as it is, even if it is null.
     """
 
     def rewrite(texts: pa.Array, spans: pa.Array) -> Columns:
-        return [
-            [
-                _replace(text.as_py(), found, replacement) if found else None
-                for text, found in zip(texts, spans.to_pylist())
-            ]
-        ]
+        marked = zip(texts, spans.to_pylist())
+        return [[edit(text.as_py(), found) if found else None for text, found in marked]]
 
     rewritten = map_texts(rows, rewrite, "rewritten string", keep=keep, inputs=["spans"])
     return rewritten.withColumn("text", F.coalesce("rewritten", "text")).select(*keep)
 
 
+def replaced(text: str, replacements: Iterable[Span]) -> str:
+    """Put each string in place of its range. Ranges that overlap go as one, led by the first."""
+    parts, done = [], 0
+    for new, start, end in sorted(replacements, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += [text[done:start], new]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def uncovered(spans: list[Span], length: int) -> Callable[[int, int], bool]:
     """A test of whether a range in a text of this length touches none of the spans."""
     covered = bytearray(length if spans else 0)
     for _, start, end in spans:
         covered[start:end] = b"\x01" * (end - start)
     return lambda start, end: covered.find(1, start, end) < 0
-
-
-def _replace(text: str, spans: list[dict], replacement: Callable[[dict], str]) -> str:
-    parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], replacement(span)]
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]

@@ -104,6 +104,12 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark):
     assert in_order(kept_rows(result)) == in_order(expected)
 
 
+def test_redaction_leaves_no_number_that_was_hidden_by_its_neighbour(spark):
+    text = "10.0.0.1 4111111111111111"
+    assert [kind for kind, *_ in rule_spans(text)] == ["ip"]
+    assert kept_rows(redact_personal_data(documents(spark, [(1, text)]))) == [(1, "[IP] [CARD]")]
+
+
 def test_the_length_column_follows_a_changed_text(spark):
     texts = [(1, "mail jane.doe@example.org", 25), (2, "clean", None)]
     result = redact_personal_data(frame(spark, texts, "doc_id bigint, text string, n_chars bigint"))
