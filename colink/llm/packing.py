@@ -16,6 +16,7 @@ from colink.llm.batches import records
 from colink.llm.configurations import Configuration, plan_sequences
 from colink.llm.documents import Envelope
 from colink.llm.token_ids import Vocabulary, tokenize
+from colink.operators.joins import lookup
 from colink.operators.numbering import number_rows
 from colink.sources.scratch import store
 from colink.sources.shipping import ship_package
@@ -26,16 +27,10 @@ _ID_BYTES = 4
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, with_ids: bool = True
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
 ) -> DataFrame:
-    """Tokenize, cut and pack all documents, and return one row per piece.
-
-    Columns: those of ``cut_pieces``, ``ids_crc32``, ``sequence_id`` and ``offset``. Without
-    ``with_ids`` the ids stay behind, which leaves a manifest that is cheap to shuffle and keep.
-    """
-    pieces = cut_pieces(tokenize(documents, vocabulary), capacity)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack(checked if with_ids else checked.drop("ids"), capacity)
+    """Tokenize, cut and pack all documents: the rows of ``cut_pieces`` with their places."""
+    return pack(cut_pieces(tokenize(documents, vocabulary), capacity), capacity)
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -67,15 +62,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     envelope = Envelope(pieces.drop("sequence_id", "offset"), ("doc_id", "piece", "length"))
     fits = F.col("length").between(1, capacity)
-    stored = store(envelope.rows, fitting=F.count_if(fits))
+    identified = envelope.rows.withColumn("row", F.monotonically_increasing_id())
+    stored = store(identified, fitting=F.count_if(fits))
     if stored.stats["fitting"] != stored.count:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
 
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.rows.groupBy("length").count().collect():
         histogram[length] = count
-    numbered = number_rows(stored.rows, ["length", "doc_id", "piece"]).rows
-    stored.discard()
+    # Only the keys are sorted. The ids stay where they are until their places are known.
+    order = ["length", "doc_id", "piece", "row"]
+    numbered = number_rows(stored.rows.select(*order), order)
 
     ship_package(pieces.sparkSession)
     slots = pieces.sparkSession.sparkContext.broadcast(_Slots(plan_sequences(histogram)))
@@ -84,8 +81,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def place(positions: pa.Array) -> pa.Array:
         return slots.value.of(positions.to_numpy() - 1)
 
-    placed = numbered.withColumn("place", place("position"))
-    return envelope.restore(placed, "place.sequence_id", "place.offset")
+    places = store(numbered.rows.select("row", place("position").alias("place")))
+    numbered.discard()
+    return envelope.restore(lookup(stored.rows, places, "row"), "place.sequence_id", "place.offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from colink.llm import identifiers, secret_scan
 from colink.llm.decontamination import find_contamination
 from colink.llm.main_text import extract_main_text
-from colink.llm.packing import pack_documents
+from colink.llm.packing import cut_pieces, pack
 from colink.llm.personal_data import find_personal_data
 from colink.llm.quality_classifier import score_quality, train_quality_model
 from colink.llm.quality_rules import assess_quality
 from colink.llm.simhash import near_duplicate_groups
 from colink.llm.token_files import read_token_files, write_token_files
-from colink.llm.token_ids import Vocabulary
+from colink.llm.token_ids import Vocabulary, tokenize
 from colink.llm.toxicity import score_toxicity, train_toxicity_model
 from colink.sources.scratch import scratch_path
 from colink.sources.tables import read_table
@@ -104,7 +104,8 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     vocabulary = Vocabulary.load(TOKENIZER_FILE, PACKING_END_ID)
-    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary, with_ids=False)
+    pieces = cut_pieces(tokenize(read_table(spark, data_dir, "documents"), vocabulary))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from colink.llm import queries
 from colink.llm.configurations import plan_sequences, round_solution, solve_program
@@ -61,7 +62,7 @@ def test_the_program_beats_best_fit_alone_on_its_worst_case():
 
 def test_odd_rows_are_packed_and_their_ids_land_where_the_pieces_say(spark, vocabulary, plain_ids):
     packed = pack_documents(documents(spark, odd_rows()), vocabulary, capacity=128)
-    placed = packed.collect()
+    placed = packed.withColumn("ids_crc32", F.crc32("ids")).collect()
     assert described(placed) == expected_pieces(odd_rows(), plain_ids, 1, 128)
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
