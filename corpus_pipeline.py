@@ -7,6 +7,7 @@ repeated rows and ties is said at each stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colink.llm.decontamination import drop_contaminated
 from colink.llm.packing import pack_documents
@@ -40,8 +41,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in sequences of at most 2048 tokens."""
-    return pack_documents(docs, Vocabulary.load(TOKENIZER_FILE, PACKING_END_ID), with_ids=False)
+    """Place every piece of every row, repeats included, in sequences of at most 2048 tokens.
+
+    Each piece comes with its ``ids`` and their checksum.
+    """
+    packed = pack_documents(docs, Vocabulary.load(TOKENIZER_FILE, PACKING_END_ID))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
