@@ -6,11 +6,11 @@ links. Rows with the same ``request_id`` are retries of one request.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colink.functions.scores import jaccard, union_size
-from colink.operators.edges import LINK
+from colink.operators.edges import LINK, links_from_table, out_degrees
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup, tiled_join
 from colink.operators.link_sets import mirror_groups, representatives
@@ -22,17 +22,24 @@ from colink.sources.scratch import store
 def match_requests(requests: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """``request_id``, ``similar_site``, ``similarity`` and ``rank`` of the ``k`` nearest sites.
 
-    The requests join the graph as sites that seek partners but are nobody's candidate.
+    The requests join the graph as sites that seek partners but are nobody's candidate. Only the
+    links to their targets, and the degrees of the sites behind those, are taken from ``links``.
     """
 
-    def tagged(is_request: bool, column: str) -> Column:
-        return F.struct(F.lit(is_request).alias("is_request"), F.col(column).alias("id"))
+    def tagged(rows: DataFrame, is_request: bool) -> DataFrame:
+        tag = F.struct(F.lit(is_request).alias("is_request"), F.col("src_id").alias("id"))
+        return rows.withColumn("src_id", tag)
 
-    known = links.select(tagged(False, "src_id").alias("src_id"), "dst_id")
-    asked = requests.select(
-        tagged(True, "request_id").alias("src_id"), F.explode("targets").alias("dst_id")
+    lists = requests.select("request_id", F.explode("targets")).toDF(*LINK)
+    asked = store(links_from_table(lists)).rows
+    wanted = store(asked.select("dst_id").distinct())
+    known = store(links_from_table(lookup(links, wanted, "dst_id", "left_semi"))).rows
+    referrers = store(known.select("src_id").distinct())
+    whole_sets = links_from_table(lookup(links, referrers, "src_id", "left_semi"))
+    graph = LinkGraph.excerpt(
+        tagged(known, False).union(tagged(asked, True)),
+        out_degrees(tagged(whole_sets, False).union(tagged(asked, True))),
     )
-    graph = LinkGraph.from_table(known.unionByName(asked))
     is_request, everyone = F.col("src_id.is_request"), graph.sites.table
     matches = recommend(
         graph, k, sites=everyone.where(is_request), candidates=everyone.where(~is_request)
