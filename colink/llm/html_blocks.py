@@ -41,7 +41,7 @@ _FURNITURE_WORDS = _names(
     " nav navbar menu breadcrumb breadcrumbs pagination pager toolbar masthead footer sidebar"
     " widget related recommended share sharing social ad ads advert adverts advertisement"
     " advertising sponsor sponsored promo cookie cookies consent notice popup modal newsletter"
-    " subscribe signup login comment comments reply replies"
+    " gdpr topbar subscribe signup login comment comments reply replies"
 )
 _CONTENT_WORDS = _names("article main content post entry story articlebody")
 # Classes such as has-sidebar or tag-cookies describe a page and not the element.
@@ -176,7 +176,8 @@ class _Splitter:
 
 
 def _region(name: str, attributes: str, outer: Region) -> Region:
-    if outer is Region.FURNITURE or name in ("html", "body"):
+    # A form or a layout class may wrap the whole page, so a main element counts wherever it is.
+    if (outer is Region.FURNITURE and name != "main") or name in ("html", "body"):
         return outer
     is_hidden, words = _hints(attributes) if attributes else (False, frozenset())
     is_content_tag = name in ("article", "main")

@@ -9,6 +9,7 @@ be a list, a table or another language, so it is in doubt and not bad.
 """
 
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -100,6 +101,7 @@ def judge_in_context(
             is_long = len(blocks[place].text) >= rules.short_length
             decided[place] = Verdict.GOOD if Verdict.GOOD in sides or is_long else Verdict.BAD
 
+    _prefer_marked_content(blocks, decided, rules)
     # On a page without any long paragraph, the best blocks that it has are its text.
     nothing_better = Verdict.GOOD not in decided
     for place, sides in enumerate(_neighbours(decided, Verdict.BAD)):
@@ -113,6 +115,17 @@ def judge_in_context(
     return decided
 
 
+def _prefer_marked_content(blocks: list[Block], decided: list[Verdict], rules: BlockRules) -> None:
+    """Once the marked content has proved substantial, prose outside it is not the article."""
+    good: Counter[Region] = Counter()
+    for block, verdict in zip(blocks, decided):
+        good[block.region] += len(block.text) * (verdict is Verdict.GOOD)
+    if good[Region.CONTENT] > min(rules.long_length, good[Region.UNMARKED]):
+        for place, block in enumerate(blocks):
+            if block.region is Region.UNMARKED and not block.is_heading:
+                decided[place] = Verdict.BAD
+
+
 def _neighbours(verdicts: list[Verdict], edge: Verdict) -> list[tuple[Verdict, Verdict]]:
     """The nearest decided verdict before and after each block."""
 

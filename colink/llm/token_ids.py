@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
@@ -31,7 +31,7 @@ _PROBE = " It's 42  o'clock,\tMr. X-ray.\n\nÉté, \x0b“naïve” a.b, (c)...\
 class Vocabulary:
     """A tokenizer's definition, and the id that closes each document."""
 
-    definition: str
+    definition: str = field(repr=False)
     end_id: int
 
     @classmethod

@@ -65,6 +65,16 @@ def test_furniture_goes_even_if_it_is_prose():
     assert main_text(page).split("\n") == ["Mill vote", FIRST, "Short.", "Stone", KEYWORDS]
 
 
+def test_unmarked_prose_yields_to_an_article_but_not_to_a_teaser():
+    page = f"<h1>Mill vote</h1><article>{FIRST}</article><h2>Readers</h2><div>{SECOND}</div>"
+    assert main_text(page) == f"Mill vote\n{FIRST}"
+    assert main_text(f"<div>{FIRST}</div><article>Next week</article>").startswith(FIRST)
+
+
+def test_the_main_element_counts_within_a_form_around_the_page():
+    assert main_text(f"<form><p>{SECOND}</p><main><p>{FIRST}</p></main></form>") == FIRST
+
+
 def test_a_short_block_between_link_lists_goes_even_within_the_article():
     assert main_text(f"<article><p>{FIRST}{LINKS}<p>See also{LINKS}</article>") == FIRST
 
