@@ -89,9 +89,11 @@ class KeyedTable:
         versions = self._current_versions()
         needed = {*versions[:1], *_pending(versions)}
         needed |= {version for version in versions if version.endswith("parts")}
-        stored = [child(self._path, version[0]) for version in self._versions()]
+        stored = (child(self._path, version[0]) for version in self._versions())
+        # A folder after the newest complete one may still be being written.
+        settled = {folder for folder in stored if folder < max(versions, default="")}
         replaced_parts = set(self._parts(versions)) - set(self._compacted(versions))
-        return sorted(set(stored) - needed | replaced_parts)
+        return sorted(settled - needed | replaced_parts)
 
     def _compact_updated_parts(self, changes: DataFrame, updates: list[str]) -> None:
         updated = self._spark.read.parquet(*updates).unionByName(changes).select(self._divided_by)
