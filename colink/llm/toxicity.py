@@ -3,6 +3,9 @@
 A few insults in a long text hardly move an average, but they stand out as a segment. Its score is
 measured against the best segment that chance puts into a clean text of the same length, and the
 surprise of all significant segments becomes the probability that the document is toxic.
+
+An insult has many inflections and compounds, most of them rare. So the beginnings of words, their
+stems, are learned beside the words, and a word scores as the strongest of itself and its stems.
 """
 
 import math
@@ -11,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,34 +22,51 @@ from colink.llm.batches import Columns, map_batches, map_texts, nest, records
 from colink.llm.documents import labelled_sample
 from colink.llm.optimizer import sigmoid, smoothed
 from colink.llm.segments import ExtremeValues, Segment, best_score, maximal_segments
-from colink.llm.words import Tokens, places_in, words_only
+from colink.llm.words import Tokens, words_only
 from colink.sources.scratch import scratch_scope, store
 
 # The prior is a mixture. Most words fall into toxic and clean documents as all words do. This share
 # of them are markers, whose chances of a toxic and a clean document are Dirichlet-distributed.
 MARKER_SHARE = 0.001
 MARKER_PRIOR = (9.0, 1.0)
+# The stems of a word are its first letters, this many of them.
+STEM_LENGTHS = (4, 5, 6, 7)
+# A clean label vouches for every word, but a toxic one blames only some, and a long text holds
+# almost any word by chance. Beyond this many different words, they share that much blame.
+BLAMED_WORDS = 200
 # Every word costs this much, so a passage ends where markers become sparse.
 WORD_COST = 0.03
 # A passage is significant if chance gives a clean text of that length fewer like it than this.
 SIGNIFICANCE = 0.05
 
 _FOLDS = 5
+# One count for each fold and label. They are whole numbers, so no sum depends on its order.
+_CELLS = [f"count{cell}" for cell in range(2 * _FOLDS)]
+_FULL_MENTION = 100
+_STEM_MARK = "*"
 _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, p_value: double>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and their log-odds: row 0 from all examples, and row ``1 + f`` from all but fold f."""
+    """Words and stems, the latter written as ``stem*``, with their log-odds.
+
+    Row 0 of those is from all examples, and row ``1 + f`` from all but fold f. Their last column is
+    for what is unknown.
+    """
 
-    words: pa.Array
+    entries: pa.Array
     log_odds: np.ndarray
 
     def scores(self, tokens: Tokens, rows: np.ndarray | int = 0) -> list[np.ndarray]:
         """The scores of each text's words, by the given row for each word or for all."""
-        places, distinct = tokens.encode(lower=True)
-        # The last column is for unknown words.
-        scores = self.log_odds[rows, places_in(self.words, distinct)[places]] - WORD_COST
+        places, words = tokens.encode(lower=True)
+        stems = [pc.utf8_replace_slice(words, n, 2**31, _STEM_MARK) for n in STEM_LENGTHS]
+        found = pc.index_in(pa.concat_arrays([words, *stems]), self.entries).fill_null(-1)
+        strongest = np.zeros((len(self.log_odds), len(words)))
+        for columns in np.split(found.to_numpy(), 1 + len(stems)):
+            np.maximum(strongest, self.log_odds.take(columns, axis=1), out=strongest)
+        scores = strongest[rows, places] - WORD_COST
         return np.split(scores, tokens.offsets[1:-1])
 
 
@@ -145,39 +166,55 @@ def _search(scores: np.ndarray, law: ExtremeValues) -> tuple[float, list[Segment
 
 
 def _fit_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
-    """A word counts once per document. Each of the counts below is for one fold and one label."""
-    cells = [f"count{cell}" for cell in range(2 * _FOLDS)]
+    """The words and stems that lean most towards toxic. A stem has the counts of all its words."""
+    words = store(_count_words(examples), **{cell: F.sum(cell) for cell in _CELLS})
+    totals = np.reshape([words.stats[cell] or 0 for cell in _CELLS], (_FOLDS, 2))
+
+    clean, toxic = (sum(map(F.col, _CELLS[label::2])) for label in (0, 1))
+    share = float(totals[:, 1].sum() / max(totals.sum(), 1))
+    excess = (toxic - share * (toxic + clean)) / F.sqrt(toxic + clean)
+    entries = words.rows.unionByName(_count_stems(words.rows))
+    leaning = entries.where((toxic > _FULL_MENTION) & (excess > 0))
+    kept = leaning.orderBy(excess.desc(), "entry").limit(max_words).toArrow()
+
+    counts = np.reshape([kept[cell].to_numpy() for cell in _CELLS], (_FOLDS, 2, len(kept)))
+    log_odds = np.zeros((1 + _FOLDS, len(kept) + 1))
+    for row in range(1 + _FOLDS):
+        used = np.arange(_FOLDS) != row - 1
+        in_clean, in_toxic = counts[used].sum(axis=0) / _FULL_MENTION
+        total = totals[used].sum(axis=0)
+        log_odds[row, :-1] = marker_log_odds(in_toxic, in_clean, total[1] / max(total.sum(), 1))
+    return Lexicon(kept["entry"].combine_chunks().cast(pa.large_string()), log_odds)
+
+
+def _count_words(examples: DataFrame) -> DataFrame:
+    """Each word as ``entry``, with its mentions by fold and label. A text mentions a word once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            tokens = Tokens(batch["text"], words_only)
+            tokens, labels = Tokens(batch["text"], words_only), batch["label"].to_numpy()
             places, words = tokens.encode(lower=True)
             mentions = np.sort(tokens.owners << 32 | places)
-            mentions = mentions[np.diff(mentions, prepend=-1) != 0]
-            cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            counts = np.zeros((len(cells), len(words)), np.int32)
-            np.add.at(counts, (cell[mentions >> 32], mentions & 0xFFFFFFFF), np.int32(1))
+            texts, places = np.divmod(mentions[np.diff(mentions, prepend=-1) != 0], 2**32)
+            suspects = labels * np.bincount(texts, minlength=len(labels))
+            blame = _FULL_MENTION * BLAMED_WORDS / np.maximum(suspects, BLAMED_WORDS)
+            cell = 2 * batch["fold"].to_numpy() + labels
+            counts = np.zeros((len(_CELLS), len(words)), np.int32)
+            np.add.at(counts, (cell[texts], places), np.ceil(blame).astype(np.int32)[texts])
             yield [words.cast(pa.string()), *counts]
 
-    schema = ", ".join(["word string", *(f"{cell} int" for cell in cells)])
-    sums = {cell: F.sum(cell) for cell in cells}
-    by_word = map_batches(examples, count, schema).groupBy("word").agg(*sums.values())
-    counted = store(by_word.toDF("word", *cells), **sums)
-    totals = np.reshape([counted.stats[cell] or 0 for cell in cells], (_FOLDS, 2))
+    schema = ", ".join(["entry string", *(f"{cell} int" for cell in _CELLS)])
+    return _summed(map_batches(examples, count, schema))
 
-    clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
-    share = float(totals[:, 1].sum() / max(totals.sum(), 1))
-    excess = (toxic - share * (toxic + clean)) / F.sqrt(toxic + clean)
-    leaning = counted.rows.where((toxic > 1) & (excess > 0))
-    kept = leaning.orderBy(excess.desc(), "word").limit(max_words).toArrow()
 
-    counts = np.reshape([kept[cell].to_numpy() for cell in cells], (_FOLDS, 2, len(kept)))
-    log_odds = np.zeros((1 + _FOLDS, len(kept) + 1))
-    for row in range(1 + _FOLDS):
-        used = np.arange(_FOLDS) != row - 1
-        (in_clean, in_toxic), total = counts[used].sum(axis=0), totals[used].sum(axis=0)
-        log_odds[row, :-1] = marker_log_odds(in_toxic, in_clean, total[1] / max(total.sum(), 1))
-    return Lexicon(kept["word"].combine_chunks().cast(pa.large_string()), log_odds)
+def _count_stems(words: DataFrame) -> DataFrame:
+    cuts = words.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+    stem = F.concat(F.left("entry", "letters"), F.lit(_STEM_MARK))
+    return _summed(cuts.where(F.length("entry") >= F.col("letters")).withColumn("entry", stem))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entry").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
 
 
 def _fit_logistic(labels: np.ndarray, evidence: np.ndarray) -> tuple[float, float]:

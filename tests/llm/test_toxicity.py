@@ -82,6 +82,23 @@ def test_each_passage_in_a_long_text_is_located(spark, model):
     assert row.passages[0].p_value < row.passages[1].p_value < 0.05
 
 
+def test_unseen_forms_of_a_known_insult_are_found(spark, model):
+    forms = ["zorglers gnarfwitted", "écraseuse Blatherhead", "zorro gnat écru blank"]
+    texts = [(doc, f"{prose(90, 1)} {words} {prose(90, 2)}") for doc, words in enumerate(forms)]
+    scores = score_toxicity(documents(spark, texts), model).collect()
+    assert {row.doc_id: row.score >= 0.5 for row in scores} == {0: True, 1: True, 2: False}
+
+
+def test_one_long_toxic_text_does_not_taint_its_other_words(spark):
+    jargon = [f"quux{letter}" for letter in "abcdefghijkl"]
+    texts = [(doc, example(doc)) for doc in range(300)]
+    texts.append((300, " ".join([prose(20_000, 3), *jargon, *INSULTS])))
+    known = labels(spark, [(doc, int(doc % 6 == 0)) for doc, _ in texts])
+    model = train_toxicity_model(documents(spark, texts), known)
+    harmless = documents(spark, [(1, " ".join([prose(90, 1), *jargon[:4]]))])
+    assert score_toxicity(harmless, model).first().score < 0.5
+
+
 def test_odd_rows_are_clean(spark, model):
     scores = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert in_order(row[:1] for row in scores) == in_order(row[:1] for row in odd_rows())
