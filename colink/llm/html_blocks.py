@@ -1,4 +1,4 @@
-"""Cutting a web page into blocks of text, in one pass that tolerates broken markup."""
+"""Cutting a web page into blocks of text, in linear time and despite broken markup."""
 
 import html
 import re
@@ -46,6 +46,15 @@ _FURNITURE_WORDS = _names(
 _CONTENT_WORDS = _names("article main content post entry story articlebody")
 # Classes such as has-sidebar or tag-cookies describe a page and not the element.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Headings above reader comments, in English, German, French and Spanish.
+_COMMENTS = r"(?:comments?|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|\d+ {_COMMENTS}|{_COMMENTS} \(\d+\)"
+    r"|readers?'? comments|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
+# A proper paragraph has more characters than this outside links.
+_PARAGRAPH = 200
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -81,6 +90,10 @@ class _Element(NamedTuple):
     # The innermost block element, and what the markup says about that.
     block: str
     block_region: Region
+    # How many elements, titles and characters outside links the page had before this element.
+    number: int = -1
+    titles: int = 0
+    characters: int = 0
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -88,8 +101,19 @@ def split_blocks(page: str) -> list[Block]:
 
     One line break is a space, and two in a row end a block. Furniture within a line, such as a
     button, is left out of its block.
+
+    A form, or a class such as ``sidebar-left``, may wrap the article itself. It marks no furniture
+    if it holds a title (``h1``) and more text than the page would have left without its furniture.
     """
-    splitter = _Splitter()
+    first = _split(page, wrappers=frozenset())
+    rest = (block for block in first.blocks if block.region is not Region.FURNITURE)
+    least = max(_PARAGRAPH, sum(len(block.text) - block.link_characters for block in rest))
+    wrappers = frozenset(number for number, size in first.titled_furniture.items() if size > least)
+    return _split(page, wrappers).blocks if wrappers else first.blocks
+
+
+def _split(page: str, wrappers: frozenset[int]) -> "_Splitter":
+    splitter = _Splitter(wrappers)
     for text, is_end, name, attributes in _tokens(page):
         if text:
             splitter.add_text(text)
@@ -97,8 +121,8 @@ def split_blocks(page: str) -> list[Block]:
             splitter.close(name)
         elif name:
             splitter.open(name, attributes)
-    splitter.end_block()
-    return splitter.blocks
+    splitter.close_all()
+    return splitter
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -117,8 +141,13 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 class _Splitter:
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         self.blocks: list[Block] = []
+        # The characters in each element of furniture that holds a title, by its number.
+        self.titled_furniture: dict[int, int] = {}
+        self._wrappers = wrappers
+        self._elements = self._titles = self._characters = 0
+        self._has_paragraph = False
         self._stack = [_Element("", Region.UNMARKED, "", Region.UNMARKED)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -152,34 +181,70 @@ class _Splitter:
         if name in _EMPTY_TAGS or (name == "svg" and attributes.endswith("/")):
             return
         parent = self._stack[-1]
-        region = _region(name, attributes, parent.region)
+        region = _region(name, attributes, parent.region, self._elements in self._wrappers)
         block = (name, region) if name in _BLOCK_TAGS else (parent.block, parent.block_region)
-        self._stack.append(_Element(name, region, *block))
+        before = self._elements, self._titles, self._characters
+        self._stack.append(_Element(name, region, *block, *before))
         self._open[name] += 1
+        self._elements += 1
 
     def close(self, name: str) -> None:
         if name in _BLOCK_TAGS:
             self.end_block()
         still_open = self._open[name] - 1
         while 0 <= still_open < self._open[name]:
-            if self._stack[-1].name in _BLOCK_TAGS:
-                self.end_block()
-            self._open[self._stack.pop().name] -= 1
+            self._close_innermost()
+
+    def close_all(self) -> None:
+        self.end_block()
+        while len(self._stack) > 1:
+            self._close_innermost()
 
     def end_block(self) -> None:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            _, _, block, region = self._stack[-1]
+            block, region = self._stack[-1].block, self._stack[-1].block_region
             self.blocks.append(Block(text, self._link_characters, region, block in _HEADINGS))
+            characters = len(text) - self._link_characters
+            self._has_paragraph |= characters > _PARAGRAPH and region is not Region.FURNITURE
+            self._characters += characters
+            self._titles += block == "h1"
         self._parts, self._link_characters, self._after_break = [], 0, False
 
+    def _close_innermost(self) -> None:
+        if self._stack[-1].name in _BLOCK_TAGS:
+            self.end_block()
+        element = self._stack.pop()
+        self._open[element.name] -= 1
+        characters = self._characters - element.characters
+        if self._titles > element.titles:
+            if element.region is Region.FURNITURE:
+                self.titled_furniture[element.number] = characters
+        elif element.name in _HEADINGS and characters and self._comments_begin():
+            # The comments run to the end of the element that holds their heading.
+            furniture = Region.FURNITURE
+            self.blocks[-1] = self.blocks[-1]._replace(region=furniture)
+            self._stack[-1] = self._stack[-1]._replace(region=furniture, block_region=furniture)
+
+    def _comments_begin(self) -> bool:
+        """Whether the last block, a heading, opens the reader comments.
+
+        Before any paragraph it is only a count beside the title. Within marked content, the word
+        alone may well head a section of the article.
+        """
+        heading = self.blocks[-1]
+        match = self._has_paragraph and _COMMENTS_HEADING.fullmatch(heading.text)
+        return bool(match) and not (match["bare"] and heading.region is Region.CONTENT)
+
 
-def _region(name: str, attributes: str, outer: Region) -> Region:
-    # A form or a layout class may wrap the whole page, so a main element counts wherever it is.
+def _region(name: str, attributes: str, outer: Region, is_wrapper: bool) -> Region:
+    # A main element counts wherever it is, even in a wrapper that has no title.
     if (outer is Region.FURNITURE and name != "main") or name in ("html", "body"):
         return outer
     is_hidden, words = _hints(attributes) if attributes else (False, frozenset())
+    if is_wrapper:
+        name, words = "div" if name == "form" else name, words - _FURNITURE_WORDS - {"header"}
     is_content_tag = name in ("article", "main")
     # Within the content, a header holds the title.
     is_page_header = (name == "header" or "header" in words) and outer is not Region.CONTENT

@@ -75,6 +75,40 @@ def test_the_main_element_counts_within_a_form_around_the_page():
     assert main_text(f"<form><p>{SECOND}</p><main><p>{FIRST}</p></main></form>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form>",
+        '<div class="layout sidebar-left">',
+        '<div class="page fixed-header"><article>',
+        '<form><div id="menu-push"><article class="post comments-open">',
+    ],
+)
+def test_what_wraps_the_article_is_not_furniture(wrapper):
+    article = f'<h1>Mill vote</h1><p>{FIRST}</p><div class="ad">{SECOND}</div>'
+    comments = f'<div class="comments"><p>{SECOND}<p>{SECOND}</div>'
+    assert main_text(LINKS + wrapper + article + comments) == f"Mill vote\n{FIRST}"
+
+
+def test_furniture_with_a_title_of_its_own_stays_furniture():
+    notice = f'<div class="modal"><h1>Subscribe</h1><p>{SECOND}</div>'
+    assert main_text(f"{notice}<p>{FIRST}<p>{FIRST}") == f"{FIRST}\n{FIRST}"
+    assert main_text(f'<div class="masthead"><h1>Town news</h1>{MIDDLING}</div>') == ""
+    assert main_text(f'<aside><h1>About</h1>{FIRST}</aside><div class="ad">{FIRST}</div>') == ""
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 Kommentare", "Comentarios (3)"])
+def test_unmarked_comments_are_known_by_their_heading(heading):
+    page = f"<p>{FIRST}<div><h3>{heading}</h3><p>{SECOND}</p>{SECOND}</div><p>{FIRST}"
+    assert main_text(page) == f"{FIRST}\n{FIRST}"
+
+
+def test_a_section_on_comments_and_a_count_beside_the_title_cut_nothing():
+    page = f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>2 comments</h2><p>{SECOND}"
+    assert main_text(page) == f"{FIRST}\nComments\n{SECOND}"
+    assert main_text(f"<h1>Mill vote</h1><h4>2 comments</h4><p>{FIRST}").endswith(FIRST)
+
+
 def test_a_short_block_between_link_lists_goes_even_within_the_article():
     assert main_text(f"<article><p>{FIRST}{LINKS}<p>See also{LINKS}</article>") == FIRST
 
