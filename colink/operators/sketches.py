@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.functions.times import utc_week
 from colink.operators.edges import has_both_ends
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup
-from colink.sources.scratch import store
+from colink.operators.link_sets import mirror_groups, representatives
+from colink.sources.scratch import Table, store
 
 # HyperLogLog with 2^n registers has a standard error of about 1.04 / 2^(n/2): 0.8% and 1.6%.
 REFERRER_PRECISION = 14
@@ -36,20 +38,28 @@ def estimate_referrers(sketches: DataFrame) -> DataFrame:
 def estimate_partners(graph: LinkGraph) -> DataFrame:
     """``site_id`` and ``partner_estimate``: how many others share a target with it, hubs included.
 
-    A site's partners are the union of its targets' referrers, so no pair is ever formed.
+    A site's partners are the union of its targets' referrers, so no pair is ever formed. The large
+    sketches of hubs are united once for each different set of hubs. They meet a site only after its
+    links are grouped, so they are never shuffled along with those.
     """
-    referrers = store(
-        graph.edges.groupBy("dst_id").agg(
-            F.hll_sketch_agg("src_id", PARTNER_PRECISION).alias("sketch"),
-            F.count("*").alias("referrer_count"),
-        )
-    )
-    with_itself = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    at_least = F.max("referrer_count")
-    return (
-        lookup(graph.edges, referrers, "dst_id", load=F.col("referrer_count"))
+    hubs = graph.targets.above(limits.HUB_REFERRERS)
+    hub_graph = LinkGraph.stored(hubs.attach(graph.edges, "left_semi"))
+    rare_links = hubs.attach(graph.edges, "left_anti")
+    members = mirror_groups(hub_graph)
+
+    sites = (
+        _with_referrers(rare_links, rare_links)
+        .unionByName(members.rows.select("src_id", "group_id"), allowMissingColumns=True)
         .groupBy(F.col("src_id").alias("site_id"))
-        .agg((F.greatest(with_itself, at_least) - 1).alias("partner_estimate"))
+        .agg(*_united("rare"), F.max("group_id").alias("group_id"))
+    )
+    hub_sets = _hub_set_sketches(hub_graph, members)
+    reached = F.hll_union("rare_sketch", F.coalesce("hub_sketch", "rare_sketch"), True)
+    # United with itself, a sketch forgets the order of its updates, which would sway the estimate.
+    with_itself = F.hll_sketch_estimate(F.hll_union(reached, reached))
+    estimate = F.greatest(with_itself, "rare_least", "hub_least") - 1
+    return lookup(sites, hub_sets, "group_id", "left", load=F.col("group_size")).select(
+        "site_id", estimate.alias("partner_estimate")
     )
 
 
@@ -62,3 +72,29 @@ def score_quantiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
         F.count("*").alias("pair_count"),
     )
     return summary.select(F.inline(F.arrays_zip("percent", "similarity")), "pair_count")
+
+
+def _hub_set_sketches(hub_graph: LinkGraph, members: Table) -> Table:
+    """``group_id``, ``group_size``, ``hub_sketch`` and ``hub_least`` of each set of hubs."""
+    leaders = representatives(members).select("src_id", "group_id", "group_size")
+    links = _with_referrers(lookup(hub_graph.edges, leaders, "src_id"), hub_graph.edges)
+    return store(links.groupBy("group_id", "group_size").agg(*_united("hub")))
+
+
+def _with_referrers(links: DataFrame, all_links: DataFrame) -> DataFrame:
+    """Add each target's ``referrer_count`` and the ``sketch`` of its referrers."""
+    referrers = store(
+        all_links.groupBy("dst_id").agg(
+            F.hll_sketch_agg("src_id", PARTNER_PRECISION).alias("sketch"),
+            F.count("*").alias("referrer_count"),
+        )
+    )
+    return lookup(links, referrers, "dst_id", load=F.col("referrer_count"))
+
+
+def _united(name: str) -> list[Column]:
+    """The union of a group's sketches, and a number of sites that it holds for certain."""
+    return [
+        F.hll_union_agg("sketch", True).alias(f"{name}_sketch"),
+        F.max("referrer_count").alias(f"{name}_least"),
+    ]

@@ -6,7 +6,7 @@ import pytest
 
 from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
-from colink.operators import minhash
+from colink.operators import minhash, sketches
 from colink.operators.recommend import recommend
 from colink.operators.wide_sets import WideSetSearch
 from colink.sources.scratch import scratch_scope
@@ -73,6 +73,21 @@ def test_sites_with_many_hubs_meet_only_a_small_part_of_the_others(spark, monkey
     assert 0 < sum(joined) < sites**2 / 3
 
 
+def test_partner_estimates_are_the_same_whichever_targets_are_hubs(spark, monkeypatch):
+    links = [(site, -step) for step in (2, 3, 7, 50) for site in range(0, 4000, step)]
+    links += [(site, site // 4) for site in range(3000)]
+    sets, referrers = brute_force.link_sets(links), brute_force.referrers(links)
+    results = []
+    for limit in (3, 1000, 10**6):
+        monkeypatch.setattr(limits, "HUB_REFERRERS", limit)
+        results.append(rows(sketches.estimate_partners(graph_of(spark, links))))
+    assert results[0] == results[1] == results[2]
+    assert [site for site, _ in results[0]] == sorted(sets)
+    for site, estimate in results[0]:
+        reached = set().union(*(referrers[target] for target in sets[site]))
+        assert estimate == pytest.approx(len(reached) - 1, rel=0.06)
+
+
 def test_simrank_stores_no_pairs_for_a_lone_hub(spark):
     stored = []
     for referrers in (1500, 3000):
