@@ -89,12 +89,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule) -> Dat
 def cut_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
-    """All documents, with every run of hit words cut out of the text."""
+    """All documents, with every run of hit words cut out of the text and of any ``n_chars``."""
 
     def cut(text: str, spans: list[dict]) -> str:
         return replaced(text, (("", span["start"], span["end"]) for span in spans))
 
-    envelope = Envelope(documents)
+    envelope = Envelope(documents, visible=("doc_id", "text", "n_chars"))
     found = find_contamination(envelope.rows, benchmark, window, keep=envelope.columns)
     return envelope.restore(rewrite_spans(found, cut, envelope.columns))
 

@@ -5,7 +5,8 @@ the instance, to the lexical patterns around it. Confidence then flows over this
 earns it from its instances of one kind, and passes it on to its other instances. Those may vouch
 for further patterns in turn. An instance that is discovered is marked wherever it is mentioned.
 
-The texts are read once. Only hashes of instances and patterns are shuffled.
+Only hashes of instances and patterns are shuffled. What the rules find stays with its row, so only
+the discoveries are joined back to the documents.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from colink.llm.batches import Columns, map_texts
+from colink.llm.batches import Columns, map_texts, whole_text
 from colink.llm.documents import Envelope, document_key
 from colink.llm.identifiers import candidate_ranges, context_patterns, rule_spans
 from colink.llm.spans import SPANS, replaced, rewrite_spans
@@ -25,6 +26,7 @@ from colink.sources.scratch import Table, store
 
 DISCOVERED_KIND = "identifier"
 
+_MAY_MENTION = "[0-9@]"
 _MENTIONS = (
     "array<struct<kind: string, start: bigint, end: bigint,"
     " instance: bigint, patterns: array<bigint>>>"
@@ -56,9 +58,13 @@ def find_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap())
     The spans of the rules come first, by kind and then by start, and may overlap each other. They
     are followed by those of kind ``identifier``, which overlap none. A null text has no spans.
     """
-    mentions = _scan(documents)
-    found = lookup(mentions.select("key"), _spans_by_key(mentions, settings), "key", "left")
-    return found.select("key.doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    scanned = _scan(documents)
+    seeds = F.filter("mentions", lambda mention: mention["kind"].isNotNull())
+    by_rules = F.transform(seeds, lambda seed: seed.dropFields("instance", "patterns"))
+    rows = scanned.select("key", by_rules.alias("by_rules"))
+    found = lookup(rows, _discovered_spans(scanned, settings), "key", "left")
+    spans = F.concat("by_rules", F.coalesce("spans", F.array().cast(SPANS)))
+    return found.select("key.doc_id", spans.alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -68,20 +74,16 @@ def redact_personal_data(documents: DataFrame, settings: Bootstrap = Bootstrap()
     ``n_chars`` follows it.
     """
     envelope = Envelope(documents, visible=("doc_id", "text", "n_chars"))
-    spans = _spans_by_key(_scan(envelope.rows), settings)
-    marked = lookup(envelope.rows.select("*", document_key()), spans, "key", "left")
-    marked = marked.withColumn("changed", F.col("spans").isNotNull())
-    redacted = rewrite_spans(marked, _redacted, [*envelope.columns, "changed"])
-    if "n_chars" in envelope.columns:
-        length = F.length("text").cast(redacted.schema["n_chars"].dataType)
-        n_chars = F.when(F.col("changed"), length).otherwise(F.col("n_chars"))
-        redacted = redacted.withColumn("n_chars", n_chars)
-    return envelope.restore(redacted)
-
-
-def _redacted(text: str, found: list[dict]) -> str:
+    discovered = _discovered_spans(_scan(envelope.rows), settings)
+    marked = lookup(envelope.rows.select("*", document_key()), discovered, "key", "left")
+    rules_only = F.when(whole_text().rlike(_MAY_MENTION), F.array().cast(SPANS))
+    marked = marked.withColumn("spans", F.coalesce("spans", rules_only))
+    return envelope.restore(rewrite_spans(marked, _redacted, envelope.columns))
+
+
+def _redacted(text: str, discovered: list[dict]) -> str:
     """A placeholder can set free a number that ran into the digits beside it, so look again."""
-    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    spans = rule_spans(text) + [(span["kind"], span["start"], span["end"]) for span in discovered]
     while spans:
         text = replaced(text, ((f"[{kind.upper()}]", start, end) for kind, start, end in spans))
         spans = rule_spans(text)
@@ -92,7 +94,7 @@ def _scan(documents: DataFrame) -> DataFrame:
     """``key`` and ``mentions`` for every row. A mention has a kind if a rule found it."""
 
     def scan(texts: pa.Array) -> Columns:
-        worthwhile = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+        worthwhile = pc.match_substring_regex(texts, _MAY_MENTION).to_pylist()
         marked = zip(texts, worthwhile)
         return [[_mentions(text.as_py()) if worth else [] for text, worth in marked]]
 
@@ -113,20 +115,14 @@ def _hash(value: str) -> int:
     return xxh64_intdigest(value.lower().encode()) - 2**63
 
 
-def _spans_by_key(scanned: DataFrame, settings: Bootstrap) -> Table:
-    """``key`` and ``spans`` of the documents that have any."""
-    mentioning = scanned.where(F.size("mentions") > 0).dropDuplicates(["key"])
-    mentions = store(
-        mentioning.select("key", F.posexplode("mentions").alias("place", "mention")).select(
-            "key", "place", "mention.*"
-        )
-    ).rows
-    trusted = _trusted_instances(mentions, settings).select("instance", "confidence")
-    marked = lookup(mentions.where(F.col("kind").isNull()), trusted, "instance", "left_semi")
-    found = mentions.where(F.col("kind").isNotNull()).unionByName(marked)
-    span = F.struct(F.coalesce("kind", F.lit(DISCOVERED_KIND)).alias("kind"), "start", "end")
-    in_order = F.sort_array(F.collect_list(F.struct("place", span.alias("span"))))["span"]
-    return store(found.groupBy("key").agg(in_order.alias("spans")))
+def _discovered_spans(scanned: DataFrame, settings: Bootstrap) -> Table:
+    """Per ``key``, any ``spans`` of trusted instances that the rules did not find there."""
+    mentions = scanned.select("key", F.inline("mentions"))
+    trusted = _trusted_instances(mentions, settings).select("instance")
+    unruled = mentions.where(F.col("kind").isNull()).select("key", "instance", "start", "end")
+    found = lookup(unruled, trusted, "instance", "left_semi")
+    span = F.struct(F.lit(DISCOVERED_KIND).alias("kind"), "start", "end")
+    return store(found.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
 def _trusted_instances(mentions: DataFrame, settings: Bootstrap) -> Table:

@@ -16,17 +16,26 @@ Span = tuple[str, int, int]
 def rewrite_spans(
     rows: DataFrame, edit: Callable[[str, list[dict]], str], keep: Sequence[str]
 ) -> DataFrame:
-    """The ``keep`` columns, with ``edit(text, spans)`` in place of each ``text`` with ``spans``.
+    """The ``keep`` columns, with ``edit(text, spans)`` for ``text`` unless ``spans`` is null.
 
-    Any other text stays as it is, even if it is null.
+    A text that is not changed stays as it is, even if it is null. Where one is, a kept column
+    ``n_chars`` follows it.
     """
 
+    def changed(text: str, found: list[dict]) -> str | None:
+        edited = edit(text, found)
+        return None if edited == text else edited
+
     def rewrite(texts: pa.Array, spans: pa.Array) -> Columns:
         marked = zip(texts, spans.to_pylist())
-        return [[edit(text.as_py(), found) if found else None for text, found in marked]]
-
-    rewritten = map_texts(rows, rewrite, "rewritten string", keep=keep, inputs=["spans"])
-    return rewritten.withColumn("text", F.coalesce("rewritten", "text")).select(*keep)
+        return [[None if found is None else changed(text.as_py(), found) for text, found in marked]]
+
+    edited = map_texts(rows, rewrite, "rewritten string", keep=keep, inputs=["spans"])
+    updates = {"text": F.coalesce("rewritten", "text")}
+    if "n_chars" in keep:
+        length = F.length("rewritten").cast(edited.schema["n_chars"].dataType)
+        updates["n_chars"] = F.coalesce(length, "n_chars")
+    return edited.withColumns(updates).select(*keep)
 
 
 def replaced(text: str, replacements: Iterable[Span]) -> str:

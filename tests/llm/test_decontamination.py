@@ -103,6 +103,13 @@ def test_overlapping_windows_are_cut_out_as_one_span(spark):
     assert sorted(kept_rows(cut)) == [(1, "Été 😀: ! Then ."), (2, None), (3, "clean")]
 
 
+def test_the_length_column_follows_a_cut_text(spark):
+    texts = [(1, f"a {ITEM} b", 99), (2, "clean", None), (3, None, 7)]
+    table = frame(spark, texts, "doc_id bigint, text string, n_chars bigint")
+    cut = cut_benchmark_passages(table, benchmark(spark, [(1, ITEM)]))
+    assert rows(cut) == [(1, "a  b", 4), *texts[1:]]
+
+
 def test_either_table_may_be_empty(spark):
     assert found(find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)]))) == []
     untouched = find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))

@@ -104,6 +104,16 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark):
     assert in_order(kept_rows(result)) == in_order(expected)
 
 
+def test_discoveries_are_redacted_beside_the_seeds_in_every_repeat(spark):
+    seeds = [(doc, f"Ring +49 30 7770{doc:03} tonight") for doc in range(20)]
+    table = documents(spark, seeds + [(None, "Ring 030 5550001 tonight or mail a@b.org")] * 2)
+    expected = [(doc, "Ring [PHONE] tonight") for doc, _ in seeds]
+    expected += [(None, "Ring [IDENTIFIER] tonight or mail [EMAIL]")] * 2
+    assert in_order(kept_rows(redact_personal_data(table))) == in_order(expected)
+    spans = [("email", 33, 40), ("identifier", 5, 16)]
+    assert rows(find_personal_data(table).where("doc_id IS NULL")) == [(None, spans)] * 2
+
+
 def test_redaction_leaves_no_number_that_was_hidden_by_its_neighbour(spark):
     text = "10.0.0.1 4111111111111111"
     assert [kind for kind, *_ in rule_spans(text)] == ["ip"]
