@@ -25,8 +25,11 @@ from colink.llm.segments import ExtremeValues, Segment, best_score, maximal_segm
 from colink.llm.words import Tokens, words_only
 from colink.sources.scratch import scratch_scope, store
 
-# The prior is a mixture. Most words fall into toxic and clean documents as all words do. This share
-# of them are markers, whose chances of a toxic and a clean document are Dirichlet-distributed.
+# A word's chances of a toxic and a clean document have a mixture of two Dirichlet priors. That of
+# ordinary words lies around the shares of all words, as firmly as this many mentions would put it.
+# It must leave some room, or each frequent word that leans a little would pass for a marker.
+ORDINARY_MENTIONS = 50.0
+# The other one is for markers, which are this share of the words.
 MARKER_SHARE = 0.001
 MARKER_PRIOR = (9.0, 1.0)
 # The stems of a word are its first letters, this many of them.
@@ -142,10 +145,13 @@ def marker_log_odds(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) ->
     """How far a word moves the log-odds of toxic, given its documents of each label."""
     if not 0 < toxic_share < 1:
         return np.zeros(len(toxic))
+
+    def log_likelihood(a: float, b: float) -> np.ndarray:
+        return _log_beta(toxic + a, clean + b) - _log_beta(a, b)
+
     for_toxic, for_clean = MARKER_PRIOR
-    as_marker = _log_beta(toxic + for_toxic, clean + for_clean) - _log_beta(for_toxic, for_clean)
-    as_ordinary = toxic * math.log(toxic_share) + clean * math.log1p(-toxic_share)
-    is_marker = sigmoid(as_marker - as_ordinary + _logit(MARKER_SHARE))
+    as_ordinary = log_likelihood(*ORDINARY_MENTIONS * np.array([toxic_share, 1 - toxic_share]))
+    is_marker = sigmoid(log_likelihood(*MARKER_PRIOR) - as_ordinary + _logit(MARKER_SHARE))
     own_share = (toxic + for_toxic) / (toxic + clean + for_toxic + for_clean)
     shift = is_marker * np.maximum(own_share - toxic_share, 0)
     return _logit(toxic_share + shift) - _logit(toxic_share)

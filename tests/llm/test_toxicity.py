@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from colink.llm.segments import ExtremeValues, best_score, maximal_segments
-from colink.llm.toxicity import marker_log_odds, score_toxicity, train_toxicity_model
+from colink.llm.toxicity import WORD_COST, marker_log_odds, score_toxicity, train_toxicity_model
 from tests.helpers import in_order
 from tests.llm.corpus import documents, labels, odd_rows, prose
 
@@ -65,6 +65,12 @@ def test_the_prior_shrinks_thin_evidence_away():
     assert often > 5 and 0 < once < 0.1 and ordinary < 0.001 and benign == 0
 
 
+@pytest.mark.parametrize("lean", [0.11, 0.15, 0.25])
+def test_a_word_that_leans_a_little_is_no_marker_however_frequent(lean):
+    mentions = 10.0 ** np.arange(1, 10)
+    assert marker_log_odds(lean * mentions, (1 - lean) * mentions, 0.1).max() < WORD_COST / 100
+
+
 def test_unseen_documents_are_classified(spark, model):
     unseen = documents(spark, [(doc, example(doc)) for doc in range(1000, 1200)])
     scores = score_toxicity(unseen, model).collect()
