@@ -27,7 +27,6 @@ CHARACTER_CLASSES = {
     "symbol": (r"[\s\S]", 0.002),
 }
 
-_WORD = r"[^\x20\x09-\x0D]"
 _NOT_SYMBOL = r"[^#*$%&|<>]"
 _TERM = r"[a-z\p{L}]+"
 _POSITION = 2**31 - 1
@@ -88,8 +87,17 @@ def assess_quality(
         known = F.coalesce(F.col("lang").cast("string").isin(*rules.references), F.lit(True))
     measures = _let(whole_text(), lambda text: _measures(text, rules))
     # A generator evaluates the measures once. A projection would be copied into each filter.
-    measured = documents.select(*keep, known.alias("is_known"), F.inline(F.array(measures)))
-    flat = measured.select(*keep, "is_known", "words.*", "n_dup_lines", "characters", "terms")
+    # What no verdict needs stays outside it, and so is computed only if it is read.
+    measured = documents.select(
+        *keep,
+        known.alias("is_known"),
+        F.length(_without(whole_text(), _NOT_SYMBOL)).cast("bigint").alias("n_symbols"),
+        _repeated_lines(whole_text()).alias("n_dup_lines"),
+        F.inline(F.array(measures)),
+    )
+    flat = measured.select(
+        *keep, "is_known", "n_symbols", "n_dup_lines", "words.*", "characters", "terms"
+    )
 
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -108,7 +116,7 @@ def assess_quality(
         *keep,
         "n_words",
         "word_chars",
-        "characters.n_symbols",
+        "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
@@ -151,14 +159,9 @@ def _verdict(histogram: str, min_size: int, limit: float, bins: int) -> tuple[Co
 
 def _measures(text: Column, rules: Rules) -> Column:
     references = list(rules.references.values())
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     return F.struct(
-        _let(F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0), _word_measures).alias("words"),
-        _let(lines, lambda all_lines: _size(all_lines) - _size(F.array_distinct(all_lines))).alias(
-            "n_dup_lines"
-        ),
+        _let(F.array_remove(F.split(text, r"\s"), ""), _word_measures).alias("words"),
         F.struct(
-            F.length(_without(text, _NOT_SYMBOL)).cast("bigint").alias("n_symbols"),
             F.length(text).alias("size"),
             _character_divergence(text, references).alias("divergence"),
         ).alias("characters"),
@@ -166,6 +169,11 @@ def _measures(text: Column, rules: Rules) -> Column:
     )
 
 
+def _repeated_lines(text: Column) -> Column:
+    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    return _let(with_words, lambda lines: _size(lines) - _size(F.array_distinct(lines)))
+
+
 def _word_measures(words: Column) -> Column:
     covered = F.flatten(F.transform(_repeated_runs(words), lambda at: F.array(at, at + 1, at + 2)))
     return F.struct(
@@ -210,14 +218,38 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
     return _let(F.sort_array(values), beside_twin)
 
 
-def _class_counts(text: Column, patterns: list[str] | None = None) -> Column:
-    """Characters per class. Each class is cut out of what the earlier ones have left."""
-    first, *others = patterns or [pattern for pattern, _ in CHARACTER_CLASSES.values()]
+def _class_counts(text: Column) -> Column:
+    """Characters per class.
+
+    Most of prose is a-z and blanks. Those are cut out first, in long runs, so that only the rest
+    is matched against Unicode categories.
+    """
+
+    def missing_from(rest: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(rest)
+
+    def counts(rest: Column, blanks: Column) -> Column:
+        plain = {"letter": missing_from(rest) - blanks, "space": blanks}
+        return F.zip_with(
+            F.array(*(plain.get(name, F.lit(0)) for name in CHARACTER_CLASSES)),
+            _match_counts(rest, [pattern for pattern, _ in CHARACTER_CLASSES.values()]),
+            lambda cut, matched: cut + matched,
+        )
+
+    return _let(
+        missing_from(F.replace(text, F.lit(" "))),
+        lambda blanks: _let(_without(text, "[a-z ]"), lambda rest: counts(rest, blanks)),
+    )
+
+
+def _match_counts(text: Column, patterns: list[str]) -> Column:
+    """Each pattern is cut out of what the earlier ones have left. The last takes all the rest."""
+    first, *others = patterns
     if not others:
         return F.array(F.length(text))
 
     def counts(rest: Column) -> Column:
-        return F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, others))
+        return F.concat(F.array(F.length(text) - F.length(rest)), _match_counts(rest, others))
 
     return _let(_without(text, first), counts)
 
@@ -247,18 +279,33 @@ def _term_measures(terms: Column, references: list[Reference]) -> Column:
         shares = list(reference.words.values())
         return _let(histogram, lambda bins: _divergence(bins, [*shares, max(0, 1 - sum(shares))]))
 
-    def count_each(common: Column) -> Column:
-        return F.transform(
-            F.lit(vocabulary), lambda word: F.size(common) - F.size(F.array_remove(common, word))
-        )
-
     nearest = _let(
-        _let(F.filter(terms, lambda term: term.isin(vocabulary)), count_each),
+        _word_counts(terms, vocabulary),
         lambda counts: F.array_min(F.array(*(to_reference(counts, each) for each in references))),
     )
     return F.struct(F.size(terms).alias("size"), nearest.alias("divergence"))
 
 
+def _word_counts(terms: Column, vocabulary: list[str]) -> Column:
+    """How often each word of a sorted vocabulary is among the terms.
+
+    Sorted together with the vocabulary, the terms form one run per word, one longer than its count.
+    """
+
+    def run_bounds(ordered: Column) -> Column:
+        return F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda at: ~F.get(ordered, at - 1).eqNullSafe(F.get(ordered, at)),
+        )
+
+    def counts(bounds: Column) -> Column:
+        return F.transform(words, lambda _, at: F.get(bounds, at + 1) - F.get(bounds, at) - 1)
+
+    words = F.lit(vocabulary).cast("array<string>")
+    common = F.filter(terms, lambda term: term.isin(vocabulary))
+    return _let(_let(F.sort_array(F.concat(common, words)), run_bounds), counts)
+
+
 def _divergence(counts: Column, shares: Sequence[float]) -> Column:
     """The Jensen-Shannon divergence, in bits, between a histogram and a distribution."""
 

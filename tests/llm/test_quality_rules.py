@@ -73,6 +73,24 @@ def test_distances_are_those_to_the_nearest_reference(spark):
     assert row.word_distance == pytest.approx(distance([2 / 3, 0, 1 / 3], [0.3, 0.2, 0.5]))
 
 
+def test_both_histograms_equal_brute_force(spark):
+    shares = {"zz": 0.1, "é": 0.2, "a": 0.3, "ａ": 0.05, "𝐚": 0.05, "absent": 0.1}
+    reference = Reference([0.4, 0.2, 0.1, 0.1, 0.1, 0.06, 0.04], shares)
+    rules = Rules(min_histogram_characters=1, min_histogram_words=1, references={"x": reference})
+    classes = ["abzéａ𝐚", " \t\n\u00a0", "AÉ", ",", "7", "¿", "#😀"]
+    draw = random.Random(1)
+    words, gaps = ["zz", "é", "É", "a", "A", "ab", "ａ", "𝐚"], "    \t\n\u00a0,7¿#😀"
+    drawn = [draw.choices(words, k=size) for size in range(1, 60)]
+    texts = ["".join(word + draw.choice(gaps) for word in terms) for terms in drawn]
+    result = assess_quality(documents(spark, list(enumerate(texts))), rules)
+    for row, text, terms in zip(sorted(result.collect()), texts, drawn, strict=True):
+        characters = [sum(map(text.count, members)) / len(text) for members in classes]
+        bins = Counter(term if term in shares else None for term in map(str.lower, terms))
+        observed = [bins[word] / len(terms) for word in [*shares, None]]
+        assert row.character_distance == pytest.approx(distance(characters, reference.characters))
+        assert row.word_distance == pytest.approx(distance(observed, [*shares.values(), 0.2]))
+
+
 def test_prose_stays_and_junk_goes(spark):
     clean = [ENGLISH, *(prose(size, 1, lang) for size in (55, 900) for lang in ("en", "de", "es"))]
     words = prose(400, 2).split()
