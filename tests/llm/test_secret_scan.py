@@ -32,7 +32,7 @@ def plain_spans(text):
         "hex": ("[0-9a-f]+", 0, 32),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in rules.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -130,6 +130,13 @@ def test_rule_spans_stay_on_odd_rows(spark, tagger):
     assert {span.kind for row in result for span in row.spans} == {*RULE_KINDS, "tagged"}
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tagger):
+    texts = [(1, '😀 Token = "' + "0a" * 16 + '"'), (2, "password = 1234567")]
+    found = dict(find_secrets(documents(spark, texts), tagger).collect())
+    assert list(map(tuple, found[1])) == [("assign", 2, 43), ("hex", 11, 43)]
+    assert not [span for span in found[2] if span.kind in RULE_KINDS]
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, "")]])
 def test_a_tagger_needs_no_text(spark, texts):
     table = documents(spark, texts)
