@@ -1,7 +1,9 @@
 """Moving small sets of rows into and out of Spark."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,6 +57,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_and_shuffled_bytes(spark: SparkSession, run: Callable[[], DataFrame]) -> tuple[list, int]:
+    """The ``rows`` of a computation, and what all its jobs wrote into shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        found = rows(run())
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return found, sum(attempt.shuffleWriteBytes() for attempt in attempts)
+
+
 def check_simrank_lists(found: list[tuple], links, k: int) -> None:
     """Each score is at most 0.01 too low, and no omitted site is more than that above the last."""
     truth, lists = brute_force.simrank(links, 0.6), defaultdict(list)
