@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from colink import limits
+from colink.graphs.simrank import recommend_by_simrank
 from colink.learning import best_products
 from colink.learning.packed import pack
 from colink.sources.scratch import store
-from tests.helpers import frame, rows_and_shuffled_bytes
+from tests.helpers import check_simrank_lists, frame, graph_of, rows_and_shuffled_bytes
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +31,12 @@ def test_vectors_are_not_shuffled_for_each_pair_of_blocks(spark, monkeypatch):
     np.fill_diagonal(products, -np.inf)
     assert [row[:2] for row in found] == list(enumerate(products.argmax(axis=1)))
     assert shuffled < 2_000_000
+
+
+def test_simrank_sends_referrers_once_per_block(spark):
+    draw = np.random.default_rng(0)
+    links = {(site, int(target)) for site in range(600) for target in draw.integers(0, 600, 4)}
+    graph = graph_of(spark, links)
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend_by_simrank(graph, 3))
+    check_simrank_lists(found, links, 3)
+    assert shuffled < 3_000_000
