@@ -1,5 +1,9 @@
 """What operators shuffle once their tables are too large to broadcast. All graphs are made up."""
 
+import random
+from collections import Counter
+from functools import cache
+
 import numpy as np
 import pytest
 
@@ -7,9 +11,32 @@ from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
 from colink.learning import best_products
 from colink.learning.packed import pack
+from colink.operators.pairs import count_partners
 from colink.sources.scratch import store
+from tests import brute_force
 from tests.helpers import check_simrank_lists, frame, graph_of, rows_and_shuffled_bytes
 
+HUB_LIMIT = 250
+
+
+@cache
+def crowded_links() -> frozenset:
+    """Each site has two of ten targets, and every second one a hub as well."""
+    chance = random.Random(0)
+    links = {(site, target) for site in range(800) for target in chance.sample(range(10), 2)}
+    return frozenset(links | {(site, -1) for site in range(0, 800, 2)})
+
+
+@cache
+def crowded_scores() -> dict:
+    return brute_force.scores(crowded_links())
+
+
+@pytest.fixture
+def hub_graph(spark, monkeypatch):
+    monkeypatch.setattr(limits, "HUB_REFERRERS", HUB_LIMIT)
+    return graph_of(spark, crowded_links())
+
 
 @pytest.fixture(autouse=True)
 def only_tiny_broadcasts(monkeypatch):
@@ -40,3 +67,9 @@ def test_simrank_sends_referrers_once_per_block(spark):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend_by_simrank(graph, 3))
     check_simrank_lists(found, links, 3)
     assert shuffled < 3_000_000
+
+
+def test_partners_are_counted_without_shuffling_the_pairs(spark, hub_graph):
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: count_partners(hub_graph))
+    assert dict(found) == Counter(site for site, _ in crowded_scores())
+    assert shuffled < 2 * len(crowded_scores())
