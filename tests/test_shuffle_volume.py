@@ -12,6 +12,7 @@ from colink.graphs.simrank import recommend_by_simrank
 from colink.learning import best_products
 from colink.learning.packed import pack
 from colink.operators.pairs import count_partners
+from colink.operators.recommend import recommend
 from colink.sources.scratch import store
 from tests import brute_force
 from tests.helpers import check_simrank_lists, frame, graph_of, rows_and_shuffled_bytes
@@ -73,3 +74,9 @@ def test_partners_are_counted_without_shuffling_the_pairs(spark, hub_graph):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: count_partners(hub_graph))
     assert dict(found) == Counter(site for site, _ in crowded_scores())
     assert shuffled < 2 * len(crowded_scores())
+
+
+def test_lists_with_hubs_are_made_without_shuffling_the_pairs(spark, hub_graph):
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend(hub_graph, 3))
+    assert found == brute_force.top(crowded_scores(), 3)
+    assert shuffled < 3 * len(crowded_scores())
