@@ -11,11 +11,12 @@ from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
 from colink.learning import best_products
 from colink.learning.packed import pack
+from colink.operators import codes
 from colink.operators.pairs import count_partners
-from colink.operators.recommend import recommend
+from colink.operators.recommend import recommend, recommend_rescored
 from colink.sources.scratch import store
 from tests import brute_force
-from tests.helpers import check_simrank_lists, frame, graph_of, rows_and_shuffled_bytes
+from tests.helpers import check_simrank_lists, frame, graph_of, rows, rows_and_shuffled_bytes
 
 HUB_LIMIT = 250
 
@@ -80,3 +81,22 @@ def test_lists_with_hubs_are_made_without_shuffling_the_pairs(spark, hub_graph):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend(hub_graph, 3))
     assert found == brute_force.top(crowded_scores(), 3)
     assert shuffled < 3 * len(crowded_scores())
+
+
+def rescored_lists() -> list[tuple]:
+    sets = brute_force.link_sets(crowded_links())
+    meeting = {(a, b): s for (a, b), s in crowded_scores().items() if sets[a] & sets[b] != {-1}}
+    return brute_force.top(meeting, 3)
+
+
+def test_candidates_are_rescored_without_shuffling_the_pairs(spark, hub_graph):
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: recommend_rescored(hub_graph, 3, HUB_LIMIT)
+    )
+    assert found == rescored_lists()
+    assert shuffled < 2 * len(crowded_scores())
+
+
+def test_hub_counts_travel_with_codes_that_fill_a_word(spark, hub_graph, monkeypatch):
+    monkeypatch.setattr(codes, "LARGEST_WORD", 5000)
+    assert rows(recommend_rescored(hub_graph, 3, HUB_LIMIT)) == rescored_lists()
