@@ -10,11 +10,12 @@ import pytest
 from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
 from colink.learning import best_products
+from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
 from colink.operators import codes
 from colink.operators.pairs import count_partners
 from colink.operators.recommend import recommend, recommend_rescored
-from colink.sources.scratch import store
+from colink.sources.scratch import scratch_scope, store
 from tests import brute_force
 from tests.helpers import check_simrank_lists, frame, graph_of, rows, rows_and_shuffled_bytes
 
@@ -100,3 +101,11 @@ def test_candidates_are_rescored_without_shuffling_the_pairs(spark, hub_graph):
 def test_hub_counts_travel_with_codes_that_fill_a_word(spark, hub_graph, monkeypatch):
     monkeypatch.setattr(codes, "LARGEST_WORD", 5000)
     assert rows(recommend_rescored(hub_graph, 3, HUB_LIMIT)) == rescored_lists()
+
+
+def test_an_iteration_of_the_embedding_stores_each_vector_once(spark):
+    graph = graph_of(spark, crowded_links())
+    with scratch_scope() as scope:
+        assert embed_sites(graph, dimensions=4, iterations=1).count() == 800
+        vectors = [table.count for table in scope.tables.values() if "vector" in table.rows.columns]
+    assert vectors == [800, 11, 800]
