@@ -1,12 +1,25 @@
-"""Sites reached through chains of recommendations."""
+"""Sites reached through chains of recommendations.
 
+Starts that lie close together reach many of the same sites. So they are dealt into blocks by
+neighbourhood, each block receives once the lists that its walks can come to, and the walks
+themselves, which are many times more, never leave the block's task.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colink.functions.scores import in_billionths
-from colink.operators.joins import lookup, task_count
-from colink.operators.ranking import check_k, top_per_group
-from colink.sources.scratch import store
+from colink import limits
+from colink.operators.joins import lookup, own_slice, slice_count, task_count
+from colink.operators.ranking import check_k
+from colink.sources.scratch import Table, store
+from colink.sources.shipping import ship_package
+
+# These sizes decide how much is shuffled and held at once. No result depends on them.
+_LEADER_JUMPS = 2
+_WALKS_AT_ONCE = 1_000_000
 
 
 def recommend_by_walks(recommendations: DataFrame, k: int, moves: int = 3) -> DataFrame:
@@ -26,23 +39,76 @@ def recommend_by_walks(recommendations: DataFrame, k: int, moves: int = 3) -> Da
         ),
         longest=F.max(F.size("options")),
     )
-    at_start = options.rows.selectExpr("at AS site_id", "at", "1D AS score")
-
-    def moved(walks: DataFrame, move: int) -> DataFrame:
-        reach = options.count * (options.stats["longest"] or 0) ** move
-        return (
-            lookup(walks, options, "at")
-            .repartition(task_count(walks.sparkSession, reach), "site_id")
-            .sortWithinPartitions("site_id")
-            .selectExpr("site_id", "score / total / 2 AS weight", "inline(options)")
-            .groupBy("site_id", F.col("similar_site").alias("at"))
-            .agg(F.expr("sum(weight * similarity)").alias("score"))
+    longest = options.stats["longest"] or 1
+    members = _blocks(options, rows_per_start=longest ** (moves - 1) + k)
+    members = members.withColumn("starts", F.lit(True))
+    for _ in range(moves - 1):
+        itself_and_onward = F.concat(F.array("at"), "options.similar_site")
+        members = (
+            lookup(members, options, "at")
+            .select("block", "starts", F.posexplode(itself_and_onward).alias("place", "at"))
+            .groupBy("block", "at")
+            .agg(F.expr("bool_or(starts AND place = 0) AS starts"))
         )
+    starts_at_once = max(1, _WALKS_AT_ONCE // longest**moves)
+
+    def walk(block: pa.Table) -> pa.Table:
+        return _best_reached(block, k, moves, starts_at_once)
+
+    ship_package(recommendations.sparkSession)
+    result = recommendations.selectExpr("site_id", "similar_site", "0D AS score", "1 AS rank")
+    blocks = lookup(members, options, "at").groupBy("block")
+    return blocks.applyInArrow(walk, result.schema.toNullable())
+
+
+def _blocks(options: Table, rows_per_start: int) -> DataFrame:
+    """The ``block`` of each site ``at``. Sites follow the neighbour with the smallest hash."""
+    nearby = F.concat(F.array("at"), "options.similar_site")
+    hashed = F.transform(nearby, lambda site: F.struct(F.xxhash64(site), site.alias("site")))
+    leaders = store(options.rows.select("at", F.array_min(hashed)["site"].alias("leader")))
+    for _ in range(_LEADER_JUMPS):
+        onward = lookup(leaders.rows, leaders.named("leader", "next"), "leader", "left")
+        leaders = store(onward.select("at", F.coalesce("next", "leader").alias("leader")))
+
+    slices = slice_count(F.count("*") * rows_per_start, limits.HOT_KEY_ROWS).alias("slices")
+    crowds = store(leaders.rows.groupBy("leader").agg(slices).where(F.col("slices") > 1))
+    blocks = F.lit(task_count(options.rows.sparkSession, options.count * rows_per_start))
+    block = own_slice(blocks, "leader", own_slice(F.col("slices"), "at"))
+    return lookup(leaders.rows, crowds, "leader", "left").select("at", block.alias("block"))
+
+
+def _best_reached(block: pa.Table, k: int, moves: int, starts_at_once: int) -> pa.Table:
+    """The lists of a block's starts. Sites go by their places among the block's sorted ids."""
+    block = block.sort_by("at")
+    options = block["options"].combine_chunks()
+    onward, similarities = options.flatten().flatten()
+    ids = pc.unique(pa.chunked_array([onward, *block["at"].cast(onward.type).chunks])).sort()
+    owners, targets = (pc.index_in(sites, ids).to_numpy() for sites in (block["at"], onward))
+    lengths = np.zeros(len(ids), np.int64)
+    lengths[owners] = options.value_lengths().to_numpy()
+    ends = np.cumsum(lengths)
+    chances = similarities.to_numpy() / block["total"].to_numpy().repeat(lengths[owners]) / 2
+
+    def best_of(rows: np.ndarray) -> pa.Table:
+        starts = owners[rows]
+        walk, at, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        # Horner's rule: starting a fresh walk before each move weights the n-th move by 1 / 2^n.
+        for _ in range(moves):
+            walk, at = np.append(walk, np.arange(len(starts))), np.append(at, starts)
+            score, ways = np.append(score, np.ones(len(starts))), lengths[at]
+            taken = np.arange(ways.sum()) + (ends[at] - np.cumsum(ways)).repeat(ways)
+            arrivals = walk.repeat(ways) * len(ids) + targets[taken]
+            reached, which = np.unique(arrivals, return_inverse=True)
+            score = np.bincount(which, score.repeat(ways) * chances[taken])
+            walk, at = np.divmod(reached, len(ids))
+
+        order = np.lexsort([-np.floor(score * 1e9 + 0.5), walk])
+        order = order[(at != starts[walk])[order]]
+        rank = np.arange(len(order)) - np.searchsorted(walk[order], walk[order]) + 1
+        order, rank = order[rank <= k], rank[rank <= k].astype(np.int32)
+        columns = [block["at"].take(rows[walk[order]]), ids.take(at[order]), score[order], rank]
+        return pa.table(columns, ["site_id", "similar_site", "score", "rank"])
 
-    # Horner's rule: starting a fresh walk before each move weights the n-th move by 1 / 2^n.
-    reached = moved(at_start, 1)
-    for move in range(2, moves + 1):
-        reached = moved(reached.unionByName(at_start), move)
-    others = reached.where("at != site_id").withColumnRenamed("at", "similar_site")
-    order = [in_billionths(F.col("score")).desc(), "similar_site"]
-    return top_per_group(others, ["site_id"], order, k)
+    starting = np.flatnonzero(block["starts"].to_numpy())
+    cuts = range(starts_at_once, len(starting), starts_at_once)
+    return pa.concat_tables(map(best_of, np.split(starting, cuts)))

@@ -9,6 +9,7 @@ import pytest
 
 from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
+from colink.graphs.walks import recommend_by_walks
 from colink.learning import best_products
 from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
@@ -109,3 +110,19 @@ def test_an_iteration_of_the_embedding_stores_each_vector_once(spark):
         assert embed_sites(graph, dimensions=4, iterations=1).count() == 800
         vectors = [table.count for table in scope.tables.values() if "vector" in table.rows.columns]
     assert vectors == [800, 11, 800]
+
+
+def test_walks_stay_in_their_task(spark):
+    chance, moves = random.Random(0), np.zeros((600, 600))
+    for site in range(600):
+        for other in chance.sample([n for n in range(site % 10, 600, 10) if n != site], 10):
+            moves[site, other] = chance.random()
+    listed = [(int(a), int(b), moves[a, b]) for a, b in zip(*moves.nonzero())]
+    lists = frame(spark, listed, "site_id bigint, similar_site bigint, similarity double")
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend_by_walks(lists, 1))
+
+    moves /= 2 * moves.sum(axis=1, keepdims=True)
+    scores = moves + moves @ moves + moves @ moves @ moves
+    np.fill_diagonal(scores, 0)
+    assert found == [(n, row.argmax(), pytest.approx(row.max()), 1) for n, row in enumerate(scores)]
+    assert shuffled < 1_000_000
