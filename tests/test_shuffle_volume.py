@@ -15,7 +15,7 @@ from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
 from colink.operators import codes
 from colink.operators.pairs import count_partners
-from colink.operators.recommend import recommend, recommend_rescored
+from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
 from colink.sources.scratch import scratch_scope, store
 from tests import brute_force
 from tests.helpers import check_simrank_lists, frame, graph_of, rows, rows_and_shuffled_bytes
@@ -126,3 +126,14 @@ def test_walks_stay_in_their_task(spark):
     np.fill_diagonal(scores, 0)
     assert found == [(n, row.argmax(), pytest.approx(row.max()), 1) for n, row in enumerate(scores)]
     assert shuffled < 1_000_000
+
+
+def test_owners_are_compared_without_shuffling_the_pairs(spark):
+    graph = graph_of(spark, crowded_links())
+    owners = spark.range(800).selectExpr("id AS src_id", "concat('owner', id % 7) AS owner")
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: recommend_other_owners(graph, owners, 3)
+    )
+    unrelated = {(a, b): score for (a, b), score in crowded_scores().items() if (a - b) % 7}
+    assert found == brute_force.top(unrelated, 3)
+    assert shuffled < 2 * len(crowded_scores())
