@@ -62,10 +62,7 @@ def shared_buckets(signed: DataFrame, band_size: int) -> Table:
 
     Columns: ``bucket`` (a hash of the band), ``site_id``, ``out_degree``, ``members``.
     """
-    starts = _band_starts(band_size)
-    bucket = F.xxhash64("start", F.slice("signature", F.col("start"), band_size)).alias("bucket")
-    entries = signed.withColumn("start", F.explode(starts)).select(bucket, "site_id", "out_degree")
-    members = F.col("members")
+    entries, members = _bands(signed, band_size), F.col("members")
     sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(members > 1))
     return store(lookup(entries, sizes, "bucket", load=members), largest=F.max(members))
 
@@ -115,8 +112,7 @@ def banding_report(
 
     def layout(bands: int) -> DataFrame:
         size = SIGNATURE_LENGTH // bands
-        entries = shared_buckets(signed.rows, size).rows.select("site_id", "bucket")
-        partners = partner_counts(PairSearch(LinkGraph(entries.toDF(*LINK))))
+        partners = partner_counts(PairSearch(_bucket_graph(graph, signed.rows, size)))
         found = _agrees_on_band(size)
         chance = 1 - F.pow(1 - F.pow("similarity", size), bands)
         outcomes = truth.select("pairs", found.alias("found"), chance.alias("chance"))
@@ -132,6 +128,34 @@ def banding_report(
     return reduce(DataFrame.unionByName, map(layout, band_counts))
 
 
+def _bucket_graph(graph: LinkGraph, signed: DataFrame, band_size: int) -> LinkGraph:
+    """Links from sites to buckets, in which two sites share a target if they agree on a band.
+
+    The members of a bucket share a target, so without hubs they fit into an array. Then the bands
+    are shuffled only once, and the many buckets that have the same members count as one.
+    """
+    if graph.targets.largest > limits.HUB_REFERRERS:
+        entries = shared_buckets(signed, band_size).rows.select("site_id", "bucket")
+        return LinkGraph(entries.toDF(*LINK))
+    members = F.col("members")
+    return LinkGraph.stored(
+        _bands(signed, band_size)
+        .repartition(task_count(graph.spark, graph.sites.count * SIGNATURE_LENGTH), "bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("site_id")).alias("members"))
+        .where(F.size(members) > 1)
+        .groupBy(members)
+        .agg(F.min("bucket").alias("dst_id"))
+        .withColumn("src_id", F.explode(members))
+    )
+
+
+def _bands(signed: DataFrame, band_size: int) -> DataFrame:
+    starts = _band_starts(band_size)
+    bucket = F.xxhash64("start", F.slice("signature", F.col("start"), band_size)).alias("bucket")
+    return signed.withColumn("start", F.explode(starts)).select(bucket, "site_id", "out_degree")
+
+
 def _band_starts(band_size: int) -> Column:
     return F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH - band_size + 1), F.lit(band_size))
 

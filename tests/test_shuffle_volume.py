@@ -13,7 +13,7 @@ from colink.graphs.walks import recommend_by_walks
 from colink.learning import best_products
 from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
-from colink.operators import codes
+from colink.operators import codes, minhash
 from colink.operators.pairs import count_partners
 from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
 from colink.sources.scratch import scratch_scope, store
@@ -137,3 +137,10 @@ def test_owners_are_compared_without_shuffling_the_pairs(spark):
     unrelated = {(a, b): score for (a, b), score in crowded_scores().items() if (a - b) % 7}
     assert found == brute_force.top(unrelated, 3)
     assert shuffled < 2 * len(crowded_scores())
+
+
+def test_buckets_with_the_same_members_are_stored_once(spark):
+    graph = graph_of(spark, [(site, site // 2) for site in range(100)])
+    with scratch_scope() as scope:
+        assert rows(minhash.banding_report(graph, [64], 0.5)) == [(64, 2, 50, 50, 50, 1.0)]
+        assert max(table.count for table in scope.tables.values()) <= 200
