@@ -144,3 +144,11 @@ def test_buckets_with_the_same_members_are_stored_once(spark):
     with scratch_scope() as scope:
         assert rows(minhash.banding_report(graph, [64], 0.5)) == [(64, 2, 50, 50, 50, 1.0)]
         assert max(table.count for table in scope.tables.values()) <= 200
+
+
+def test_strong_neighbours_are_found_without_shuffling_the_pairs(spark, hub_graph):
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: recommend(hub_graph, 3, min_similarity=0.3)
+    )
+    assert found == [row for row in brute_force.top(crowded_scores(), 3) if row[2] >= 0.3]
+    assert shuffled < 3 * len(crowded_scores())
