@@ -14,7 +14,7 @@ from colink.learning import best_products
 from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
 from colink.operators import codes, minhash
-from colink.operators.pairs import count_partners
+from colink.operators.pairs import count_partners, score_pairs_in_id_order
 from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
 from colink.sources.scratch import scratch_scope, store
 from tests import brute_force
@@ -152,3 +152,18 @@ def test_strong_neighbours_are_found_without_shuffling_the_pairs(spark, hub_grap
     )
     assert found == [row for row in brute_force.top(crowded_scores(), 3) if row[2] >= 0.3]
     assert shuffled < 3 * len(crowded_scores())
+
+
+def named_links() -> list[tuple[str, str]]:
+    """Fifty groups of twelve sites with long names that do not compress."""
+    chance = random.Random(0)
+    return [(chance.randbytes(250).hex(), str(site % 50)) for site in range(600)]
+
+
+def test_pair_files_shuffle_one_name_of_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 100)
+    graph = graph_of(spark, named_links(), "string")
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: score_pairs_in_id_order(graph))
+    scores = brute_force.scores(named_links())
+    assert found == sorted((a, b, score) for (a, b), score in scores.items() if a < b)
+    assert shuffled < 1250 * len(found)
