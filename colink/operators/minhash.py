@@ -38,23 +38,31 @@ def signatures(graph: LinkGraph) -> DataFrame:
     The share of equal positions in two signatures estimates the Jaccard index of the two sets.
     """
     blocks = F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH // _BLOCK))
-    piece = ["site_id", "out_degree", "slice"]
+    piece, degree = ["site_id", "slice"], F.col("out_degree")
+    # A task holds the minima of all its sites at once, so tasks are sized by those.
+    tasks = task_count(graph.spark, graph.link_count + graph.sites.count * SIGNATURE_LENGTH)
     pieces = (
-        graph.sites.attach(graph.edges)
+        graph.sites.above(limits.HOT_KEY_ROWS)
+        .attach(graph.edges, "left")
         .withColumnRenamed("src_id", "site_id")
-        .withColumn("slice", own_slice(slice_count(F.col("out_degree")), "dst_id"))
-        .repartition(task_count(graph.spark, graph.link_count), *piece)
+        .withColumn("slice", F.when(degree.isNotNull(), own_slice(slice_count(degree), "dst_id")))
+        .repartition(tasks, *piece)
         .withColumn("block", F.explode(blocks))
         .withColumn("seed", F.xxhash64("dst_id", "block"))
         .groupBy(*piece, "block")
-        .agg(elementwise("min(xxhash64(seed, {i}))", _BLOCK).alias("minima"))
-        .groupBy(*piece)
+        .agg(
+            F.count("*").alias("out_degree"),
+            elementwise("min(xxhash64(seed, {i}))", _BLOCK).alias("minima"),
+        )
+        .groupBy(*piece, "out_degree")
         .agg(F.expr("flatten(sort_array(collect_list(struct(block, minima))).minima) AS signature"))
     )
     if graph.sites.largest <= limits.HOT_KEY_ROWS:
         return pieces.drop("slice")
-    merged = elementwise("min(signature[{i}])", SIGNATURE_LENGTH)
-    return pieces.groupBy("site_id", "out_degree").agg(merged.alias("signature"))
+    merged = elementwise("min(signature[{i}])", SIGNATURE_LENGTH).alias("signature")
+    is_whole = F.col("slice").isNull()
+    huge = pieces.where(~is_whole).groupBy("site_id").agg(F.sum("out_degree"), merged)
+    return pieces.where(is_whole).drop("slice").union(huge)
 
 
 def shared_buckets(signed: DataFrame, band_size: int) -> Table:

@@ -6,6 +6,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from colink import limits
 from colink.graphs.simrank import recommend_by_simrank
@@ -167,3 +168,18 @@ def test_pair_files_shuffle_one_name_of_a_pair(spark, monkeypatch):
     scores = brute_force.scores(named_links())
     assert found == sorted((a, b, score) for (a, b), score in scores.items() if a < b)
     assert shuffled < 1250 * len(found)
+
+
+def test_a_task_holds_a_bounded_number_of_signatures(spark, monkeypatch):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 50 * minhash.SIGNATURE_LENGTH)
+    signed = store(minhash.signatures(graph_of(spark, crowded_links()))).rows
+    assert max(count for _, count in rows(signed.groupBy(F.input_file_name()).count())) < 100
+
+
+def test_only_the_signatures_of_huge_sites_are_shuffled(spark, monkeypatch):
+    graph = graph_of(spark, crowded_links() | {(0, target) for target in range(300)})
+    usual = rows(minhash.signatures(graph))
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 100)
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: minhash.signatures(graph))
+    assert found == usual
+    assert shuffled < 100 * len(found)
