@@ -183,3 +183,10 @@ def test_only_the_signatures_of_huge_sites_are_shuffled(spark, monkeypatch):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: minhash.signatures(graph))
     assert found == usual
     assert shuffled < 100 * len(found)
+
+
+def test_lists_in_id_order_shuffle_each_name_once(spark):
+    graph = graph_of(spark, named_links(), "string")
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend(graph, 10, mixed_ids=True))
+    assert found == brute_force.top(brute_force.scores(named_links()), 10)
+    assert shuffled < 1000 * len(found)
