@@ -66,7 +66,7 @@ def signatures(graph: LinkGraph) -> DataFrame:
 
 
 def shared_buckets(signed: DataFrame, band_size: int) -> Table:
-    """The bands of stored signatures on which two or more sites agree, one row for each site.
+    """The bands of signatures on which two or more sites agree, one row for each site.
 
     Columns: ``bucket`` (a hash of the band), ``site_id``, ``out_degree``, ``members``.
     """
@@ -83,10 +83,13 @@ def banded_pairs(
     With bands of 3, a pair at 0.5 is found with probability 0.996, and equal sets always are.
     Hubs crowd some buckets with sites that are not similar. Pairing those up would be quadratic, so
     there the two tests swap places: the prefix filter proposes pairs and the bands confirm them.
+
+    A signature is larger than most link sets, so signatures are computed again instead of stored.
+    They are joined only to similar pairs that no calm bucket has vouched for.
     """
     share = as_fraction(threshold)
-    signed = store(signatures(graph).where(F.col("out_degree") >= min_degree))
-    entries, members = shared_buckets(signed.rows, band_size), F.col("members")
+    signed = signatures(graph).where(F.col("out_degree") >= min_degree)
+    entries, members = shared_buckets(signed, band_size), F.col("members")
     calm = entries.rows.where(members <= CROWDED_BUCKET).select("bucket", "site_id", "out_degree")
     sides = (calm.toDF("bucket", f"site_{side}", f"degree_{side}") for side in "ab")
     candidates = (
@@ -95,13 +98,18 @@ def banded_pairs(
         .where(reaches(F.least("degree_a", "degree_b"), F.greatest("degree_a", "degree_b"), share))
         .select("site_a", "site_b")
     )
-    if (entries.stats["largest"] or 0) > CROWDED_BUCKET:
-        crowd = entries.rows.where(members > CROWDED_BUCKET).selectExpr("site_id AS src_id")
-        early = store(prefixes(graph.of_sites(store(crowd.distinct())), share)).rows
-        proposed = _with_agreement(candidate_pairs(early, early, share), signed)
-        banded = proposed.where(_agrees_on_band(band_size)).select("site_a", "site_b")
-        candidates = candidates.unionByName(banded)
-    return confirm_pairs(candidates.distinct(), graph, share)
+    if (entries.stats["largest"] or 0) <= CROWDED_BUCKET:
+        return confirm_pairs(candidates.distinct(), graph, share)
+
+    pair, banded = ["site_a", "site_b"], store(candidates.distinct())
+    crowd = entries.rows.where(members > CROWDED_BUCKET).selectExpr("site_id AS src_id")
+    early = store(prefixes(graph.of_sites(store(crowd.distinct())), share)).rows
+    proposed = banded.rows.unionByName(candidate_pairs(early, early, share)).distinct()
+    marks = banded.select(*pair, F.lit(True).alias("banded"))
+    similar = store(lookup(confirm_pairs(proposed, graph, share), marks, pair, "left")).rows
+    doubtful = _with_agreement(similar.where(F.col("banded").isNull()), graph)
+    agreeing = doubtful.where(_agrees_on_band(band_size)).select(*similar.columns)
+    return similar.where("banded").union(agreeing).drop("banded")
 
 
 def banding_report(
@@ -114,13 +122,13 @@ def banding_report(
 
     All counts are exact. The sites of a huge bucket are counted in groups and not paired up.
     """
-    signed = store(signatures(graph))
-    truth = _with_agreement(_true_pairs(graph, threshold), signed)
+    signed = signatures(graph)
+    truth = _with_agreement(store(_true_pairs(graph, threshold)).rows, graph)
     truth = store(truth.select("similarity", "pairs", "agreement")).rows
 
     def layout(bands: int) -> DataFrame:
         size = SIGNATURE_LENGTH // bands
-        partners = partner_counts(PairSearch(_bucket_graph(graph, signed.rows, size)))
+        partners = partner_counts(PairSearch(_bucket_graph(graph, signed, size)))
         found = _agrees_on_band(size)
         chance = 1 - F.pow(1 - F.pow("similarity", size), bands)
         outcomes = truth.select("pairs", found.alias("found"), chance.alias("chance"))
@@ -168,8 +176,10 @@ def _band_starts(band_size: int) -> Column:
     return F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH - band_size + 1), F.lit(band_size))
 
 
-def _with_agreement(pairs: DataFrame, signed: Table) -> DataFrame:
-    """Add ``agreement``: for each position, whether the signatures of the two sites are equal."""
+def _with_agreement(pairs: DataFrame, graph: LinkGraph) -> DataFrame:
+    """Add ``agreement`` to stored pairs: for each position, whether their signatures are equal."""
+    paired = pairs.select(F.explode(F.array("site_a", "site_b")).alias("src_id")).distinct()
+    signed = store(signatures(graph.of_sites(store(paired))))
     for side in ("site_a", "site_b"):
         signature = signed.select("site_id", "signature").named(side, f"{side}_signature")
         pairs = lookup(pairs, signature, side)

@@ -190,3 +190,11 @@ def test_lists_in_id_order_shuffle_each_name_once(spark):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: recommend(graph, 10, mixed_ids=True))
     assert found == brute_force.top(brute_force.scores(named_links()), 10)
     assert shuffled < 1000 * len(found)
+
+
+def test_banding_stores_no_signatures_of_sites_without_a_similar_one(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED_BUCKET", 1)
+    graph = graph_of(spark, [(site, max(site, 1)) for site in range(500)])
+    with scratch_scope() as scope:
+        assert rows(minhash.banded_pairs(graph, 0.5)) == [(0, 1, 1, 1.0)]
+        assert max(table.size for table in scope.tables.values()) < 500 * minhash.SIGNATURE_LENGTH
