@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.operators.graph import LinkGraph
 from colink.operators.joins import lookup, own_slice, slice_count, tiled_join
 from colink.operators.link_sets import common_targets
@@ -46,9 +47,36 @@ def mutual_pairs(recommendations: DataFrame) -> DataFrame:
 def explain_recommendations(
     recommendations: DataFrame, graph: LinkGraph, reason_count: int
 ) -> DataFrame:
-    """Add ``shared_count`` and ``reasons``: the shared targets with the fewest referrers."""
+    """Add ``shared_count`` and ``reasons``: the shared targets with the fewest referrers.
+
+    Short link sets are intersected as arrays. Only pairs with a long one go link by link.
+    """
     entry = ["site_id", "similar_site", "rank"]
-    pairs = recommendations.select(*entry)
+    pairs, long = recommendations.select(*entry), graph.sites.above(limits.SHORT_SET)
+    if graph.has_long_sets:
+        pairs = store(pairs).rows
+    rarest_first = F.sort_array(F.collect_list(F.struct("referrer_count", "dst_id")))["dst_id"]
+    short_links = graph.targets.attach(long.attach(graph.edges, "left_anti"))
+    sets = store(short_links.groupBy("src_id").agg(rarest_first.alias("targets")))
+    compared = pairs
+    for site in ("similar_site", "site_id"):
+        compared = lookup(compared, sets.named(site, f"{site}_targets"), site)
+    shared = F.filter("site_id_targets", lambda own: F.array_contains("similar_site_targets", own))
+    explained = compared.select(
+        *entry,
+        F.size(shared).cast("bigint").alias("shared_count"),
+        F.slice(shared, 1, reason_count).alias("reasons"),
+    ).where(F.col("shared_count") > 0)
+    if not graph.has_long_sets:
+        return explained
+    for site in ("site_id", "similar_site"):
+        pairs = lookup(pairs, long.table.named(site, f"{site}_degree"), site, "left")
+    pairs = pairs.where(F.coalesce("site_id_degree", "similar_site_degree").isNotNull())
+    return explained.unionByName(_explained_by_links(pairs.select(*entry), graph, reason_count))
+
+
+def _explained_by_links(pairs: DataFrame, graph: LinkGraph, reason_count: int) -> DataFrame:
+    entry = pairs.columns
     for site in ("site_id", "similar_site"):
         pairs = lookup(pairs, graph.sites.table.named(site, f"{site}_degree"), site)
     shared = common_targets(store(pairs).rows, graph, "site_id", "similar_site")

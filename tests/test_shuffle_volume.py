@@ -15,6 +15,7 @@ from colink.learning import best_products
 from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
 from colink.operators import codes, minhash
+from colink.operators.lists import explain_recommendations
 from colink.operators.pairs import count_partners, score_pairs_in_id_order
 from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
 from colink.sources.scratch import scratch_scope, store
@@ -198,3 +199,14 @@ def test_banding_stores_no_signatures_of_sites_without_a_similar_one(spark, monk
     with scratch_scope() as scope:
         assert rows(minhash.banded_pairs(graph, 0.5)) == [(0, 1, 1, 1.0)]
         assert max(table.size for table in scope.tables.values()) < 500 * minhash.SIGNATURE_LENGTH
+
+
+def test_reasons_take_no_row_for_each_target_of_a_pair(spark):
+    graph = graph_of(spark, [(site, target) for site in range(50) for target in range(60)])
+    listed = [(a, b, b + 1) for a in range(50) for b in range(50) if a != b]
+    lists = frame(spark, listed, "site_id bigint, similar_site bigint, rank int")
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: explain_recommendations(lists, graph, 3)
+    )
+    assert found == [(*row, 60, [0, 1, 2]) for row in listed]
+    assert shuffled < 150 * len(listed)
