@@ -16,7 +16,7 @@ from colink.learning.embeddings import embed_sites
 from colink.learning.packed import pack
 from colink.operators import codes, minhash
 from colink.operators.lists import explain_recommendations
-from colink.operators.pairs import count_partners, score_pairs_in_id_order
+from colink.operators.pairs import count_partners, score_given_pairs, score_pairs_in_id_order
 from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
 from colink.sources.scratch import scratch_scope, store
 from tests import brute_force
@@ -210,3 +210,14 @@ def test_reasons_take_no_row_for_each_target_of_a_pair(spark):
     )
     assert found == [(*row, 60, [0, 1, 2]) for row in listed]
     assert shuffled < 150 * len(listed)
+
+
+def test_a_link_does_not_carry_all_other_links_of_its_site(spark):
+    chance = random.Random(0)
+    links = [(site, chance.getrandbits(60)) for site in range(200) for _ in range(100)]
+    graph = graph_of(spark, links)
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: score_given_pairs(graph.edges, graph, "src_id", "dst_id")
+    )
+    assert found == sorted((*link, 0, 100, 0.0) for link in links)
+    assert shuffled < 150 * len(links)
