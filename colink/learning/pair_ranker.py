@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from colink.functions.scores import jaccard
 from colink.learning.topics import topic_beliefs
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import lookup
+from colink.operators.joins import lookup, never_broadcast, task_count
+from colink.operators.overlap import PairSearch
 from colink.operators.pairs import pair_overlaps
+from colink.operators.parcels import tallied
 from colink.sources.scratch import Table, store
 
 FEATURES = ["similarity", "log_shared", "log_smaller", "log_larger", "agreement", "agreement_odds"]
@@ -22,26 +24,63 @@ def rank_pairs(graph: LinkGraph, labels: Table) -> DataFrame:
     agree. It is trained on pairs from one half of the labels, with topics inferred from the other
     half, so that it sees the agreement as it will be for sites without a label.
     """
-    pairs = pair_overlaps(graph)
     first_half = F.xxhash64("src_id") < 0
-    examples = pairs
+    truth = labels.where(first_half)
+    examples = _features(graph.of_sites(truth), topic_beliefs(graph, labels.where(~first_half)))
     for side in "ab":
-        truth = labels.where(first_half).named(f"site_{side}", f"topic_{side}")
-        examples = lookup(examples, truth, f"site_{side}")
-    examples = _with_features(examples, topic_beliefs(graph, labels.where(~first_half)))
+        examples = lookup(examples, truth.named(f"site_{side}", f"topic_{side}"), f"site_{side}")
     probability = _fit(examples.withColumn("label", F.expr("double(topic_a = topic_b)")))
-    return _with_features(pairs, topic_beliefs(graph, labels)).select(
+    return _features(graph, topic_beliefs(graph, labels)).select(
         "site_a", "site_b", "similarity", probability.alias("probability")
     )
 
 
 def with_topic_agreement(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
     """Add ``agreement``: the chance of one topic if each site's is drawn from all its beliefs."""
-    entries = F.sort_array(F.collect_list(F.struct("topic", "belief")))
-    by_site = store(beliefs.groupBy("src_id").agg(entries.alias("beliefs")))
-    by_site = by_site.select("src_id", F.map_from_entries("beliefs"))
+    by_site = store(_by_site(beliefs)).select("src_id", F.map_from_entries("beliefs"))
     for side in "ab":
         pairs = lookup(pairs, by_site.named(f"site_{side}", side), f"site_{side}", "left")
+    return _compared(pairs)
+
+
+def overlaps_with_agreement(graph: LinkGraph, beliefs: DataFrame) -> DataFrame:
+    """``pair_overlaps`` with the ``agreement`` of each pair.
+
+    The beliefs travel with the links and are compared where those meet, so a pair carries just one
+    number. The referrers of a hub are too many for that.
+    """
+    search = PairSearch(graph)
+    if search.has_hubs:
+        return with_topic_agreement(pair_overlaps(graph), beliefs)
+    codes, size = search.codes, graph.targets.listed_pairs / 2
+    sites = codes.table.rows.toDF("src_id", "site")
+    described = sites.join(never_broadcast(_by_site(beliefs)), "src_id", "left")
+    as_map = F.map_from_entries("beliefs").alias("beliefs")
+    links = search.with_roles(graph.edges, store(described).select("src_id", "site", as_map))
+    meetings = (
+        links.repartition(task_count(graph.spark, 2 * size), "dst_id")
+        .groupBy("dst_id")
+        .agg(F.collect_list(F.struct("site", "beliefs")).alias("members"))
+        .select("members", F.inline("members").alias("site", "a"))
+        .select("site", "a", F.inline("members").alias("partner", "b"))
+        .where(search.is_ascending())
+    )
+    pairs = (
+        tallied(_compared(meetings), ["site", "partner"], size)
+        .groupBy("block", "site", "partner")
+        .agg(F.sum("copies").alias("intersection_count"), F.max("agreement").alias("agreement"))
+        .withColumns({"degree_a": codes.degree("site"), "degree_b": codes.degree("partner")})
+    )
+    return codes.decode(pairs, site_a="site", site_b="partner").drop("block", "site", "partner")
+
+
+def _by_site(beliefs: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("topic", "belief")))
+    return beliefs.groupBy("src_id").agg(entries.alias("beliefs"))
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Replace the maps of beliefs ``a`` and ``b`` by their ``agreement``."""
     products = F.transform_values("a", lambda topic, own: own * F.try_element_at("b", topic))
     total = F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda x, y: x + y)
     # Behind a generator, the sum is not copied into each feature that uses it.
@@ -49,9 +88,9 @@ def with_topic_agreement(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
     return pairs.withColumn("agreement", agreement).drop("a", "b")
 
 
-def _with_features(pairs: DataFrame, beliefs: DataFrame) -> DataFrame:
+def _features(graph: LinkGraph, beliefs: DataFrame) -> DataFrame:
     shared, agreement = F.col("intersection_count"), F.col("agreement")
-    return with_topic_agreement(pairs, beliefs).withColumns(
+    return overlaps_with_agreement(graph, beliefs).withColumns(
         {
             "similarity": jaccard(shared, F.col("degree_a"), F.col("degree_b")),
             "log_shared": F.log(shared),

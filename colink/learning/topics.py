@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from colink.functions.scores import in_billionths
 from colink.functions.times import utc_midnight
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import lookup, never_broadcast
+from colink.operators.joins import RepeatedLookup, lookup, never_broadcast
+from colink.operators.parcels import tallied
 from colink.operators.ranking import top_per_group
 from colink.sources.scratch import Table, store
 
@@ -36,11 +37,19 @@ def topic_beliefs(graph: LinkGraph, labels: Table, self_training: int = 1) -> Da
     counts = store(labels.rows.groupBy("topic").count(), labelled=F.sum("count"))
     priors = counts.select("topic", (F.col("count") / counts.stats["labelled"]).alias("prior"))
 
-    beliefs = _posterior(features, labels, priors)
-    for _ in range(self_training):
-        guesses = lookup(_most_likely(beliefs), labels, "src_id", "left_anti")
-        beliefs = _posterior(features, store(labels.rows.unionByName(guesses)), priors)
-    return beliefs
+    with (
+        RepeatedLookup(features, graph.sites.table.rows) as outward,
+        RepeatedLookup(features, graph.targets.table.rows) as back,
+    ):
+
+        def learned(known: Table) -> DataFrame:
+            return _posterior(outward.join(known), back, priors, graph.link_count)
+
+        beliefs = learned(labels)
+        for _ in range(self_training):
+            guesses = lookup(_most_likely(beliefs, "block"), labels, "src_id", "left_anti")
+            beliefs = learned(store(labels.rows.unionByName(guesses)))
+        return store(beliefs.drop("block")).rows
 
 
 def predict_topics(graph: LinkGraph, labels: Table) -> DataFrame:
@@ -53,21 +62,23 @@ def predict_topics(graph: LinkGraph, labels: Table) -> DataFrame:
     )
 
 
-def _posterior(features: DataFrame, labels: Table, priors: Table) -> DataFrame:
+def _posterior(labelled: DataFrame, back: RepeatedLookup, priors: Table, links: int) -> DataFrame:
     """Each target starts with one imaginary referrer, divided among the topics by their priors."""
-    seen = lookup(features, labels, "src_id").groupBy("dst_id", "topic").count()
-    evidence = F.log1p(F.col("count") / F.col("prior")).alias("evidence")
-    model = store(lookup(seen, priors, "topic").select("dst_id", "topic", "prior", evidence))
-    site, score = Window.partitionBy("src_id"), F.col("score")
+    seen = tallied(labelled.select("dst_id", "topic"), ["dst_id"], links)
+    counts = seen.groupBy("block", "dst_id", "topic").agg(F.sum("copies").alias("count"))
+    model = store(counts.drop("block"))
+    votes = tallied(back.join(model).select("src_id", "topic", "count"), ["src_id"], links)
+    evidence = F.col("copies") * F.log1p(F.col("count") / F.col("prior"))
+    site, score = Window.partitionBy("block", "src_id"), F.col("score")
     return (
-        lookup(features, model, "dst_id")
-        .groupBy("src_id", "topic")
-        .agg((F.sum("evidence") + F.log(F.max("prior"))).alias("score"))
+        lookup(votes, priors, "topic")
+        .groupBy("block", "src_id", "topic")
+        .agg((F.sum(evidence) + F.log(F.max("prior"))).alias("score"))
         .withColumn("score", F.exp(score - F.max(score).over(site)))
-        .select("src_id", "topic", (score / F.sum(score).over(site)).alias("belief"))
+        .select("block", "src_id", "topic", (score / F.sum(score).over(site)).alias("belief"))
     )
 
 
-def _most_likely(beliefs: DataFrame) -> DataFrame:
+def _most_likely(beliefs: DataFrame, *partitions: str) -> DataFrame:
     order = [in_billionths(F.col("belief")).desc(), "topic"]
-    return top_per_group(beliefs, ["src_id"], order, 1).select("src_id", "topic")
+    return top_per_group(beliefs, [*partitions, "src_id"], order, 1).select("src_id", "topic")

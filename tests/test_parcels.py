@@ -3,13 +3,17 @@
 import random
 from functools import cache
 
+import numpy as np
 import pytest
 
 from colink import limits
+from colink.learning.pair_ranker import overlaps_with_agreement
+from colink.learning.topics import topic_beliefs
 from colink.operators.recommend import recommend, recommend_rescored
+from colink.sources.scratch import store
 from tests import brute_force
 from tests.awkward import tangled_links
-from tests.helpers import graph_of, rows, rows_and_shuffled_bytes, site_list
+from tests.helpers import frame, graph_of, rows, rows_and_shuffled_bytes, site_list
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +71,30 @@ def test_packed_lists_respect_sites_candidates_and_the_least_similarity(spark, m
         if a in sites and b in candidates and score >= 0.25
     }
     assert rows(found) == brute_force.top(allowed, 4)
+
+
+def test_pairs_do_not_carry_the_beliefs_of_their_sites(spark):
+    draw, sites = np.random.default_rng(0), sorted(brute_force.link_sets(scattered_links()))
+    chances = {site: draw.dirichlet(np.ones(12)) * bool(site % 9) for site in sites}
+    listed = [(site, str(n), p) for site in sites for n, p in enumerate(chances[site]) if p]
+    beliefs = store(frame(spark, listed, "src_id bigint, topic string, belief double")).rows
+    graph = graph_of(spark, scattered_links())
+    similarity = "intersection_count / (degree_a + degree_b - intersection_count)"
+    columns = "site_a", "site_b", similarity, "agreement"
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: overlaps_with_agreement(graph, beliefs).selectExpr(*columns)
+    )
+    scores = brute_force.scores(scattered_links())
+    assert [row[:3] for row in found] == sorted((a, b, s) for (a, b), s in scores.items() if a < b)
+    assert all(abs(agreement - chances[a] @ chances[b]) < 1e-12 for a, b, _, agreement in found)
+    assert shuffled < 40 * len(found)
+
+
+def test_packed_votes_give_the_same_beliefs(spark, monkeypatch):
+    graph = graph_of(spark, scattered_links())
+    known = {(site, str(target % 5)) for site, target in scattered_links() if target < 20}
+    labels = store(frame(spark, known, "src_id bigint, topic string"))
+    packed = rows(topic_beliefs(graph, labels))
+    monkeypatch.undo()
+    plain = rows(topic_beliefs(graph, labels))
+    assert packed == [(site, topic, pytest.approx(belief)) for site, topic, belief in plain]
