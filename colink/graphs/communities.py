@@ -2,18 +2,28 @@
 
 Nodes repeatedly join the neighbouring community that raises the modularity most. Then each
 community becomes one node and the search goes on with that much smaller graph.
+
+Nodes are dealt into blocks, and a block keeps all ties of its nodes for as long as a level lasts.
+A sweep shuffles no ties: only each node's community, once to each block in which it has neighbours.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from colink.functions.draws import uniform_draw
+from colink.operators import parcels
 from colink.operators.graph import LinkGraph
-from colink.operators.joins import RepeatedLookup, lookup, splittable_join
+from colink.operators.joins import lookup, task_count
+from colink.operators.numbering import number_rows
+from colink.operators.parcels import PARCELS, Addressed, block_of
 from colink.operators.ranking import either_way
 from colink.sources.scratch import Table, scratch_scope, store
 
@@ -22,6 +32,10 @@ MOVING_SHARE = 0.7
 # One sweep may gain nothing by bad luck, so a level ends after this many such sweeps in a row.
 IDLE_SWEEPS = 2
 
+_NODES = "block int, nodes array<bigint>, volumes array<bigint>"
+_LAYOUT = f"{_NODES}, ties binary, routes binary, volume bigint, tie_count bigint"
+_LABELS = f"{_NODES}, labels array<bigint>, part double"
+
 
 def find_communities(
     recommendations: DataFrame, graph: LinkGraph, tolerance: float = 0.002
@@ -35,14 +49,23 @@ def find_communities(
     if tolerance <= 0:
         raise ValueError(f"the tolerance must be above 0, not {tolerance}")
     weight = F.ceil(F.col("similarity") * 1e6).alias("weight")
-    ties = recommendations.select(either_way("site_id", "similar_site", ("node", "other")), weight)
+    listed = store(recommendations.select("site_id", "similar_site", weight).dropna())
+    ties = listed.rows.toDF("node", "other", "weight")
     members = graph.sites.table.rows.selectExpr("src_id AS site_id", "src_id AS node")
-    seeds, gain = count(), tolerance
-    while gain >= tolerance:
-        ties = store(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))).rows
-        labels, gain = _move_nodes(ties, seeds, tolerance)
-        members = store(_relabelled(members, labels, "node")).rows
-        ties = _relabelled(_relabelled(ties, labels, "node"), labels, "other")
+    if not isinstance(ties.schema["node"].dataType, IntegralType):
+        ties, members = _numbered(ties, members)
+    id_type, blocks = ties.schema["node"].dataType, task_count(graph.spark, 2 * listed.count)
+    ties = ties.select(*(F.col(name).cast("bigint") for name in ties.columns))
+    ties = ties.select(either_way("node", "other"), "weight")
+    level = _Level(parcels.send(ties, partial(_deal_ties, blocks)), blocks, id_type)
+
+    seeds = count()
+    while level and level.tie_count:
+        with level:
+            labels, gain = level.move_nodes(seeds, tolerance)
+            by_node = store(labels.rows.select(F.inline(F.arrays_zip("nodes", "labels"))))
+            members = store(_relabelled(members, by_node, "node")).rows
+            level = level.merged(labels) if gain >= tolerance else None
 
     communities = store(
         members.groupBy("node").agg(
@@ -52,62 +75,224 @@ def find_communities(
     return lookup(members, communities, "node", load=F.col("community_size")).drop("node")
 
 
-def _move_nodes(ties: DataFrame, seeds: Iterator[int], tolerance: float) -> tuple[Table, float]:
-    """The best ``label`` of each ``node`` that sweeps reach from single nodes, and its gain."""
-    start = store(
-        ties.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("ties")),
-        total=F.sum("volume"),
-    )
-    nodes = best = start.select("node", "volume", F.col("node").alias("label"))
-    if not start.count:
-        return best.select("node", "label"), 0.0
-
-    loads = start.rows.selectExpr("node AS other", "ties")
-    modularities, idle = [], 0
-    with (
-        RepeatedLookup(ties.where("node != other"), loads) as neighbours,
-        scratch_scope() as scope,
-    ):
-        while idle < IDLE_SWEEPS:
-            swept = _sweep(nodes, neighbours, start.stats["total"], next(seeds))
-            modularities.append(round(swept.stats["modularity"], 9))
-            gain = modularities[-1] - max(modularities[:-1], default=-math.inf)
-            idle = idle + 1 if gain < tolerance else 0
-            if gain > 0:
-                best = swept.select("node", F.col("own_label").alias("label"))
-            nodes = swept.select("node", "volume", "label")
-        return scope.keep(best), max(modularities) - modularities[0]
-
-
-def _sweep(nodes: Table, neighbours: RepeatedLookup, total: int, seed: int) -> Table:
-    """Each node with its new ``label`` and its earlier ``own_label``.
-
-    The same pass measures the ``modularity`` of the earlier labels, but for the ties within nodes,
-    which no move changes.
+class _Level:
+    """The graph of one level, made from parcels of ties and cached inside a ``with`` block.
+
+    Both the graph and a table of labels have one row per block, with arrays along its ``nodes``.
     """
-    pulls = (
-        neighbours.join(nodes.select("node", "label").named("other", "label"))
-        .select("node", "label", "weight")
-        .unionByName(nodes.rows.selectExpr("node", "label", "0 AS weight"))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    stays, share = F.expr("label = own_label"), F.col("volume") / total
-    options = lookup(pulls, nodes.named("node", "volume", "own_label"), "node").where(
-        stays | (uniform_draw("node", seed) < MOVING_SHARE)
-    )
-    volumes = nodes.rows.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-    gain = F.col("weight") - share * F.expr("label_volume - IF(label = own_label, volume, 0)")
-    own_part = F.when(stays, (F.col("weight") - share * F.col("label_volume")) / total)
-    best_label = F.max_by("label", F.struct(gain, "label"))
-    return store(
-        splittable_join(options, volumes, "label")
-        .groupBy("node", "volume", "own_label")
-        .agg(best_label.alias("label"), F.sum(own_part).alias("part")),
-        modularity=F.sum("part"),
+
+    def __init__(self, ties: DataFrame, blocks: int, id_type: DataType):
+        self._blocks, self._id_type = blocks, id_type
+        self._layout = store(
+            parcels.receive(ties, blocks, partial(_arrange, blocks), _LAYOUT),
+            total=F.sum("volume"),
+            ties=F.sum("tie_count"),
+        )
+        self._arranged = self._layout.rows.repartition(blocks, "block")
+        self.tie_count = self._layout.stats["ties"]
+
+    def __enter__(self) -> None:
+        self._arranged.persist().count()
+
+    def __exit__(self, *error) -> None:
+        self._arranged.unpersist()
+
+    def move_nodes(self, seeds: Iterator[int], tolerance: float) -> tuple[Table, float]:
+        """The best labels that sweeps reach from single nodes, and their gain."""
+        labels = self._layout.select("block", "nodes", "volumes", F.col("nodes").alias("labels"))
+        best, modularities, idle = labels, [], 0
+        with scratch_scope() as scope:
+            while idle < IDLE_SWEEPS:
+                swept = self._sweep(labels, next(seeds))
+                modularities.append(round(swept.stats["modularity"], 9))
+                gain = modularities[-1] - max(modularities[:-1], default=-math.inf)
+                idle = idle + 1 if gain < tolerance else 0
+                if gain > 0:
+                    best = labels
+                labels = swept
+            if best.path in scope.tables:
+                scope.keep(best)
+        return best, max(modularities) - modularities[0]
+
+    def merged(self, labels: Table) -> "_Level":
+        """The next level, in which each community is one node."""
+        blocks = task_count(self._arranged.sparkSession, self.tie_count)
+        merge = partial(_merge, blocks)
+        ties = self._per_block(["volumes", "ties"], self._announced(labels), merge, PARCELS)
+        return _Level(ties, blocks, self._id_type)
+
+    def _sweep(self, labels: Table, seed: int) -> Table:
+        """The labels after one round of moves.
+
+        The same pass measures the ``modularity`` of the earlier labels, but for the ties within
+        nodes, which no move changes.
+        """
+        moves = F.transform(
+            "nodes", lambda node: uniform_draw(node.cast(self._id_type), seed) < MOVING_SHARE
+        )
+        columns = ["nodes", "volumes", "ties", moves.alias("moves")]
+        choose = partial(_choose, self._layout.stats["total"])
+        swept = self._per_block(columns, self._announced(labels), choose, _LABELS)
+        return store(swept, modularity=F.sum("part"))
+
+    def _announced(self, labels: Table) -> DataFrame:
+        """Parcels with the label of each neighbour of a block, and the volume of that label."""
+        asked = parcels.send(
+            labels.rows.select("block", "labels", "volumes"), partial(_ask_volumes, self._blocks)
+        )
+        volumes = parcels.receive(asked, self._blocks, _sum_volumes, PARCELS)
+        known = volumes.unionByName(labels.rows.select("block", "labels"), allowMissingColumns=True)
+        return self._per_block(["routes"], known, _announce, PARCELS)
+
+    def _per_block(
+        self,
+        columns: list[Column | str],
+        sent: DataFrame,
+        compute: Callable[[pa.Table, pa.Table], pa.Table],
+        fields: str,
+    ) -> DataFrame:
+        own = self._arranged.select("block", *columns).groupBy("block")
+        received = sent.repartition(self._blocks, "block").groupBy("block")
+        return own.cogroup(received).applyInArrow(lambda left, right: compute(left, right), fields)
+
+
+def _deal_ties(blocks: int, ties: pa.Table) -> Addressed:
+    ties = _summed(ties)
+    return parcels.deal(ties, block_of(ties["node"].to_numpy(), blocks))
+
+
+def _arrange(blocks: int, block: int, ties: pa.Table) -> Iterator[pa.Table]:
+    """A block's row of the layout.
+
+    A tie names its node by its ``place`` in the block, and its other end by a ``slot`` among the
+    announced labels, which come by sender and node. ``routes`` says who needs which own label.
+    Each node has a tie of weight 0 to itself, so that staying is always an option.
+    """
+    node, other, weight = _columns(_summed(ties))
+    nodes, place, volumes = _sums(node, weight)
+    outer = node != other
+    place = np.append(place[outer], np.arange(len(nodes)))
+    weight = np.append(weight[outer], np.zeros_like(nodes))
+    others, which = np.unique(np.append(other[outer], nodes), return_inverse=True)
+    homes = block_of(others, blocks)
+    slots = np.argsort(np.argsort(homes, kind="stable"))
+    ties = pa.table({"place": place, "slot": slots[which], "weight": weight}).sort_by("place")
+    routes = np.sort(homes[which] * len(nodes) + place)
+    yield _row(
+        block,
+        nodes=nodes,
+        volumes=volumes,
+        ties=parcels.encode(ties),
+        routes=parcels.encode(pa.table({"route": routes[parcels.run_starts(routes)]})),
+        volume=volumes.sum(),
+        tie_count=len(ties),
     )
 
 
+def _ask_volumes(blocks: int, rows: pa.Table) -> Addressed:
+    for row in rows.to_batches(1):
+        labels, _, volumes = _sums(_array(row, "labels"), _array(row, "volumes"))
+        asker = np.full(len(labels), _block(row))
+        parts = pa.table({"label": labels, "volume": volumes, "asker": asker})
+        yield from parcels.deal(parts, block_of(labels, blocks))
+
+
+def _sum_volumes(_: int, parts: pa.Table) -> Iterator[pa.Table]:
+    label, volume, asker = _columns(parts)
+    _, which, volumes = _sums(label, volume)
+    yield parcels.pack(parcels.deal(pa.table({"label": label, "volume": volumes[which]}), asker))
+
+
+def _announce(own: pa.Table, known: pa.Table) -> pa.Table:
+    labels = _array(known.select(["labels"]).drop_null(), "labels")
+    listed, volumes = _columns(parcels.unpack(known["parcel"].drop_null()).sort_by("label"))
+    volumes = volumes[np.searchsorted(listed, labels)]
+    receiver, place = np.divmod(*_columns(parcels.decode(own["routes"][0])), len(labels))
+    sender = np.full(len(place), _block(own))
+    news = pa.table({"sender": sender, "label": labels[place], "volume": volumes[place]})
+    return parcels.pack(parcels.deal(news, receiver))
+
+
+def _choose(total: int, own: pa.Table, news: pa.Table) -> pa.Table:
+    """Give each node that moves the label with the highest gain; of equal ones, the largest."""
+    sender, labels, label_volumes = _columns(parcels.unpack(news["parcel"]).sort_by("sender"))
+    names, sample, labels = np.unique(labels, return_index=True, return_inverse=True)
+    label_volumes, own_labels = label_volumes[sample], labels[sender == _block(own)]
+    volumes, moves = _array(own, "volumes"), _array(own, "moves")
+    places, slots, weights = _columns(parcels.decode(own["ties"][0]))
+
+    chosen, part = own_labels.copy(), 0.0
+    for piece in parcels.pieces(places):
+        options, _, pull = _sums(places[piece] * len(names) + labels[slots[piece]], weights[piece])
+        place, label = np.divmod(options, len(names))
+        stays, share = label == own_labels[place], volumes[place] / total
+        part += ((pull - share * label_volumes[label]) / total)[stays].sum()
+        gain = pull - share * (label_volumes[label] - stays * volumes[place])
+        firsts = parcels.run_starts(place)
+        is_best = gain == np.maximum.reduceat(gain, firsts)[place - place[0]]
+        chosen[place[firsts]] = np.maximum.reduceat(np.where(is_best, label, -1), firsts)
+    labels = names[np.where(moves, chosen, own_labels)]
+    return _row(_block(own), nodes=_array(own, "nodes"), volumes=volumes, labels=labels, part=part)
+
+
+def _merge(blocks: int, own: pa.Table, news: pa.Table) -> pa.Table:
+    """Parcels of ties between labels. The rest of a node's volume ties its label to itself."""
+    sender, labels, _ = _columns(parcels.unpack(news["parcel"]).sort_by("sender"))
+    own_labels = labels[sender == _block(own)]
+    place, slot, weight = _columns(parcels.decode(own["ties"][0]))
+    *_, outer = _sums(place, weight)
+    ties = {
+        "node": np.append(own_labels[place], own_labels),
+        "other": np.append(labels[slot], own_labels),
+        "weight": np.append(weight, _array(own, "volumes") - outer),
+    }
+    return parcels.pack(_deal_ties(blocks, pa.table(ties)))
+
+
+def _summed(ties: pa.Table) -> pa.Table:
+    node, other, weight = _columns(ties.sort_by([("node", "ascending"), ("other", "ascending")]))
+    firsts = parcels.run_starts(node, other)
+    columns = [node[firsts], other[firsts], np.add.reduceat(weight, firsts)]
+    return pa.table(columns, ties.column_names)
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the place of each row's key among them, and the exact sum for each."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, which, values)
+    return distinct, which, sums
+
+
+def _columns(rows: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.columns]
+
+
+def _row(block: int, **values) -> pa.Table:
+    columns = {name: [value] for name, value in values.items()}
+    return pa.table({"block": pa.array([block], pa.int32()), **columns})
+
+
+def _block(row: pa.Table) -> int:
+    return row["block"][0].as_py()
+
+
+def _array(row: pa.Table, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy(zero_copy_only=False)
+
+
+def _numbered(ties: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace the ids of the nodes by integers in the same order."""
+    ids = ties.select(F.explode(F.array("node", "other")).alias("node"))
+    numbers = number_rows(ids.union(members.select("node")).distinct(), ["node"])
+
+    def replaced(rows: DataFrame, column: str) -> DataFrame:
+        numbered = lookup(rows, numbers.named(column, "number"), column)
+        return numbered.withColumn(column, F.col("number")).select(*rows.columns)
+
+    return replaced(replaced(ties, "node"), "other"), replaced(members, "node")
+
+
 def _relabelled(rows: DataFrame, labels: Table, column: str) -> DataFrame:
     labelled = lookup(rows, labels.named(column, "label"), column, "left")
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

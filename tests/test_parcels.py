@@ -2,11 +2,13 @@
 
 import random
 from functools import cache
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from colink import limits
+from colink.graphs.communities import find_communities
 from colink.learning.pair_ranker import overlaps_with_agreement
 from colink.learning.topics import topic_beliefs
 from colink.operators.recommend import recommend, recommend_rescored
@@ -98,3 +100,15 @@ def test_packed_votes_give_the_same_beliefs(spark, monkeypatch):
     monkeypatch.undo()
     plain = rows(topic_beliefs(graph, labels))
     assert packed == [(site, topic, pytest.approx(belief)) for site, topic, belief in plain]
+
+
+@pytest.mark.parametrize("id_type, name, most", [("bigint", int, 20), ("string", str, 60)])
+def test_sweeps_shuffle_no_ties(spark, id_type, name, most):
+    groups = [[name(site) for site in range(first - 99, 300, 3)] for first in range(3)]
+    graph = graph_of(spark, [(site, group[0]) for group in groups for site in group], id_type)
+    chance = random.Random(0)
+    listed = [(a, b, chance.uniform(0.9, 1)) for group in groups for a, b in permutations(group, 2)]
+    lists = frame(spark, listed, f"site_id {id_type}, similar_site {id_type}, similarity double")
+    found, shuffled = rows_and_shuffled_bytes(spark, lambda: find_communities(lists, graph))
+    assert found == sorted((site, min(group), len(group)) for group in groups for site in group)
+    assert shuffled < most * len(listed)
