@@ -12,6 +12,7 @@ from colink.graphs.communities import find_communities
 from colink.learning.pair_ranker import overlaps_with_agreement
 from colink.learning.topics import topic_beliefs
 from colink.operators.recommend import recommend, recommend_rescored
+from colink.plans.staged import run_staged_job
 from colink.sources.scratch import store
 from tests import brute_force
 from tests.awkward import tangled_links
@@ -112,3 +113,14 @@ def test_sweeps_shuffle_no_ties(spark, id_type, name, most):
     found, shuffled = rows_and_shuffled_bytes(spark, lambda: find_communities(lists, graph))
     assert found == sorted((site, min(group), len(group)) for group in groups for site in group)
     assert shuffled < most * len(listed)
+
+
+def test_stored_pairs_are_ranked_from_parcels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "MERGED_CODES", 1000)
+    kept = scattered_links() | {(-5, target) for target in range(50)}
+    table = frame(spark, kept | {(site, -1) for site, _ in kept}, "src_id int, dst_id int")
+    found, shuffled = rows_and_shuffled_bytes(
+        spark, lambda: run_staged_job(table, str(tmp_path), 80, 100)
+    )
+    assert found == brute_force.top(brute_force.scores(kept), 80)
+    assert shuffled < 8 * len(found)
