@@ -124,3 +124,23 @@ def test_stored_pairs_are_ranked_from_parcels(spark, tmp_path, monkeypatch):
     )
     assert found == brute_force.top(brute_force.scores(kept), 80)
     assert shuffled < 8 * len(found)
+
+
+def named_links() -> set[tuple[str, str]]:
+    """The scattered links, with integers and other texts as ids."""
+    spellings = "{}", "{}a", "+{}", "www.é{}.example"
+    return {(spellings[site % 4].format(site), str(target)) for site, target in scattered_links()}
+
+
+def test_lists_get_their_names_and_order_from_parcels(spark, monkeypatch):
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 2000)
+    graph = graph_of(spark, named_links(), "string")
+
+    def numbered():
+        return recommend(graph, 40, mixed_ids=True).selectExpr("monotonically_increasing_id()", "*")
+
+    found, shuffled = rows_and_shuffled_bytes(spark, numbered)
+    best = brute_force.top(brute_force.scores(named_links()), 40, brute_force.merged_by_text)
+    in_order = sorted(best, key=lambda row: (brute_force.id_key(row[0]), row[3]))
+    assert [row[1:] for row in found] == in_order
+    assert shuffled < 18 * len(found)
