@@ -11,6 +11,7 @@ from colink import limits
 from colink.graphs.communities import find_communities
 from colink.learning.pair_ranker import overlaps_with_agreement
 from colink.learning.topics import topic_beliefs
+from colink.operators.pairs import score_pairs_in_id_order
 from colink.operators.recommend import recommend, recommend_rescored
 from colink.plans.staged import run_staged_job
 from colink.sources.scratch import store
@@ -144,3 +145,19 @@ def test_lists_get_their_names_and_order_from_parcels(spark, monkeypatch):
     in_order = sorted(best, key=lambda row: (brute_force.id_key(row[0]), row[3]))
     assert [row[1:] for row in found] == in_order
     assert shuffled < 18 * len(found)
+
+
+def test_pair_files_get_their_names_and_order_from_parcels(spark):
+    graph = graph_of(spark, named_links(), "string")
+    found, shuffled = rows_and_shuffled_bytes(
+        spark,
+        lambda: score_pairs_in_id_order(graph).selectExpr("monotonically_increasing_id()", "*"),
+    )
+    key = cache(brute_force.id_key)
+    pairs = [
+        (a, b, score)
+        for (a, b), score in brute_force.scores(named_links()).items()
+        if (a < b if key(a)[0] or key(b)[0] else key(a) < key(b))
+    ]
+    assert [row[1:] for row in found] == sorted(pairs, key=lambda row: (key(row[0]), key(row[1])))
+    assert shuffled < 14 * len(found)
