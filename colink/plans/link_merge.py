@@ -43,7 +43,7 @@ class LinkTable:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = KeyedTable(spark, location, LINK)
+        self._table = KeyedTable(spark, location, LINK, grouped_by="src_id")
 
     def load(self, edges: DataFrame) -> None:
         """Start from these distinct links, which any change overrides."""

@@ -70,7 +70,7 @@ class RecommendationTable:
 
     def __init__(self, spark: SparkSession, location: str, k: int = DEFAULT_K):
         check_k(k)
-        self._table = KeyedTable(spark, location, _PLACE)
+        self._table = KeyedTable(spark, location, _PLACE, grouped_by="site_id")
         self._k = k
 
     def exists(self) -> bool:
@@ -82,22 +82,24 @@ class RecommendationTable:
     def rebuild(self, graph: LinkGraph) -> None:
         self._table.replace(recommend(graph, self._k))
 
-    def refresh(self, graph: LinkGraph | LinkIndex, changed: Table) -> None:
+    def refresh(self, graph: LinkGraph | LinkIndex, changed: Table) -> Table | None:
         """Make the table equal to a full run on the new graph.
 
         A list is computed anew if its site changed or lists a changed site, whose place may fall
         vacant. Every other list still holds its best unchanged sites, and only has to be offered
         the changed ones. Of an index, only the surroundings of those sites are read.
+
+        Returns the ``site_id`` of all lists that may have changed, or None after a full run.
         """
         if not changed.count:
-            return
+            return changed.named("site_id")
         stored = self.read()
         listing = lookup(stored, changed.named("similar_site"), "similar_site", "left_semi")
         outdated = store(listing.select("site_id").union(changed.rows).distinct())
         is_index = isinstance(graph, LinkIndex)
         if outdated.count > REBUILD_SHARE * (graph.site_count() if is_index else graph.sites.count):
             self.rebuild(graph.whole() if is_index else graph)
-            return
+            return None
         if is_index:
             graph = graph.around(outdated.named("src_id"))
 
@@ -121,6 +123,7 @@ class RecommendationTable:
         )
         if differences.count:
             self._table.apply(differences.rows.select(*RECOMMENDATION, DELETED))
+        return store(differences.rows.select("site_id").distinct())
 
 
 class CappedRecommendationTable:
@@ -143,19 +146,21 @@ class CappedRecommendationTable:
         self._lists.rebuild(graph.capped(self._hub_cap))
         self._hubs.replace(self._hubs_of(graph))
 
-    def refresh(self, graph: LinkGraph, changed: Table) -> None:
+    def refresh(self, graph: LinkGraph, changed: Table) -> Table | None:
         """Make the table equal to a full run on the new graph, which includes the links to hubs.
 
         A target that crosses the cap, in either direction, changes the sets of all its referrers.
+        Returns what ``RecommendationTable.refresh`` does.
         """
         hubs = self._hubs_of(graph)
         mentions = hubs.union(self._hubs.read()).groupBy("dst_id").count()
         crossing = store(mentions.where(F.col("count") == 1))
         referrers = lookup(graph.edges, crossing, "dst_id", "left_semi").select("src_id")
         affected = store(referrers.union(changed.rows).distinct())
-        self._lists.refresh(graph.capped(self._hub_cap), affected)
+        replaced = self._lists.refresh(graph.capped(self._hub_cap), affected)
         if crossing.count:
             self._hubs.replace(hubs)
+        return replaced
 
     def _hubs_of(self, graph: LinkGraph) -> DataFrame:
         hubs = graph.targets.above(self._hub_cap or graph.targets.largest)

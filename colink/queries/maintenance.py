@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from colink.operators.edges import links_from_table
 from colink.operators.graph import LinkGraph
+from colink.operators.joins import lookup
 from colink.plans.backfill import backfill
 from colink.plans.link_merge import LinkTable, changed_sites
 from colink.plans.mirror_merge import merge_mirrors
@@ -36,7 +37,13 @@ def _after_feed(spark: SparkSession, data_dir: str, links: LinkTable) -> tuple[L
     return LinkGraph.stored(links.links()), changed_sites(changes)
 
 
-def _with_previous_ranks(lists: DataFrame, before: DataFrame) -> DataFrame:
+def _with_previous_ranks(lists: DataFrame, before: DataFrame, replaced: Table | None) -> DataFrame:
+    """If few lists were ``replaced``, only those are joined. The others have kept their ranks."""
+    if replaced and replaced.is_small:
+        kept = lookup(lists, replaced, "site_id", "left_anti")
+        new, old = (lookup(rows, replaced, "site_id", "left_semi") for rows in (lists, before))
+        compared = _with_previous_ranks(new, old, None)
+        return compared.unionByName(kept.withColumn("previous_rank", F.col("rank")))
     ranks = before.select("site_id", "similar_site", F.col("rank").alias("previous_rank"))
     return lists.join(ranks, ["site_id", "similar_site"], "left")
 
@@ -75,8 +82,8 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     table = RecommendationTable(spark, scratch_path(spark, "recommendations"), TOP_K)
     table.rebuild(LinkGraph(links.links()))
     before = table.read()
-    table.refresh(*_after_feed(spark, data_dir, links))
-    return _with_previous_ranks(table.read(), before)
+    replaced = table.refresh(*_after_feed(spark, data_dir, links))
+    return _with_previous_ranks(table.read(), before, replaced)
 
 
 REFRESH_RECOMMENDATIONS_SQL = f"""
@@ -95,8 +102,8 @@ def capped_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     table.rebuild(LinkGraph(links.links()))
     before, changes = table.read(), read_table(spark, data_dir, "hosted_changes")
     links.merge(changes, scratch_path(spark, "quarantine"))
-    table.refresh(LinkGraph.stored(links.links()), changed_sites(changes))
-    return _with_previous_ranks(table.read(), before)
+    replaced = table.refresh(LinkGraph.stored(links.links()), changed_sites(changes))
+    return _with_previous_ranks(table.read(), before, replaced)
 
 
 _HOSTED = sql.links("hosted_links")

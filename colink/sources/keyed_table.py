@@ -12,6 +12,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colink import limits
 from colink.sources.filesystem import FileSystem
 from colink.sources.paths import child, resolve_shared
 from colink.sources.scratch import scratch_scope, store
@@ -19,21 +20,30 @@ from colink.sources.scratch import scratch_scope, store
 MAX_UPDATES = 16
 DELETED = "deleted"
 _VERSION = re.compile(r"(\d{10})-(whole|parts|update)")
+_BYTES_PER_HASH = 24
 
 
 class KeyedTable:
     """The table at ``location``, with one row for each value of ``keys``, which are never null.
 
     ``divided_by`` is a key with a modest number of values, each of which makes a part.
+    ``grouped_by`` is a key of which updates tend to touch few values. Reading then shuffles only
+    the rows with those values.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: list[str], divided_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: list[str],
+        divided_by: str | None = None,
+        grouped_by: str | None = None,
     ):
         self._spark = spark
         self._path = resolve_shared(spark, location)
         self._keys = keys
         self._divided_by = divided_by
+        self._grouped_by = grouped_by
         self._files = FileSystem(spark, self._path)
 
     def exists(self) -> bool:
@@ -57,14 +67,26 @@ class KeyedTable:
             .groupBy(*self._keys)
             .agg(F.max_by(values, "_metadata.file_path").alias("values"))
         )
-        return self._merged(rows, latest.select(*self._keys, "values.*"))
+        changes = latest.select(*self._keys, "values.*")
+        may_broadcast = self._spark.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
+        if self._grouped_by and may_broadcast:
+            group = F.xxhash64(self._grouped_by)
+            updated = self._spark.read.schema(schema).parquet(*updates)
+            touched = updated.select(group.alias("_group")).distinct()
+            if touched.count() * _BYTES_PER_HASH <= limits.BROADCAST_BYTES:
+                near, far = (
+                    rows.join(F.broadcast(touched), group == F.col("_group"), how)
+                    for how in ("left_semi", "left_anti")
+                )
+                return far.unionByName(self._merged(near, changes))
+        return self._merged(rows, changes)
 
     def replace(self, rows: DataFrame) -> None:
         if self._divided_by:
             # A part without a value keeps the columns known while there are no rows.
             self._write_parts(rows, self._spark.range(1).select(F.lit(None)), "whole")
         else:
-            rows.write.parquet(self._next_folder("whole"))
+            rows.write.parquet(self._next_folder("whole"), compression="zstd")
 
     def apply(self, changes: DataFrame) -> None:
         """Insert or update one row per key, or delete it if the optional ``deleted`` is true.

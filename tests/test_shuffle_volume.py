@@ -18,6 +18,7 @@ from colink.operators import codes, minhash
 from colink.operators.lists import explain_recommendations
 from colink.operators.pairs import count_partners, score_given_pairs, score_pairs_in_id_order
 from colink.operators.recommend import recommend, recommend_other_owners, recommend_rescored
+from colink.plans.refresh import RecommendationTable
 from colink.sources.scratch import scratch_scope, store
 from tests import brute_force
 from tests.helpers import check_simrank_lists, frame, graph_of, rows, rows_and_shuffled_bytes
@@ -221,3 +222,18 @@ def test_a_link_does_not_carry_all_other_links_of_its_site(spark):
     )
     assert found == sorted((*link, 0, 100, 0.0) for link in links)
     assert shuffled < 150 * len(links)
+
+
+def test_lists_that_a_refresh_left_alone_are_read_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    links = {(site, site // 12) for site in range(3000)}
+    table = RecommendationTable(session, str(tmp_path), 10)
+    table.rebuild(graph_of(session, links))
+    links.remove((0, 0))
+    changed = store(frame(session, [(0,)], "src_id bigint"))
+    replaced = table.refresh(graph_of(session, links), changed)
+    found, shuffled = rows_and_shuffled_bytes(session, table.read)
+    assert found == brute_force.top(brute_force.scores(links), 10)
+    assert shuffled < len(found)
+    assert rows(replaced.rows) == [(site,) for site in range(12)]
